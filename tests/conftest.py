@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_tables
+from tests.building import write_tables
 from waitmart.session import start_session
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -26,3 +28,34 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the sample tables at several scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """Dimensions, but no facts and no deliveries."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configured(spark):
+    """Change session settings for the length of one test."""
+    originals = {}
+
+    def configure(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            originals.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield configure
+    for key, value in originals.items():
+        spark.conf.set(key, value)

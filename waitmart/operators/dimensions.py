@@ -46,7 +46,7 @@ EXTRACT_DIMENSIONS = (PROVIDERS, COMMISSIONERS, TREATMENT_FUNCTIONS)
 
 
 def unseen_members(
-    rows: DataFrame, dimension: Dimension, stored: DataFrame, file_order: str = "file_name"
+    rows: DataFrame, dimension: Dimension, stored: DataFrame, file_order: str
 ) -> DataFrame:
     """The codes that ``stored`` lacks, each described by its first row, and that row's file."""
     code, name, *parents = dimension.fields
@@ -65,7 +65,7 @@ def band_dimension(spark: SparkSession, bands: list[Band], breach_weeks: int = B
         (band_id, band.label, band.lower, band.upper, band.lower >= breach_weeks)
         for band_id, band in enumerate(readable, start=1)
     ]
-    return small_frame(spark, rows, STAR_TABLES["dim_weeks_bands"]).coalesce(1)
+    return small_frame(spark, rows, STAR_TABLES["dim_weeks_bands"])
 
 
 def region_dimensions(lookup: DataFrame) -> dict[str, DataFrame]:

@@ -55,8 +55,8 @@ def list_key() -> list[Column]:
 def with_file_month(rows: DataFrame, files: list[ExtractFile]) -> DataFrame:
     """Add the month of each row's file as ``period_date``, and its place as ``file_order``."""
     listed = [(file.name, file.month, order) for order, file in enumerate(files)]
-    months = small_frame(rows.sparkSession, listed, "file_name string, period_date date, file_order int")
-    return rows.join(months, "file_name")
+    columns = "file_name string, period_date date, file_order int"
+    return rows.join(F.broadcast(small_frame(rows.sparkSession, listed, columns)), "file_name")
 
 
 def load_objection() -> Column:
@@ -69,16 +69,17 @@ def load_objection() -> Column:
     )
 
 
-def broken_rules(cells: Column) -> Column:
-    """A map from each column rule that a row breaks to the number of fields that break it."""
+def with_broken_rules(rows: DataFrame, cells: Column) -> DataFrame:
+    """Add ``reasons``: how many fields break each column rule that is broken; null if none is."""
     offences = {
         "unreadable_period": _how_many([row_month().isNull()]),
         "missing_field": _missing_fields(),
         "too_long": _how_many(F.length(field) > width for field, width in FIELD_WIDTHS.items()),
         "bad_count": F.size(F.filter(F.array_remove(cells, "0"), is_bad_count)),
     }
-    by_rule = F.map_from_arrays(text_array(offences), F.array(*offences.values()))
-    return F.map_filter(by_rule, lambda _, fields: fields > 0)
+    broken = F.map_filter(F.map_from_arrays(text_array(offences), "reasons"), lambda _, n: n > 0)
+    counted = rows.withColumn("reasons", F.array(*offences.values()))
+    return counted.withColumn("reasons", F.when(F.array_max("reasons") > 0, broken))
 
 
 def unpivot(rows: DataFrame, bands: list[Band], *columns: str | Column) -> DataFrame:

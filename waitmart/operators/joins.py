@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Joining and placing rows according to how many there are."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,15 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(evaluated) if evaluated.count() <= max_rows else evaluated
 
 
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Deal a scan's rows out to all cores if its splits would leave most of them idle.
+
+    Raw rows compress so well that a small file can hold a lot of work. A large table is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, row_id) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def flag_found(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key is among ``members``, where no key occurs twice."""
     marked = rows.join(members.select(key, F.lit(True).alias(flag)), key, "left")

@@ -20,15 +20,15 @@ def with_risk_label(panel: DataFrame) -> DataFrame:
     A row is high risk if its rate is above the plain mean of its month, so that a national shift
     does not move every unit into one class.
     """
-    months = (
-        panel.groupBy("period_date")
-        .agg(F.avg("breach_rate_pct").alias("month_mean"))
-        .withColumn("is_last_month", F.rank().over(Window.orderBy(F.desc("period_date"))) == 1)
-    )
-    above_mean = F.col("breach_rate_pct") - F.col("month_mean") > _SAME_RATE
-    # One row per month is broadcast; a window over the month would put all its units in one task.
-    labelled = panel.join(F.broadcast(months), "period_date")
-    return labelled.withColumn("is_high_risk", above_mean.cast("int")).drop("month_mean")
+    # The few monthly means become constants; a window would put a whole month in one task.
+    means = dict(panel.groupBy("period_date").agg(F.avg("breach_rate_pct")).collect())
+    period, mean = F.col("period_date"), F.when(F.lit(False), 0.0)
+    for month in means:
+        mean = mean.when(period == month, means[month])
+    return panel.withColumns({
+        "is_high_risk": (F.col("breach_rate_pct") - mean > _SAME_RATE).cast("int"),
+        "is_last_month": period == F.lit(max(means, default=None)),
+    })
 
 
 def with_history(panel: DataFrame, unit: Sequence[str], lagged_size: bool = False) -> DataFrame:

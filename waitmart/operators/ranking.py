@@ -10,6 +10,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Slices are hashed to tasks, so several for each evens out their load.
+_SLICES_PER_TASK = 4
+
 
 def top_ranked(
     rows: DataFrame, score: Column, rank_name: str, *, key: str, places: int,
@@ -40,7 +43,7 @@ def with_overall_ranks(rows: DataFrame, key: str, **scores: Column) -> DataFrame
 
     ``rows`` is read several times, so pass a checkpoint.
     """
-    slices = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scored = rows.withColumns({name: score.cast("double") for name, score in scores.items()})
     quantiles = [step / slices for step in range(1, slices)]
     cut_points = scored.approxQuantile(list(scores), quantiles, 0.25 / slices)
@@ -59,10 +62,10 @@ def with_overall_ranks(rows: DataFrame, key: str, **scores: Column) -> DataFrame
             .agg(F.count("*").alias("size"), (F.min(name) == F.max(name)).alias("all_tie"))
             .select(slice_id, "all_tie", (F.sum("size").over(from_top) - F.col("size")).alias("above"))
         )
-        salt = F.when(F.col("all_tie"), F.pmod(F.xxhash64(key), F.lit(slices)))
+        salt = F.when(F.col("all_tie"), F.col(key))
         in_slice = F.rank().over(Window.partitionBy(slice_id, salt).orderBy(F.desc(name)))
         ranked = (
-            # At most two rows for each shuffle partition.
+            # A few rows for each shuffle partition, however many rows are ranked.
             ranked.join(F.broadcast(slice_facts), slice_id)
             .withColumn(name, (F.col("above") + in_slice).cast("int"))
             .drop(slice_id, "all_tie", "above")

@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitmart.functions.cells import count_value, may_hold_patients, patients_in
+from waitmart.functions.cells import patients_in
 from waitmart.functions.csv_text import is_filled, unquoted
 from waitmart.operators.csv_lines import field_at, file_layouts, split_lines, with_stored_bands
 from waitmart.operators.extract_rows import is_full_extract, is_total_row, list_key, row_month
-from waitmart.operators.joins import broadcast_if_small
+from waitmart.operators.joins import broadcast_if_small, spread
 from waitmart.plans.mart import Location, Mart, open_mart
 from waitmart.rules import BREACH_WEEKS
 from waitmart.session import run_together
@@ -22,6 +22,7 @@ from waitmart.sources.schemas import EXTRACT_HEADERS, EXTRACT_LIST_KEY, LIST_KEY
 from waitmart.sources.store import output_store
 
 STAGED_FACT_COLUMNS = ("line_id", "band_id", "period_date", *LIST_KEY, "patient_count")
+SET_ASIDE_COLUMNS = ("line_id", "file_name", "reason", "line_text")
 
 
 def csv_read_by_header(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -108,20 +109,23 @@ def archive_backfill(
         .withColumn("period_date", row_month())
         .withColumn("reason", _fault())
     )
+    is_sound = F.col("reason").isNull()
     is_stored = F.col("period_date").isin([month.period_date for month in months])
-    store.replace(
-        staged_facts=_long_rows(lines.where(F.col("reason").isNull() & ~is_stored)),
-        set_aside_lines=lines.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason", "line_text"),
-        refused_files=layouts.where(refused).select(
-            "file_name", F.col("unmatched.source_column").alias("headers_at_fault")
-        ),
+    write_lines = partial(
+        store.split,
+        _long_rows(lines.where(~(is_sound & is_stored))),
+        F.when(is_sound, "staged_facts").otherwise("set_aside_lines"),
+        {"staged_facts": STAGED_FACT_COLUMNS, "set_aside_lines": SET_ASIDE_COLUMNS},
     )
+    at_fault = F.col("unmatched.source_column").alias("headers_at_fault")
+    refused_files = layouts.where(refused).select("file_name", at_fault)
+    run_together(spark, [write_lines, partial(store.replace, refused_files=refused_files)])
     store.publish()
     return store.read("staged_facts")
 
 
 def _lines(spark: SparkSession, source: str) -> DataFrame:
-    return read_landed(spark, source, "archive_lines")
+    return spread(read_landed(spark, source, "archive_lines"), "line_id")
 
 
 def _full_extracts(spark: SparkSession, source: str) -> DataFrame:
@@ -159,12 +163,15 @@ def _fault() -> Column:
 
 
 def _long_rows(lines: DataFrame) -> DataFrame:
-    cell = unquoted(field_at(F.col("position")))
+    """One row per positive cell of a sound line, and a single row for a line that has a fault."""
+    has_fault, cell = F.col("reason").isNotNull(), unquoted(field_at(F.col("position")))
     return (
-        lines.select("line_id", "period_date", *list_key(), "fields", "band_columns")
-        .select("*", F.inline("band_columns"))
-        .where(may_hold_patients(cell))
-        .withColumn("patient_count", count_value(cell))
-        .where(F.col("patient_count") > 0)
-        .select(*STAGED_FACT_COLUMNS)
+        lines.select(
+            "line_id", "file_name", "reason", "period_date", *list_key(), "fields",
+            F.when(has_fault, F.col("line_text")).alias("line_text"),
+            F.when(~has_fault, F.col("band_columns")).alias("band_columns"),
+        )
+        .select("*", F.inline_outer("band_columns"))
+        .withColumn("patient_count", patients_in(cell))
+        .where(has_fault | (F.col("patient_count") > 0))
     )

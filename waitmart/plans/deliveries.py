@@ -11,16 +11,16 @@ from waitmart.functions.cells import patients_in
 from waitmart.operators.dimensions import PROVIDERS
 from waitmart.operators.extract_rows import (
     band_counts,
-    broken_rules,
     full_extract_details,
     is_full_extract,
     is_total_row,
     list_key,
     row_month,
     unpivot,
+    with_broken_rules,
     with_file_month,
 )
-from waitmart.operators.joins import flag_found
+from waitmart.operators.joins import flag_found, spread
 from waitmart.operators.repeats import first_rows
 from waitmart.operators.totals import sums_of
 from waitmart.plans.loading import redeliveries
@@ -72,8 +72,8 @@ def extract_row_validation(spark: SparkSession, source: str, output: str | None
     rows, store = _landed(spark, source), output_store(spark, output, "validation")
     cells = F.expr(f"array({', '.join(LANDED_BAND_COLUMNS)})")
     store.split(
-        rows.withColumn("reasons", broken_rules(cells)),
-        F.when(F.size("reasons") > 0, "quarantined_rows").otherwise("passed_rows"),
+        with_broken_rules(spread(rows, "row_id"), cells),
+        F.when(F.col("reasons").isNull(), "passed_rows").otherwise("quarantined_rows"),
         {"passed_rows": rows.columns, "quarantined_rows": [*rows.columns, "reasons"]},
     )
     store.publish()

@@ -4,63 +4,40 @@ Every job here publishes once, at its end. One that stops midway has therefore l
 however much it had written, and is finished simply by running it again.
 
 The functions that take a ``source`` read the landed tables in that folder. Unless they are given
-a ``warehouse`` to change, they make a trial run on a copy of the warehouse in ``source``.
+a ``warehouse`` to change, they make a trial run in the cluster's shared folder, on a copy of the
+warehouse in ``source``.
 """
 
-import logging
-from collections import Counter
 from collections.abc import Collection
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitmart.functions.bands import Band
-from waitmart.functions.literals import text_array
 from waitmart.operators import dimensions
-from waitmart.operators.dimensions import Dimension
-from waitmart.operators.extract_rows import (
-    full_extract_details,
-    list_key,
-    load_objection,
-    unpivot,
-    with_file_month,
-)
-from waitmart.operators.repeats import mark_repeats, repeated_keys
+from waitmart.operators.extract_rows import full_extract_details
 from waitmart.operators.totals import row_counts
+from waitmart.plans.month_writer import (
+    COUNT_COLUMNS,
+    FileCounts,
+    add_unseen_members,
+    holds_edition,
+    seed_bands,
+    write_months,
+)
 from waitmart.session import run_together, small_frame
 from waitmart.sources.extracts import CsvExtracts, ExtractFile, Extracts, TableExtracts
 from waitmart.sources.landing import CsvDialect, read_landed
-from waitmart.sources.schemas import EXTRACT_HEADERS, EXTRACT_LIST_KEY, STAR_TABLES
-from waitmart.sources.scratch import Stage, fresh_location, staging
+from waitmart.sources.schemas import STAR_TABLES
+from waitmart.sources.scratch import fresh_location
 from waitmart.sources.warehouse import MonthSize, Warehouse, warehouse_to_change
 
-log = logging.getLogger(__name__)
-
-
-class FileCounts(NamedTuple):
-    """What one file added to the warehouse."""
-
-    rows_read: int = 0
-    total_rows: int = 0
-    rejected_rows: int = 0
-    fact_rows: int = 0
-    new_providers: int = 0
-    new_commissioners: int = 0
-    new_treatment_functions: int = 0
-
-
-LOAD_REPORT = "file_name string, period_date date, status string, " + ", ".join(
-    f"{count} bigint" for count in FileCounts._fields
-)
-
 
 def load_folder(
     spark: SparkSession, raw_folder: str, warehouse: str, dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
-    """The monthly load: add the new months among a folder's CSV extracts, and report on each file."""
+    """Add the new months among a folder's CSV extracts, and report what each file brought."""
     return load_new_months(Warehouse(spark, warehouse), CsvExtracts(spark, raw_folder, dialect))
 
 
@@ -73,54 +50,83 @@ def load_new_months(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
     """
     warehouse.create_missing_tables()
     files, stored = run_together(warehouse.spark, [extracts.files, warehouse.month_sizes])
-    statuses = _statuses(files, stored)
-    new_files = [file for file in files if statuses[file] == "loaded"]
-    added = _store_and_publish(warehouse, extracts, new_files)
-    report = [(f.name, f.month, statuses[f], *added.get(f, FileCounts())) for f in files]
-    return small_frame(warehouse.spark, report, LOAD_REPORT)
+    added = write_months(warehouse, extracts, first_deliveries(files, stored))
+    if added:
+        warehouse.publish()
+
+    def status(file: ExtractFile) -> str:
+        if file.month is None:
+            return "unreadable"
+        if file.month in stored:
+            return "skipped"
+        return "loaded" if file in added else "repeated"
+
+    return small_frame(
+        warehouse.spark,
+        [(file.name, file.month, status(file), *added.get(file, FileCounts())) for file in files],
+        f"file_name string, period_date date, status string, {COUNT_COLUMNS}",
+    )
 
 
 def replace_redelivered_months(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
-    """Replace each stored month that has a redelivery, and give every month's size before and after.
+    """Replace each stored month that has a redelivery, and give all months' old and new sizes.
 
-    A month that already holds this very edition of its file is left as it is.
+    A month that was written from this very edition of its file is left as it is.
     """
     files, before = run_together(warehouse.spark, [extracts.files, warehouse.month_sizes])
     revised = redeliveries(files, before)
-    origins = warehouse.notes.get("month_origins", {})
-    changed = [file for file in revised if origins.get(file.month.isoformat()) != _origin(file)]
-    _store_and_publish(warehouse, extracts, changed)
-    replaced, sizes = {file.month for file in revised}, warehouse.month_sizes()
-    after = {month: sizes.get(month, MonthSize()) for month in before}
+    changed = [file for file in revised if not holds_edition(warehouse, file)]
+    if write_months(warehouse, extracts, changed):
+        warehouse.publish()
+
+    replaced, after = {file.month for file in revised}, warehouse.month_sizes()
+    sizes = ((month, old, after.get(month, MonthSize())) for month, old in before.items())
     return small_frame(
         warehouse.spark,
         [
-            (month, month in replaced, size.rows, after[month].rows, size.patients, after[month].patients)
-            for month, size in before.items()
+            (month, month in replaced, old.rows, new.rows, old.patients, new.patients)
+            for month, old, new in sizes
         ],
         "period_date date, replaced boolean, rows_before bigint, rows_after bigint, "
         "patients_before bigint, patients_after bigint",
     )
 
 
-def redeliveries(files: list[ExtractFile], stored: Collection[date]) -> list[ExtractFile]:
-    """For each stored month that has files, the last of them."""
-    return list({file.month: file for file in files if file.month in stored}.values())
-
-
 def build_warehouse(warehouse: Warehouse, extracts: Extracts, lookup: DataFrame) -> DataFrame:
     """Create and fill the seven tables of a new warehouse, and give the row count of each."""
     if warehouse.tables:
         raise FileExistsError(f"there is a warehouse under {warehouse.folder.path} already")
-    warehouse.replace(**dimensions.region_dimensions(lookup))
-    load_new_months(warehouse, extracts)
-    if not warehouse.version:
-        _ensure_bands(warehouse, extracts.bands(extracts.files()[:1]))
-        warehouse.publish()
-    return row_counts({name: warehouse.read(name) for name in STAR_TABLES}, "table_name", "row_count")
+    warehouse.create_missing_tables()
+
+    def write_extracts() -> None:
+        files = first_deliveries(extracts.files(), stored=())
+        seed_bands(warehouse, extracts.bands(files[:1]))
+        write_months(warehouse, extracts, files)
+
+    write_regions = partial(warehouse.replace, **dimensions.region_dimensions(lookup))
+    run_together(warehouse.spark, [write_extracts, write_regions])
+    warehouse.publish()
+    tables = {name: warehouse.read(name) for name in STAR_TABLES}
+    return row_counts(tables, "table_name", "row_count")
+
+
+def first_deliveries(files: list[ExtractFile], stored: Collection[date]) -> list[ExtractFile]:
+    """For each readable month that is not stored, the first of its files."""
+    firsts = {}
+    for file in files:
+        if file.month and file.month not in stored:
+            firsts.setdefault(file.month, file)
+    return list(firsts.values())
+
+
+def redeliveries(files: list[ExtractFile], stored: Collection[date]) -> list[ExtractFile]:
+    """For each stored month that has files, the last of them."""
+    return list({file.month: file for file in files if file.month in stored}.values())
 
 
-def first_warehouse_build(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def first_warehouse_build(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Build a warehouse from nothing but the landed extracts and the landed region lookup."""
     return build_warehouse(
         Warehouse(spark, warehouse or fresh_location(spark, "warehouse")),
@@ -137,7 +143,9 @@ def redelivered_month_replace(
     return replace_redelivered_months(target, TableExtracts.landed_in(spark, source))
 
 
-def providers_insert_new(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def providers_insert_new(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Add unseen providers from the first row that names them, and give the merged dimension."""
     return _insert_new(spark, source, warehouse, dimensions.PROVIDERS)
 
@@ -156,125 +164,13 @@ def treatment_functions_insert_new(
     return _insert_new(spark, source, warehouse, dimensions.TREATMENT_FUNCTIONS)
 
 
-def _insert_new(spark: SparkSession, source: str, warehouse: str | None, dimension: Dimension) -> DataFrame:
+def _insert_new(
+    spark: SparkSession, source: str, warehouse: str | None, dimension: dimensions.Dimension
+) -> DataFrame:
     target = warehouse_to_change(spark, source, warehouse)
-    stored = target.read(dimension.table)
+    stored = target.read(dimension.table).withColumn("is_new", F.lit(False))
     rows = full_extract_details(read_landed(spark, source, "extract_rows"))
-    added, per_file = _add_unseen(target, dimension, rows, "file_name")
+    added, per_file = add_unseen_members(target, dimension, rows, "file_name")
     if per_file:
         target.publish()
-    merged = stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
-    return merged.drop("created_at")
-
-
-def _statuses(files: list[ExtractFile], stored: Collection[date]) -> dict[ExtractFile, str]:
-    first_of_month = {file.month: file for file in reversed(files)}
-
-    def status(file: ExtractFile) -> str:
-        if file.month is None:
-            return "unreadable"
-        if file.month in stored:
-            return "skipped"
-        return "loaded" if file == first_of_month[file.month] else "repeated"
-
-    return {file: status(file) for file in files}
-
-
-def _origin(file: ExtractFile) -> str:
-    return f"{file.name}, {file.edition}"
-
-
-def _store_and_publish(
-    warehouse: Warehouse, extracts: Extracts, files: list[ExtractFile]
-) -> dict[ExtractFile, FileCounts]:
-    """Make each file the content of its month, and add what it brought to ``load_log``."""
-    if not files:
-        return {}
-    _ensure_bands(warehouse, extracts.bands(files[:1]))
-    with staging(warehouse.spark) as stage:
-        added = _store_files(warehouse, files, extracts.rows(files, stage), extracts.bands(files), stage)
-    entries = [(file.name, file.month, "loaded", *counts) for file, counts in added.items()]
-    logged = small_frame(warehouse.spark, entries, LOAD_REPORT).drop("status").coalesce(1)
-    warehouse.append("load_log", logged.withColumn("loaded_at", F.current_timestamp()))
-    origins = warehouse.notes.setdefault("month_origins", {})
-    origins.update({file.month.isoformat(): _origin(file) for file in files})
-    warehouse.publish()
-    return added
-
-
-def _ensure_bands(warehouse: Warehouse, bands: list[Band]) -> None:
-    """A new warehouse takes its bands from the first file. They never change afterwards."""
-    if bands and not warehouse.tables["dim_weeks_bands"].parts:
-        warehouse.replace(dim_weeks_bands=dimensions.band_dimension(warehouse.spark, bands))
-
-
-def _store_files(
-    warehouse: Warehouse, files: list[ExtractFile], rows: DataFrame, bands: list[Band], stage: Stage
-) -> dict[ExtractFile, FileCounts]:
-    """Write the dimensions, then the facts and the rejected rows, of all files at once."""
-    spark, months = warehouse.spark, [file.month for file in files]
-    screened = with_file_month(rows, files).withColumn("reason", load_objection())
-    sound = screened.where(F.col("reason").isNull())
-
-    # A repeated row has the codes of an earlier one, so the dimensions need not wait for that check.
-    repeated, *new_members = run_together(spark, [
-        partial(stage, repeated_keys(sound, ["file_order", *EXTRACT_LIST_KEY], "row_id")),
-        *(partial(_add_unseen, warehouse, d, sound, "file_order") for d in dimensions.EXTRACT_DIMENSIONS),
-    ])
-    judged = mark_repeats(screened, repeated, "row_id").withColumn(
-        "reason", F.coalesce("reason", F.when(F.col("is_repeat"), "repeated_key"))
-    )
-    cells = unpivot(judged.where(F.col("reason").isNull()), bands, "period_date", *list_key())
-    tally, *_ = run_together(spark, [
-        judged.groupBy("file_name").agg(
-            F.count("*"), F.count_if(F.col("reason") == "total_row"), F.count_if(F.col("reason") != "total_row")
-        ).collect,
-        partial(warehouse.store_facts, cells.join(warehouse.lookup("dim_weeks_bands"), "band_label"), months),
-        partial(warehouse.replace_months, "rejected_rows", _rejected_rows(judged, bands), months),
-        partial(_keep_unmatched_cells, warehouse, cells, bands, months),
-    ])
-
-    rows_by_file, sizes = {name: counts for name, *counts in tally}, warehouse.month_sizes()
-    return {
-        file: FileCounts(
-            *rows_by_file[file.name],
-            sizes.get(file.month, MonthSize()).rows,
-            *(per_file[file.name] for _, per_file in new_members),
-        )
-        for file in files
-    }
-
-
-def _add_unseen(
-    warehouse: Warehouse, dimension: Dimension, rows: DataFrame, file_order: str
-) -> tuple[DataFrame, Counter]:
-    """Append a dimension's unseen codes. Gives them as stored, and how many each file brought."""
-    stored = warehouse.read(dimension.table)
-    unseen = dimensions.unseen_members(rows, dimension, stored, file_order).persist()
-    try:
-        per_file = Counter(dict(unseen.groupBy("file_name").count().collect()))
-        log.info("adding %d rows to %s", per_file.total(), dimension.table)
-        return warehouse.add_members(dimension.table, unseen) if per_file else stored.limit(0), per_file
-    finally:
-        unseen.unpersist()
-
-
-def _rejected_rows(judged: DataFrame, bands: list[Band]) -> DataFrame:
-    cells = F.map_from_arrays(text_array(band.label for band in bands), "cells")
-    return judged.where(F.col("reason") != "total_row").select(
-        "period_date", "file_name", F.col("row_id").cast("string"), "reason", *EXTRACT_HEADERS,
-        cells.alias("cells"), "malformed_line",
-    )
-
-
-def _keep_unmatched_cells(
-    warehouse: Warehouse, cells: DataFrame, bands: list[Band], months: list[date]
-) -> None:
-    """Patients under a band that the warehouse lacks cannot become facts, but are not lost."""
-    labels = {band.label for band in bands}
-    stored = warehouse.read("dim_weeks_bands").where(F.array_contains(text_array(labels), F.col("band_label")))
-    unknown = sorted(labels - {row.band_label for row in stored.collect()})
-    if unknown:
-        log.warning("bands that the warehouse lacks go to unmatched_cells: %s", unknown)
-    if unknown or "unmatched_cells" in warehouse.tables:
-        warehouse.replace_months("unmatched_cells", cells.where(F.col("band_label").isin(unknown)), months)
+    return stored.union(added.withColumn("is_new", F.lit(True))).drop("created_at")

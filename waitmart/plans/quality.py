@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from waitmart.functions.periods import month_number
 from waitmart.functions.rates import rounded_breach_rate
 from waitmart.operators.joins import flag_found
-from waitmart.operators.repeats import mark_repeats, repeated_keys
+from waitmart.operators.repeats import mark_repeats, repeated_fact_keys
 from waitmart.operators.totals import row_counts
 from waitmart.plans.mart import Location, Mart, open_mart
 from waitmart.rules import PLAUSIBLE_RATE_PCT
 from waitmart.session import run_together
-from waitmart.sources.schemas import FACT_KEY, LIST_KEY
+from waitmart.sources.schemas import LIST_KEY
 from waitmart.sources.scratch import staging
 from waitmart.sources.store import output_store
 
@@ -55,8 +55,7 @@ def check_orphan_commissioners(spark: SparkSession, warehouse: Location) -> Data
 
 def check_duplicate_facts(spark: SparkSession, warehouse: Location) -> DataFrame:
     """Fact keys stored more than once, including those a null commissioner hides from the load."""
-    copies = open_mart(spark, warehouse).facts.groupBy(*FACT_KEY)
-    return copies.agg(F.count("*").alias("duplicate_count")).where(F.col("duplicate_count") > 1)
+    return repeated_fact_keys(open_mart(spark, warehouse).facts).drop("first_of_key")
 
 
 def check_providers_without_region(spark: SparkSession, warehouse: Location) -> DataFrame:
@@ -167,7 +166,8 @@ def fact_constraint_enforcement(
         "unknown_treatment_function": ("treatment_function_code", mart.specialties),
         "unknown_band": ("band_id", mart.bands),
     }
-    offending_keys = [repeated_keys(facts, FACT_KEY, "fact_id")] + [
+    commissioned = facts.where(F.col("commissioner_code").isNotNull())
+    offending_keys = [repeated_fact_keys(commissioned).drop("duplicate_count")] + [
         facts.select(key).distinct().join(dimension, key, "left_anti")
         for key, dimension in foreign_keys.values()
     ]

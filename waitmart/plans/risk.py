@@ -140,7 +140,7 @@ def breach_risk_model(spark: SparkSession, warehouse: Location, output: str | No
         risk_holdout_metrics=holdout.metrics(),
         risk_confusion_matrix=holdout.confusion_matrix(),
         risk_class_report=holdout.class_report(),
-        risk_coefficients=holdout.coefficients().coalesce(1),
+        risk_coefficients=holdout.coefficients(),
     )
     store.publish()
     return store.read("risk_scores")

@@ -40,4 +40,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A frame of a few rows. Handing them over as Arrow needs no Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)

@@ -24,7 +24,6 @@ from waitmart.session import small_frame
 from waitmart.sources.files import Entry, Folder, literal_path
 from waitmart.sources.landing import CsvDialect, read_landed
 from waitmart.sources.schemas import EXTRACT_HEADERS
-from waitmart.sources.scratch import Stage
 
 _LONGEST_FIELD = 2**31 - 1
 
@@ -47,8 +46,8 @@ class Extracts(Protocol):
     def bands(self, files: list[ExtractFile]) -> list[Band]:
         """The bands of these files in header order, which is also the order of ``cells``."""
 
-    def rows(self, files: list[ExtractFile], stage: Stage) -> DataFrame:
-        """The packed rows of these files, in a form that is cheap to read several times."""
+    def rows(self, files: list[ExtractFile]) -> DataFrame:
+        """The packed rows of these files."""
 
 
 def pack_cells(wide: DataFrame) -> tuple[DataFrame, list[Band]]:
@@ -62,14 +61,13 @@ def pack_cells(wide: DataFrame) -> tuple[DataFrame, list[Band]]:
 class TableExtracts:
     """Extracts that have been landed as table rows; by name, or by arrival and then name."""
 
-    def __init__(self, packed: DataFrame, bands: list[Band], by_arrival: bool = False):
-        self._packed = packed
-        self._bands = bands
+    def __init__(self, landed: DataFrame, by_arrival: bool = False):
+        self._packed, self._bands = pack_cells(landed)
         self._by_arrival = by_arrival
 
     @classmethod
     def landed_in(cls, spark: SparkSession, folder: str) -> "TableExtracts":
-        return cls(*pack_cells(read_landed(spark, folder, "extract_rows")))
+        return cls(read_landed(spark, folder, "extract_rows"))
 
     def files(self) -> list[ExtractFile]:
         landed = F.unix_micros("landed_at")
@@ -89,7 +87,7 @@ class TableExtracts:
     def bands(self, files: list[ExtractFile]) -> list[Band]:
         return self._bands
 
-    def rows(self, files: list[ExtractFile], stage: Stage | None = None) -> DataFrame:
+    def rows(self, files: list[ExtractFile]) -> DataFrame:
         chosen = self._packed.where(F.col("file_name").isin([file.name for file in files]))
         return chosen.withColumn("malformed_line", F.lit(None).cast("string"))
 
@@ -127,9 +125,9 @@ class CsvExtracts:
         headers = (header for file in files for header in self._heads[file.name].headers)
         return list(dict.fromkeys(filter(None, map(band_of_header, headers))))
 
-    def rows(self, files: list[ExtractFile], stage: Stage) -> DataFrame:
+    def rows(self, files: list[ExtractFile]) -> DataFrame:
         bands = self.bands(files)
-        return stage(reduce(DataFrame.union, (self._scan(file.name, bands) for file in files)))
+        return reduce(DataFrame.union, (self._scan(file.name, bands) for file in files))
 
     @cached_property
     def _heads(self) -> dict[str, _CsvHead]:

@@ -1,4 +1,4 @@
-"""Intermediate results in the cluster's shared folder, where they outlive lost executors."""
+"""Ways to compute an intermediate result only once, all of which survive lost executors."""
 
 import tempfile
 import uuid
@@ -36,6 +36,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors within the block. What a lost one held is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that writes a frame as Parquet and reads it back, valid within the block.

@@ -7,6 +7,7 @@ is ever overwritten or deleted.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -20,6 +21,8 @@ from waitmart.session import run_together, small_frame
 from waitmart.sources.files import Folder, literal_path
 from waitmart.sources.scratch import fresh_location
 
+_WRITE_FOLDER = re.compile(r"\d{8}T\d{6}-[0-9a-f]{12}")
+
 
 class ConcurrentChange(RuntimeError):
     """Another job published first. Nothing of this job is visible, and it can be run again."""
@@ -105,6 +108,20 @@ class TableStore:
             raise ConcurrentChange(f"{self.folder.path} changed while this job ran") from clash
         self.version += 1
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that no current table refers to, for an operator to clear away.
+
+        They may still be in use by a running job, or by a copy of an earlier state.
+        """
+        used = {tuple(p.path.split("/")[:2]) for table in self.tables.values() for p in table.parts}
+        return sorted(
+            write.path
+            for table in self.folder.entries()
+            if table.is_folder
+            for write in self.folder.entries(table.path)
+            if _WRITE_FOLDER.fullmatch(write.name) and (table.name, write.name) not in used
+        )
+
     def _parts(self, name: str) -> list[Part]:
         return self.tables[name].parts if name in self.tables else []
 

@@ -1,11 +1,13 @@
 """Loading monthly extracts as they land."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitmart.operators.extract_rows import is_full_extract
 from waitmart.plans.loading import load_new_months
-from waitmart.sources.extracts import TableExtracts, pack_cells
+from waitmart.sources.extracts import TableExtracts
+from waitmart.sources.files import literal_path
 from waitmart.sources.schemas import LANDED_EXTRACTS
 from waitmart.sources.warehouse import Warehouse, warehouse_to_change
 from waitmart.streaming.runner import Pace, arriving_rows, follow
@@ -22,26 +24,29 @@ def stream_monthly_load(
     months either published or absent, and so neither doubles nor loses a row.
 
     Gives the facts that this call added, summed per month and provider. Without a ``warehouse``,
-    it is a trial run on a copy of the one in ``source``.
+    it is a trial run on a copy of the one in ``source``. For ``interval``, see ``Pace``.
     """
     target = warehouse_to_change(spark, source, warehouse)
     target.create_missing_tables()
-    earlier_months = list(target.month_sizes())
-    if not target.version:
+    if target.recorded_months() is None or not target.version:
+        target.month_sizes()
         target.publish()
-    root, pace = target.folder.path, Pace(interval)
-    landed = arriving_rows(spark, source, "extract_rows", LANDED_EXTRACTS, pace)
-    packed, bands = pack_cells(landed.where(is_full_extract()))
+    root, earlier_months, pace = target.folder.path, list(target.month_sizes()), Pace(interval)
 
     def load_batch(batch: DataFrame, _number: int) -> None:
-        batch.persist()
-        try:
-            load_new_months(Warehouse(batch.sparkSession, root), TableExtracts(batch, bands, by_arrival=True))
-        finally:
-            batch.unpersist()
-
-    follow(packed, load_batch, f"{root}/_streams/monthly_load", pace)
-    added = Warehouse(spark, root).read("fact_waits").where(~F.col("period_date").isin(earlier_months))
+        # A micro-batch cannot prune its scan. Reading its files afresh can, so that the band cells
+        # of an extract that is skipped are never touched.
+        session = batch.sparkSession
+        paths = [literal_path(unquote(row.file_path)) for row in batch.distinct().collect()]
+        if paths:
+            landed = session.read.schema(LANDED_EXTRACTS).parquet(*paths)
+            load_new_months(Warehouse(session, root), TableExtracts(landed, by_arrival=True))
+
+    arrivals = arriving_rows(spark, source, "extract_rows", LANDED_EXTRACTS, pace)
+    follow(arrivals.select("_metadata.file_path"), load_batch, f"{root}/_streams/extracts", pace)
+
+    facts = Warehouse(spark, root).read("fact_waits")
+    added = facts.where(~F.col("period_date").isin(earlier_months))
     return added.groupBy("period_date", "provider_code").agg(
         F.count("*").alias("fact_rows"), F.sum("patient_count").alias("total_patients")
     )
