@@ -52,7 +52,7 @@ def write_awkward_tables(folder, seed: int = 1) -> str:
     return write_tables(
         folder,
         fact_waits=_facts(draw),
-        dim_weeks_bands=[band(weeks) for weeks in range(105) if weeks != 30],
+        dim_weeks_bands=[(200, *band(5)[1:]), *(band(w) for w in range(105) if w != 30)],
         dim_providers=[
             (code, f"Hospital {code}", *parents[number % len(parents)])
             for number, code in enumerate([*PROVIDERS[2:], "IDLE", "ZERO"])
@@ -101,7 +101,7 @@ def _facts(draw: random.Random) -> list[dict]:
         facts += waiting_list(APR, code, 400 * size, 399 * size)
     facts += waiting_list(APR, "ZERO", 0, 0, treatment_function_code="S0", rtt_part_type="Empty")
     facts += waiting_list(date(2025, 8, 1), "P10", 0, 0)
-    facts += [fact(date(2025, 9, 1), "P10", 30, 500), fact(JAN, "P11", -3, 1)] * 2
+    facts += [fact(date(2025, 9, 1), "P10", 30, 500), fact(JAN, "P11", -3, 1), fact(JAN, "P11", 199, 9)] * 2
     facts += [fact(JAN, "P12", 60, 2**31 - 1)] * 3
     return _numbered(draw, "fact_id", facts)
 

@@ -5,7 +5,9 @@ import pytest
 
 from tests.awkward import write_awkward_tables
 from tests.building import write_tables
+from waitmart.operators import joins
 from waitmart.session import start_session
+from waitmart.sources import warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -59,3 +61,12 @@ def configured(spark):
     yield configure
     for key, value in originals.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def without_broadcasts(configured, monkeypatch):
+    """Make every size check fail, so that small tables take the paths meant for large ones."""
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(warehouse, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", -1)

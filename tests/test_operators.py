@@ -1,12 +1,13 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from waitmart.operators import evaluation
+from waitmart.operators import evaluation, joins
 from waitmart.operators.ranking import top_ranked, with_overall_ranks
-from waitmart.operators.repeats import first_rows, mark_repeats, repeated_keys
+from waitmart.operators.repeats import first_rows, is_repeat, repeated_keys
 from waitmart.session import small_frame
 
 
@@ -55,11 +56,25 @@ def test_a_first_row_keeps_its_nulls(spark):
 def test_only_later_copies_of_a_complete_key_are_repeats(spark):
     keys = [(3, "a", "x"), (1, "a", "x"), (2, "a", "x"), (4, "a", None), (5, "a", None), (6, "b", "x")]
     rows = small_frame(spark, keys, "n int, left string, right string")
-    marked = mark_repeats(rows, repeated_keys(rows, ["left", "right"], "n"), "n")
-    assert rows_of(marked.where("is_repeat"), "n") == [(2,), (3,)]
+    key = ["left", "right"]
+    marked = joins.look_up(rows, "n", (repeated_keys(rows, key, "n"), key))
+    assert rows_of(marked.where(is_repeat("n")), "n") == [(2,), (3,)]
     assert marked.count() == len(keys)
 
 
+def test_a_large_lookup_deals_out_hot_and_null_keys(spark, configured, without_broadcasts):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    number = F.col("id")
+    key = F.when(number < 10_000, number).when(number < 20_000, 4)
+    entries = spark.range(0, 10_000, 2).select(number.alias("key"), (number + 1).alias("found"))
+    joined = joins.look_up(spark.range(30_000).withColumn("key", key), "id", (entries, ["key"]))
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in rows) == list(range(30_000))
+    expected = dict(entries.collect())
+    assert all(row.found == expected.get(row.key) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 7_500
+
+
 def test_class_scores_are_zero_where_nothing_was_predicted(spark):
     scored = small_frame(spark, [(0, 0), (0, 0), (0, 0), (1, 0)], "actual int, predicted int")
     report = evaluation.class_report(evaluation.outcome_counts(scored, "actual", "predicted"), ("no", "yes"))

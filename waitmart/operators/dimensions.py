@@ -68,6 +68,11 @@ def band_dimension(spark: SparkSession, bands: list[Band], breach_weeks: int = B
     return small_frame(spark, rows, STAR_TABLES["dim_weeks_bands"])
 
 
+def band_ids(bands: DataFrame) -> DataFrame:
+    """The id of each label. Should a label be stored twice, its cells still count only once."""
+    return bands.groupBy("band_label").agg(F.min("band_id").alias("band_id"))
+
+
 def region_dimensions(lookup: DataFrame) -> dict[str, DataFrame]:
     """``dim_regions`` and ``dim_icb_region_map``, from a lookup with one row per locality.
 

@@ -1,33 +1,68 @@
 """Joining and placing rows according to how many there are."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitmart.session import run_together
 from waitmart.sources.scratch import checkpointed
 
+# The most rows to broadcast: of a frame whose rows may be wide, and of one that holds only keys.
 BROADCAST_ROWS = 10_000
+BROADCAST_KEYS = 500_000
+# A key on at least this share of all rows is hot. There can be only so many.
+HOT_SHARE = 0.001
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Evaluate a derived frame once, and broadcast it if it has few rows rather than shuffle it.
 
     Spark's size estimates for derived frames are far too high, so it would shuffle the large side
     of a join before finding out that it need not.
     """
     evaluated = checkpointed(frame)
-    return F.broadcast(evaluated) if evaluated.count() <= max_rows else evaluated
+    return F.broadcast(evaluated) if evaluated.count() <= BROADCAST_ROWS else evaluated
 
 
-def spread(rows: DataFrame, row_id: str) -> DataFrame:
-    """Deal a scan's rows out to all cores if its splits would leave most of them idle.
+def look_up(
+    rows: DataFrame, row_id: str, *lookups: tuple[DataFrame, Sequence[str]]
+) -> DataFrame:
+    """Left-join staged tables, each given with its key, to rows among which a key may be hot.
 
-    Raw rows compress so well that a small file can hold a lot of work. A large table is left alone.
+    A small table is broadcast, so that the rows stay where they are. For a large one, the rows of
+    each hot key are dealt out by ``row_id``, and the key's entry is copied to wherever they go.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, row_id) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    spark, joined = rows.sparkSession, rows
+    sizes = run_together(spark, (entries.count for entries, _ in lookups))
+    for (entries, key), size in zip(lookups, sizes):
+        if size <= BROADCAST_KEYS:
+            joined = joined.join(F.broadcast(entries), list(key), "left")
+            continue
+        digest = F.xxhash64(*key)
+        hot = rows.select(digest.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+        salts = F.when(digest.isin(hot), pieces_for_balance(spark)).otherwise(1)
+        copies = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = joined.withColumn("salt", F.pmod(F.hash(row_id), salts))
+        joined = salted.join(copies, [*key, "salt"], "left").drop("salt")
+    return joined
 
 
 def flag_found(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key is among ``members``, where no key occurs twice."""
     marked = rows.join(members.select(key, F.lit(True).alias(flag)), key, "left")
     return marked.withColumn(flag, F.col(flag).isNotNull())
+
+
+def pieces_for_balance(spark: SparkSession) -> int:
+    """Into how many pieces to cut a large group: several per task, as hashing deals unevenly."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Deal a scan's rows out to all cores if its splits would leave most of them idle.
+
+    Raw rows compress so well that a small file can hold a lot of work. A large table is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, row_id) if 2 * rows.rdd.getNumPartitions() <= cores else rows

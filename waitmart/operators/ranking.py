@@ -10,8 +10,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Slices are hashed to tasks, so several for each evens out their load.
-_SLICES_PER_TASK = 4
+from waitmart.operators.joins import pieces_for_balance
 
 
 def top_ranked(
@@ -43,7 +42,7 @@ def with_overall_ranks(rows: DataFrame, key: str, **scores: Column) -> DataFrame
 
     ``rows`` is read several times, so pass a checkpoint.
     """
-    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = pieces_for_balance(rows.sparkSession)
     scored = rows.withColumns({name: score.cast("double") for name, score in scores.items()})
     quantiles = [step / slices for step in range(1, slices)]
     cut_points = scored.approxQuantile(list(scores), quantiles, 0.25 / slices)

@@ -58,12 +58,6 @@ def repeated_fact_keys(facts: DataFrame) -> DataFrame:
     )
 
 
-def mark_repeats(rows: DataFrame, repeated: DataFrame, order: str) -> DataFrame:
-    """Add ``is_repeat``: whether an earlier row has the same key, according to ``repeated_keys``.
-
-    Pass a staged table: while few keys repeat, Spark then broadcasts them and ``rows`` stay where
-    they are, and otherwise it is free to split the partition of a hot key.
-    """
-    key = [name for name in repeated.columns if name != "first_of_key"]
-    is_repeat = F.coalesce(F.col(order) > F.col("first_of_key"), F.lit(False))
-    return rows.join(repeated, key, "left").withColumn("is_repeat", is_repeat).drop("first_of_key")
+def is_repeat(order: str) -> Column:
+    """Whether a row comes after the first of its key, once the repeated keys are looked up."""
+    return F.coalesce(F.col(order) > F.col("first_of_key"), F.lit(False))

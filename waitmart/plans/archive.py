@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from waitmart.functions.cells import patients_in
 from waitmart.functions.csv_text import is_filled, unquoted
 from waitmart.operators.csv_lines import field_at, file_layouts, split_lines, with_stored_bands
+from waitmart.operators.dimensions import band_ids
 from waitmart.operators.extract_rows import is_full_extract, is_total_row, list_key, row_month
 from waitmart.operators.joins import broadcast_if_small, spread
 from waitmart.plans.mart import Location, Mart, open_mart
@@ -56,7 +57,7 @@ def week_bands_from_headers(
 ) -> DataFrame:
     """The week bands that each file's header declares, with their stored ids where they have one."""
     bands = file_layouts(read_landed(spark, source, "archive_files")).select("file_name", F.inline("bands"))
-    stored = open_mart(spark, warehouse or source).bands.select("band_label", "band_id")
+    stored = band_ids(open_mart(spark, warehouse or source).bands)
     breach_flag = (F.col("band_lower") >= BREACH_WEEKS).alias("breach_flag")
     return bands.join(stored, "band_label", "left").select(*bands.columns, breach_flag, "band_id")
 
@@ -135,7 +136,7 @@ def _full_extracts(spark: SparkSession, source: str) -> DataFrame:
 def _checked_layouts(spark: SparkSession, source: str, mart: Mart) -> DataFrame:
     """The layouts of the full extracts, with the bands that the warehouse lacks as ``unmatched``."""
     layouts = file_layouts(_full_extracts(spark, source))
-    layouts = with_stored_bands(layouts, mart.warehouse.read("dim_weeks_bands"))
+    layouts = with_stored_bands(layouts, band_ids(mart.warehouse.read("dim_weeks_bands")))
     return layouts.withColumn("unmatched", F.filter("bands", lambda band: _stored_id(band).isNull()))
 
 

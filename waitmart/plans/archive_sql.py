@@ -1,6 +1,6 @@
 """The archive queries in DuckDB SQL."""
 
-from waitmart.plans.common_sql import IS_FULL_EXTRACT, count, month
+from waitmart.plans.common_sql import BAND_IDS, IS_FULL_EXTRACT, count, month
 from waitmart.sources.schemas import EXTRACT_HEADERS
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
@@ -32,7 +32,7 @@ WITH files AS (
            low || coalesce(' to ' || high, ' plus') || ' weeks' AS band_label
     FROM headers WHERE regexp_matches(header, '^Gt [0-9]')
 ), bands AS (
-    SELECT bounds.*, band_id FROM bounds LEFT JOIN dim_weeks_bands USING (band_label)
+    SELECT bounds.*, band_id FROM bounds LEFT JOIN {BAND_IDS} USING (band_label)
 ), lines AS (
     SELECT line_id, file_name, headers, {_fields('line_text')} AS fields,
            coalesce(len(fields) = len(headers), false) AS well_formed

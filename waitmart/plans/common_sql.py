@@ -39,6 +39,7 @@ PROVIDER_REGIONS = """(
 IS_FULL_EXTRACT = "ends_with(file_name, '-full-extract.csv')"
 IS_DETAIL = "treatment_function_code IS DISTINCT FROM 'C_999'"
 DATED_ROWS = f"(SELECT *, {month('period_text')} AS period_date FROM extract_rows)"
+BAND_IDS = "(SELECT band_label, min(band_id) AS band_id FROM dim_weeks_bands GROUP BY band_label)"
 CELLS = rf"""(
     SELECT row_id, cell, {count('cell')} AS patient_count,
            regexp_replace(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmart.functions.cells import patients_in
-from waitmart.operators.dimensions import PROVIDERS
+from waitmart.operators.dimensions import PROVIDERS, band_ids
 from waitmart.operators.extract_rows import (
     band_counts,
     full_extract_details,
@@ -58,7 +58,8 @@ def extract_unpivot(spark: SparkSession, source: str, warehouse: Location | None
     """The wide rows of all files, less the total rows, as one long row per positive band cell."""
     rows, bands = pack_cells(_landed(spark, source).where(~is_total_row()))
     cells = unpivot(rows, bands, "row_id", row_month().alias("period_date"), *list_key())
-    return cells.join(open_mart(spark, warehouse or source).bands, "band_label", "left").select(
+    ids = band_ids(open_mart(spark, warehouse or source).bands)
+    return cells.join(ids, "band_label", "left").select(
         "row_id", "band_label", "period_date", *LIST_KEY, "band_id", "patient_count"
     )
 
@@ -191,7 +192,7 @@ def redelivered_month_diff(
     stored = mart.waits.where(F.col("period_date").isin([file.month for file in revised]))
     sides = stored.select(
         *FACT_KEY, F.col("patient_count").alias("stored_patients"), F.lit(0).alias("delivered_patients")
-    ).union(cells.join(mart.bands, "band_label").select(*FACT_KEY, F.lit(0), "patient_count"))
+    ).union(cells.join(band_ids(mart.bands), "band_label").select(*FACT_KEY, F.lit(0), "patient_count"))
     compared = sides.groupBy(*FACT_KEY).agg(*sums_of("stored_patients", "delivered_patients"))
     return compared.where(F.col("stored_patients") != F.col("delivered_patients"))
 

@@ -1,6 +1,6 @@
 """The checks of landed extracts in DuckDB SQL."""
 
-from waitmart.plans.common_sql import CELLS, DATED_ROWS, IS_DETAIL, IS_FULL_EXTRACT, WAITS
+from waitmart.plans.common_sql import BAND_IDS, CELLS, DATED_ROWS, IS_DETAIL, IS_FULL_EXTRACT, WAITS
 from waitmart.plans.loading_sql import IS_STORED, REDELIVERIES
 
 EXTRACT_FILE_INVENTORY = f"""
@@ -17,7 +17,7 @@ EXTRACT_UNPIVOT = f"""
 SELECT row_id, band_label, period_date, provider_org_code AS provider_code,
        commissioner_org_code AS commissioner_code, treatment_function_code, rtt_part_type, band_id,
        patient_count
-FROM {DATED_ROWS} JOIN {CELLS} USING (row_id) LEFT JOIN dim_weeks_bands USING (band_label)
+FROM {DATED_ROWS} JOIN {CELLS} USING (row_id) LEFT JOIN {BAND_IDS} USING (band_label)
 WHERE {IS_DETAIL} AND patient_count > 0"""
 
 EXTRACT_ROW_VALIDATION = f"""

@@ -1,6 +1,7 @@
 """What the loads store, in DuckDB SQL."""
 
 from waitmart.plans.common_sql import (
+    BAND_IDS,
     CELLS,
     DATED_ROWS,
     IS_DETAIL,
@@ -67,7 +68,7 @@ UNION ALL SELECT 'dim_icb_region_map', count(*) FROM {NEW_ICB_MAP}"""
 REDELIVERED_MONTH_REPLACE = f"""{loading(REDELIVERIES)},
 delivered AS (
     SELECT period_date, count(*) AS fact_rows, sum(patient_count)::BIGINT AS patients
-    FROM cells JOIN dim_weeks_bands USING (band_label) GROUP BY period_date
+    FROM cells JOIN {BAND_IDS} USING (band_label) GROUP BY period_date
 ), stored AS (
     SELECT period_date, count(*) AS rows_before, sum(patient_count)::BIGINT AS patients_before
     FROM fact_waits GROUP BY period_date

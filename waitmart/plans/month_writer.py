@@ -1,7 +1,7 @@
 """Turning chosen extract files into stored months: the step that all kinds of load share.
 
-All files go through Spark together. Their band cells are read once and, while few keys repeat,
-never shuffled: only keys and names are.
+All files are parsed and screened together, once, into a staged table from which each later step
+reads only its own columns. While few keys repeat, band cells are never shuffled.
 """
 
 import logging
@@ -19,14 +19,16 @@ from waitmart.operators.dimensions import (
     EXTRACT_DIMENSIONS,
     Dimension,
     band_dimension,
+    band_ids,
     unseen_members,
 )
 from waitmart.operators.extract_rows import list_key, load_objection, unpivot, with_file_month
-from waitmart.operators.repeats import mark_repeats, repeated_keys
+from waitmart.operators.joins import look_up
+from waitmart.operators.repeats import is_repeat, repeated_keys
 from waitmart.session import run_together, small_frame
 from waitmart.sources.extracts import ExtractFile, Extracts
 from waitmart.sources.schemas import EXTRACT_HEADERS, EXTRACT_LIST_KEY
-from waitmart.sources.scratch import cached, staging
+from waitmart.sources.scratch import Stage, checkpointed, staging
 from waitmart.sources.warehouse import MonthSize, Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,8 +62,9 @@ def write_months(
     screened = with_file_month(extracts.rows(files), files).withColumn("reason", load_objection())
     # Total rows are about half of a file, and only their number matters.
     needed_cells = F.when(~F.col("reason").eqNullSafe("total_row"), F.col("cells"))
-    with cached(screened.withColumn("cells", needed_cells)) as rows:
-        added = _write_rows(warehouse, files, rows, extracts.bands(files))
+    with staging(warehouse.spark) as stage:
+        rows = stage(screened.withColumn("cells", needed_cells))
+        added = _write_rows(warehouse, files, rows, extracts.bands(files), stage)
 
     entries = [(file.name, file.edition, file.month, *counts) for file, counts in added.items()]
     columns = f"file_name string, edition string, period_date date, {COUNT_COLUMNS}"
@@ -89,40 +92,38 @@ def add_unseen_members(
 ) -> tuple[DataFrame, Counter]:
     """Append a dimension's unseen codes. Gives them as stored, and how many each file brought."""
     stored = warehouse.read(dimension.table)
-    with cached(unseen_members(rows, dimension, stored, file_order)) as unseen:
-        per_file = _rows_per_file(unseen)
-        log.info("adding %d rows to %s", per_file.total(), dimension.table)
-        added = warehouse.add_members(dimension.table, unseen) if per_file else stored.limit(0)
-    return added, per_file
+    unseen = checkpointed(unseen_members(rows, dimension, stored, file_order))
+    per_file = _rows_per_file(unseen)
+    log.info("adding %d rows to %s", per_file.total(), dimension.table)
+    return warehouse.add_members(dimension.table, unseen) if per_file else stored.limit(0), per_file
 
 
 def _write_rows(
-    warehouse: Warehouse, files: list[ExtractFile], rows: DataFrame, bands: list[Band]
+    warehouse: Warehouse, files: list[ExtractFile], rows: DataFrame, bands: list[Band], stage: Stage
 ) -> dict[ExtractFile, FileCounts]:
     spark, months, reason = warehouse.spark, [file.month for file in files], F.col("reason")
     tallies = rows.groupBy("file_name").agg(F.count("*"), F.count_if(reason == "total_row"))
     read = {name: counts for name, *counts in tallies.collect()}
 
-    with staging(spark) as stage:
-        sound = rows.where(reason.isNull())
-        # A repeated row has the codes of an earlier one, so dimensions need not await that check.
-        repeated, *new_members = run_together(spark, [
-            partial(stage, repeated_keys(sound, ["file_order", *EXTRACT_LIST_KEY], "row_id")),
-            *(
-                partial(add_unseen_members, warehouse, dimension, sound, "file_order")
-                for dimension in EXTRACT_DIMENSIONS
-            ),
-        ])
-        judged = mark_repeats(rows, repeated, "row_id").withColumn(
-            "reason", F.coalesce(reason, F.when(F.col("is_repeat"), "repeated_key"))
-        )
-        cells = unpivot(judged.where(reason.isNull()), bands, "period_date", *list_key())
-        facts = cells.join(warehouse.lookup("dim_weeks_bands"), "band_label")
-        rejected, *_ = run_together(spark, [
-            partial(_keep_rejected_rows, warehouse, judged, bands, months),
-            partial(warehouse.store_facts, facts, months),
-            partial(_keep_unmatched_cells, warehouse, cells, bands, months),
-        ])
+    sound, key = rows.where(reason.isNull()), ["file_order", *EXTRACT_LIST_KEY]
+    # A repeated row has the codes of an earlier one, so dimensions need not await that check.
+    repeated, *new_members = run_together(spark, [
+        partial(stage, repeated_keys(sound, key, "row_id")),
+        *(
+            partial(add_unseen_members, warehouse, dimension, sound, "file_order")
+            for dimension in EXTRACT_DIMENSIONS
+        ),
+    ])
+    judged = look_up(rows, "row_id", (repeated, key)).withColumn(
+        "reason", F.coalesce(reason, F.when(is_repeat("row_id"), "repeated_key"))
+    )
+    cells = unpivot(judged.where(reason.isNull()), bands, "period_date", *list_key())
+    facts = cells.join(band_ids(warehouse.lookup("dim_weeks_bands")), "band_label")
+    rejected, *_ = run_together(spark, [
+        partial(_keep_rejected_rows, warehouse, judged, bands, months),
+        partial(warehouse.store_facts, facts, months),
+        partial(_keep_unmatched_cells, warehouse, cells, bands, months),
+    ])
 
     sizes = warehouse.month_sizes()
     return {

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from waitmart.functions.periods import month_number
 from waitmart.functions.rates import rounded_breach_rate
-from waitmart.operators.joins import flag_found
-from waitmart.operators.repeats import mark_repeats, repeated_fact_keys
+from waitmart.operators.joins import flag_found, look_up
+from waitmart.operators.repeats import is_repeat, repeated_fact_keys
 from waitmart.operators.totals import row_counts
 from waitmart.plans.mart import Location, Mart, open_mart
 from waitmart.rules import PLAUSIBLE_RATE_PCT
 from waitmart.session import run_together
-from waitmart.sources.schemas import LIST_KEY
+from waitmart.sources.schemas import FACT_KEY, LIST_KEY
 from waitmart.sources.scratch import staging
 from waitmart.sources.store import output_store
 
@@ -167,18 +167,16 @@ def fact_constraint_enforcement(
         "unknown_band": ("band_id", mart.bands),
     }
     commissioned = facts.where(F.col("commissioner_code").isNotNull())
-    offending_keys = [repeated_fact_keys(commissioned).drop("duplicate_count")] + [
-        facts.select(key).distinct().join(dimension, key, "left_anti")
-        for key, dimension in foreign_keys.values()
-    ]
+    offending = {FACT_KEY: repeated_fact_keys(commissioned).drop("duplicate_count")}
+    for reason, (key, dimension) in foreign_keys.items():
+        orphans = facts.select(key).distinct().join(dimension, key, "left_anti")
+        offending[(key,)] = orphans.withColumn(reason, F.lit(reason))
+    reason = F.coalesce(*foreign_keys, F.when(is_repeat("fact_id"), "repeated_key")).alias("reason")
+
     with staging(spark) as stage:
-        repeated, *orphans = run_together(spark, (partial(stage, keys) for keys in offending_keys))
-        checked = mark_repeats(facts, repeated, "fact_id").withColumnRenamed("is_repeat", "repeated_key")
-        for (reason, (key, _)), unknown in zip(foreign_keys.items(), orphans):
-            checked = flag_found(checked, unknown, key, reason)
-        reasons = (F.when(F.col(reason), reason) for reason in (*foreign_keys, "repeated_key"))
+        staged = run_together(spark, (partial(stage, keys) for keys in offending.values()))
         store.split(
-            checked.select(*facts.columns, F.coalesce(*reasons).alias("reason")),
+            look_up(facts, "fact_id", *zip(staged, offending)).select(*facts.columns, reason),
             F.when(F.col("reason").isNull(), "sound_facts").otherwise("quarantined_facts"),
             {"sound_facts": facts.columns, "quarantined_facts": [*facts.columns, "reason"]},
         )

@@ -9,7 +9,7 @@ import csv
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
-from itertools import islice
+from itertools import chain, islice
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -140,7 +140,7 @@ class CsvExtracts:
         headers, first_row = [], []
         for part in sorted(parts, key=lambda part: (len(part.name), part.name)):
             with self._folder.lines(part.path) as lines:
-                unmarked = (line.removeprefix(BYTE_ORDER_MARK) for line in lines)
+                unmarked = chain([next(lines, "").removeprefix(BYTE_ORDER_MARK)], lines)
                 records = islice(csv.reader(filter(str.strip, unmarked)), 2)
                 headers, first_row = next(records, headers), next(records, [])
             if first_row:

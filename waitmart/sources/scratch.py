@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="waitmart-")
     if not context.getCheckpointDir():
@@ -36,15 +36,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors within the block. What a lost one held is computed again."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that writes a frame as Parquet and reads it back, valid within the block.

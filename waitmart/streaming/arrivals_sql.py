@@ -1,8 +1,8 @@
 """What the streaming load has added once all extracts have arrived, in DuckDB SQL."""
 
-from waitmart.plans.common_sql import TOTAL
+from waitmart.plans.common_sql import BAND_IDS, TOTAL
 from waitmart.plans.loading_sql import IS_STORED, first_files, loading
 
 STREAM_MONTHLY_LOAD = f"""{loading(first_files(f'NOT {IS_STORED}', 'arrival, file_name'))}
 SELECT period_date, provider_code, count(*) AS fact_rows, {TOTAL}
-FROM cells JOIN dim_weeks_bands USING (band_label) GROUP BY ALL"""
+FROM cells JOIN {BAND_IDS} USING (band_label) GROUP BY ALL"""
