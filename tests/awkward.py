@@ -101,7 +101,9 @@ def _facts(draw: random.Random) -> list[dict]:
         facts += waiting_list(APR, code, 400 * size, 399 * size)
     facts += waiting_list(APR, "ZERO", 0, 0, treatment_function_code="S0", rtt_part_type="Empty")
     facts += waiting_list(date(2025, 8, 1), "P10", 0, 0)
-    facts += [fact(date(2025, 9, 1), "P10", 30, 500), fact(JAN, "P11", -3, 1), fact(JAN, "P11", 199, 9)] * 2
+    facts += [
+        fact(date(2025, 9, 1), "P10", 30, 500), fact(JAN, "P11", -3, 1), fact(JAN, "P11", 199, 9)
+    ] * 2
     facts += [fact(JAN, "P12", 60, 2**31 - 1)] * 3
     return _numbered(draw, "fact_id", facts)
 
@@ -110,7 +112,8 @@ def _random_rows(draw: random.Random, month: date, count: int) -> list[dict]:
     rows = []
     for _ in range(count):
         row = extract_row(
-            month, draw.choice(["P00", "P01", "P02", "P03", *ODD_CODES[:5], draw.choice(ODD_CODES)]),
+            month,
+            draw.choice(["P00", "P01", "P02", "P03", *ODD_CODES[:5], draw.choice(ODD_CODES)]),
             {weeks: draw.choice(CELLS) for weeks in draw.sample(WEEKS, draw.choice([0, 1, 6]))},
             commissioner_org_code=draw.choice(COMMISSIONERS),
             treatment_function_code=draw.choice([*SPECIALTIES, "C_999", "C_999", "c_999"]),
@@ -133,11 +136,17 @@ def _extract_rows(draw: random.Random) -> list[dict]:
     ]
     rows = [extract_row(MAY, "P01", {1: 1}, file_name="0-full-extract.csv", period_text=None)]
     rows += [extract_row(MAY, "P01", {1: 2}, file_name="0-full-extract.csv")]
-    rows += [extract_row(month, "P01", {1: 3}, rtt_part_type=None) for month in (FEB, date(2026, 7, 1))]
+    rows += [
+        extract_row(month, "P01", {1: 3}, rtt_part_type=None) for month in (FEB, date(2026, 7, 1))
+    ]
     for day, (name, month) in enumerate(files, start=1):
         landed = {"file_name": name, "landed_at": datetime(2026, 8, day, tzinfo=UTC)}
         rows += [row | landed for row in _random_rows(draw, month, 120)]
-    rows += [extract_row(MAY, "P\n1", {5: "5\n", 1: 4}), extract_row(MAY, "P02", {1: 1}, period_text="May-2026\n")]
+    rows += [
+        extract_row(MAY, "P\n1", {5: "5\n", 1: 4}), extract_row(
+            MAY, "P02", {1: 1}, period_text="May-2026\n"
+        )
+    ]
     return _numbered(draw, "row_id", rows)
 
 
@@ -155,11 +164,17 @@ def _archive(draw: random.Random) -> tuple[list[tuple], list[dict]]:
         "no-bands": dict(EXTRACT_HEADERS),
     }
     files = [("no-header-full-extract.csv", None), ("no-lines-full-extract.csv", "Gt 52 Weeks")]
-    lines = [{"file_name": name, "line_text": "a,b"} for name in (files[0][0], "stray-full-extract.csv")]
-    for name, headers in [*((f"{n}-full-extract.csv", h) for n, h in layouts.items()), ("other.csv", few)]:
+    lines = [
+        {"file_name": name, "line_text": "a,b"} for name in (files[0][0], "stray-full-extract.csv")
+    ]
+    for name, headers in [
+        *((f"{n}-full-extract.csv", h) for n, h in layouts.items()), ("other.csv", few)
+    ]:
         rows = _random_rows(draw, MAR, 50)
         header, *texts = csv_lines(rows, headers, draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         files.append((name, draw.choice(["", "\ufeff"]) + header))
-        texts += ["", " ", header, texts[0][:40], texts[1] + ",9", texts[2] + '"', '"a"b' + texts[3]]
+        texts += [
+            "", " ", header, texts[0][:40], texts[1] + ",9", texts[2] + '"', '"a"b' + texts[3]
+        ]
         lines += [{"file_name": name, "line_text": text} for text in texts]
     return files, _numbered(draw, "line_id", lines)

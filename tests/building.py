@@ -9,7 +9,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from waitmart.sources.schemas import EXTRACT_HEADERS, LANDED_BAND_COLUMNS, LANDED_TABLES, STAR_TABLES
+from waitmart.sources.schemas import (
+    EXTRACT_HEADERS,
+    LANDED_BAND_COLUMNS,
+    LANDED_TABLES,
+    STAR_TABLES,
+)
 
 TABLES = {**STAR_TABLES, **LANDED_TABLES}
 JAN, FEB, MAR, APR, MAY, JUN = (date(2026, month, 1) for month in range(1, 7))
@@ -25,7 +30,9 @@ def add_rows(folder, table: str, rows: list) -> None:
     """Add a file of rows, given as dicts or tuples, to a table. Ids default to the row's place."""
     columns = dict(column.split() for column in TABLES[table].split(", "))
     records = [
-        dict.fromkeys(_ROW_NUMBERS, number) | (row if isinstance(row, dict) else dict(zip(columns, row)))
+        dict.fromkeys(_ROW_NUMBERS, number) | (
+            row if isinstance(row, dict) else dict(zip(columns, row))
+        )
         for number, row in enumerate(rows, start=1)
     ]
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})

@@ -32,15 +32,20 @@ def source(tmp_path_factory) -> str:
         fact_waits=[fact(FEB, "P1", 0, 1)],
         archive_files=[(name, header) for name, (header, _) in files.items()],
         archive_lines=[
-            {"file_name": name, "line_text": text} for name, (_, texts) in files.items() for text in texts
+            {"file_name": name, "line_text": text}
+            for name, (_, texts) in files.items() for text in texts
         ],
     )
 
 
 def test_reading_keeps_codes_as_text_and_malformed_lines_aside(spark, source, tmp_path):
     lines = archive.csv_read_by_header(spark, source, tmp_path)
-    columns = ("line_id", "provider_org_code", "provider_org_name", "rtt_part_type", "filled_band_cells")
-    assert rows_of(lines, *columns)[:2] == [(1, "007", None, "In, complete", 2), (3, None, None, None, None)]
+    columns = (
+        "line_id", "provider_org_code", "provider_org_name", "rtt_part_type", "filled_band_cells"
+    )
+    assert rows_of(lines, *columns)[:2] == [
+        (1, "007", None, "In, complete", 2), (3, None, None, None, None)
+    ]
     assert rows_of(TableStore(spark, tmp_path).read("malformed_lines"), "line_id", "line_text") == [
         (3, "2,RTT-January-2026,007"), (4, '2,RTT-January-2026,007,"Open,S1,3'),
     ]
@@ -53,7 +58,9 @@ def test_drift_counts_the_patients_under_unmatched_headers(spark, source):
     ]
 
 
-def test_a_backfill_accounts_for_what_it_leaves_out_and_a_rerun_doubles_nothing(spark, source, tmp_path):
+def test_a_backfill_accounts_for_what_it_leaves_out_and_a_rerun_doubles_nothing(
+    spark, source, tmp_path
+):
     for _ in range(2):
         archive.archive_backfill(spark, source, output=tmp_path)
     store = TableStore(spark, tmp_path)
@@ -62,6 +69,11 @@ def test_a_backfill_accounts_for_what_it_leaves_out_and_a_rerun_doubles_nothing(
         (1, 105, JAN, "007", None, "S1", "In, complete", 2),
     ]
     assert rows_of(store.read("set_aside_lines"), "line_id", "reason") == [
-        (3, "malformed_line"), (4, "malformed_line"), (5, "missing_field"), (6, "unreadable_period"),
+        (3, "malformed_line"),
+        (4, "malformed_line"),
+        (5, "missing_field"),
+        (6, "unreadable_period"),
+    ]
+    assert rows_of(store.read("refused_files")) == [
+        ("old-full-extract.csv", ["Gt 52 Weeks", "Gt 1 Year"])
     ]
-    assert rows_of(store.read("refused_files")) == [("old-full-extract.csv", ["Gt 52 Weeks", "Gt 1 Year"])]

@@ -59,7 +59,9 @@ def test_each_file_gets_a_status_and_only_new_months_load(spark, raw, warehouse)
         "a-full-extract.csv": [extract_row(APR, "P1", {0: 1})],
         "b [1] 100%-full-extract.csv": [extract_row(MAY, "P1", {0: 2, 1: 0, 104: "3.0"})],
         "c-full-extract.csv": [extract_row(MAY, "P1", {0: 4})],
-        "d-full-extract.csv": [extract_row(JUN, "P1", {0: 5}, period_text="?"), extract_row(JUN, "P1", {0: 6})],
+        "d-full-extract.csv": [
+            extract_row(JUN, "P1", {0: 5}, period_text="?"), extract_row(JUN, "P1", {0: 6})
+        ],
         "e-full-extract.csv": [],
         "f-provisional.csv": [extract_row(JUN, "P1", {0: 7})],
     }
@@ -67,7 +69,8 @@ def test_each_file_gets_a_status_and_only_new_months_load(spark, raw, warehouse)
         write_file(raw / name, csv_lines(rows))
     (raw / "g-full-extract.csv").touch()
 
-    assert rows_of(loading.load_folder(spark, raw, warehouse), "file_name", "period_date", "status", "fact_rows") == [
+    report = loading.load_folder(spark, raw, warehouse)
+    assert rows_of(report, "file_name", "period_date", "status", "fact_rows") == [
         ("a-full-extract.csv", APR, "skipped", 0),
         ("b [1] 100%-full-extract.csv", MAY, "loaded", 2),
         ("c-full-extract.csv", MAY, "repeated", 0),
@@ -75,7 +78,9 @@ def test_each_file_gets_a_status_and_only_new_months_load(spark, raw, warehouse)
         ("e-full-extract.csv", None, "unreadable", 0),
         ("g-full-extract.csv", None, "unreadable", 0),
     ]
-    assert stored(spark, warehouse, "fact_waits", *FACT) == [*STORED_FACTS, (MAY, "P1", 1, 2), (MAY, "P1", 105, 3)]
+    assert stored(spark, warehouse, "fact_waits", *FACT) == [
+        *STORED_FACTS, (MAY, "P1", 1, 2), (MAY, "P1", 105, 3)
+    ]
     assert stored(spark, warehouse, "load_log", "period_date", "fact_rows") == [(MAY, 2)]
 
     before = files_under(warehouse)
@@ -103,8 +108,11 @@ def test_rejected_rows_are_kept_with_their_reason(spark, raw, warehouse):
     write_file(raw / "may-full-extract.csv", [*lines, "", "RTT-May-2026,cut", lines[2] + ",9"])
 
     report = loading.load_folder(spark, raw, warehouse)
-    assert rows_of(report, "rows_read", "total_rows", "rejected_rows", "fact_rows") == [(10, 1, 6, 3)]
-    assert stored(spark, warehouse, "rejected_rows", "reason", F.col("cells")["0 to 1 weeks"], "malformed_line") == [
+    assert rows_of(
+        report, "rows_read", "total_rows", "rejected_rows", "fact_rows"
+    ) == [(10, 1, 6, 3)]
+    first_cell = F.col("cells")["0 to 1 weeks"]
+    assert stored(spark, warehouse, "rejected_rows", "reason", first_cell, "malformed_line") == [
         ("malformed_line", None, "RTT-May-2026,cut"),
         ("malformed_line", "2", lines[2] + ",9"),
         ("missing_field", "1", None),
@@ -112,12 +120,16 @@ def test_rejected_rows_are_kept_with_their_reason(spark, raw, warehouse):
         ("not_of_month", "4", None),
         ("repeated_key", "3", None),
     ]
-    assert stored(spark, warehouse, "fact_waits", "patient_count") == [(2,), (7,), (8,), (30,), (40,)]
+    assert stored(spark, warehouse, "fact_waits", "patient_count") == [
+        (2,), (7,), (8,), (30,), (40,)
+    ]
 
 
 def test_every_file_is_read_under_its_own_header(spark, raw, warehouse):
     odd = {"provider_org_name": ' St "Ann", é\\', "commissioner_org_code": "007", "remark": "a, b"}
-    reordered = dict(reversed(HEADERS.items())) | {"remark": "Remarks, `if` any.", "again": "Period"}
+    reordered = dict(reversed(HEADERS.items())) | {
+        "remark": "Remarks, `if` any.", "again": "Period"
+    }
     write_file(
         raw / "may-full-extract.csv",
         csv_lines([extract_row(MAY, "N1", {0: 1, 5: 2}, **odd)], reordered, csv.QUOTE_ALL),
@@ -136,13 +148,19 @@ def test_every_file_is_read_under_its_own_header(spark, raw, warehouse):
     assert stored(spark, warehouse, "unmatched_cells", "band_label", "patient_count") == [
         ("52 plus weeks", 3), ("Gt 1 Year", 4),
     ]
-    assert ("N1", odd["provider_org_name"]) in stored(spark, warehouse, "dim_providers", "provider_code", "provider_name")
-    assert ("007", None) in stored(spark, warehouse, "dim_commissioners", "commissioner_code", "commissioner_parent_code")
+    assert ("N1", odd["provider_org_name"]) in stored(
+        spark, warehouse, "dim_providers", "provider_code", "provider_name"
+    )
+    assert ("007", None) in stored(
+        spark, warehouse, "dim_commissioners", "commissioner_code", "commissioner_parent_code"
+    )
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 @pytest.mark.parametrize(("multi_line", "name"), [(True, "two\nlines"), (False, "one, line")])
-def test_quoted_fields_and_headers_behind_a_byte_order_mark(spark, raw, warehouse, quoting, multi_line, name):
+def test_quoted_fields_and_headers_behind_a_byte_order_mark(
+    spark, raw, warehouse, quoting, multi_line, name
+):
     rows = [extract_row(MAY, "N1", {0: 1}, provider_org_name=name)]
     write_file(raw / "may-full-extract.csv", csv_lines(rows, quoting=quoting))
     loading.load_folder(spark, raw, warehouse, CsvDialect(multi_line=multi_line))
@@ -158,24 +176,28 @@ def test_new_members_come_from_their_first_row_and_stored_ones_never_change(spar
         extract_row(MAY, "REJECTED", {0: 1}),
     ]))
     write_file(raw / "2-full-extract.csv", csv_lines([
-        extract_row(MAY, "N1", {0: 1}, provider_org_name="Earlier month"), extract_row(MAY, "N2", {}),
+        extract_row(MAY, "N1", {0: 1}, provider_org_name="Earlier month"),
+        extract_row(MAY, "N2", {}),
     ]))
 
     report = loading.load_folder(spark, raw, warehouse)
-    assert rows_of(report, "period_date", "new_providers", "new_commissioners", "new_treatment_functions") == [
-        (MAY, 1, 0, 0), (JUN, 1, 1, 1),
-    ]
-    loaded = F.col("created_at").isNotNull()
-    assert stored(spark, warehouse, "dim_providers", "provider_name", "provider_parent_code", loaded)[:3] == [
+    counts = ("new_providers", "new_commissioners", "new_treatment_functions")
+    assert rows_of(report, "period_date", *counts) == [(MAY, 1, 0, 0), (JUN, 1, 1, 1)]
+    columns = ("provider_name", "provider_parent_code", F.col("created_at").isNotNull())
+    assert stored(spark, warehouse, "dim_providers", *columns)[:3] == [
         ("Hospital N1", None, True), ("Hospital N2", "B1", True), ("Hospital P1", "B1", False),
     ]
-    commissioners = dict(stored(spark, warehouse, "dim_commissioners", "commissioner_code", "commissioner_name"))
+    commissioners = dict(
+        stored(spark, warehouse, "dim_commissioners", "commissioner_code", "commissioner_name")
+    )
     assert commissioners["C9"] == "UNKNOWN OR UNSPECIFIED COMMISSIONER"
 
 
 @pytest.mark.parametrize("parts", [1, 12])
 def test_file_order_holds_across_splits_and_parts(spark, raw, warehouse, configured, parts):
-    configured({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"})
+    configured(
+        {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}
+    )
     rows = [extract_row(MAY, f"N{n // 75}", {0: n + 1}) for n in range(600)]
     if parts == 1:
         write_file(raw / "may-full-extract.csv", csv_lines(rows))
@@ -185,13 +207,19 @@ def test_file_order_holds_across_splits_and_parts(spark, raw, warehouse, configu
             write_file(raw / "may-full-extract.csv" / f"part-{part}.csv", lines)
 
     loading.load_folder(spark, raw, warehouse)
-    assert stored(spark, warehouse, "fact_waits", *FACT)[2:] == [(MAY, f"N{n}", 1, 75 * n + 1) for n in range(8)]
+    assert stored(spark, warehouse, "fact_waits", *FACT)[2:] == [
+        (MAY, f"N{n}", 1, 75 * n + 1) for n in range(8)
+    ]
 
 
 def test_parts_with_differing_headers_stop_the_load(spark, raw, warehouse):
     rows = [extract_row(MAY, "P1", {0: 1})]
     write_file(raw / "may-full-extract.csv" / "part-1.csv", csv_lines(rows))
-    write_file(raw / "may-full-extract.csv" / "part-2.csv", csv_lines(rows, dict(reversed(HEADERS.items()))))
+    write_file(
+        raw / "may-full-extract.csv" / "part-2.csv", csv_lines(
+            rows, dict(reversed(HEADERS.items()))
+        )
+    )
     with pytest.raises(Exception, match="part-2.csv"):
         loading.load_folder(spark, raw, warehouse)
     assert stored(spark, warehouse, "fact_waits", *FACT) == STORED_FACTS
@@ -205,14 +233,22 @@ def test_a_half_written_month_does_not_count_and_a_restart_completes_it(spark, r
     assert {"dim_providers", "fact_waits"} <= left_behind
     assert stored(spark, warehouse, "fact_waits", *FACT) == STORED_FACTS
 
-    assert rows_of(loading.load_folder(spark, raw, warehouse), "status", "new_providers") == [("loaded", 1)]
-    assert stored(spark, warehouse, "fact_waits", *FACT) == [*STORED_FACTS, (MAY, "N1", 1, 1), (MAY, "N1", 2, 2)]
-    assert stored(spark, warehouse, "dim_providers", "provider_code") == [("N1",), ("P1",), ("P2",), ("P3",)]
+    assert rows_of(
+        loading.load_folder(spark, raw, warehouse), "status", "new_providers"
+    ) == [("loaded", 1)]
+    assert stored(spark, warehouse, "fact_waits", *FACT) == [
+        *STORED_FACTS, (MAY, "N1", 1, 1), (MAY, "N1", 2, 2)
+    ]
+    assert stored(spark, warehouse, "dim_providers", "provider_code") == [
+        ("N1",), ("P1",), ("P2",), ("P3",)
+    ]
 
 
 def test_the_last_redelivery_replaces_its_month_once(spark, raw, warehouse):
     write_file(raw / "apr-1-full-extract.csv", csv_lines([extract_row(APR, "P1", {0: 1})]))
-    write_file(raw / "apr-2-full-extract.csv", csv_lines([extract_row(APR, "N1", {0: 2, 1: 3})] * 2))
+    write_file(
+        raw / "apr-2-full-extract.csv", csv_lines([extract_row(APR, "N1", {0: 2, 1: 3})] * 2)
+    )
     write_file(raw / "may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 4})]))
 
     def replace(opened=Warehouse):
@@ -223,7 +259,9 @@ def test_the_last_redelivery_replaces_its_month_once(spark, raw, warehouse):
     assert stored(spark, warehouse, "fact_waits", *FACT) == STORED_FACTS
 
     assert rows_of(replace()) == [(MAR, False, 1, 1, 30, 30), (APR, True, 1, 2, 40, 5)]
-    assert stored(spark, warehouse, "fact_waits", *FACT) == [STORED_FACTS[0], (APR, "N1", 1, 2), (APR, "N1", 2, 3)]
+    assert stored(spark, warehouse, "fact_waits", *FACT) == [
+        STORED_FACTS[0], (APR, "N1", 1, 2), (APR, "N1", 2, 3)
+    ]
     assert stored(spark, warehouse, "rejected_rows", "reason") == [("repeated_key",)]
     assert ("N1",) in stored(spark, warehouse, "dim_providers", "provider_code")
 
@@ -243,26 +281,36 @@ def test_a_first_build_declares_all_tables_and_resolves_every_key(spark, awkward
     for table, columns in STAR_TABLES.items():
         assert ", ".join(" ".join(column) for column in built.read(table).dtypes) == columns
     facts = built.read("fact_waits")
-    for table in ("dim_providers", "dim_commissioners", "dim_treatment_functions", "dim_weeks_bands"):
+    for table in (
+        "dim_providers", "dim_commissioners", "dim_treatment_functions", "dim_weeks_bands"
+    ):
         dimension = built.read(table)
         key = dimension.columns[0]
         assert facts.dropna(subset=key).join(dimension, key, "left_anti").isEmpty()
     assert facts.count() == facts.dropna(subset="created_at").select("fact_id").distinct().count()
     bands = rows_of(built.read("dim_weeks_bands"))
-    assert bands[17:19] == [(18, "17 to 18 weeks", 17, 18, False), (19, "18 to 19 weeks", 18, 19, True)]
+    assert bands[17:19] == [
+        (18, "17 to 18 weeks", 17, 18, False), (19, "18 to 19 weeks", 18, 19, True)
+    ]
     assert bands[-1] == (105, "104 plus weeks", 104, None, True)
     with pytest.raises(FileExistsError):
         loading.first_warehouse_build(spark, awkward, tmp_path)
 
 
 def test_a_load_into_nothing_takes_its_bands_from_the_first_file(spark, raw, tmp_path):
-    headers = EXTRACT_HEADERS | {"gt_104_weeks": "Gt 18 Weeks", "gt_00_to_01_weeks": "Gt 0 To 18 Weeks"}
-    write_file(raw / "may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 1, 104: 2})], headers))
+    headers = EXTRACT_HEADERS | {
+        "gt_104_weeks": "Gt 18 Weeks", "gt_00_to_01_weeks": "Gt 0 To 18 Weeks"
+    }
+    write_file(
+        raw / "may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 1, 104: 2})], headers)
+    )
     loading.load_folder(spark, raw, tmp_path / "new")
     assert stored(spark, tmp_path / "new", "dim_weeks_bands") == [
         (1, "18 plus weeks", 18, None, True), (2, "0 to 18 weeks", 0, 18, False),
     ]
-    assert stored(spark, tmp_path / "new", "fact_waits", *FACT) == [(MAY, "P1", 1, 2), (MAY, "P1", 2, 1)]
+    assert stored(spark, tmp_path / "new", "fact_waits", *FACT) == [
+        (MAY, "P1", 1, 2), (MAY, "P1", 2, 1)
+    ]
 
 
 @pytest.mark.parametrize(("insert_new", "table"), [

@@ -26,7 +26,8 @@ def test_overall_ranks_equal_counting_the_higher_scores(spark, scores):
     ranked = with_overall_ranks(rows, "id", high=F.col("score"), low=-F.col("score"))
     negated = [-score for score in scores]
     assert rows_of(ranked, "id", "high", "low") == [
-        (n, rank_among(score, scores), rank_among(-score, negated)) for n, score in enumerate(scores)
+        (n, rank_among(score, scores), rank_among(-score, negated))
+        for n, score in enumerate(scores)
     ]
 
 
@@ -48,13 +49,17 @@ def test_the_cut_of_a_leaderboard_falls_by_key_among_ties(spark, within):
 
 def test_a_first_row_keeps_its_nulls(spark):
     rows = small_frame(
-        spark, [("k", 2, "later", "x"), ("k", 1, None, "y")], "key string, n int, a string, b string"
+        spark, [
+            ("k", 2, "later", "x"), ("k", 1, None, "y")
+        ], "key string, n int, a string, b string"
     )
     assert rows_of(first_rows(rows, "key", ["n"], ["a", "b"])) == [("k", None, "y")]
 
 
 def test_only_later_copies_of_a_complete_key_are_repeats(spark):
-    keys = [(3, "a", "x"), (1, "a", "x"), (2, "a", "x"), (4, "a", None), (5, "a", None), (6, "b", "x")]
+    keys = [
+        (3, "a", "x"), (1, "a", "x"), (2, "a", "x"), (4, "a", None), (5, "a", None), (6, "b", "x")
+    ]
     rows = small_frame(spark, keys, "n int, left string, right string")
     key = ["left", "right"]
     marked = joins.look_up(rows, "n", (repeated_keys(rows, key, "n"), key))
@@ -77,7 +82,9 @@ def test_a_large_lookup_deals_out_hot_and_null_keys(spark, configured, without_b
 
 def test_class_scores_are_zero_where_nothing_was_predicted(spark):
     scored = small_frame(spark, [(0, 0), (0, 0), (0, 0), (1, 0)], "actual int, predicted int")
-    report = evaluation.class_report(evaluation.outcome_counts(scored, "actual", "predicted"), ("no", "yes"))
+    report = evaluation.class_report(
+        evaluation.outcome_counts(scored, "actual", "predicted"), ("no", "yes")
+    )
     assert [tuple(row) for row in report.collect()] == [
         ("no", 0.75, 1.0, pytest.approx(6 / 7), 3),
         ("yes", 0.0, 0.0, 0.0, 1),

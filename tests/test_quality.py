@@ -1,4 +1,15 @@
-from tests.building import APR, FEB, JAN, MAR, MAY, fact, files_under, provider, waiting_list, write_tables
+from tests.building import (
+    APR,
+    FEB,
+    JAN,
+    MAR,
+    MAY,
+    fact,
+    files_under,
+    provider,
+    waiting_list,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql, duck, rows_of
 from waitmart.plans import deliveries, quality, quality_sql
 from waitmart.sources.landing import read_landed
@@ -8,8 +19,12 @@ from waitmart.sources.warehouse import Warehouse
 
 def test_a_clean_warehouse_passes_all_six_checks(spark, tmp_path):
     facts = [*waiting_list(JAN, "P1", 100, 10), *waiting_list(FEB, "P1", 100, 60)]
-    folder = write_tables(tmp_path, fact_waits=facts, dim_providers=[provider("P1"), provider("P2", None)])
-    assert rows_of(quality.quality_check_run(spark, folder), "findings", "passed") == [(0, True)] * 6
+    folder = write_tables(
+        tmp_path, fact_waits=facts, dim_providers=[provider("P1"), provider("P2", None)]
+    )
+    assert rows_of(
+        quality.quality_check_run(spark, folder), "findings", "passed"
+    ) == [(0, True)] * 6
 
 
 def test_a_month_must_differ_by_over_the_tolerance_to_be_a_finding(spark, tmp_path):
@@ -62,6 +77,8 @@ def test_estimated_volumes_are_close(spark, data_dir, awkward):
             SELECT period_date, count(*), count(DISTINCT provider_code), count(DISTINCT
                 (provider_code, commissioner_code, treatment_function_code, rtt_part_type))
             FROM fact_waits GROUP BY ALL ORDER BY ALL""").fetchall()
-        for estimated, counted in zip(rows_of(quality.approx_month_volume(spark, folder)), exact, strict=True):
+        for estimated, counted in zip(
+            rows_of(quality.approx_month_volume(spark, folder)), exact, strict=True
+        ):
             assert estimated[:2] == counted[:2]
             assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(estimated[2:], counted[2:]))

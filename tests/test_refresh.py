@@ -45,7 +45,9 @@ def settings_file(tmp_path) -> str:
         11: locality("GONE", "R7"),
         12: locality("IDLE", "R8"),
     }))
-    paths = {"raw_folder": "raw", "lookup_file": "lookup.csv", "warehouse": "warehouse", "output": "out"}
+    paths = {
+        "raw_folder": "raw", "lookup_file": "lookup.csv", "warehouse": "warehouse", "output": "out"
+    }
     lines = ["[paths]", *(f'{key} = "{tmp_path / name}"' for key, name in paths.items())]
     return write_file(tmp_path / "settings.toml", [*lines, "[csv]", 'missing = ["", "-"]'], "utf-8")
 
@@ -53,7 +55,11 @@ def settings_file(tmp_path) -> str:
 @pytest.fixture
 def settings(settings_file) -> Settings:
     settings = Settings.from_file(settings_file)
-    write_tables(settings.warehouse, fact_waits=[*waiting_list(APR, "P1", 10, 5), *waiting_list(APR, "P2", 7, 0)])
+    write_tables(
+        settings.warehouse, fact_waits=[
+            *waiting_list(APR, "P1", 10, 5), *waiting_list(APR, "P2", 7, 0)
+        ]
+    )
     return settings
 
 
@@ -78,10 +84,14 @@ def test_a_lookup_of_another_shape_replaces_nothing(spark, settings, tmp_path):
 
 def test_a_refresh_goes_from_files_to_regional_figures_and_can_be_repeated(spark, settings):
     for _ in range(2):
-        assert rows_of(refresh(spark, settings)) == [(APR, WEST, 10, 5, 50.0), (MAY, WEST, 200, 25, 12.5)]
+        assert rows_of(refresh(spark, settings)) == [
+            (APR, WEST, 10, 5, 50.0), (MAY, WEST, 200, 25, 12.5)
+        ]
     output = TableStore(spark, settings.output)
     assert rows_of(output.read("month_volume"), "period_date", "fact_rows") == [(APR, 4), (MAY, 3)]
-    assert rows_of(output.read("check_results").where("NOT passed")) == [("providers_without_region", 1, False)]
+    assert rows_of(output.read("check_results").where("NOT passed")) == [
+        ("providers_without_region", 1, False)
+    ]
     assert output.read("region_breach_trend").count() == 2
 
 
@@ -93,13 +103,23 @@ def test_the_command_line_builds_queries_and_exports(settings_file, tmp_path, ca
         (["load", settings_file], "skipped"),
         (["replace", settings_file], "2026-05-01"),
         (["run", "provider_breach_leaderboard", warehouse, "--min-patients", "1"], "Hospital NEW"),
-        (["run", "analysis_report_run", warehouse, "--output", str(tmp_path / "out")], "icb_breach_rates"),
+        (
+            [
+                "run", "analysis_report_run", warehouse, "--output", str(tmp_path / "out")
+            ], "icb_breach_rates"
+        ),
         (["list"], "stream_monthly_load"),
     ]:
         assert main(arguments) == 0
         assert shown in capsys.readouterr().out
 
-    main(["show", str(tmp_path / "out"), "region_breach_rates", "--export", str(export), "--format", "csv"])
+    main(
+        [
+            "show", str(
+                tmp_path / "out"
+            ), "region_breach_rates", "--export", str(export), "--format", "csv"
+        ]
+    )
     with next(export.glob("*.csv")).open(encoding="utf-8") as exported:
         assert list(csv.reader(exported))[1] == [WEST, "200", "25", "12.5"]
 

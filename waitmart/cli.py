@@ -23,6 +23,8 @@ from waitmart.sources.landing import read_lookup_file
 from waitmart.sources.warehouse import Warehouse
 
 _LOCATION_PARAMETERS = ("warehouse", "source", "feed")
+_MART_OPTIONS = ("part_types", "as_of", "min_patients")
+_QUERY_OPTIONS = ("warehouse", "output")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -108,11 +110,8 @@ def _show_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _unused_folders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the folders of replaced tables and stopped jobs, which nothing here deletes."""
-    return small_frame(spark, zip(Warehouse(spark, options.location).unused_folders()), "path string")
-
-
-_MART_OPTIONS = ("part_types", "as_of", "min_patients")
-_QUERY_OPTIONS = ("warehouse", "output")
+    paths = Warehouse(spark, options.location).unused_folders()
+    return small_frame(spark, [(path,) for path in paths], "path string")
 
 
 def _given(options: argparse.Namespace, *names: str) -> dict:
@@ -138,11 +137,15 @@ def _summary(function: Callable) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="waitmart", description="Waiting-list analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="waitmart", description="Waiting-list analytics on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the names that the run command knows.")
 
-    def command(name: str, action: Callable, job: Callable | None = None) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable, job: Callable | None = None
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=_summary(job or action))
         added.set_defaults(action=action, job=job)
         added.add_argument("--rows", type=int, default=50, help="how many result rows to print")
@@ -151,7 +154,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     for job in (refresh, _build, _load, _replace, _regions):
-        command(job.__name__.lstrip("_"), _run_job, job).add_argument("settings", help="a TOML file")
+        job_command = command(job.__name__.lstrip("_"), _run_job, job)
+        job_command.add_argument("settings", help="a TOML file like settings.example.toml")
 
     run = command("run", _run_query)
     run.add_argument("name")

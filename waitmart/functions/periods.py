@@ -23,6 +23,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def next_month(day: Column | str) -> Column:
+    """The first day of the following calendar month."""
+    return F.add_months(F.trunc(day, "month"), 1)
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

@@ -15,7 +15,7 @@ _CONSTANT = 1e-9
 
 @dataclass(frozen=True)
 class Feature:
-    """A numeric column, or the indicator of one ``level`` of a column, with its training moments."""
+    """A numeric column, or the indicator of a column's ``level``, with its training moments."""
 
     name: str
     column: str
@@ -82,7 +82,8 @@ def fit_design(
     for column, prefix in categorical.items():
         for level, rows in sorted((g[column], g.rows) for g in groups if g[column] is not None):
             share = rows / overall.rows
-            features.append(Feature(prefix + level, column, share, math.sqrt(share * (1 - share)), level))
+            deviation = math.sqrt(share * (1 - share))
+            features.append(Feature(prefix + level, column, share, deviation, level))
     return Design(features, overall.rows, overall.positives)
 
 
@@ -99,5 +100,5 @@ def fit_classifier(
     model = LogisticRegression(
         labelCol=label, regParam=1 / design.rows, standardization=False, maxIter=1000, tol=1e-10
     ).fit(vectors)
-    names = (feature.name for feature in design.features)
-    return Classifier(design, dict(zip(names, model.coefficients.toArray().tolist())), model.intercept)
+    fitted = zip(design.features, model.coefficients.toArray().tolist())
+    return Classifier(design, {feature.name: weight for feature, weight in fitted}, model.intercept)

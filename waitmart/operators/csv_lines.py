@@ -13,35 +13,58 @@ from waitmart.functions.bands import band_fields, is_band_header
 from waitmart.functions.csv_text import field_text, header_names, raw_fields
 from waitmart.sources.schemas import EXTRACT_HEADERS
 
+# The columns of a layout that split_lines needs.
+LAYOUT = ("file_name", "field_count", "positions")
+
 
 def file_layouts(files: DataFrame) -> DataFrame:
     """Per file: ``field_count``, the ``positions`` of the text fields, and its ``bands``.
 
     Positions count from 1. Of equal headers the first is taken, and an absent one has none.
     """
-    headers = F.col("headers")
+    headers = F.coalesce(header_names(F.col("header_line")), F.array())
     positions = (
-        F.nullifzero(F.array_position(headers, header)).cast("int").alias(field)
+        F.nullifzero(F.array_position("headers", header)).cast("int").alias(field)
         for field, header in EXTRACT_HEADERS.items()
     )
 
-    def described(header: Column, index: Column) -> Column:
+    def describe(header: Column, index: Column) -> Column:
         position = (index + 1).alias("header_position")
         return F.struct(position, header.alias("source_column"), *band_fields(header))
 
-    bands = F.filter(F.transform(headers, described), lambda band: is_band_header(band.source_column))
-    return files.select(
-        "file_name", F.coalesce(header_names(F.col("header_line")), F.array()).alias("headers")
-    ).select(
-        "file_name", F.size(headers).alias("field_count"), F.struct(*positions).alias("positions"),
-        bands.alias("bands"),
+    columns = F.transform("headers", describe)
+    return files.withColumn("headers", headers).select(
+        "file_name",
+        F.size("headers").alias("field_count"),
+        F.struct(*positions).alias("positions"),
+        F.filter(columns, lambda column: is_band_header(column.source_column)).alias("bands"),
     )
 
 
-def with_stored_bands(layouts: DataFrame, stored_bands: DataFrame) -> DataFrame:
-    """Add ``band_ids``, the map from label to id of the fixed band dimension."""
-    ids = stored_bands.agg(F.map_from_entries(F.collect_list(F.struct("band_label", "band_id"))))
-    return layouts.withColumn("band_ids", ids.scalar())
+def match_bands(layouts: DataFrame, band_ids: DataFrame) -> DataFrame:
+    """Compare each layout's bands with the stored ones, a fixed list of labels and ids.
+
+    Adds ``unmatched``, its bands that are not stored; ``lacking``, the stored labels that it does
+    not have; and ``band_columns``, the position and id of each of its labels' first column.
+    """
+    stored = band_ids.agg(F.map_from_entries(F.collect_list(F.struct("band_label", "band_id"))))
+    labels = F.col("bands.band_label")
+
+    def stored_id(band: Column) -> Column:
+        return F.try_element_at("stored", band.band_label)
+
+    def is_first_of_label(band: Column, index: Column) -> Column:
+        return F.array_position(labels, band.band_label) == index + 1
+
+    def locate(band: Column) -> Column:
+        return F.struct(band.header_position.alias("position"), stored_id(band).alias("band_id"))
+
+    return layouts.withColumn("stored", stored.scalar()).select(
+        *LAYOUT,
+        F.filter("bands", lambda band: stored_id(band).isNull()).alias("unmatched"),
+        F.array_except(F.map_keys("stored"), labels).alias("lacking"),
+        F.transform(F.filter("bands", is_first_of_label), locate).alias("band_columns"),
+    )
 
 
 def split_lines(lines: DataFrame, layouts: DataFrame, texts: Iterable[str]) -> DataFrame:

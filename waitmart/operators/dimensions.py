@@ -58,11 +58,11 @@ def unseen_members(
     return firsts.join(stored, code, "left_anti")
 
 
-def band_dimension(spark: SparkSession, bands: list[Band], breach_weeks: int = BREACH_WEEKS) -> DataFrame:
+def band_dimension(spark: SparkSession, bands: list[Band]) -> DataFrame:
     """The readable bands, numbered from 1 in header order."""
     readable = (band for band in bands if band.lower is not None)
     rows = [
-        (band_id, band.label, band.lower, band.upper, band.lower >= breach_weeks)
+        (band_id, band.label, band.lower, band.upper, band.lower >= BREACH_WEEKS)
         for band_id, band in enumerate(readable, start=1)
     ]
     return small_frame(spark, rows, STAR_TABLES["dim_weeks_bands"])

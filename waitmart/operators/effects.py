@@ -15,14 +15,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from waitmart.functions.literals import text_array
-from waitmart.operators.totals import sums_of
+from waitmart.operators.totals import COUNTS, sums_of
 from waitmart.session import small_frame
 
 # The equations form a square matrix of this many rows at most: 32 MB.
 MAX_SPECIALTIES = 2000
 
 _SPECIALTY = "treatment_function_code"
-_COUNTS = ("total_patients", "breaching_patients")
 
 
 def adjusted_rates(cells: DataFrame, penalty: float) -> DataFrame:
@@ -30,17 +29,15 @@ def adjusted_rates(cells: DataFrame, penalty: float) -> DataFrame:
 
     ``cells`` holds positive patient totals per provider and specialty, and is read three times.
     """
-    specialties = cells.groupBy(_SPECIALTY).agg(*sums_of(*_COUNTS)).take(MAX_SPECIALTIES + 1)
+    specialties = cells.groupBy(_SPECIALTY).agg(*sums_of(*COUNTS)).take(MAX_SPECIALTIES + 1)
     if len(specialties) > MAX_SPECIALTIES:
         raise ValueError(f"over {MAX_SPECIALTIES} specialty codes: check the facts for orphan keys")
     patients = sum(row.total_patients for row in specialties)
     mean = 100 * sum(row.breaching_patients for row in specialties) / max(patients, 1)
+    effects = _specialty_effects(cells, specialties, mean, penalty)
     solved = small_frame(
         cells.sparkSession,
-        [
-            (row[_SPECIALTY], row.total_patients, effect)
-            for row, effect in zip(specialties, _specialty_effects(cells, specialties, mean, penalty))
-        ],
+        [(code, size, effect) for (code, size, _), effect in zip(specialties, effects)],
         f"{_SPECIALTY} string, specialty_patients bigint, effect double",
     )
 
@@ -48,15 +45,13 @@ def adjusted_rates(cells: DataFrame, penalty: float) -> DataFrame:
     providers = (
         cells.join(F.broadcast(solved), _SPECIALTY)
         .groupBy("provider_code")
-        .agg(*sums_of(*_COUNTS), F.sum(total * F.col("effect")).alias("due_to_mix"))
+        .agg(*sums_of(*COUNTS), F.sum(total * F.col("effect")).alias("due_to_mix"))
     )
-    provider_effect = (_excess(mean) - F.col("due_to_mix")) / (total + penalty)
-    return providers.select(
-        F.lit("provider").alias("factor"),
-        F.col("provider_code").alias("code"),
-        total,
-        (provider_effect + mean).alias("adjusted_rate_pct"),
-    ).union(solved.select(F.lit("specialty"), _SPECIALTY, "specialty_patients", F.col("effect") + mean))
+    provider_rate = mean + (_excess(mean) - F.col("due_to_mix")) / (total + penalty)
+    rates = providers.select(F.lit("provider"), "provider_code", total, provider_rate).union(
+        solved.select(F.lit("specialty"), _SPECIALTY, "specialty_patients", F.col("effect") + mean)
+    )
+    return rates.toDF("factor", "code", "total_patients", "adjusted_rate_pct")
 
 
 def _excess(mean: float) -> Column:
@@ -67,14 +62,15 @@ def _excess(mean: float) -> Column:
 def _specialty_effects(
     cells: DataFrame, specialties: list[Row], mean: float, penalty: float
 ) -> list[float]:
+    """Solve the specialties' equations, less what the providers' own effects absorb of them."""
     if not specialties:
         return []
     codes = [row[_SPECIALTY] for row in specialties]
     providers = cells.groupBy("provider_code").agg(
-        *sums_of(*_COUNTS),
+        *sums_of(*COUNTS),
         F.map_from_entries(F.collect_list(F.struct(_SPECIALTY, "total_patients"))).alias("mix"),
     )
-    mix = F.transform(text_array(codes), lambda code: F.zeroifnull(F.col("mix")[code]).cast("double"))
+    mix = F.transform(text_array(codes), lambda code: F.coalesce(F.col("mix")[code], F.lit(0.0)))
     terms = F.transform(
         F.array_append(mix, _excess(mean)), lambda term: term / (F.col("total_patients") + penalty)
     )
@@ -86,6 +82,6 @@ def _specialty_effects(
         .collect()
     )
     by_providers = np.array([absorbed[code].toArray() for code in codes])
-    patients, breaching = (np.array([row[name] for row in specialties], float) for name in _COUNTS)
+    patients, breaching = (np.array([row[name] for row in specialties], float) for name in COUNTS)
     matrix = np.diag(patients + penalty) - by_providers[:, :-1]
     return np.linalg.solve(matrix, 100 * breaching - mean * patients - by_providers[:, -1]).tolist()

@@ -12,14 +12,14 @@ _LABELS = (0, 1)
 def outcome_counts(scored: DataFrame, actual: str, predicted: str, *keys: str) -> DataFrame:
     """One row per key, or in all, that counts each pairing of actual and predicted label."""
     return scored.groupBy(*keys).agg(*(
-        F.count_if((F.col(actual) == a) & (F.col(predicted) == p)).alias(f"actual_{a}_predicted_{p}")
+        F.count_if((F.col(actual) == a) & (F.col(predicted) == p)).alias(_outcome(a, p))
         for a in _LABELS
         for p in _LABELS
     ))
 
 
 def headline_scores() -> list[Column]:
-    """``test_rows``, ``accuracy``, and ``precision`` and ``recall`` of label 1, on outcome counts."""
+    """From outcome counts: their total, the accuracy, and the precision and recall of label 1."""
     rows = _support(0) + _support(1)
     scores = _class_scores(1)
     return [
@@ -78,8 +78,12 @@ def _class_scores(label: int) -> dict[str, Column]:
     }
 
 
+def _outcome(actual: int, predicted: int) -> str:
+    return f"actual_{actual}_predicted_{predicted}"
+
+
 def _count(actual: int, predicted: int) -> Column:
-    return F.col(f"actual_{actual}_predicted_{predicted}")
+    return F.col(_outcome(actual, predicted))
 
 
 def _support(actual: int) -> Column:

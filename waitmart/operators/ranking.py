@@ -55,17 +55,17 @@ def with_overall_ranks(rows: DataFrame, key: str, **scores: Column) -> DataFrame
     ranked = sliced
     for name in scores:
         slice_id = f"{name}_slice"
-        from_top = Window.orderBy(F.desc(slice_id))
-        slice_facts = (
+        above = F.sum("size").over(Window.orderBy(F.desc(slice_id))) - F.col("size")
+        offsets = (
             sliced.groupBy(slice_id)
             .agg(F.count("*").alias("size"), (F.min(name) == F.max(name)).alias("all_tie"))
-            .select(slice_id, "all_tie", (F.sum("size").over(from_top) - F.col("size")).alias("above"))
+            .select(slice_id, "all_tie", above.alias("above"))
         )
         salt = F.when(F.col("all_tie"), F.col(key))
         in_slice = F.rank().over(Window.partitionBy(slice_id, salt).orderBy(F.desc(name)))
         ranked = (
             # A few rows for each shuffle partition, however many rows are ranked.
-            ranked.join(F.broadcast(slice_facts), slice_id)
+            ranked.join(F.broadcast(offsets), slice_id)
             .withColumn(name, (F.col("above") + in_slice).cast("int"))
             .drop(slice_id, "all_tie", "above")
         )

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from waitmart.rules import LONG_WAIT_WEEKS
 from waitmart.session import small_frame
 
-MEASURES = ("total_patients", "breaching_patients", "patients_52plus_weeks")
+COUNTS = ("total_patients", "breaching_patients")
+MEASURES = (*COUNTS, "patients_52plus_weeks")
 
 
 def with_measures(facts: DataFrame, bands: DataFrame) -> DataFrame:
     """The facts of known bands, each with what it adds to the three measures."""
     patients = F.col("patient_count").cast("bigint")
+    waits_long = F.col("band_lower") >= LONG_WAIT_WEEKS
     return facts.join(bands, "band_id").withColumns({
         "total_patients": patients,
         "breaching_patients": F.when(F.col("breach_flag"), patients).otherwise(0),
-        "patients_52plus_weeks": F.when(F.col("band_lower") >= LONG_WAIT_WEEKS, patients).otherwise(0),
+        "patients_52plus_weeks": F.when(waits_long, patients).otherwise(0),
     })
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waitmart.functions.cells import patients_in
 from waitmart.functions.csv_text import is_filled, unquoted
-from waitmart.operators.csv_lines import field_at, file_layouts, split_lines, with_stored_bands
+from waitmart.operators.csv_lines import LAYOUT, field_at, file_layouts, match_bands, split_lines
 from waitmart.operators.dimensions import band_ids
 from waitmart.operators.extract_rows import is_full_extract, is_total_row, list_key, row_month
 from waitmart.operators.joins import broadcast_if_small, spread
@@ -22,6 +22,8 @@ from waitmart.sources.landing import read_landed
 from waitmart.sources.schemas import EXTRACT_HEADERS, EXTRACT_LIST_KEY, LIST_KEY
 from waitmart.sources.store import output_store
 
+PARSED_COLUMNS = ("line_id", "file_name", "well_formed", *EXTRACT_HEADERS, "filled_band_cells")
+MALFORMED_COLUMNS = ("line_id", "file_name", "well_formed", "line_text")
 STAGED_FACT_COLUMNS = ("line_id", "band_id", "period_date", *LIST_KEY, "patient_count")
 SET_ASIDE_COLUMNS = ("line_id", "file_name", "reason", "line_text")
 
@@ -32,21 +34,24 @@ def csv_read_by_header(spark: SparkSession, source: str, output: str | None = No
     One pass stores the lines that fit their header as ``parsed_lines``, and the others, with their
     text, as ``malformed_lines``. The result lists both; a malformed line has only nulls.
     """
-    store = output_store(spark, output, "archive")
-    layouts = file_layouts(_full_extracts(spark, source))
-    layouts = layouts.withColumn("band_positions", F.col("bands.header_position")).drop("bands")
+    layouts = file_layouts(_full_extracts(spark, source)).select(
+        *LAYOUT, F.col("bands.header_position").alias("band_positions")
+    )
     lines = split_lines(_lines(spark, source), broadcast_if_small(layouts), EXTRACT_HEADERS)
     well_formed = F.col("fields").isNotNull()
-    filled = F.size(F.filter("band_positions", lambda position: is_filled(field_at(position))))
-    read = lines.select(
-        "line_id", "file_name", well_formed.alias("well_formed"), *EXTRACT_HEADERS,
-        filled.alias("filled_band_cells"),
-        F.when(~well_formed, F.col("line_text")).alias("line_text"),
-    )
-    store.split(read, F.when(F.col("well_formed"), "parsed_lines").otherwise("malformed_lines"), {
-        "parsed_lines": read.columns[:-1],
-        "malformed_lines": ["line_id", "file_name", "well_formed", "line_text"],
+    filled = F.filter("band_positions", lambda position: is_filled(field_at(position)))
+    read = lines.withColumns({
+        "well_formed": well_formed,
+        "filled_band_cells": F.array_size(filled),
+        "line_text": F.when(~well_formed, F.col("line_text")),
     })
+
+    store = output_store(spark, output, "archive")
+    store.split(
+        read,
+        F.when(well_formed, "parsed_lines").otherwise("malformed_lines"),
+        {"parsed_lines": PARSED_COLUMNS, "malformed_lines": MALFORMED_COLUMNS},
+    )
     store.publish()
     malformed = store.read("malformed_lines").drop("line_text")
     return store.read("parsed_lines").unionByName(malformed, allowMissingColumns=True)
@@ -55,22 +60,24 @@ def csv_read_by_header(spark: SparkSession, source: str, output: str | None = No
 def week_bands_from_headers(
     spark: SparkSession, source: str, warehouse: Location | None = None
 ) -> DataFrame:
-    """The week bands that each file's header declares, with their stored ids where they have one."""
-    bands = file_layouts(read_landed(spark, source, "archive_files")).select("file_name", F.inline("bands"))
+    """The week bands that each file's header declares, with their stored ids if they have any."""
+    layouts = file_layouts(read_landed(spark, source, "archive_files"))
+    bands = layouts.select("file_name", F.inline("bands"))
     stored = band_ids(open_mart(spark, warehouse or source).bands)
     breach_flag = (F.col("band_lower") >= BREACH_WEEKS).alias("breach_flag")
     return bands.join(stored, "band_label", "left").select(*bands.columns, breach_flag, "band_id")
 
 
-def band_header_drift(spark: SparkSession, source: str, warehouse: Location | None = None) -> DataFrame:
+def band_header_drift(
+    spark: SparkSession, source: str, warehouse: Location | None = None
+) -> DataFrame:
     """Each file's ``unparsable``, ``unknown`` and ``missing`` bands, and the patients under them.
 
-    Only the lines of files that have such a header are parsed.
+    Only the lines of files that have an unparsable or unknown band are parsed.
     """
-    layouts = broadcast_if_small(_checked_layouts(spark, source, open_mart(spark, warehouse or source)))
-    drifted = layouts.where(F.size("unmatched") > 0).select("file_name", "field_count", "positions", "unmatched")
+    layouts = _matched_layouts(spark, source, open_mart(spark, warehouse or source))
+    drifted = layouts.where(F.size("unmatched") > 0).select(*LAYOUT, "unmatched")
     lines = split_lines(_lines(spark, source), drifted, ["treatment_function_code"])
-    details = lines.where(~is_total_row())
 
     def unmatched(rows: DataFrame, patients: Column) -> DataFrame:
         return rows.select("*", F.inline("unmatched")).select(
@@ -80,11 +87,11 @@ def band_header_drift(spark: SparkSession, source: str, warehouse: Location | No
             patients.alias("patients"),
         )
 
-    lacking = F.explode(F.array_except(F.map_keys("band_ids"), "bands.band_label"))
+    cell = unquoted(field_at(F.col("header_position")))
     findings = (
-        unmatched(details, patients_in(unquoted(field_at(F.col("header_position")))))
+        unmatched(lines.where(~is_total_row()), patients_in(cell))
         .union(unmatched(drifted, F.lit(0)))
-        .union(layouts.select("file_name", F.lit("missing"), lacking, F.lit(0)))
+        .union(layouts.select("file_name", F.lit("missing"), F.explode("lacking"), F.lit(0)))
     )
     return findings.groupBy("file_name", "issue", "band").agg(F.sum("patients").alias("patients"))
 
@@ -92,34 +99,39 @@ def band_header_drift(spark: SparkSession, source: str, warehouse: Location | No
 def archive_backfill(
     spark: SparkSession, source: str, warehouse: Location | None = None, output: str | None = None
 ) -> DataFrame:
-    """Turn the archived lines of months that the warehouse lacks into long facts, for review.
+    """Turn the archived lines of months that the warehouse lacks into a staging table of facts.
 
     Replaces three tables at ``output``: ``staged_facts``, which is also the result;
     ``refused_files``, with the band headers that the warehouse does not know; and
     ``set_aside_lines``, the malformed and incomplete lines with their text.
     """
-    mart, store = open_mart(spark, warehouse or source), output_store(spark, output, "backfill")
+    mart = open_mart(spark, warehouse or source)
     layouts, months = run_together(
-        spark, [partial(broadcast_if_small, _checked_layouts(spark, source, mart)), mart.months.collect]
+        spark, [partial(_matched_layouts, spark, source, mart), mart.months.collect]
     )
-    refused = F.size("unmatched") > 0
-    readable = layouts.where(~refused).select("file_name", "field_count", "positions", _band_columns())
+    is_refused = F.size("unmatched") > 0
+    refused_files = layouts.where(is_refused).select(
+        "file_name", F.col("unmatched.source_column").alias("headers_at_fault")
+    )
+    accepted_files = layouts.where(~is_refused).select(*LAYOUT, "band_columns")
+
+    is_sound = F.col("reason").isNull()
+    is_stored = F.col("period_date").isin([month.period_date for month in months])
     lines = (
-        split_lines(_lines(spark, source), readable, ["period_text", *EXTRACT_LIST_KEY])
+        split_lines(_lines(spark, source), accepted_files, ["period_text", *EXTRACT_LIST_KEY])
         .where(~is_total_row())
         .withColumn("period_date", row_month())
         .withColumn("reason", _fault())
+        .where(~(is_sound & is_stored))
     )
-    is_sound = F.col("reason").isNull()
-    is_stored = F.col("period_date").isin([month.period_date for month in months])
+
+    store = output_store(spark, output, "backfill")
     write_lines = partial(
         store.split,
-        _long_rows(lines.where(~(is_sound & is_stored))),
+        _long_rows(lines),
         F.when(is_sound, "staged_facts").otherwise("set_aside_lines"),
         {"staged_facts": STAGED_FACT_COLUMNS, "set_aside_lines": SET_ASIDE_COLUMNS},
     )
-    at_fault = F.col("unmatched.source_column").alias("headers_at_fault")
-    refused_files = layouts.where(refused).select("file_name", at_fault)
     run_together(spark, [write_lines, partial(store.replace, refused_files=refused_files)])
     store.publish()
     return store.read("staged_facts")
@@ -133,25 +145,9 @@ def _full_extracts(spark: SparkSession, source: str) -> DataFrame:
     return read_landed(spark, source, "archive_files").where(is_full_extract())
 
 
-def _checked_layouts(spark: SparkSession, source: str, mart: Mart) -> DataFrame:
-    """The layouts of the full extracts, with the bands that the warehouse lacks as ``unmatched``."""
-    layouts = file_layouts(_full_extracts(spark, source))
-    layouts = with_stored_bands(layouts, band_ids(mart.warehouse.read("dim_weeks_bands")))
-    return layouts.withColumn("unmatched", F.filter("bands", lambda band: _stored_id(band).isNull()))
-
-
-def _stored_id(band: Column) -> Column:
-    return F.try_element_at("band_ids", band.band_label)
-
-
-def _band_columns() -> Column:
-    """The position and stored id of each of a file's bands. Of equal labels the first counts."""
-    firsts = F.filter(
-        "bands", lambda band, index: F.array_position("bands.band_label", band.band_label) == index + 1
-    )
-    return F.transform(
-        firsts, lambda band: F.struct(band.header_position.alias("position"), _stored_id(band).alias("band_id"))
-    ).alias("band_columns")
+def _matched_layouts(spark: SparkSession, source: str, mart: Mart) -> DataFrame:
+    stored = band_ids(mart.warehouse.read("dim_weeks_bands"))
+    return broadcast_if_small(match_bands(file_layouts(_full_extracts(spark, source)), stored))
 
 
 def _fault() -> Column:
@@ -165,7 +161,7 @@ def _fault() -> Column:
 
 def _long_rows(lines: DataFrame) -> DataFrame:
     """One row per positive cell of a sound line, and a single row for a line that has a fault."""
-    has_fault, cell = F.col("reason").isNotNull(), unquoted(field_at(F.col("position")))
+    has_fault = F.col("reason").isNotNull()
     return (
         lines.select(
             "line_id", "file_name", "reason", "period_date", *list_key(), "fields",
@@ -173,6 +169,6 @@ def _long_rows(lines: DataFrame) -> DataFrame:
             F.when(~has_fault, F.col("band_columns")).alias("band_columns"),
         )
         .select("*", F.inline_outer("band_columns"))
-        .withColumn("patient_count", patients_in(cell))
+        .withColumn("patient_count", patients_in(unquoted(field_at(F.col("position")))))
         .where(has_fault | (F.col("patient_count") > 0))
     )

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitmart.functions.rates import breach_rate, pct, rounded_breach_rate, rounded_pct
-from waitmart.operators.totals import MEASURES, sums_of, totals_by
+from waitmart.operators.totals import COUNTS, MEASURES, sums_of, totals_by
 from waitmart.plans.mart import Location, open_mart
-from waitmart.plans.reports import COUNTS
 from waitmart.sources.store import output_store
 
 
@@ -30,7 +29,8 @@ def commissioner_breach_rates(spark: SparkSession, warehouse: Location) -> DataF
         .groupBy("commissioner_code")
         .agg(F.count("*").alias("provider_count"), *sums_of(*COUNTS))
         .join(mart.commissioners, "commissioner_code", "left")
-        .select("commissioner_code", "commissioner_name", "provider_count", *COUNTS, rounded_breach_rate())
+        .select("commissioner_code", "commissioner_name", "provider_count", *COUNTS)
+        .select("*", rounded_breach_rate())
     )
 
 
@@ -118,7 +118,8 @@ def dashboard_summary_table(
 
     Providers without a region stay in under a null name, so every level adds up to the nation.
     """
-    mart, store = open_mart(spark, warehouse), output_store(spark, output, "dashboard")
+    mart = open_mart(spark, warehouse)
+    store = output_store(spark, output, "dashboard")
     month, region, specialty = keys = ("period_date", "region_name", "treatment_function_code")
     providers = mart.with_region(mart.monthly_totals("provider_code", specialty), "left")
     by_region, by_specialty = F.grouping(region) == 0, F.grouping(specialty) == 0

@@ -7,9 +7,8 @@ from waitmart.functions.rates import breach_rate, long_wait_share, pct, rounded_
 from waitmart.operators.effects import adjusted_rates
 from waitmart.operators.joins import broadcast_if_small
 from waitmart.operators.ranking import top_ranked, with_overall_ranks
-from waitmart.operators.totals import sums_of
+from waitmart.operators.totals import COUNTS, sums_of
 from waitmart.plans.mart import Location, Mart, open_mart
-from waitmart.plans.reports import COUNTS
 from waitmart.rules import LEADERBOARD_SIZE
 from waitmart.sources.scratch import checkpointed
 
@@ -24,11 +23,12 @@ def long_wait_burden(spark: SparkSession, warehouse: Location) -> DataFrame:
     long_waiters = F.col("patients_52plus_weeks")
     columns = ("provider_code", "total_patients", long_waiters)
     providers = checkpointed(open_mart(spark, warehouse).sizeable_providers().select(*columns))
-    everyone = providers.agg(F.sum(long_waiters)).scalar()
-    return with_overall_ranks(
+    ranked = with_overall_ranks(
         providers, "provider_code", share_rank=long_wait_share(), count_rank=long_waiters
-    ).select(
-        *columns, "share_rank", "count_rank", pct(long_waiters, everyone).alias("pct_of_all_long_waiters")
+    )
+    burden = pct(long_waiters, providers.agg(F.sum(long_waiters)).scalar())
+    return ranked.select(
+        *columns, "share_rank", "count_rank", burden.alias("pct_of_all_long_waiters")
     )
 
 
@@ -42,9 +42,12 @@ def worst_providers_per_specialty(
         .join(mart.specialties, SPECIALTY, "left_semi")
         .join(mart.providers, "provider_code")
     )
-    return top_ranked(
+    worst = top_ranked(
         lists, breach_rate(), "breach_rank", key="provider_code", places=places, within=[SPECIALTY]
-    ).select(SPECIALTY, "provider_code", "provider_name", *COUNTS, rounded_breach_rate(), "breach_rank")
+    )
+    return worst.select(
+        SPECIALTY, "provider_code", "provider_name", *COUNTS, rounded_breach_rate(), "breach_rank"
+    )
 
 
 def specialty_adjusted_rates(spark: SparkSession, warehouse: Location) -> DataFrame:
@@ -55,14 +58,14 @@ def specialty_adjusted_rates(spark: SparkSession, warehouse: Location) -> DataFr
     mart = open_mart(spark, warehouse)
     cells = checkpointed(_cells(mart))
     national_rate = F.zeroifnull(F.try_divide(F.sum("breaching_patients"), F.sum("total_patients")))
-    national = broadcast_if_small(cells.groupBy(SPECIALTY).agg(national_rate.alias("national_rate")))
-    expected = F.sum(F.col("total_patients") * F.col("national_rate")).alias("expected_breaching")
-    providers = cells.join(national, SPECIALTY).groupBy("provider_code").agg(*sums_of(*COUNTS), expected)
-    return (
-        mart.sizeable(providers)
-        .join(mart.providers, "provider_code", "left_semi")
-        .withColumn("observed_to_expected", F.try_divide("breaching_patients", "expected_breaching"))
+    national = cells.groupBy(SPECIALTY).agg(national_rate.alias("national_rate"))
+    expected = F.sum(F.col("total_patients") * F.col("national_rate"))
+    providers = cells.join(broadcast_if_small(national), SPECIALTY).groupBy("provider_code").agg(
+        *sums_of(*COUNTS),
+        expected.alias("expected_breaching"),
+        F.try_divide(F.sum("breaching_patients"), expected).alias("observed_to_expected"),
     )
+    return mart.sizeable(providers).join(mart.providers, "provider_code", "left_semi")
 
 
 def provider_specialty_effects(
@@ -77,4 +80,4 @@ def provider_specialty_effects(
 
 
 def _cells(mart: Mart) -> DataFrame:
-    return mart.latest_totals("provider_code", SPECIALTY).select("provider_code", SPECIALTY, *COUNTS)
+    return mart.latest_totals("provider_code", SPECIALTY).drop("patients_52plus_weeks")

@@ -46,15 +46,16 @@ def extract_file_inventory(
         F.size(F.collect_set("month")).cast("bigint").alias("distinct_months"),
         F.sum(F.when(F.col("month").isNull(), F.col("rows")).otherwise(0)).alias("unreadable_rows"),
     )
-    return flag_found(
-        files, F.broadcast(open_mart(spark, warehouse or source).months), "period_date", "already_loaded"
-    ).select(
+    stored = open_mart(spark, warehouse or source).months
+    return flag_found(files, stored, "period_date", "already_loaded").select(
         "file_name", is_full_extract().alias("matches_pattern"), "period_date", "row_count",
         "distinct_months", "unreadable_rows", "already_loaded",
     )
 
 
-def extract_unpivot(spark: SparkSession, source: str, warehouse: Location | None = None) -> DataFrame:
+def extract_unpivot(
+    spark: SparkSession, source: str, warehouse: Location | None = None
+) -> DataFrame:
     """The wide rows of all files, less the total rows, as one long row per positive band cell."""
     rows, bands = pack_cells(_landed(spark, source).where(~is_total_row()))
     cells = unpivot(rows, bands, "row_id", row_month().alias("period_date"), *list_key())
@@ -64,7 +65,9 @@ def extract_unpivot(spark: SparkSession, source: str, warehouse: Location | None
     )
 
 
-def extract_row_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def extract_row_validation(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Test every row against the warehouse's column rules, and list each rule that a row breaks.
 
     Every row is written once and unchanged, to ``passed_rows`` or, with its ``reasons``, to
@@ -87,7 +90,7 @@ def extract_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Waiting lists delivered more than once for a month, within one file or across files."""
     rows, _ = pack_cells(full_extract_details(_landed(spark, source)))
     key = ("period_date", *EXTRACT_LIST_KEY)
-    # Rows are compared by a 64-bit digest of their counts, which keeps the cells out of the shuffle.
+    # Comparing rows by a 64-bit digest of their counts keeps the cells out of the shuffle.
     digest = F.xxhash64(F.transform("cells", patients_in))
     per_file = (
         rows.withColumns({"period_date": row_month(), "digest": digest})
@@ -110,7 +113,8 @@ def total_row_removal(spark: SparkSession, source: str) -> DataFrame:
     """How many rows and patients dropping the total rows removes. A sound file halves."""
     rows, _ = pack_cells(_landed(spark, source))
     is_total, patients, once = F.col("is_total"), F.col("patient_count"), F.col("band_index") == 0
-    files = band_counts(rows, "file_name", is_total_row().alias("is_total")).groupBy("file_name").agg(
+    cells = band_counts(rows, "file_name", is_total_row().alias("is_total"))
+    files = cells.groupBy("file_name").agg(
         F.count_if(once).alias("rows_read"),
         F.count_if(once & is_total).alias("total_rows"),
         F.sum(patients).alias("patients_with_totals"),
@@ -154,7 +158,10 @@ def provider_attribute_drift(
     """
     code, *attributes = PROVIDERS.fields
     rows = full_extract_details(_landed(spark, source)).select(
-        "file_name", "row_id", row_month().alias("period_date"), F.col("provider_org_code").alias(code),
+        "file_name",
+        "row_id",
+        row_month().alias("period_date"),
+        F.col("provider_org_code").alias(code),
         *(F.col(PROVIDERS.fields[name]).alias(f"delivered_{name}") for name in attributes),
     )
     newest = first_rows(
@@ -182,17 +189,21 @@ def provider_attribute_drift(
 def redelivered_month_diff(
     spark: SparkSession, source: str, warehouse: Location | None = None
 ) -> DataFrame:
-    """Where a redelivered file differs from its stored month: the revisions that skipping it loses."""
-    mart, extracts = open_mart(spark, warehouse or source), TableExtracts.landed_in(spark, source)
+    """Where a redelivered file differs from its stored month: what skipping it would lose."""
+    mart = open_mart(spark, warehouse or source)
+    extracts = TableExtracts.landed_in(spark, source)
     files, months = run_together(spark, [extracts.files, mart.months.collect])
     revised = redeliveries(files, {month.period_date for month in months})
     rows = with_file_month(extracts.rows(revised), revised)
     rows = rows.where(~is_total_row() & (row_month() == F.col("period_date")))
     cells = unpivot(rows, extracts.bands(revised), "period_date", *list_key())
+    delivered = cells.join(band_ids(mart.bands), "band_label")
     stored = mart.waits.where(F.col("period_date").isin([file.month for file in revised]))
-    sides = stored.select(
-        *FACT_KEY, F.col("patient_count").alias("stored_patients"), F.lit(0).alias("delivered_patients")
-    ).union(cells.join(band_ids(mart.bands), "band_label").select(*FACT_KEY, F.lit(0), "patient_count"))
+    sides = (
+        stored.select(*FACT_KEY, "patient_count", F.lit(0))
+        .union(delivered.select(*FACT_KEY, F.lit(0), "patient_count"))
+        .toDF(*FACT_KEY, "stored_patients", "delivered_patients")
+    )
     compared = sides.groupBy(*FACT_KEY).agg(*sums_of("stored_patients", "delivered_patients"))
     return compared.where(F.col("stored_patients") != F.col("delivered_patients"))
 

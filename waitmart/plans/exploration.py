@@ -23,9 +23,10 @@ def region_comparison(spark: SparkSession, warehouse: Location) -> DataFrame:
     """Each region's latest breach rate, and how far it lies above that of the best region."""
     mart = open_mart(spark, warehouse)
     regions = totals_by(mart.with_region(mart.latest_totals("provider_code")), "region_name")
+    rates = regions.select("region_name", breach_rate())
     # The window holds one row per region.
     gap = F.col("breach_rate_pct") - F.min("breach_rate_pct").over(Window.partitionBy())
-    return worst_first(regions.select("region_name", breach_rate()).withColumn("gap_to_best_pct", gap))
+    return worst_first(rates.withColumn("gap_to_best_pct", gap))
 
 
 def specialty_comparison(spark: SparkSession, warehouse: Location) -> DataFrame:
@@ -52,7 +53,9 @@ def size_rate_correlation(spark: SparkSession, warehouse: Location) -> DataFrame
 CHARTS = (national_breach_trend, region_comparison, specialty_comparison, provider_size_and_rate)
 
 
-def exploration_run(spark: SparkSession, warehouse: Location, output: str | None = None) -> DataFrame:
+def exploration_run(
+    spark: SparkSession, warehouse: Location, output: str | None = None
+) -> DataFrame:
     """Store the four chart tables, and show how far the breach rate spreads in each."""
     store = output_store(spark, output, "exploration")
     with staging(spark) as stage:
@@ -73,7 +76,9 @@ def _size_correlation() -> Column:
     return correlation("total_patients", "breach_rate_pct")
 
 
-def _spread(breakdown: str, groups: DataFrame, label_column: str, size_correlation: Column) -> DataFrame:
+def _spread(
+    breakdown: str, groups: DataFrame, label_column: str, size_correlation: Column
+) -> DataFrame:
     rate, label = F.col("breach_rate_pct"), F.col(label_column).cast("string")
     return groups.where(rate.isNotNull()).agg(
         F.lit(breakdown).alias("breakdown"),

@@ -6,12 +6,14 @@ which a single faulty return cannot drag along. How far is learnt by regression
 """
 
 import logging
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waitmart.functions.periods import next_month
 from waitmart.functions.rates import breach_rate
 from waitmart.plans.mart import Location, open_mart
 from waitmart.sources.scratch import checkpointed
@@ -32,7 +34,8 @@ def breach_rate_forecast(
 
     Stores the result as ``rate_forecasts``, and its errors as ``rate_forecast_errors``.
     """
-    forecasts, store = _holdout_forecasts(spark, warehouse), output_store(spark, output, "forecast")
+    forecasts = _forecast_last_month(_rates(spark, warehouse))
+    store = output_store(spark, output, "forecast")
     store.replace(rate_forecasts=forecasts, rate_forecast_errors=_errors(forecasts))
     store.publish()
     return store.read("rate_forecasts")
@@ -40,42 +43,64 @@ def breach_rate_forecast(
 
 def breach_rate_forecast_errors(spark: SparkSession, warehouse: Location) -> DataFrame:
     """The forecast's errors on the latest month, beside those of carrying the last rate forward."""
-    return _errors(_holdout_forecasts(spark, warehouse))
+    return _errors(_forecast_last_month(_rates(spark, warehouse)))
 
 
-def _holdout_forecasts(spark: SparkSession, warehouse: Location) -> DataFrame:
+def next_month_rate_forecast(spark: SparkSession, warehouse: Location) -> DataFrame:
+    """The expected breach rate of each current provider in the month to come."""
+    rates = checkpointed(_rates(spark, warehouse))
+    current = rates.where(F.col("period_date") == rates.agg(F.max("period_date")).scalar())
+    coming = current.select("provider_code", next_month("period_date").alias("period_date"))
+    forecasts = _forecast_last_month(rates.unionByName(coming, allowMissingColumns=True))
+    return forecasts.drop("actual_pct").withColumnRenamed("period_date", "forecast_month")
+
+
+def _rates(spark: SparkSession, warehouse: Location) -> DataFrame:
     mart = open_mart(spark, warehouse)
-    totals = mart.sizeable(mart.monthly_totals("provider_code"))
-    examples = checkpointed(_examples(totals.join(mart.providers, "provider_code", "left_semi")))
-    months = examples.groupBy("period_date").agg(F.count("last_known_pct").alias("rows")).collect()
-    held_out = max((month.period_date for month in months), default=None)
+    return (
+        mart.sizeable(mart.monthly_totals("provider_code"))
+        .join(mart.providers, "provider_code", "left_semi")
+        .select("provider_code", "period_date", breach_rate().alias("actual_pct"))
+    )
+
+
+def _forecast_last_month(rates: DataFrame) -> DataFrame:
+    """Forecasts for the last month of ``rates``, on which its own rates have no influence."""
+    examples = checkpointed(_examples(rates))
     usable = examples.where(F.col("last_known_pct").isNotNull())
+    sizes = dict(examples.groupBy("period_date").agg(F.count("last_known_pct")).collect())
+    last_month = max(sizes, default=date.max)
 
     forecast = F.col("last_known_pct")
-    if sum(month.rows for month in months if month.period_date != held_out) >= MIN_TRAINING_ROWS:
-        forecast += _learn_correction(usable.where(F.col("period_date") < held_out))
-    return usable.where(F.col("period_date") == F.lit(held_out)).select(
-        "provider_code", "period_date", "actual_pct", "last_known_pct",
-        F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0)).alias("forecast_pct"),
+    if sum(rows for month, rows in sizes.items() if month < last_month) >= MIN_TRAINING_ROWS:
+        forecast += _learn_correction(usable.where(F.col("period_date") < last_month))
+    possible = F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0))
+    return usable.where(F.col("period_date") == last_month).select(
+        *rates.columns, "last_known_pct", possible.alias("forecast_pct")
     )
 
 
-def _examples(totals: DataFrame) -> DataFrame:
+def _examples(rates: DataFrame) -> DataFrame:
     """Each rate with the one before it and ``pulls``, that one's distances from the usual level."""
-    past = Window.partitionBy("provider_code").orderBy("period_date")
-    rate, last, year = F.col("actual_pct"), F.col("last_known_pct"), F.col("past_year")
-    rates = totals.select("provider_code", "period_date", breach_rate().alias("actual_pct"))
+    history = Window.partitionBy("provider_code").orderBy("period_date")
+    recent = history.rowsBetween(-RECENT_MONTHS, -1)
+    past_year = history.rowsBetween(-LEVEL_MONTHS, -1)
     with_past = rates.withColumns({
-        "last_known_pct": F.lag(rate).over(past),
-        "recent_mean": F.avg(rate).over(past.rowsBetween(-RECENT_MONTHS, -1)),
-        "past_year": F.sort_array(F.collect_list(rate).over(past.rowsBetween(-LEVEL_MONTHS, -1))),
+        "last_known_pct": F.lag("actual_pct").over(history),
+        "recent_mean": F.avg("actual_pct").over(recent),
+        "past_rates": F.sort_array(F.collect_list("actual_pct").over(past_year)),
     })
-    middle = (F.size(year) - 1) / 2
-    median = (F.get(year, F.floor(middle).cast("int")) + F.get(year, F.ceil(middle).cast("int"))) / 2
-    pulls = F.array(F.col("recent_mean") - last, median - last)
+    last = F.col("last_known_pct")
+    pulls = F.array(F.col("recent_mean") - last, _middle(F.col("past_rates")) - last)
     return with_past.select(*rates.columns, last, pulls.alias("pulls"))
 
 
+def _middle(ordered: Column) -> Column:
+    place = (F.size(ordered) - 1) / 2
+    below, above = F.floor(place).cast("int"), F.ceil(place).cast("int")
+    return (F.get(ordered, below) + F.get(ordered, above)) / 2
+
+
 def _learn_correction(training: DataFrame) -> Column:
     moves = training.select(
         array_to_vector("pulls").alias("features"),
@@ -90,11 +115,10 @@ def _learn_correction(training: DataFrame) -> Column:
 
 
 def _errors(forecasts: DataFrame) -> DataFrame:
-    methods = forecasts.select(
-        "actual_pct", F.col("forecast_pct").alias("forecast"), F.col("last_known_pct").alias("last_known")
-    ).unpivot("actual_pct", ["forecast", "last_known"], "method", "predicted_pct")
+    methods = [F.col(f"{method}_pct").alias(method) for method in ("forecast", "last_known")]
     error = F.col("predicted_pct") - F.col("actual_pct")
-    return methods.groupBy("method").agg(
+    predictions = forecasts.unpivot("actual_pct", methods, "method", "predicted_pct")
+    return predictions.groupBy("method").agg(
         F.count("*").alias("provider_count"),
         F.avg(error * error).alias("mean_squared_error"),
         F.avg(F.abs(error)).alias("mean_absolute_error"),

@@ -71,7 +71,8 @@ class Mart:
         """One row for each ``period_date`` that has facts."""
         if self._recorded_months is None:
             return self.facts.select("period_date").distinct()
-        return small_frame(self.warehouse.spark, zip(self._recorded_months), "period_date date")
+        rows = [(month,) for month in self._recorded_months]
+        return small_frame(self.warehouse.spark, rows, "period_date date")
 
     @cached_property
     def is_latest(self) -> Column:
@@ -99,7 +100,8 @@ class Mart:
 
     def sizeable_providers(self) -> DataFrame:
         """The latest totals of known providers with a list large enough to be ranked."""
-        return self.sizeable(self.latest_totals("provider_code")).join(self.providers, "provider_code")
+        totals = self.sizeable(self.latest_totals("provider_code"))
+        return totals.join(self.providers, "provider_code")
 
     def with_region(self, totals: DataFrame, how: str = "inner") -> DataFrame:
         """Add each provider's attributes and ``region_name``; ``left`` keeps those without one."""
@@ -111,16 +113,18 @@ class Mart:
 
     def by_calendar_month(self) -> "Mart":
         """This mart with every date moved to the first of its month, for calendar arithmetic."""
-        return self._with_waits(self.waits.withColumn("period_date", F.trunc("period_date", "month")))
+        month = F.trunc("period_date", "month")
+        return self._with_waits(self.waits.withColumn("period_date", month))
 
     def summarised(self, stage: Stage) -> "Mart":
         """This mart after one pass over the facts, from which many reports can then be drawn.
 
         It still answers totals by provider for any month, and by specialty for the latest.
         """
-        specialty = F.when(F.col("is_latest"), F.col("treatment_function_code"))
-        keys = ("period_date", "is_latest", "provider_code", specialty.alias("treatment_function_code"))
-        return self._with_waits(stage(totals_by(self.waits, *keys)))
+        code = "treatment_function_code"
+        specialty = F.when(F.col("is_latest"), F.col(code)).alias(code)
+        totals = totals_by(self.waits, "period_date", "is_latest", "provider_code", specialty)
+        return self._with_waits(stage(totals))
 
     @cached_property
     def _recorded_months(self) -> list[date] | None:

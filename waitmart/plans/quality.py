@@ -15,7 +15,7 @@ from waitmart.rules import PLAUSIBLE_RATE_PCT
 from waitmart.session import run_together
 from waitmart.sources.schemas import FACT_KEY, LIST_KEY
 from waitmart.sources.scratch import staging
-from waitmart.sources.store import output_store
+from waitmart.sources.store import TableStore, output_store
 
 # A month is suspect if its number of facts is further than this from that of the median month.
 VOLUME_TOLERANCE_PCT = 30
@@ -45,7 +45,7 @@ def check_orphan_commissioners(spark: SparkSession, warehouse: Location) -> Data
     A fact may have no commissioner at all, which is why ``check_orphan_keys`` leaves them out.
     """
     mart = open_mart(spark, warehouse)
-    used = mart.facts.where(F.col("commissioner_code").isNotNull()).groupBy("commissioner_code").agg(
+    used = mart.facts.dropna(subset="commissioner_code").groupBy("commissioner_code").agg(
         F.count("*").alias("fact_rows"),
         F.min("period_date").alias("first_month"),
         F.max("period_date").alias("last_month"),
@@ -61,9 +61,12 @@ def check_duplicate_facts(spark: SparkSession, warehouse: Location) -> DataFrame
 def check_providers_without_region(spark: SparkSession, warehouse: Location) -> DataFrame:
     """Providers whose care board the region map lacks, and who so drop out of regional figures."""
     mart = open_mart(spark, warehouse)
-    with_parent = mart.providers.where(F.col("provider_parent_code").isNotNull())
-    unmatched = with_parent.join(mart.parent_regions, "provider_parent_code", "left_anti")
-    return unmatched.select(*mart.providers.columns)
+    providers = mart.warehouse.read("dim_providers").drop("created_at")
+    return (
+        providers.dropna(subset="provider_parent_code")
+        .join(mart.parent_regions, "provider_parent_code", "left_anti")
+        .select(*providers.columns)
+    )
 
 
 def check_monthly_rate_range(
@@ -76,7 +79,8 @@ def check_monthly_rate_range(
 def region_match_coverage(spark: SparkSession, warehouse: Location) -> DataFrame:
     """How many providers there are, and how many of them the region map covers."""
     mart = open_mart(spark, warehouse)
-    return flag_found(mart.providers, mart.parent_regions, "provider_parent_code", "matched").agg(
+    providers = mart.warehouse.read("dim_providers")
+    return flag_found(providers, mart.parent_regions, "provider_parent_code", "matched").agg(
         F.count("*").alias("total_providers"), F.count_if("matched").alias("matched_providers")
     )
 
@@ -110,7 +114,8 @@ def quality_check_run(
     Findings never stop the run. Each check's table at ``output`` is named like the check, and the
     result is stored as ``check_results``. Four of the checks share one pass over the facts.
     """
-    mart, store = open_mart(spark, warehouse), output_store(spark, output, "quality")
+    mart = open_mart(spark, warehouse)
+    store = output_store(spark, output, "quality")
 
     def store_profile_checks() -> None:
         with staging(spark) as stage:
@@ -129,22 +134,7 @@ def quality_check_run(
         )
 
     run_together(spark, [store_profile_checks, store_other_checks])
-
-    def summed(check: str, findings: Column) -> DataFrame:
-        return store.read(check).agg(F.lit(check), F.zeroifnull(F.sum(findings)))
-
-    listed = {
-        "month_volume": _unusual_months(store.read("month_volume")),
-        "duplicate_facts": store.read("duplicate_facts"),
-        "providers_without_region": store.read("providers_without_region"),
-        "rate_range": store.read("rate_range").where(~F.col("in_range")),
-    }
-    findings = (
-        row_counts(listed, "check_name", "findings")
-        .union(summed("month_coverage", F.col("months_expected_if_no_gap") - F.col("months_loaded")))
-        .union(summed("orphan_keys", F.col("row_count")))
-    )
-    store.replace(check_results=findings.withColumn("passed", F.col("findings") == 0))
+    store.replace(check_results=_results(store))
     store.publish()
     return store.read("check_results")
 
@@ -158,7 +148,8 @@ def fact_constraint_enforcement(
     ``quarantined_facts``. The offending keys are found beforehand by aggregation. They are few
     even where a dimension is too large to broadcast, so whole facts are normally not shuffled.
     """
-    mart, store = open_mart(spark, warehouse), output_store(spark, output, "constraints")
+    mart = open_mart(spark, warehouse)
+    store = output_store(spark, output, "constraints")
     facts = mart.facts
     foreign_keys = {
         "unknown_provider": ("provider_code", mart.providers),
@@ -181,7 +172,29 @@ def fact_constraint_enforcement(
             {"sound_facts": facts.columns, "quarantined_facts": [*facts.columns, "reason"]},
         )
     store.publish()
-    return store.read("quarantined_facts").select("fact_id", "period_date", "patient_count", "reason")
+    quarantined = store.read("quarantined_facts")
+    return quarantined.select("fact_id", "period_date", "patient_count", "reason")
+
+
+def _results(store: TableStore) -> DataFrame:
+    """The findings of each check, counted from its stored rows."""
+
+    def summed(check: str, findings: Column) -> DataFrame:
+        return store.read(check).agg(F.lit(check), F.zeroifnull(F.sum(findings)))
+
+    listed = {
+        "month_volume": _unusual_months(store.read("month_volume")),
+        "duplicate_facts": store.read("duplicate_facts"),
+        "providers_without_region": store.read("providers_without_region"),
+        "rate_range": store.read("rate_range").where(~F.col("in_range")),
+    }
+    skipped_months = F.col("months_expected_if_no_gap") - F.col("months_loaded")
+    findings = (
+        row_counts(listed, "check_name", "findings")
+        .union(summed("month_coverage", skipped_months))
+        .union(summed("orphan_keys", F.col("row_count")))
+    )
+    return findings.withColumn("passed", F.col("findings") == 0)
 
 
 def _provider_months(facts: DataFrame, *aggregates: Column) -> DataFrame:

@@ -15,7 +15,8 @@ def reload_lookup_file(
     spark: SparkSession, lookup_file: str, warehouse: str, dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
     """Reload the regions from the lookup's CSV file; see ``reload_regions``."""
-    return reload_regions(Warehouse(spark, warehouse), read_lookup_file(spark, lookup_file, dialect))
+    lookup = read_lookup_file(spark, lookup_file, dialect)
+    return reload_regions(Warehouse(spark, warehouse), lookup)
 
 
 def reload_regions(warehouse: Warehouse, lookup: DataFrame) -> DataFrame:
@@ -24,43 +25,51 @@ def reload_regions(warehouse: Warehouse, lookup: DataFrame) -> DataFrame:
     How well the new map covers the providers is stored beside them, as ``region_match_coverage``
     and ``unmatched_parent_sample``: after boards merge, some providers keep an old code.
     """
-    spark = warehouse.spark
     warehouse.create_missing_tables()
     warehouse.replace(**region_dimensions(lookup))
     warehouse.replace(
-        region_match_coverage=region_match_coverage(spark, warehouse),
-        unmatched_parent_sample=unmatched_parent_sample(spark, warehouse),
+        region_match_coverage=region_match_coverage(warehouse.spark, warehouse),
+        unmatched_parent_sample=unmatched_parent_sample(warehouse.spark, warehouse),
     )
     warehouse.publish()
 
-    providers = warehouse.read("dim_providers").groupBy(F.col("provider_parent_code").alias("icb_code"))
+    provider_counts = (
+        warehouse.read("dim_providers")
+        .groupBy(F.col("provider_parent_code").alias("icb_code"))
+        .agg(F.count("*").alias("provider_count"))
+    )
     return (
         warehouse.read("dim_icb_region_map")
         .join(warehouse.lookup("dim_regions"), "region_code")
-        .join(providers.count(), "icb_code", "left")
-        .select("icb_code", "icb_name", "region_code", "region_name", F.zeroifnull("count").alias("provider_count"))
+        .join(provider_counts, "icb_code", "left")
+        .select("icb_code", "icb_name", "region_code", "region_name", "provider_count")
+        .fillna({"provider_count": 0})
     )
 
 
-def region_reload_impact(spark: SparkSession, source: str, warehouse: Location | None = None) -> DataFrame:
+def region_reload_impact(
+    spark: SparkSession, source: str, warehouse: Location | None = None
+) -> DataFrame:
     """The providers that the lookup landed in ``source`` would move, with their latest patients."""
     mart = open_mart(spark, warehouse or source)
     parent = "provider_parent_code"
+    old_map = mart.parent_regions.withColumnRenamed("region_code", "old_region_code")
     new_map = region_dimensions(read_landed(spark, source, "region_lookup"))["dim_icb_region_map"]
-    new_map = new_map.select(F.col("icb_code").alias(parent), F.col("region_code").alias("new_region_code"))
+    new_map = new_map.withColumnsRenamed({"icb_code": parent, "region_code": "new_region_code"})
+    patients = (
+        mart.facts.where(mart.is_latest)
+        .groupBy("provider_code")
+        .agg(F.sum("patient_count").alias("latest_patients"))
+    )
+
     old, new = F.col("old_region_code"), F.col("new_region_code")
     change = F.when(old.isNull(), "gained").when(new.isNull(), "lost").otherwise("moved")
-    patients = mart.facts.where(mart.is_latest).groupBy("provider_code").agg(
-        F.sum("patient_count").alias("patients")
-    )
     return (
         mart.warehouse.read("dim_providers")
-        .join(mart.parent_regions.withColumnRenamed("region_code", "old_region_code"), parent, "left")
+        .join(old_map, parent, "left")
         .join(broadcast_if_small(new_map), parent, "left")
         .where(~old.eqNullSafe(new))
         .join(patients, "provider_code", "left")
-        .select(
-            "provider_code", parent, old, new, change.alias("change_type"),
-            F.zeroifnull("patients").alias("latest_patients"),
-        )
+        .select("provider_code", parent, old, new, change.alias("change_type"), "latest_patients")
+        .fillna({"latest_patients": 0})
     )

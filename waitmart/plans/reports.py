@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from waitmart.functions.periods import month_number
 from waitmart.functions.rates import breach_rate, long_wait_share, rounded_breach_rate, rounded_pct
 from waitmart.operators.ranking import top_ranked
-from waitmart.operators.totals import row_counts, totals_by
+from waitmart.operators.totals import COUNTS, row_counts, totals_by
 from waitmart.plans.mart import Location, open_mart
 from waitmart.rules import LEADERBOARD_SIZE
 from waitmart.sources.scratch import staging
 from waitmart.sources.store import output_store
 
-COUNTS = ("total_patients", "breaching_patients")
-
 
 def national_breach_rate(spark: SparkSession, warehouse: Location) -> DataFrame:
     """The national breach rate in the latest month, as one row."""
@@ -45,8 +43,9 @@ def specialty_breach_leaderboard(spark: SparkSession, warehouse: Location) -> Da
     specialties = mart.latest_totals(code).join(mart.specialties, code)
     # The window holds one row for each entry in the fixed list of specialties.
     rank = F.rank().over(Window.orderBy(breach_rate().desc_nulls_last())).alias("breach_rank")
-    ranked = specialties.select(code, "treatment_function_name", *COUNTS, rounded_breach_rate(), rank)
-    return ranked.orderBy("breach_rank")
+    return specialties.select(
+        code, "treatment_function_name", *COUNTS, rounded_breach_rate(), rank
+    ).orderBy("breach_rank")
 
 
 def icb_breach_rates(spark: SparkSession, warehouse: Location) -> DataFrame:
@@ -101,10 +100,11 @@ def long_wait_leaderboard(
     providers = open_mart(spark, warehouse).sizeable_providers()
     long_waiters, total = F.col("patients_52plus_weeks"), F.col("total_patients")
     share = rounded_pct(long_waiters, total).alias("pct_waiting_52plus_weeks")
+    rank = "long_wait_rank"
     return (
-        top_ranked(providers, long_wait_share(), "long_wait_rank", key="provider_code", places=places)
-        .select("provider_code", "provider_name", total, long_waiters, share, "long_wait_rank")
-        .orderBy("long_wait_rank", "provider_code")
+        top_ranked(providers, long_wait_share(), rank, key="provider_code", places=places)
+        .select("provider_code", "provider_name", total, long_waiters, share, rank)
+        .orderBy(rank, "provider_code")
     )
 
 

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmart.functions.periods import month_number
+from waitmart.functions.periods import month_number, next_month
 from waitmart.functions.rates import breach_rate
 from waitmart.operators import evaluation
 from waitmart.operators.classifier import Classifier, fit_classifier, fit_design
@@ -24,6 +24,7 @@ from waitmart.sources.scratch import checkpointed
 from waitmart.sources.store import output_store
 
 LABEL = "is_high_risk"
+PREDICTION = "predicted_high_risk"
 CLASS_NAMES = ("Not high risk", "High risk")
 PROVIDER = ("provider_code",)
 PROVIDER_SPECIALTY = ("provider_code", "treatment_function_code")
@@ -33,8 +34,9 @@ REGION_INDICATORS = {"region_name": "region_"}
 def provider_month_panel(spark: SparkSession, warehouse: Location) -> DataFrame:
     """Size, breach rate and region of each provider, in the months when its list is sizeable."""
     mart = open_mart(spark, warehouse)
-    return mart.with_region(mart.sizeable(mart.monthly_totals("provider_code"))).select(
-        "provider_code", "provider_name", "period_date", "region_name", "total_patients", breach_rate()
+    panel = mart.with_region(mart.sizeable(mart.monthly_totals("provider_code")))
+    return panel.select(
+        *PROVIDER, "provider_name", "period_date", "region_name", "total_patients", breach_rate()
     )
 
 
@@ -54,11 +56,17 @@ def risk_split_summary(spark: SparkSession, warehouse: Location) -> DataFrame:
 def risk_design_matrix(spark: SparkSession, warehouse: Location) -> DataFrame:
     """The standardised value of every feature of every row, scaled by the training months alone."""
     rows = with_a_past(_model_rows(provider_month_panel(spark, warehouse), PROVIDER))
-    design = fit_design(rows.where(~F.col("is_last_month")), LABEL, HISTORY_FEATURES, REGION_INDICATORS)
-    values = F.create_map(*(part for f in design.features for part in (F.lit(f.name), f.scaled())))
-    return rows.select(
-        "*", F.explode(values.cast("map<string, double>")).alias("feature", "scaled_value")
-    ).select("provider_code", "period_date", "feature", _data_set().alias("data_set"), "scaled_value")
+    training = rows.where(~F.col("is_last_month"))
+    features = fit_design(training, LABEL, HISTORY_FEATURES, REGION_INDICATORS).features
+    values = F.map_from_arrays(
+        F.lit([feature.name for feature in features]),
+        F.array(*(feature.scaled() for feature in features)),
+    ).cast("map<string, double>")
+    return (
+        rows.withColumn("data_set", _data_set())
+        .select("*", F.explode(values).alias("feature", "scaled_value"))
+        .select("provider_code", "period_date", "feature", "data_set", "scaled_value")
+    )
 
 
 @dataclass(frozen=True)
@@ -70,7 +78,9 @@ class Holdout:
     classifier: Classifier
 
     @classmethod
-    def train(cls, panel: DataFrame, unit: Sequence[str], indicators: Mapping[str, str]) -> "Holdout":
+    def train(
+        cls, panel: DataFrame, unit: Sequence[str], indicators: Mapping[str, str]
+    ) -> "Holdout":
         rows = _model_rows(panel, unit)
         training = with_a_past(rows).where(~F.col("is_last_month"))
         return cls(rows, unit, fit_classifier(training, LABEL, HISTORY_FEATURES, indicators))
@@ -78,7 +88,7 @@ class Holdout:
     def scores(self) -> DataFrame:
         held_out = self._if_trained(with_a_past(self.rows).where("is_last_month"))
         return _scored(held_out, self.classifier.probability()).select(
-            *self.unit, "period_date", LABEL, "risk_probability", "predicted_high_risk"
+            *self.unit, "period_date", LABEL, "risk_probability", PREDICTION
         )
 
     def metrics(self) -> DataFrame:
@@ -100,7 +110,7 @@ class Holdout:
         )
 
     def _outcomes(self) -> DataFrame:
-        return self._if_trained(evaluation.outcome_counts(self.scores(), LABEL, "predicted_high_risk"))
+        return self._if_trained(evaluation.outcome_counts(self.scores(), LABEL, PREDICTION))
 
     def _if_trained(self, frame: DataFrame) -> DataFrame:
         return frame.where(F.lit(self.classifier.trained))
@@ -131,9 +141,12 @@ def risk_coefficients(spark: SparkSession, warehouse: Location) -> DataFrame:
     return train_provider_model(spark, warehouse).coefficients()
 
 
-def breach_risk_model(spark: SparkSession, warehouse: Location, output: str | None = None) -> DataFrame:
+def breach_risk_model(
+    spark: SparkSession, warehouse: Location, output: str | None = None
+) -> DataFrame:
     """Train the model, store its holdout scores with all its reports, and give the scores."""
-    holdout, store = train_provider_model(spark, warehouse), output_store(spark, output, "risk-model")
+    holdout = train_provider_model(spark, warehouse)
+    store = output_store(spark, output, "risk-model")
     store.replace(
         risk_scores=holdout.scores(),
         risk_split_summary=_split_summary(holdout.rows),
@@ -154,8 +167,8 @@ def specialty_risk_model(spark: SparkSession, warehouse: Location) -> DataFrame:
     panel = mart.with_region(lists.join(mart.specialties, specialty, "left_semi")).select(
         *PROVIDER_SPECIALTY, "period_date", "region_name", "total_patients", breach_rate()
     )
-    holdout = Holdout.train(panel, PROVIDER_SPECIALTY, {**REGION_INDICATORS, specialty: "specialty_"})
-    return holdout.scores().drop("predicted_high_risk")
+    indicators = {**REGION_INDICATORS, specialty: "specialty_"}
+    return Holdout.train(panel, PROVIDER_SPECIALTY, indicators).scores().drop(PREDICTION)
 
 
 def risk_next_month_scores(spark: SparkSession, warehouse: Location) -> DataFrame:
@@ -165,7 +178,7 @@ def risk_next_month_scores(spark: SparkSession, warehouse: Location) -> DataFram
     """
     panel = _labelled(provider_month_panel(spark, warehouse))
     coming = panel.where("is_last_month").select(
-        "provider_code", "region_name", F.add_months(F.trunc("period_date", "month"), 1).alias("period_date")
+        "provider_code", "region_name", next_month("period_date").alias("period_date")
     )
     rows = panel.unionByName(coming, allowMissingColumns=True)
     rows = checkpointed(with_a_past(with_history(rows, PROVIDER, lagged_size=True)))
@@ -184,7 +197,8 @@ def risk_rolling_backtest(spark: SparkSession, warehouse: Location) -> DataFrame
     period = F.col("period_date")
 
     def trained_before(month: date) -> Classifier:
-        return fit_classifier(rows.where(period < month), LABEL, HISTORY_FEATURES, REGION_INDICATORS)
+        training = rows.where(period < month)
+        return fit_classifier(training, LABEL, HISTORY_FEATURES, REGION_INDICATORS)
 
     months = sorted(row.period_date for row in rows.select(period).distinct().collect())[1:]
     classifiers = run_together(spark, (partial(trained_before, month) for month in months))
@@ -194,7 +208,7 @@ def risk_rolling_backtest(spark: SparkSession, warehouse: Location) -> DataFrame
             probability = probability.when(period == month, classifier.probability())
             train_rows = train_rows.when(period == month, classifier.design.rows)
     scored = _scored(rows.where(train_rows.isNotNull()), probability)
-    return evaluation.outcome_counts(scored, LABEL, "predicted_high_risk", "period_date").select(
+    return evaluation.outcome_counts(scored, LABEL, PREDICTION, "period_date").select(
         period.alias("test_month"), train_rows.cast("bigint").alias("train_rows"),
         *evaluation.headline_scores(),
     )
@@ -230,7 +244,7 @@ def _model_rows(panel: DataFrame, unit: Sequence[str]) -> DataFrame:
 
 def _scored(rows: DataFrame, probability: Column) -> DataFrame:
     predicted = (F.col("risk_probability") > 0.5).cast("int")
-    return rows.withColumn("risk_probability", probability).withColumn("predicted_high_risk", predicted)
+    return rows.withColumn("risk_probability", probability).withColumn(PREDICTION, predicted)
 
 
 def _data_set() -> Column:

@@ -6,7 +6,7 @@ Windows run over totals, so one holds a row per month, whatever the size of the
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmart.functions.periods import month_number
+from waitmart.functions.periods import month_number, next_month
 from waitmart.functions.rates import breach_rate, rounded_breach_rate
 from waitmart.operators.ranking import top_ranked
 from waitmart.plans.mart import Location, open_mart
@@ -16,18 +16,19 @@ from waitmart.sources.scratch import checkpointed
 
 def provider_reporting_gaps(spark: SparkSession, warehouse: Location) -> DataFrame:
     """The months that each provider skipped, which month-on-month trends silently bridge."""
-    facts = open_mart(spark, warehouse).facts
+    mart = open_mart(spark, warehouse)
     month = F.trunc("period_date", "month")
-    next_month = F.lead(month).over(Window.partitionBy("provider_code").orderBy("period_date"))
-    gaps = facts.select("provider_code", "period_date").distinct().select(
-        "provider_code", F.add_months(month, 1).alias("start"), F.add_months(next_month, -1).alias("end")
+    next_return = F.lead(month).over(Window.partitionBy("provider_code").orderBy("period_date"))
+    gaps = (
+        mart.facts.select("provider_code", "period_date").distinct()
+        .withColumns({"start": next_month("period_date"), "end": F.add_months(next_return, -1)})
+        .where(F.col("start") <= F.col("end"))
     )
-    missing = gaps.where(F.col("start") <= F.col("end")).select(
-        "provider_code",
-        F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 MONTH"))).alias("missing_month"),
+    each_month = F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 MONTH")))
+    reported = mart.months.agg(F.collect_set(month)).scalar()
+    return gaps.select("provider_code", each_month.alias("missing_month")).withColumn(
+        "whole_month_missing", ~F.array_contains(reported, F.col("missing_month"))
     )
-    reported = facts.select("period_date").distinct().agg(F.collect_set(month)).scalar()
-    return missing.withColumn("whole_month_missing", ~F.array_contains(reported, F.col("missing_month")))
 
 
 def provider_volume_jumps(
@@ -80,15 +81,15 @@ def leaderboard_history(
     mart = open_mart(spark, warehouse)
     totals = mart.sizeable(mart.monthly_totals("provider_code"))
     totals = checkpointed(totals.join(mart.providers, "provider_code", "left_semi"))
-    months = mart.months.withColumn("prior_month", F.lag("period_date").over(Window.orderBy("period_date")))
-    leaders = checkpointed(
-        top_ranked(totals, breach_rate(), "breach_rank", key="provider_code", places=places,
-                   within=["period_date"])
-        .join(F.broadcast(months), "period_date")
+    month = "period_date"
+    months = mart.months.withColumn("prior_month", F.lag(month).over(Window.orderBy(month)))
+    leaders = top_ranked(
+        totals, breach_rate(), "breach_rank", key="provider_code", places=places, within=[month]
     )
+    leaders = checkpointed(leaders.join(F.broadcast(months), month))
 
     then = ["prior_month", "provider_code"]
-    rates = totals.select(F.col("period_date").alias("prior_month"), "provider_code", breach_rate())
+    rates = totals.select(F.col(month).alias("prior_month"), "provider_code", breach_rate())
     leaders_then = rates.join(F.broadcast(leaders), then, "left_semi").select(
         *then, F.col("breach_rate_pct").alias("own_rate")
     )

@@ -23,7 +23,9 @@ RECOMMENDED_SETTINGS = {
 _CONCURRENT_ACTIONS = 8
 
 
-def start_session(name: str = "waitmart", settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    name: str = "waitmart", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Master and resources come from ``spark-submit``."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()

@@ -119,7 +119,7 @@ class CsvExtracts:
         firsts = [(name, head.first_period) for name, head in self._heads.items()]
         texts = small_frame(self._spark, firsts, "name string, text string")
         months = dict(texts.select("name", period_month(F.col("text"))).collect())
-        return [ExtractFile(name, months[name], self._heads[name].edition) for name in sorted(months)]
+        return [ExtractFile(name, months[name], head.edition) for name, head in self._heads.items()]
 
     def bands(self, files: list[ExtractFile]) -> list[Band]:
         headers = (header for file in files for header in self._heads[file.name].headers)
@@ -131,8 +131,9 @@ class CsvExtracts:
 
     @cached_property
     def _heads(self) -> dict[str, _CsvHead]:
-        named = ((_extract_name(entry), entry) for entry in self._folder.entries())
-        return {name: self._head(e) for name, e in named if name.endswith(FULL_EXTRACT_SUFFIX)}
+        entries = {_extract_name(entry): entry for entry in self._folder.entries()}
+        names = sorted(name for name in entries if name.endswith(FULL_EXTRACT_SUFFIX))
+        return {name: self._head(entries[name]) for name in names}
 
     def _head(self, extract: Entry) -> _CsvHead:
         csv.field_size_limit(_LONGEST_FIELD)

@@ -1,4 +1,4 @@
-"""Raw deliveries that have been landed as Parquet tables, and the dialect of those still in CSV."""
+"""Raw deliveries that have been landed as Parquet tables, and the dialect of those in CSV."""
 
 from dataclasses import dataclass
 
@@ -13,7 +13,8 @@ from waitmart.sources.schemas import LANDED_TABLES, LOOKUP_COLUMNS
 
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of ``extract_rows``, ``archive_files``, ``archive_lines`` and ``region_lookup``."""
-    return spark.read.schema(LANDED_TABLES[table]).parquet(literal_path(f"{folder}/{table}.parquet"))
+    path = literal_path(f"{folder}/{table}.parquet")
+    return spark.read.schema(LANDED_TABLES[table]).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,10 @@ class CsvDialect:
         return F.when(~field.isin(*self.missing), field) if self.missing else field
 
 
-def read_lookup_file(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
-    """The ten-column region lookup, read by position because its headers change with each edition."""
+def read_lookup_file(
+    spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()
+) -> DataFrame:
+    """The ten-column region lookup, read by position: its headers change with each edition."""
     *texts, order = LOOKUP_COLUMNS
     rows = dialect.reader(spark, list(LOOKUP_COLUMNS)).options(mode="FAILFAST", columnPruning=False)
     return rows.csv(literal_path(str(path))).select(

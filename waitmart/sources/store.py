@@ -92,7 +92,8 @@ class TableStore:
 
         ``tables`` gives the columns of each table.
         """
-        path = self._write("-".join(tables), frame.withColumn("table", route), "table")
+        needed = dict.fromkeys(column for columns in tables.values() for column in columns)
+        path = self._write("-".join(tables), frame.select(*needed, route.alias("table")), "table")
         for name, columns in tables.items():
             folder = f"{path}/table={name}"
             parts = [Part(folder)] if self.folder.exists(folder) else []

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from waitmart.functions.periods import utc_day
 from waitmart.functions.rates import rounded_breach_rate
 from waitmart.operators.joins import flag_found
-from waitmart.operators.totals import MEASURES, sums_of, totals_by, with_measures
+from waitmart.operators.totals import COUNTS, MEASURES, sums_of, totals_by, with_measures
 from waitmart.plans.mart import Location, Mart, open_mart
-from waitmart.plans.reports import COUNTS
 from waitmart.sources.schemas import STAR_TABLES
 from waitmart.sources.scratch import fresh_location
 from waitmart.streaming.runner import Pace, arriving_rows, keep_current
@@ -55,7 +54,7 @@ def stream_provider_latest_status(
 
     output = output or fresh_location(spark, "provider-status")
     waits = _arriving_waits(spark, feed, open_mart(spark, warehouse or feed), pace)
-    return keep_current(waits, output, "provider_status", pace, summarise=lambda rows: rows, merge=merge)
+    return keep_current(waits, output, "provider_status", pace, merge=merge)
 
 
 def stream_load_monitor(

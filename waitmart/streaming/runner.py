@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from waitmart.sources.files import literal_path
 from waitmart.sources.store import TableStore
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -22,8 +24,10 @@ class Pace:
     files_per_batch: int | None = None
 
 
-def arriving_rows(spark: SparkSession, folder: str, table: str, schema: str, pace: Pace) -> DataFrame:
-    """The rows of ``<folder>/<table>.parquet``, a file or a growing folder of files, as a stream."""
+def arriving_rows(
+    spark: SparkSession, folder: str, table: str, schema: str, pace: Pace
+) -> DataFrame:
+    """A stream of the rows of ``<folder>/<table>.parquet``, a file or a growing folder."""
     reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -46,7 +50,7 @@ def follow(
 
 def keep_current(
     stream: DataFrame, output: str, table: str, pace: Pace, *,
-    summarise: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+    merge: Step, summarise: Step = lambda rows: rows,
 ) -> DataFrame:
     """Fold a stream into a stored table, each row exactly once, and give the table.
 
