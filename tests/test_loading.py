@@ -167,7 +167,10 @@ def test_quoted_fields_and_headers_behind_a_byte_order_mark(
     assert (name,) in stored(spark, warehouse, "dim_providers", "provider_name")
 
 
-def test_new_members_come_from_their_first_row_and_stored_ones_never_change(spark, raw, warehouse):
+@pytest.mark.parametrize("months_per_step", [1, 12])
+def test_new_members_come_from_their_first_row_and_stored_ones_never_change(
+    spark, raw, warehouse, months_per_step
+):
     write_file(raw / "1-full-extract.csv", csv_lines([
         extract_row(JUN, "N1", {0: 1}, provider_parent_org_code=None, commissioner_org_code="C9",
                     commissioner_org_name=None),
@@ -180,7 +183,8 @@ def test_new_members_come_from_their_first_row_and_stored_ones_never_change(spar
         extract_row(MAY, "N2", {}),
     ]))
 
-    report = loading.load_folder(spark, raw, warehouse)
+    extracts = CsvExtracts(spark, raw)
+    report = loading.load_new_months(Warehouse(spark, warehouse), extracts, months_per_step)
     counts = ("new_providers", "new_commissioners", "new_treatment_functions")
     assert rows_of(report, "period_date", *counts) == [(MAY, 1, 0, 0), (JUN, 1, 1, 1)]
     columns = ("provider_name", "provider_parent_code", F.col("created_at").isNotNull())

@@ -128,8 +128,10 @@ def test_the_command_line_builds_queries_and_exports(settings_file, tmp_path, ca
     (["run", "nothing", "somewhere"], "there is no query nothing"),
     (["run", "national_breach_rate", "somewhere", "--output", "x"], "takes no output"),
     (["run", "extract_unpivot", "somewhere", "--as-of", "2026-01-01"], "takes no as_of"),
+    (["run", "national_breach_rate", "somewhere"], "there is no table fact_waits"),
 ])
-def test_the_command_line_refuses_what_a_query_cannot_use(arguments, complaint, capsys):
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_says_what_is_wrong(arguments, complaint, capsys):
     with pytest.raises(SystemExit):
         main(arguments)
     assert complaint in capsys.readouterr().err

@@ -20,6 +20,7 @@ from waitmart.session import small_frame, start_session
 from waitmart.settings import Settings
 from waitmart.sources.extracts import CsvExtracts
 from waitmart.sources.landing import read_lookup_file
+from waitmart.sources.store import ConcurrentChange
 from waitmart.sources.warehouse import Warehouse
 
 _LOCATION_PARAMETERS = ("warehouse", "source", "feed")
@@ -40,7 +41,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("waitmart").setLevel(logging.INFO)
-    result = options.action(start_session(f"waitmart {options.command}"), options)
+    try:
+        result = options.action(start_session(f"waitmart {options.command}"), options)
+    except (FileNotFoundError, FileExistsError, ConcurrentChange) as problem:
+        parser.exit(1, f"waitmart: {problem}\n")
     if options.export:
         result.write.save(options.export, format=options.format, header=True, escape='"')
     else:

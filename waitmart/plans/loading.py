@@ -1,7 +1,7 @@
 """Loading monthly extracts into the warehouse.
 
-Every job here publishes once, at its end. One that stops midway has therefore loaded nothing,
-however much it had written, and is finished simply by running it again.
+A month is published together with its dimension rows, and only once all of it is written. A job
+that stops midway therefore leaves no half-loaded month, and is finished by running it again.
 
 The functions that take a ``source`` read the landed tables in that folder. Unless they are given
 a ``warehouse`` to change, they make a trial run in the cluster's shared folder, on a copy of the
@@ -11,6 +11,7 @@ warehouse in ``source``.
 from collections.abc import Collection
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,17 +42,20 @@ def load_folder(
     return load_new_months(Warehouse(spark, warehouse), CsvExtracts(spark, raw_folder, dialect))
 
 
-def load_new_months(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
+def load_new_months(
+    warehouse: Warehouse, extracts: Extracts, months_per_step: int = 12
+) -> DataFrame:
     """Load each month that is not stored yet from its first file, and give one row per file.
 
     A file's status is ``unreadable`` (its first row names no month), ``skipped`` (the month is
     stored), ``repeated`` (an earlier file has the month) or ``loaded``. If none is loaded, nothing
-    is written.
+    is written. A long backlog is published in steps, so that a failure undoes one at most.
     """
     warehouse.create_missing_tables()
     files, stored = run_together(warehouse.spark, [extracts.files, warehouse.month_sizes])
-    added = write_months(warehouse, extracts, first_deliveries(files, stored))
-    if added:
+    added = {}
+    for step in batched(first_deliveries(files, stored), months_per_step):
+        added |= write_months(warehouse, extracts, list(step))
         warehouse.publish()
 
     def status(file: ExtractFile) -> str:

@@ -52,7 +52,7 @@ class Folder:
     def entries(self, name: str = "") -> list[Entry]:
         """What lies in a folder, less the names starting with ``_`` or ``.`` that Spark ignores."""
         if not self.exists(name):
-            raise FileNotFoundError(self.path_of(name))
+            raise FileNotFoundError(f"there is no folder {self.path_of(name)}")
         found = (
             Entry(item.getPath().toString(), item.isDirectory(), item.getLen(),
                   item.getModificationTime())
