@@ -20,6 +20,7 @@ from tests.building import (
 )
 from tests.comparing import rows_of
 from waitmart.plans import loading
+from waitmart.plans.reports import national_breach_rate
 from waitmart.sources.extracts import CsvExtracts
 from waitmart.sources.landing import CsvDialect
 from waitmart.sources.schemas import EXTRACT_HEADERS, STAR_TABLES
@@ -88,6 +89,13 @@ def test_each_file_gets_a_status_and_only_new_months_load(spark, raw, warehouse)
     assert files_under(warehouse) == before
 
 
+def test_a_month_without_any_patients_is_loaded_once_but_is_not_the_latest(spark, raw, warehouse):
+    write_file(raw / "may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 0})]))
+    for status in ("loaded", "skipped"):
+        assert rows_of(loading.load_folder(spark, raw, warehouse), "status") == [(status,)]
+    assert rows_of(national_breach_rate(spark, warehouse), "total_patients") == [(40,)]
+
+
 def test_an_empty_folder_changes_nothing(spark, raw, warehouse):
     before = files_under(warehouse)
     assert loading.load_folder(spark, raw, warehouse).isEmpty()

@@ -108,6 +108,7 @@ def test_the_command_line_builds_queries_and_exports(settings_file, tmp_path, ca
                 "run", "analysis_report_run", warehouse, "--output", str(tmp_path / "out")
             ], "icb_breach_rates"
         ),
+        (["sql", warehouse, "SELECT sum(patient_count) FROM fact_waits"], "|200 "),
         (["list"], "stream_monthly_load"),
     ]:
         assert main(arguments) == 0

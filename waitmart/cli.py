@@ -112,6 +112,12 @@ def _show_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, options.location).read(options.table)
 
 
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query over the tables of a warehouse or an output location."""
+    Warehouse(spark, options.location).create_views()
+    return spark.sql(options.query)
+
+
 def _unused_folders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the folders of replaced tables and stopped jobs, which nothing here deletes."""
     paths = Warehouse(spark, options.location).unused_folders()
@@ -173,5 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     show = command("show", _show_table)
     show.add_argument("location")
     show.add_argument("table")
+    sql = command("sql", _run_sql)
+    sql.add_argument("location")
+    sql.add_argument("query")
     command("unused", _unused_folders).add_argument("location")
     return parser

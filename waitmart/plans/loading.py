@@ -32,7 +32,7 @@ from waitmart.sources.extracts import CsvExtracts, ExtractFile, Extracts, TableE
 from waitmart.sources.landing import CsvDialect, read_landed
 from waitmart.sources.schemas import STAR_TABLES
 from waitmart.sources.scratch import fresh_location
-from waitmart.sources.warehouse import MonthSize, Warehouse, warehouse_to_change
+from waitmart.sources.warehouse import Warehouse, warehouse_to_change
 
 
 def load_folder(
@@ -84,7 +84,7 @@ def replace_redelivered_months(warehouse: Warehouse, extracts: Extracts) -> Data
         warehouse.publish()
 
     replaced, after = {file.month for file in revised}, warehouse.month_sizes()
-    sizes = ((month, old, after.get(month, MonthSize())) for month, old in before.items())
+    sizes = ((month, old, after[month]) for month, old in before.items())
     return small_frame(
         warehouse.spark,
         [

@@ -132,7 +132,8 @@ class Mart:
         recorded = self.warehouse.recorded_months()
         if recorded is None or self._part_types is not None:
             return None
-        return [month for month in recorded if month <= (self._as_of or month)]
+        last = self._as_of or date.max
+        return [month for month, size in recorded.items() if size.rows and month <= last]
 
     def _with_waits(self, waits: DataFrame) -> "Mart":
         mart = copy.copy(self)

@@ -29,7 +29,7 @@ from waitmart.session import run_together, small_frame
 from waitmart.sources.extracts import ExtractFile, Extracts
 from waitmart.sources.schemas import EXTRACT_HEADERS, EXTRACT_LIST_KEY
 from waitmart.sources.scratch import Stage, checkpointed, staging
-from waitmart.sources.warehouse import MonthSize, Warehouse
+from waitmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -130,7 +130,7 @@ def _write_rows(
         file: FileCounts(
             *read[file.name],
             rejected[file.name],
-            sizes.get(file.month, MonthSize()).rows,
+            sizes[file.month].rows,
             *(per_file[file.name] for _, per_file in new_members),
         )
         for file in files

@@ -67,6 +67,11 @@ class TableStore:
             raise FileNotFoundError(f"there is no table {name} under {self.folder.path}")
         return self._scan(self.tables[name])
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name, in its present state."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def replace(self, **frames: DataFrame) -> None:
         """Write each frame as the whole new content of the table that it is passed as."""
         writes = (partial(self._write, name, frame) for name, frame in frames.items())

@@ -18,8 +18,8 @@ BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 class MonthSize(NamedTuple):
-    rows: int = 0
-    patients: int = 0
+    rows: int
+    patients: int
 
 
 class Warehouse(TableStore):
@@ -56,14 +56,14 @@ class Warehouse(TableStore):
         return F.broadcast(self.read(name)) if size <= BROADCAST_BYTES else self.read(name)
 
     def recorded_months(self) -> dict[date, MonthSize] | None:
-        """The months that have facts, as the loads have recorded them; None before any load."""
+        """The stored months as on record, even if loaded empty; None before any load."""
         if "month_sizes" not in self.notes:
             return None
         sizes = self.notes["month_sizes"]
         return {date.fromisoformat(month): MonthSize(*sizes[month]) for month in sorted(sizes)}
 
     def month_sizes(self) -> dict[date, MonthSize]:
-        """The months that have facts. Only facts that no load has written need a scan, once."""
+        """The stored months. Only facts that no load has written need a scan, once."""
         if self.recorded_months() is None:
             self._record_facts(self.read("fact_waits"))
             months = sorted(self.notes["month_sizes"])
@@ -84,8 +84,7 @@ class Warehouse(TableStore):
             "created_at": F.current_timestamp(),
         })
         stored = self.replace_months("fact_waits", as_declared(stamped, "fact_waits"), months)
-        for month in months:
-            self.notes["month_sizes"].pop(month.isoformat(), None)
+        self.notes["month_sizes"].update({month.isoformat(): [0, 0] for month in months})
         self._record_facts(stored)
 
     def _record_facts(self, facts: DataFrame) -> None:
