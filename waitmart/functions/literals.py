@@ -1,12 +1,21 @@
-"""Long literal arrays, handed to Spark in one call rather than one per element."""
+"""Python values as columns."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def text_array(texts: Iterable[str]) -> Column:
-    """A constant array of strings."""
+    """A constant array of strings, handed to Spark in one call rather than one per element."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def by_month(values: Mapping[date, Column | float]) -> Column:
+    """The number that is given for a row's ``period_date``; null for any other month."""
+    chosen = F.when(F.lit(False), 0)
+    for month, value in values.items():
+        chosen = chosen.when(F.col("period_date") == month, value)
+    return chosen

@@ -1,4 +1,4 @@
-"""Joining and placing rows according to how many there are."""
+"""Joins that choose their method by the size of the smaller side."""
 
 from collections.abc import Sequence
 
@@ -57,12 +57,3 @@ def flag_found(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Data
 def pieces_for_balance(spark: SparkSession) -> int:
     """Into how many pieces to cut a large group: several per task, as hashing deals unevenly."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(rows: DataFrame, row_id: str) -> DataFrame:
-    """Deal a scan's rows out to all cores if its splits would leave most of them idle.
-
-    Raw rows compress so well that a small file can hold a lot of work. A large table is left alone.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, row_id) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitmart.functions.literals import by_month
+
 HISTORY_FEATURES = ("prior_month_breach_rate_pct", "avg_breach_rate_to_date", "log_total_patients")
 
 # A rate this close to its month's mean equals it but for binary rounding.
@@ -22,12 +24,9 @@ def with_risk_label(panel: DataFrame) -> DataFrame:
     """
     # The few monthly means become constants; a window would put a whole month in one task.
     means = dict(panel.groupBy("period_date").agg(F.avg("breach_rate_pct")).collect())
-    period, mean = F.col("period_date"), F.when(F.lit(False), 0.0)
-    for month in means:
-        mean = mean.when(period == month, means[month])
     return panel.withColumns({
-        "is_high_risk": (F.col("breach_rate_pct") - mean > _SAME_RATE).cast("int"),
-        "is_last_month": period == F.lit(max(means, default=None)),
+        "is_high_risk": (F.col("breach_rate_pct") - by_month(means) > _SAME_RATE).cast("int"),
+        "is_last_month": F.col("period_date") == F.lit(max(means, default=None)),
     })
 
 

@@ -14,10 +14,10 @@ from waitmart.functions.csv_text import is_filled, unquoted
 from waitmart.operators.csv_lines import LAYOUT, field_at, file_layouts, match_bands, split_lines
 from waitmart.operators.dimensions import band_ids
 from waitmart.operators.extract_rows import is_full_extract, is_total_row, list_key, row_month
-from waitmart.operators.joins import broadcast_if_small, spread
+from waitmart.operators.joins import broadcast_if_small
 from waitmart.plans.mart import Location, Mart, open_mart
 from waitmart.rules import BREACH_WEEKS
-from waitmart.session import run_together
+from waitmart.session import run_together, spread
 from waitmart.sources.landing import read_landed
 from waitmart.sources.schemas import EXTRACT_HEADERS, EXTRACT_LIST_KEY, LIST_KEY
 from waitmart.sources.store import output_store

@@ -20,12 +20,12 @@ from waitmart.operators.extract_rows import (
     with_broken_rules,
     with_file_month,
 )
-from waitmart.operators.joins import flag_found, spread
+from waitmart.operators.joins import flag_found
 from waitmart.operators.repeats import first_rows
 from waitmart.operators.totals import sums_of
 from waitmart.plans.loading import redeliveries
 from waitmart.plans.mart import Location, open_mart
-from waitmart.session import run_together
+from waitmart.session import run_together, spread
 from waitmart.sources.extracts import TableExtracts, pack_cells
 from waitmart.sources.landing import read_landed
 from waitmart.sources.schemas import EXTRACT_LIST_KEY, FACT_KEY, LANDED_BAND_COLUMNS, LIST_KEY

@@ -10,7 +10,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitmart.functions.bands import Band
@@ -61,17 +61,11 @@ def write_months(
     seed_bands(warehouse, extracts.bands(files[:1]))
     screened = with_file_month(extracts.rows(files), files).withColumn("reason", load_objection())
     # Total rows are about half of a file, and only their number matters.
-    needed_cells = F.when(~F.col("reason").eqNullSafe("total_row"), F.col("cells"))
+    needed_cells = F.when(~_is_dropped(), F.col("cells"))
     with staging(warehouse.spark) as stage:
         rows = stage(screened.withColumn("cells", needed_cells))
         added = _write_rows(warehouse, files, rows, extracts.bands(files), stage)
-
-    entries = [(file.name, file.edition, file.month, *counts) for file, counts in added.items()]
-    columns = f"file_name string, edition string, period_date date, {COUNT_COLUMNS}"
-    logged = small_frame(warehouse.spark, entries, columns)
-    warehouse.append("load_log", logged.withColumn("loaded_at", F.current_timestamp()))
-    origins = warehouse.notes.setdefault("month_origins", {})
-    origins.update({file.month.isoformat(): [file.name, file.edition] for file in files})
+    _record_load(warehouse, added)
     return added
 
 
@@ -95,40 +89,47 @@ def add_unseen_members(
     unseen = checkpointed(unseen_members(rows, dimension, stored, file_order))
     per_file = _rows_per_file(unseen)
     log.info("adding %d rows to %s", per_file.total(), dimension.table)
-    return warehouse.add_members(dimension.table, unseen) if per_file else stored.limit(0), per_file
+    added = warehouse.add_members(dimension.table, unseen) if per_file else stored.limit(0)
+    return added, per_file
 
 
 def _write_rows(
     warehouse: Warehouse, files: list[ExtractFile], rows: DataFrame, bands: list[Band], stage: Stage
 ) -> dict[ExtractFile, FileCounts]:
-    spark, months, reason = warehouse.spark, [file.month for file in files], F.col("reason")
-    tallies = rows.groupBy("file_name").agg(F.count("*"), F.count_if(reason == "total_row"))
-    read = {name: counts for name, *counts in tallies.collect()}
-
-    sound, key = rows.where(reason.isNull()), ["file_order", *EXTRACT_LIST_KEY]
-    # A repeated row has the codes of an earlier one, so dimensions need not await that check.
-    repeated, *new_members = run_together(spark, [
+    spark = warehouse.spark
+    months = [file.month for file in files]
+    key = ["file_order", *EXTRACT_LIST_KEY]
+    reason = F.col("reason")
+
+    # Dimensions first. A repeated row has the codes of an earlier one, so they need not await the
+    # search for repeats.
+    sound = rows.where(reason.isNull())
+    tallies, repeated, *new_members = run_together(spark, [
+        rows.groupBy("file_name").agg(F.count("*"), F.count_if(_is_dropped())).collect,
         partial(stage, repeated_keys(sound, key, "row_id")),
         *(
             partial(add_unseen_members, warehouse, dimension, sound, "file_order")
             for dimension in EXTRACT_DIMENSIONS
         ),
     ])
-    judged = look_up(rows, "row_id", (repeated, key)).withColumn(
+
+    # Then the facts, and whatever cannot become one.
+    judged = look_up(rows.where(~_is_dropped()), "row_id", (repeated, key)).withColumn(
         "reason", F.coalesce(reason, F.when(is_repeat("row_id"), "repeated_key"))
     )
     cells = unpivot(judged.where(reason.isNull()), bands, "period_date", *list_key())
     facts = cells.join(band_ids(warehouse.lookup("dim_weeks_bands")), "band_label")
     rejected, *_ = run_together(spark, [
-        partial(_keep_rejected_rows, warehouse, judged, bands, months),
+        partial(_keep_rejected_rows, warehouse, judged.where(reason.isNotNull()), bands, months),
         partial(warehouse.store_facts, facts, months),
         partial(_keep_unmatched_cells, warehouse, cells, bands, months),
     ])
 
+    read_and_dropped = {name: counts for name, *counts in tallies}
     sizes = warehouse.month_sizes()
     return {
         file: FileCounts(
-            *read[file.name],
+            *read_and_dropped[file.name],
             rejected[file.name],
             sizes[file.month].rows,
             *(per_file[file.name] for _, per_file in new_members),
@@ -137,11 +138,15 @@ def _write_rows(
     }
 
 
+def _is_dropped() -> Column:
+    return F.col("reason").eqNullSafe("total_row")
+
+
 def _keep_rejected_rows(
-    warehouse: Warehouse, judged: DataFrame, bands: list[Band], months: list[date]
+    warehouse: Warehouse, rows: DataFrame, bands: list[Band], months: list[date]
 ) -> Counter:
     cells = F.map_from_arrays(text_array(band.label for band in bands), "cells")
-    rejected = judged.where(F.col("reason") != "total_row").select(
+    rejected = rows.select(
         "period_date", "file_name", F.col("row_id").cast("string"), "reason", *EXTRACT_HEADERS,
         cells.alias("cells"), "malformed_line",
     )
@@ -161,5 +166,18 @@ def _keep_unmatched_cells(
         warehouse.replace_months("unmatched_cells", cells.where(label.isin(unknown)), months)
 
 
+def _record_load(warehouse: Warehouse, added: dict[ExtractFile, FileCounts]) -> None:
+    origins = warehouse.notes.setdefault("month_origins", {})
+    for file, counts in added.items():
+        log.info("%s gives %s: %s", file.name, file.month, counts._asdict())
+        origins[file.month.isoformat()] = [file.name, file.edition]
+    entries = small_frame(
+        warehouse.spark,
+        [(file.name, file.edition, file.month, *counts) for file, counts in added.items()],
+        f"file_name string, edition string, period_date date, {COUNT_COLUMNS}",
+    )
+    warehouse.append("load_log", entries.withColumn("loaded_at", F.current_timestamp()))
+
+
 def _rows_per_file(rows: DataFrame) -> Counter:
     return Counter(dict(rows.groupBy("file_name").count().collect()))

@@ -12,7 +12,7 @@ from waitmart.operators.repeats import is_repeat, repeated_fact_keys
 from waitmart.operators.totals import row_counts
 from waitmart.plans.mart import Location, Mart, open_mart
 from waitmart.rules import PLAUSIBLE_RATE_PCT
-from waitmart.session import run_together
+from waitmart.session import run_together, spread
 from waitmart.sources.schemas import FACT_KEY, LIST_KEY
 from waitmart.sources.scratch import staging
 from waitmart.sources.store import TableStore, output_store
@@ -157,17 +157,18 @@ def fact_constraint_enforcement(
         "unknown_treatment_function": ("treatment_function_code", mart.specialties),
         "unknown_band": ("band_id", mart.bands),
     }
-    commissioned = facts.where(F.col("commissioner_code").isNotNull())
-    offending = {FACT_KEY: repeated_fact_keys(commissioned).drop("duplicate_count")}
-    for reason, (key, dimension) in foreign_keys.items():
+    with_whole_key = facts.dropna(subset="commissioner_code")
+    offending = {FACT_KEY: repeated_fact_keys(with_whole_key).drop("duplicate_count")}
+    for fault, (key, dimension) in foreign_keys.items():
         orphans = facts.select(key).distinct().join(dimension, key, "left_anti")
-        offending[(key,)] = orphans.withColumn(reason, F.lit(reason))
-    reason = F.coalesce(*foreign_keys, F.when(is_repeat("fact_id"), "repeated_key")).alias("reason")
+        offending[(key,)] = orphans.withColumn(fault, F.lit(fault))
+    reason = F.coalesce(*foreign_keys, F.when(is_repeat("fact_id"), "repeated_key"))
 
     with staging(spark) as stage:
         staged = run_together(spark, (partial(stage, keys) for keys in offending.values()))
+        checked = look_up(spread(facts, "fact_id"), "fact_id", *zip(staged, offending))
         store.split(
-            look_up(facts, "fact_id", *zip(staged, offending)).select(*facts.columns, reason),
+            checked.withColumn("reason", reason),
             F.when(F.col("reason").isNull(), "sound_facts").otherwise("quarantined_facts"),
             {"sound_facts": facts.columns, "quarantined_facts": [*facts.columns, "reason"]},
         )

@@ -24,7 +24,9 @@ def refresh(spark: SparkSession, settings: Settings) -> DataFrame:
     with findings is logged but stops nothing. Every step is safe to repeat, and so is the whole.
     """
     warehouse = Warehouse(spark, settings.warehouse)
-    load_new_months(warehouse, CsvExtracts(spark, settings.raw_folder, settings.dialect))
+    files = load_new_months(warehouse, CsvExtracts(spark, settings.raw_folder, settings.dialect))
+    for file in files.where("status IN ('unreadable', 'repeated')").collect():
+        log.warning("%s was not loaded: its month is %s", file.file_name, file.status)
     reload_regions(warehouse, read_lookup_file(spark, settings.lookup_file, settings.dialect))
     for check in quality_check_run(spark, warehouse, settings.output).where("NOT passed").collect():
         log.warning("check %s has %d findings", check.check_name, check.findings)

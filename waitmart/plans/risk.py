@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waitmart.functions.literals import by_month
 from waitmart.functions.periods import month_number, next_month
 from waitmart.functions.rates import breach_rate
 from waitmart.operators import evaluation
@@ -202,12 +203,10 @@ def risk_rolling_backtest(spark: SparkSession, warehouse: Location) -> DataFrame
 
     months = sorted(row.period_date for row in rows.select(period).distinct().collect())[1:]
     classifiers = run_together(spark, (partial(trained_before, month) for month in months))
-    probability = train_rows = F.when(F.lit(False), 0)
-    for month, classifier in zip(months, classifiers):
-        if classifier.trained:
-            probability = probability.when(period == month, classifier.probability())
-            train_rows = train_rows.when(period == month, classifier.design.rows)
-    scored = _scored(rows.where(train_rows.isNotNull()), probability)
+    models = {month: model for month, model in zip(months, classifiers) if model.trained}
+    probability = by_month({month: model.probability() for month, model in models.items()})
+    train_rows = by_month({month: model.design.rows for month, model in models.items()})
+    scored = _scored(rows.where(period.isin(list(models))), probability)
     return evaluation.outcome_counts(scored, LABEL, PREDICTION, "period_date").select(
         period.alias("test_month"), train_rows.cast("bigint").alias("train_rows"),
         *evaluation.headline_scores(),

@@ -1,4 +1,4 @@
-"""Starting a session, and two small helpers for working with one."""
+"""Starting a session, and small helpers for making good use of one."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -44,3 +44,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
     return spark.createDataFrame(table, struct).coalesce(1)
+
+
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Deal a scan's rows out to all cores if its splits would leave most of them idle.
+
+    Raw rows compress so well that a small file can hold a lot of work. A large table is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, row_id) if 2 * rows.rdd.getNumPartitions() <= cores else rows

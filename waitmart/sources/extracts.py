@@ -20,7 +20,7 @@ from waitmart.functions.bands import Band, band_of_column, band_of_header
 from waitmart.functions.csv_text import BYTE_ORDER_MARK
 from waitmart.functions.periods import period_month
 from waitmart.rules import FULL_EXTRACT_SUFFIX
-from waitmart.session import small_frame
+from waitmart.session import small_frame, spread
 from waitmart.sources.files import Entry, Folder, literal_path
 from waitmart.sources.landing import CsvDialect, read_landed
 from waitmart.sources.schemas import EXTRACT_HEADERS
@@ -89,7 +89,7 @@ class TableExtracts:
 
     def rows(self, files: list[ExtractFile]) -> DataFrame:
         chosen = self._packed.where(F.col("file_name").isin([file.name for file in files]))
-        return chosen.withColumn("malformed_line", F.lit(None).cast("string"))
+        return spread(chosen, "row_id").withColumn("malformed_line", F.lit(None).cast("string"))
 
 
 @dataclass(frozen=True)
