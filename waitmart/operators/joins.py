@@ -10,7 +10,7 @@ from waitmart.sources.scratch import checkpointed
 
 # The most rows to broadcast: of a frame whose rows may be wide, and of one that holds only keys.
 BROADCAST_ROWS = 10_000
-BROADCAST_KEYS = 500_000
+BROADCAST_KEYS = 1_000_000
 # A key on at least this share of all rows is hot. There can be only so many.
 HOT_SHARE = 0.001
 

@@ -94,15 +94,16 @@ def unmatched_parent_sample(spark: SparkSession, warehouse: Location, size: int
 
 def approx_month_volume(spark: SparkSession, warehouse: Location) -> DataFrame:
     """Estimated providers and waiting lists per month. Only small sketches are shuffled."""
-
-    def estimate(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
-
-    return open_mart(spark, warehouse).facts.groupBy("period_date").agg(
-        F.count("*").alias("fact_rows"),
-        estimate("provider_code").alias("approx_providers"),
-        estimate(*LIST_KEY).alias("approx_waiting_lists"),
+    # Hashing outside the aggregate keeps it in generated code.
+    digests = {
+        "approx_providers": F.xxhash64("provider_code"),
+        "approx_waiting_lists": F.xxhash64(*LIST_KEY),
+    }
+    estimates = (
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_BITS)).alias(name) for name in digests
     )
+    facts = open_mart(spark, warehouse).facts.withColumns(digests)
+    return facts.groupBy("period_date").agg(F.count("*").alias("fact_rows"), *estimates)
 
 
 def quality_check_run(
