@@ -190,7 +190,9 @@ def test_constant_features_get_no_weight(spark, tmp_path):
     ]
 
 
-def test_effects_equal_the_dense_ridge_solution(spark, tables):
+@pytest.mark.parametrize("limit", [effects.DIRECT_SOLVE_LIMIT, 2], ids=["direct", "iterative"])
+def test_effects_equal_the_dense_ridge_solution(spark, tables, monkeypatch, limit):
+    monkeypatch.setattr(effects, "DIRECT_SOLVE_LIMIT", limit)
     cells = duck(tables).sql(f"""
         SELECT provider_code AS provider, treatment_function_code AS specialty, {TOTAL},
                {RATE} AS rate
@@ -209,11 +211,10 @@ def test_effects_equal_the_dense_ridge_solution(spark, tables):
     ]
 
 
-def test_effects_of_nothing_and_of_too_many_specialties(spark, empty, awkward, monkeypatch):
+def test_there_are_no_effects_without_patients_or_without_a_penalty(spark, empty):
     assert comparisons.provider_specialty_effects(spark, empty).collect() == []
-    monkeypatch.setattr(effects, "MAX_SPECIALTIES", 2)
-    with pytest.raises(ValueError, match="specialty codes"):
-        comparisons.provider_specialty_effects(spark, awkward)
+    with pytest.raises(ValueError, match="positive penalty"):
+        comparisons.provider_specialty_effects(spark, empty, penalty=0)
 
 
 def test_estimated_quantiles_are_rates_near_their_place(spark, data_dir, awkward):

@@ -4,84 +4,116 @@ The model is ``rate = mean + provider effect + specialty effect``, fitted by lea
 each cell weighted by its patients and a ridge penalty on all effects.
 
 Given the specialty effects, each provider's effect is a simple shrunken average. Putting that
-formula back into the normal equations leaves one linear equation per specialty. Spark sums their
-coefficients over all providers in a single pass, so the optimum is exact and needs no iteration.
+formula back into the normal equations leaves one linear equation per specialty, however many
+providers there are. For the usual few dozen specialties, one pass sums these equations'
+coefficients. With very many, they are solved by iteration without ever being written out.
 """
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from waitmart.functions.literals import text_array
-from waitmart.operators.totals import COUNTS, sums_of
+from waitmart.functions.rates import pct
+from waitmart.operators.joins import look_up
+from waitmart.operators.totals import sums_of
 from waitmart.session import small_frame
+from waitmart.sources.scratch import checkpointed
 
-# The equations form a square matrix of this many rows at most: 32 MB.
-MAX_SPECIALTIES = 2000
+# Up to this many specialties, the equations are solved as a matrix, which then has 32 MB at most.
+DIRECT_SOLVE_LIMIT = 2000
+# The iteration ends when no effect can be further than this from the optimum, in percentage points.
+TOLERANCE = 1e-9
 
-_SPECIALTY = "treatment_function_code"
 
-
-def adjusted_rates(cells: DataFrame, penalty: float) -> DataFrame:
+def adjusted_rates(totals: DataFrame, penalty: float) -> DataFrame:
     """The mean rate plus the effect, for every provider and every specialty.
 
-    ``cells`` holds positive patient totals per provider and specialty, and is read three times.
+    ``totals`` holds positive patient totals per provider and specialty, and is read several times.
     """
-    specialties = cells.groupBy(_SPECIALTY).agg(*sums_of(*COUNTS)).take(MAX_SPECIALTIES + 1)
-    if len(specialties) > MAX_SPECIALTIES:
-        raise ValueError(f"over {MAX_SPECIALTIES} specialty codes: check the facts for orphan keys")
-    patients = sum(row.total_patients for row in specialties)
-    mean = 100 * sum(row.breaching_patients for row in specialties) / max(patients, 1)
-    effects = _specialty_effects(cells, specialties, mean, penalty)
-    solved = small_frame(
-        cells.sparkSession,
-        [(code, size, effect) for (code, size, _), effect in zip(specialties, effects)],
-        f"{_SPECIALTY} string, specialty_patients bigint, effect double",
-    )
+    if penalty <= 0:
+        raise ValueError("the effects are only determined under a positive penalty")
+    mean = totals.agg(pct(F.sum("breaching_patients"), F.sum("total_patients"))).first()[0]
+    patients, effect = F.col("patients"), F.col("effect")
+    # A cell's excess is its patients times the distance of its rate from the mean.
+    excess = F.col("breaching_patients") * 100.0 - F.col("total_patients") * mean
+    cells = totals.select(
+        "provider_code", "treatment_function_code", "total_patients", excess
+    ).toDF("provider", "specialty", "patients", "excess")
+
+    sums = sums_of("patients", "excess")
+    few = cells.groupBy("specialty").agg(*sums).take(DIRECT_SOLVE_LIMIT + 1)
+    if len(few) <= DIRECT_SOLVE_LIMIT:
+        specialties = _solve_directly(cells, few, penalty)
+    else:
+        specialties = _solve_by_iteration(cells, penalty)
 
-    total = F.col("total_patients")
+    own_effect = F.sum(F.col("excess") - patients * effect) / (F.sum(patients) + penalty)
     providers = (
-        cells.join(F.broadcast(solved), _SPECIALTY)
-        .groupBy("provider_code")
-        .agg(*sums_of(*COUNTS), F.sum(total * F.col("effect")).alias("due_to_mix"))
+        look_up(cells, "provider", (specialties.drop("patients"), ["specialty"]))
+        .groupBy("provider")
+        .agg(*sums_of("patients"), own_effect.alias("effect"))
     )
-    provider_rate = mean + (_excess(mean) - F.col("due_to_mix")) / (total + penalty)
-    rates = providers.select(F.lit("provider"), "provider_code", total, provider_rate).union(
-        solved.select(F.lit("specialty"), _SPECIALTY, "specialty_patients", F.col("effect") + mean)
+    return (
+        providers.select(F.lit("provider"), "provider", patients, effect + mean)
+        .union(specialties.select(F.lit("specialty"), "specialty", patients, effect + mean))
+        .toDF("factor", "code", "total_patients", "adjusted_rate_pct")
     )
-    return rates.toDF("factor", "code", "total_patients", "adjusted_rate_pct")
-
-
-def _excess(mean: float) -> Column:
-    """Patients times the distance of their rate from the mean."""
-    return F.col("breaching_patients") * 100.0 - F.col("total_patients") * mean
 
 
-def _specialty_effects(
-    cells: DataFrame, specialties: list[Row], mean: float, penalty: float
-) -> list[float]:
-    """Solve the specialties' equations, less what the providers' own effects absorb of them."""
-    if not specialties:
-        return []
-    codes = [row[_SPECIALTY] for row in specialties]
-    providers = cells.groupBy("provider_code").agg(
-        *sums_of(*COUNTS),
-        F.map_from_entries(F.collect_list(F.struct(_SPECIALTY, "total_patients"))).alias("mix"),
+def _solve_directly(cells: DataFrame, specialties: list[Row], penalty: float) -> DataFrame:
+    """Solve the specialties' own equations, less what the providers' effects absorb of them."""
+    codes, patients, excess = ([row[index] for row in specialties] for index in range(3))
+    providers = cells.groupBy("provider").agg(
+        *sums_of("patients", "excess"),
+        F.map_from_entries(F.collect_list(F.struct("specialty", "patients"))).alias("mix"),
     )
     mix = F.transform(text_array(codes), lambda code: F.coalesce(F.col("mix")[code], F.lit(0.0)))
-    terms = F.transform(
-        F.array_append(mix, _excess(mean)), lambda term: term / (F.col("total_patients") + penalty)
-    )
-    absorbed = dict(
-        providers.select(array_to_vector(terms).alias("terms"), "mix")
-        .select("terms", F.explode("mix").alias("code", "patients"))
-        .groupBy("code")
+    terms = F.array_append(mix, F.col("excess"))
+    shrunken = F.transform(terms, lambda term: term / (F.col("patients") + penalty))
+    sums = dict(
+        providers.select(array_to_vector(shrunken).alias("terms"), "mix")
+        .select("terms", F.explode("mix").alias("specialty", "patients"))
+        .groupBy("specialty")
         .agg(Summarizer.sum(F.col("terms"), F.col("patients").cast("double")))
         .collect()
     )
-    by_providers = np.array([absorbed[code].toArray() for code in codes])
-    patients, breaching = (np.array([row[name] for row in specialties], float) for name in COUNTS)
-    matrix = np.diag(patients + penalty) - by_providers[:, :-1]
-    return np.linalg.solve(matrix, 100 * breaching - mean * patients - by_providers[:, -1]).tolist()
+    absorbed = np.reshape([sums[code].toArray() for code in codes], (len(codes), len(codes) + 1))
+    matrix = np.diag(np.add(patients, penalty)) - absorbed[:, :-1]
+    effects = np.linalg.solve(matrix, excess - absorbed[:, -1]).tolist()
+    columns = "specialty string, patients bigint, effect double"
+    return small_frame(cells.sparkSession, zip(codes, patients, effects), columns)
+
+
+def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
+    """Preconditioned conjugate gradients, with every vector a column of a table of specialties."""
+    patients, residual, direction = F.col("patients"), F.col("residual"), F.col("direction")
+    scaled_residual = residual / (patients + penalty)
+    state = checkpointed(_unabsorbed(cells, F.col("excess"), penalty).withColumns({
+        "residual": F.col("unabsorbed"), "effect": F.lit(0.0), "direction": F.lit(0.0),
+    }))
+    previous_size = float("inf")
+    while True:
+        size, worst = state.agg(F.sum(residual * scaled_residual), F.max(F.abs(residual))).first()
+        if worst <= TOLERANCE * penalty:
+            return state.select("specialty", "patients", "effect")
+        state = state.withColumn("direction", scaled_residual + direction * (size / previous_size))
+        moved = look_up(cells, "provider", (state.select("specialty", direction), ["specialty"]))
+        response = _unabsorbed(moved, patients * direction, penalty).drop("patients")
+        state = checkpointed(state.drop("unabsorbed").join(response, "specialty"))
+        change = F.col("unabsorbed") + direction * penalty
+        step = size / state.agg(F.sum(direction * change)).first()[0]
+        state = state.withColumns({
+            "effect": F.col("effect") + direction * step, "residual": residual - change * step,
+        })
+        previous_size = size
+
+
+def _unabsorbed(cells: DataFrame, amount: Column, penalty: float) -> DataFrame:
+    """Per specialty, its cells' amounts less the part that their providers' effects take up."""
+    provider = Window.partitionBy("provider")
+    effect = F.sum(amount).over(provider) / (F.sum("patients").over(provider) + penalty)
+    remainders = cells.withColumn("unabsorbed", amount - F.col("patients") * effect)
+    return remainders.groupBy("specialty").agg(*sums_of("patients", "unabsorbed"))

@@ -113,10 +113,19 @@ def quality_check_run(
     """Run the six after-load checks, store their rows, and say how many findings each has.
 
     Findings never stop the run. Each check's table at ``output`` is named like the check, and the
-    result is stored as ``check_results``. Four of the checks share one pass over the facts.
+    result is stored as ``check_results``.
     """
-    mart = open_mart(spark, warehouse)
     store = output_store(spark, output, "quality")
+    write_checks(open_mart(spark, warehouse), store, plausible)
+    store.publish()
+    return store.read("check_results")
+
+
+def write_checks(
+    mart: Mart, store: TableStore, plausible: tuple[float, float] = PLAUSIBLE_RATE_PCT
+) -> None:
+    """Write the tables of ``quality_check_run``. Four checks share one pass over the facts."""
+    spark = store.spark
 
     def store_profile_checks() -> None:
         with staging(spark) as stage:
@@ -136,8 +145,6 @@ def quality_check_run(
 
     run_together(spark, [store_profile_checks, store_other_checks])
     store.replace(check_results=_results(store))
-    store.publish()
-    return store.read("check_results")
 
 
 def fact_constraint_enforcement(

@@ -1,13 +1,16 @@
 """The whole monthly routine, from landed files to regional figures."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waitmart.plans.breakdowns import region_breach_trend
 from waitmart.plans.loading import load_new_months
-from waitmart.plans.quality import quality_check_run
+from waitmart.plans.mart import Mart
+from waitmart.plans.quality import write_checks
 from waitmart.plans.regions import reload_regions
+from waitmart.session import run_together
 from waitmart.settings import Settings
 from waitmart.sources.extracts import CsvExtracts
 from waitmart.sources.landing import read_lookup_file
@@ -28,10 +31,13 @@ def refresh(spark: SparkSession, settings: Settings) -> DataFrame:
     for file in files.where("status IN ('unreadable', 'repeated')").collect():
         log.warning("%s was not loaded: its month is %s", file.file_name, file.status)
     reload_regions(warehouse, read_lookup_file(spark, settings.lookup_file, settings.dialect))
-    for check in quality_check_run(spark, warehouse, settings.output).where("NOT passed").collect():
-        log.warning("check %s has %d findings", check.check_name, check.findings)
 
-    results = TableStore(spark, settings.output)
-    results.replace(region_breach_trend=region_breach_trend(spark, warehouse))
+    mart, results = Mart(warehouse), TableStore(spark, settings.output)
+    run_together(spark, [
+        partial(write_checks, mart, results),
+        partial(results.replace, region_breach_trend=region_breach_trend(spark, mart)),
+    ])
     results.publish()
+    for check in results.read("check_results").where("NOT passed").collect():
+        log.warning("check %s has %d findings", check.check_name, check.findings)
     return results.read("region_breach_trend")
