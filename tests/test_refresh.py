@@ -1,6 +1,7 @@
 """The region reload, the monthly routine and the command line, from real files."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +17,7 @@ from tests.building import (
     write_tables,
 )
 from tests.comparing import rows_of
-from waitmart.cli import main
+from waitmart.cli import main, named_queries
 from waitmart.plans.refresh import refresh
 from waitmart.plans.regions import reload_lookup_file
 from waitmart.settings import Settings
@@ -136,3 +137,8 @@ def test_the_command_line_says_what_is_wrong(arguments, complaint, capsys):
     with pytest.raises(SystemExit):
         main(arguments)
     assert complaint in capsys.readouterr().err
+
+
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in catalogue] == []

@@ -21,6 +21,8 @@ from waitmart.plans import (
     reports_sql,
     risk,
 )
+from waitmart.sources.extracts import TableExtracts
+from waitmart.sources.warehouse import Warehouse
 from waitmart.streaming import facts, facts_sql
 
 
@@ -74,9 +76,7 @@ def test_a_report_reads_only_its_columns_and_month(spark, sample, plan_of):
 def test_a_loaded_warehouse_finds_its_latest_month_without_a_scan(spark, tmp_path, plan_of):
     rows = [extract_row(month, "P1", {0: 1}) for month in (MAY, JUN)]
     folder = write_tables(tmp_path, fact_waits=[fact(APR, "P1", 0, 1)], extract_rows=rows)
-    loading.load_new_months(
-        loading.Warehouse(spark, folder), loading.TableExtracts.landed_in(spark, folder)
-    )
+    loading.load_new_months(Warehouse(spark, folder), TableExtracts.landed_in(spark, folder))
     plan = plan_of(reports.national_breach_rate(spark, folder))
     assert "Subquery" not in plan
     assert re.search(r"PartitionFilters: \[[^\]]*= 2026-06-01", plan)

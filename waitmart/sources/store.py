@@ -123,7 +123,7 @@ class TableStore:
         return sorted(
             write.path
             for table in self.folder.entries()
-            if table.is_folder
+            if table.is_folder and not table.name.endswith(".parquet")
             for write in self.folder.entries(table.path)
             if _WRITE_FOLDER.fullmatch(write.name) and (table.name, write.name) not in used
         )

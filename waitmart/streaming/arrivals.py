@@ -19,7 +19,7 @@ def stream_monthly_load(
     """Load each new month from the first extract to arrive for it, however late that is.
 
     The stream follows ``extract_rows.parquet`` in ``source``, where an extract must appear whole:
-    as one file, or as a set of files that are moved in together. A micro-batch takes all that has
+    as one file, or as a folder of files that is moved in at once. A micro-batch takes all that has
     arrived, so it never cuts an extract in two. A batch that is replayed after a stop finds its
     months either published or absent, and so neither doubles nor loses a row.
 
@@ -42,7 +42,9 @@ def stream_monthly_load(
             landed = session.read.schema(LANDED_EXTRACTS).parquet(*paths)
             load_new_months(Warehouse(session, root), TableExtracts(landed, by_arrival=True))
 
-    arrivals = arriving_rows(spark, source, "extract_rows", LANDED_EXTRACTS, pace)
+    arrivals = arriving_rows(
+        spark, source, "extract_rows", LANDED_EXTRACTS, pace, recursiveFileLookup=True
+    )
     follow(arrivals.select("_metadata.file_path"), load_batch, f"{root}/_streams/extracts", pace)
 
     facts = Warehouse(spark, root).read("fact_waits")

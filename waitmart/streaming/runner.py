@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waitmart.session import small_frame
 from waitmart.sources.files import literal_path
 from waitmart.sources.store import TableStore
 
@@ -25,10 +26,11 @@ class Pace:
 
 
 def arriving_rows(
-    spark: SparkSession, folder: str, table: str, schema: str, pace: Pace
+    spark: SparkSession, folder: str, table: str, schema: str, pace: Pace, **options
 ) -> DataFrame:
     """A stream of the rows of ``<folder>/<table>.parquet``, a file or a growing folder."""
-    reader = spark.readStream.schema(schema)
+    # By default, Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The file source insists on a folder unless it is given a pattern.
@@ -77,4 +79,4 @@ def keep_current(
     store = TableStore(spark, output)
     if table in store.tables:
         return store.read(table)
-    return merge(summarise(spark.createDataFrame([], stream.schema)))
+    return merge(summarise(small_frame(spark, [], stream.schema.toDDL())))
