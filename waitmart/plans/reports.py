@@ -75,9 +75,11 @@ def provider_monthly_change(
     return (
         mart.monthly_totals("provider_code")
         .select("provider_code", "period_date", rounded_breach_rate())
+        .join(mart.providers, "provider_code")
+        # One shuffle by range serves both the window and the final order.
+        .repartitionByRange("provider_code")
         .withColumn("prior_month_breach_rate_pct", prior_rate)
         .where(prior.isNotNull())
-        .join(mart.providers, "provider_code")
         .select("provider_code", "provider_name", "period_date", rate, prior, change)
         .orderBy("provider_code", "period_date")
     )

@@ -16,6 +16,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waitmart.session import run_together, small_frame
 from waitmart.sources.files import Folder, literal_path
@@ -137,18 +138,21 @@ class TableStore:
         return path
 
     def _scan(self, table: Table) -> DataFrame:
+        schema = StructType.fromDDL(table.schema)
+
         def scan(*parts: Part) -> DataFrame:
             paths = (literal_path(self.folder.path_of(part.path)) for part in parts)
-            return self.spark.read.schema(table.schema).parquet(*paths)
+            # Spark puts a partition column last, whatever the schema says.
+            return self.spark.read.schema(schema).parquet(*paths).to(schema)
 
         if table.parts and all(part.months is None for part in table.parts):
             return scan(*table.parts)
-        current = (
+        current = [
             scan(part).where(F.col("period_date").isin(*map(date.fromisoformat, part.months)))
             for part in table.parts
             if part.months
-        )
-        return reduce(DataFrame.unionByName, current, small_frame(self.spark, [], table.schema))
+        ]
+        return reduce(DataFrame.union, current or [small_frame(self.spark, [], table.schema)])
 
 
 def _columns_of(frame: DataFrame) -> str:

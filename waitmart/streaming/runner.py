@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from waitmart.session import small_frame
-from waitmart.sources.files import literal_path
+from waitmart.sources.files import Folder, literal_path
 from waitmart.sources.store import TableStore
 
 Step = Callable[[DataFrame], DataFrame]
@@ -33,8 +33,13 @@ def arriving_rows(
     reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # The file source insists on a folder unless it is given a pattern.
-    return reader.parquet(f"{literal_path(str(folder))}/{{{table}}}.parquet")
+    feed, name = Folder(spark, folder), f"{table}.parquet"
+    if not feed.exists(name):
+        raise FileNotFoundError(f"there is no {name} to follow in {feed.path}")
+    if feed.is_folder(name):
+        reader = reader.option("basePath", feed.path_of(name))
+    # Given as a pattern, the path may be a single file too.
+    return reader.parquet(f"{literal_path(feed.path)}/{{{name}}}")
 
 
 def follow(
