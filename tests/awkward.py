@@ -143,9 +143,8 @@ def _extract_rows(draw: random.Random) -> list[dict]:
         landed = {"file_name": name, "landed_at": datetime(2026, 8, day, tzinfo=UTC)}
         rows += [row | landed for row in _random_rows(draw, month, 120)]
     rows += [
-        extract_row(MAY, "P\n1", {5: "5\n", 1: 4}), extract_row(
-            MAY, "P02", {1: 1}, period_text="May-2026\n"
-        )
+        extract_row(MAY, "P\n1", {5: "5\n", 1: 4}),
+        extract_row(MAY, "P02", {1: 1}, period_text="May-2026\n"),
     ]
     return _numbered(draw, "row_id", rows)
 

@@ -29,12 +29,8 @@ _ROW_NUMBERS = ("fact_id", "row_id", "line_id", "object_id")
 def add_rows(folder, table: str, rows: list) -> None:
     """Add a file of rows, given as dicts or tuples, to a table. Ids default to the row's place."""
     columns = dict(column.split() for column in TABLES[table].split(", "))
-    records = [
-        dict.fromkeys(_ROW_NUMBERS, number) | (
-            row if isinstance(row, dict) else dict(zip(columns, row))
-        )
-        for number, row in enumerate(rows, start=1)
-    ]
+    named = (row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows)
+    records = [dict.fromkeys(_ROW_NUMBERS, place) | row for place, row in enumerate(named, start=1)]
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)

@@ -116,9 +116,8 @@ def test_rejected_rows_are_kept_with_their_reason(spark, raw, warehouse):
     write_file(raw / "may-full-extract.csv", [*lines, "", "RTT-May-2026,cut", lines[2] + ",9"])
 
     report = loading.load_folder(spark, raw, warehouse)
-    assert rows_of(
-        report, "rows_read", "total_rows", "rejected_rows", "fact_rows"
-    ) == [(10, 1, 6, 3)]
+    counts = ("rows_read", "total_rows", "rejected_rows", "fact_rows")
+    assert rows_of(report, *counts) == [(10, 1, 6, 3)]
     first_cell = F.col("cells")["0 to 1 weeks"]
     assert stored(spark, warehouse, "rejected_rows", "reason", first_cell, "malformed_line") == [
         ("malformed_line", None, "RTT-May-2026,cut"),
@@ -224,14 +223,19 @@ def test_file_order_holds_across_splits_and_parts(spark, raw, warehouse, configu
     ]
 
 
+def test_a_folder_that_spark_partitioned_by_file_name_is_an_extract(spark, raw, warehouse):
+    lines = csv_lines([extract_row(MAY, "P1", {0: 1})])
+    write_file(raw / "file_name=5%2F26-full-extract.csv" / "part-0.csv", lines[:1])
+    write_file(raw / "file_name=5%2F26-full-extract.csv" / "part-1.csv", lines)
+    report = loading.load_folder(spark, raw, warehouse)
+    assert rows_of(report, "file_name", "fact_rows") == [("5/26-full-extract.csv", 1)]
+
+
 def test_parts_with_differing_headers_stop_the_load(spark, raw, warehouse):
     rows = [extract_row(MAY, "P1", {0: 1})]
     write_file(raw / "may-full-extract.csv" / "part-1.csv", csv_lines(rows))
-    write_file(
-        raw / "may-full-extract.csv" / "part-2.csv", csv_lines(
-            rows, dict(reversed(HEADERS.items()))
-        )
-    )
+    reordered = csv_lines(rows, dict(reversed(HEADERS.items())))
+    write_file(raw / "may-full-extract.csv" / "part-2.csv", reordered)
     with pytest.raises(Exception, match="part-2.csv"):
         loading.load_folder(spark, raw, warehouse)
     assert stored(spark, warehouse, "fact_waits", *FACT) == STORED_FACTS
@@ -245,9 +249,8 @@ def test_a_half_written_month_does_not_count_and_a_restart_completes_it(spark, r
     assert {"dim_providers", "fact_waits"} <= left_behind
     assert stored(spark, warehouse, "fact_waits", *FACT) == STORED_FACTS
 
-    assert rows_of(
-        loading.load_folder(spark, raw, warehouse), "status", "new_providers"
-    ) == [("loaded", 1)]
+    report = loading.load_folder(spark, raw, warehouse)
+    assert rows_of(report, "status", "new_providers") == [("loaded", 1)]
     assert stored(spark, warehouse, "fact_waits", *FACT) == [
         *STORED_FACTS, (MAY, "N1", 1, 1), (MAY, "N1", 2, 2)
     ]

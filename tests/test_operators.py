@@ -48,11 +48,8 @@ def test_the_cut_of_a_leaderboard_falls_by_key_among_ties(spark, within):
 
 
 def test_a_first_row_keeps_its_nulls(spark):
-    rows = small_frame(
-        spark, [
-            ("k", 2, "later", "x"), ("k", 1, None, "y")
-        ], "key string, n int, a string, b string"
-    )
+    values = [("k", 2, "later", "x"), ("k", 1, None, "y")]
+    rows = small_frame(spark, values, "key string, n int, a string, b string")
     assert rows_of(first_rows(rows, "key", ["n"], ["a", "b"])) == [("k", None, "y")]
 
 

@@ -22,9 +22,8 @@ def test_a_clean_warehouse_passes_all_six_checks(spark, tmp_path):
     folder = write_tables(
         tmp_path, fact_waits=facts, dim_providers=[provider("P1"), provider("P2", None)]
     )
-    assert rows_of(
-        quality.quality_check_run(spark, folder), "findings", "passed"
-    ) == [(0, True)] * 6
+    results = quality.quality_check_run(spark, folder)
+    assert rows_of(results, "findings", "passed") == [(0, True)] * 6
 
 
 def test_a_month_must_differ_by_over_the_tolerance_to_be_a_finding(spark, tmp_path):

@@ -56,11 +56,8 @@ def settings_file(tmp_path) -> str:
 @pytest.fixture
 def settings(settings_file) -> Settings:
     settings = Settings.from_file(settings_file)
-    write_tables(
-        settings.warehouse, fact_waits=[
-            *waiting_list(APR, "P1", 10, 5), *waiting_list(APR, "P2", 7, 0)
-        ]
-    )
+    facts = [*waiting_list(APR, "P1", 10, 5), *waiting_list(APR, "P2", 7, 0)]
+    write_tables(settings.warehouse, fact_waits=facts)
     return settings
 
 
@@ -98,30 +95,21 @@ def test_a_refresh_goes_from_files_to_regional_figures_and_can_be_repeated(spark
 
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_builds_queries_and_exports(settings_file, tmp_path, capsys):
-    warehouse, export = str(tmp_path / "warehouse"), tmp_path / "export"
+    warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "out")
     for arguments, shown in [
         (["build", settings_file], "dim_icb_region_map"),
         (["load", settings_file], "skipped"),
         (["replace", settings_file], "2026-05-01"),
         (["run", "provider_breach_leaderboard", warehouse, "--min-patients", "1"], "Hospital NEW"),
-        (
-            [
-                "run", "analysis_report_run", warehouse, "--output", str(tmp_path / "out")
-            ], "icb_breach_rates"
-        ),
+        (["run", "analysis_report_run", warehouse, "--output", output], "icb_breach_rates"),
         (["sql", warehouse, "SELECT sum(patient_count) FROM fact_waits"], "|200 "),
         (["list"], "stream_monthly_load"),
     ]:
         assert main(arguments) == 0
         assert shown in capsys.readouterr().out
 
-    main(
-        [
-            "show", str(
-                tmp_path / "out"
-            ), "region_breach_rates", "--export", str(export), "--format", "csv"
-        ]
-    )
+    export = tmp_path / "export"
+    main(["show", output, "region_breach_rates", "--export", str(export), "--format", "csv"])
     with next(export.glob("*.csv")).open(encoding="utf-8") as exported:
         assert list(csv.reader(exported))[1] == [WEST, "200", "25", "12.5"]
 

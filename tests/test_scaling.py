@@ -66,6 +66,19 @@ def test_facts_are_summed_before_a_growing_dimension_is_joined(spark, sample, pl
     assert "HashAggregate" in above_facts[last_join.end():]
 
 
+def test_only_the_code_lists_are_broadcast_on_request(spark, sample, plan_of, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joins = re.findall(
+        r"(\w+)Join \[([a-z_]+)", plan_of(reports.region_breach_rates(spark, sample))
+    )
+    assert {key: method for method, key in joins} == {
+        "band_id": "BroadcastHash",
+        "provider_code": "SortMerge",
+        "provider_parent_code": "BroadcastHash",
+        "region_code": "BroadcastHash",
+    }
+
+
 def test_a_report_reads_only_its_columns_and_month(spark, sample, plan_of):
     plan = plan_of(reports.national_breach_rate(spark, sample))
     scan = re.search(r"FileScan .*patient_count.*", plan).group()

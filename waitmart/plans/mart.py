@@ -22,8 +22,8 @@ class Mart:
     ``as_of`` hides later months, to rerun a report or a model as it stood then. ``min_patients``
     is the list size from which a provider is ranked or modelled.
 
-    Facts are always summed before a dimension that grows with the data is joined, so a provider
-    with a large share of all facts is a single row by the time anything is shuffled for a join.
+    Providers and commissioners grow with the data, so whether to broadcast them is left to Spark.
+    They are joined only to totals, in which even the largest provider is a few rows.
     """
 
     def __init__(
@@ -50,11 +50,11 @@ class Mart:
 
     @cached_property
     def providers(self) -> DataFrame:
-        return self.warehouse.lookup("dim_providers").drop("created_at")
+        return self.warehouse.read("dim_providers").drop("created_at")
 
     @cached_property
     def commissioners(self) -> DataFrame:
-        return self.warehouse.lookup("dim_commissioners").drop("created_at")
+        return self.warehouse.read("dim_commissioners").drop("created_at")
 
     @cached_property
     def specialties(self) -> DataFrame:

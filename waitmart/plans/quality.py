@@ -61,11 +61,10 @@ def check_duplicate_facts(spark: SparkSession, warehouse: Location) -> DataFrame
 def check_providers_without_region(spark: SparkSession, warehouse: Location) -> DataFrame:
     """Providers whose care board the region map lacks, and who so drop out of regional figures."""
     mart = open_mart(spark, warehouse)
-    providers = mart.warehouse.read("dim_providers").drop("created_at")
     return (
-        providers.dropna(subset="provider_parent_code")
+        mart.providers.dropna(subset="provider_parent_code")
         .join(mart.parent_regions, "provider_parent_code", "left_anti")
-        .select(*providers.columns)
+        .select(*mart.providers.columns)
     )
 
 
@@ -79,8 +78,7 @@ def check_monthly_rate_range(
 def region_match_coverage(spark: SparkSession, warehouse: Location) -> DataFrame:
     """How many providers there are, and how many of them the region map covers."""
     mart = open_mart(spark, warehouse)
-    providers = mart.warehouse.read("dim_providers")
-    return flag_found(providers, mart.parent_regions, "provider_parent_code", "matched").agg(
+    return flag_found(mart.providers, mart.parent_regions, "provider_parent_code", "matched").agg(
         F.count("*").alias("total_providers"), F.count_if("matched").alias("matched_providers")
     )
 

@@ -65,8 +65,7 @@ def region_reload_impact(
     old, new = F.col("old_region_code"), F.col("new_region_code")
     change = F.when(old.isNull(), "gained").when(new.isNull(), "lost").otherwise("moved")
     return (
-        mart.warehouse.read("dim_providers")
-        .join(old_map, parent, "left")
+        mart.providers.join(old_map, parent, "left")
         .join(broadcast_if_small(new_map), parent, "left")
         .where(~old.eqNullSafe(new))
         .join(patients, "provider_code", "left")

@@ -13,7 +13,7 @@ from waitmart.sources.schemas import STAR_TABLES
 from waitmart.sources.scratch import fresh_location
 from waitmart.sources.store import Part, Table, TableStore
 
-# A dimension is broadcast only while its files stay below this size.
+# A code list is broadcast only while its files stay below this size.
 BROADCAST_BYTES = 4 * 1024 * 1024
 
 
@@ -51,7 +51,7 @@ class Warehouse(TableStore):
             self.tables.setdefault(name, Table(schema, []))
 
     def lookup(self, name: str) -> DataFrame:
-        """A dimension to join against: broadcast while it is small, shuffled once it is not."""
+        """One of the short code lists, to join against. It is broadcast if it is indeed small."""
         size = sum(self.folder.size(part.path) for part in self._parts(name))
         return F.broadcast(self.read(name)) if size <= BROADCAST_BYTES else self.read(name)
 
