@@ -12,6 +12,7 @@ from tests.building import (
 )
 from tests.comparing import assert_matches_sql, duck, rows_of
 from waitmart.plans import deliveries, quality, quality_sql
+from waitmart.plans.mart import Mart
 from waitmart.sources.landing import read_landed
 from waitmart.sources.store import TableStore
 from waitmart.sources.warehouse import Warehouse
@@ -48,6 +49,33 @@ def test_the_run_stores_the_rows_of_every_check_and_changes_nothing(spark, awkwa
         assert_matches_sql(TableStore(spark, tmp_path).read(check), sql, awkward)
 
 
+def test_a_rerun_searches_only_changed_months_for_duplicates(spark, tmp_path, monkeypatch):
+    facts = [fact(month, "P1", 1, 5) for month in (JAN, JAN, FEB, FEB, MAR, MAR)]
+    warehouse = Warehouse(spark, write_tables(tmp_path / "warehouse", fact_waits=facts))
+    warehouse.month_sizes()
+    search, searched = quality.repeated_fact_keys, []
+
+    def watched_search(rows):
+        searched[:] = [month for (month,) in rows_of(rows.select("period_date").distinct())]
+        return search(rows)
+
+    def duplicates(view) -> list[tuple]:
+        quality.quality_check_run(spark, view, tmp_path / "out")
+        found = TableStore(spark, tmp_path / "out").read("duplicate_facts")
+        return rows_of(found, "period_date", "duplicate_count")
+
+    monkeypatch.setattr(quality, "repeated_fact_keys", watched_search)
+    assert duplicates(warehouse) == [(JAN, 2), (FEB, 2), (MAR, 2)]
+    february = warehouse.read("fact_waits").where("month(period_date) = 2")
+    warehouse.store_facts(february.union(february), [FEB, MAR])
+    assert duplicates(warehouse) == [(JAN, 2), (FEB, 4)]
+    assert searched == [FEB]
+
+    assert duplicates(Mart(warehouse, part_types=["Other"])) == []
+    assert duplicates(warehouse) == [(JAN, 2), (FEB, 4)]
+    assert searched == [JAN, FEB]
+
+
 def test_constraints_split_the_facts_and_the_sound_ones_pass_again(spark, awkward, tmp_path):
     offending = quality.fact_constraint_enforcement(spark, awkward, tmp_path / "split")
     assert offending.select("reason").distinct().count() == 5

@@ -1,5 +1,6 @@
 """Checks to run after a load, for faults that would quietly distort the reports."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -125,7 +126,7 @@ def write_checks(
     """Write the tables of ``quality_check_run``. Four checks share one pass over the facts."""
     spark = store.spark
 
-    def store_profile_checks() -> None:
+    def write_profile_checks() -> None:
         with staging(spark) as stage:
             profile = stage(_profile(mart))
             store.replace(
@@ -135,13 +136,12 @@ def write_checks(
                 rate_range=_rate_range(_banded_totals(profile), plausible),
             )
 
-    def store_other_checks() -> None:
-        store.replace(
-            duplicate_facts=check_duplicate_facts(spark, mart),
-            providers_without_region=check_providers_without_region(spark, mart),
-        )
-
-    run_together(spark, [store_profile_checks, store_other_checks])
+    without_region = check_providers_without_region(spark, mart)
+    run_together(spark, [
+        write_profile_checks,
+        partial(_write_duplicates, mart, store),
+        partial(store.replace, providers_without_region=without_region),
+    ])
     store.replace(check_results=_results(store))
 
 
@@ -183,6 +183,22 @@ def fact_constraint_enforcement(
     return quarantined.select("fact_id", "period_date", "patient_count", "reason")
 
 
+def _write_duplicates(mart: Mart, store: TableStore) -> None:
+    """Search only the months that have changed since the last run: the month is part of the key."""
+    searched = store.notes.get("searched_for_duplicates", {})
+    unchanged = [
+        date.fromisoformat(month)
+        for month, edition in mart.month_editions.items()
+        if searched.get(month) == edition
+    ]
+    is_unchanged = F.col("period_date").isin(unchanged)
+    duplicates = repeated_fact_keys(mart.facts.where(~is_unchanged)).drop("first_of_key")
+    if unchanged:
+        duplicates = duplicates.union(store.read("duplicate_facts").where(is_unchanged))
+    store.replace(duplicate_facts=duplicates)
+    store.notes["searched_for_duplicates"] = mart.month_editions
+
+
 def _results(store: TableStore) -> DataFrame:
     """The findings of each check, counted from its stored rows."""
 
