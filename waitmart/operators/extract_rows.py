@@ -11,6 +11,8 @@ from waitmart.functions.bands import Band
 from waitmart.functions.cells import count_value, is_bad_count, may_hold_patients, patients_in
 from waitmart.functions.literals import text_array
 from waitmart.functions.periods import period_month
+from waitmart.operators.joins import look_up
+from waitmart.operators.repeats import is_repeat, repeated_keys
 from waitmart.rules import FULL_EXTRACT_SUFFIX, TOTAL_ROW_CODE
 from waitmart.session import small_frame
 from waitmart.sources.extracts import ExtractFile
@@ -26,6 +28,7 @@ FIELD_WIDTHS = {
     **{field: 150 for field in EXTRACT_HEADERS if field.endswith("_name")},
     "rtt_part_type": 30,
 }
+_KEY_IN_FILE = ("file_order", *EXTRACT_LIST_KEY)
 
 
 def is_full_extract() -> Column:
@@ -59,14 +62,32 @@ def with_file_month(rows: DataFrame, files: list[ExtractFile]) -> DataFrame:
     return rows.join(F.broadcast(small_frame(rows.sparkSession, listed, columns)), "file_name")
 
 
-def load_objection() -> Column:
-    """Why a row cannot be loaded into its file's month, judged by that row alone; else null."""
-    return (
+def screen(rows: DataFrame, files: list[ExtractFile]) -> DataFrame:
+    """Add the file's month and ``reason``: why the row, taken alone, cannot be loaded, or null."""
+    reason = (
         F.when(F.col("malformed_line").isNotNull(), "malformed_line")
         .when(is_total_row(), "total_row")
         .when(~row_month().eqNullSafe(F.col("period_date")), "not_of_month")
         .when(_missing_fields() > 0, "missing_field")
     )
+    return with_file_month(rows, files).withColumn("reason", reason)
+
+
+def is_dropped() -> Column:
+    """Whether a screened row is a total. Leaving it out loses nothing, so it is no rejection."""
+    return F.col("reason").eqNullSafe("total_row")
+
+
+def repeated_lists(screened: DataFrame) -> DataFrame:
+    """The waiting lists that stand on several otherwise sound rows of one file."""
+    return repeated_keys(screened.where(F.col("reason").isNull()), _KEY_IN_FILE, "row_id")
+
+
+def reject_repeats(screened: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The screened rows less the totals, with a reason also on a repeated list's later rows."""
+    rows = look_up(screened.where(~is_dropped()), "row_id", (repeated, _KEY_IN_FILE))
+    reason = F.coalesce("reason", F.when(is_repeat("row_id"), "repeated_key"))
+    return rows.withColumn("reason", reason)
 
 
 def with_broken_rules(rows: DataFrame, cells: Column) -> DataFrame:

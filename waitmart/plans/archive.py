@@ -107,7 +107,7 @@ def archive_backfill(
     """
     mart = open_mart(spark, warehouse or source)
     layouts, months = run_together(
-        spark, [partial(_matched_layouts, spark, source, mart), mart.months.collect]
+        spark, [partial(_matched_layouts, spark, source, mart), mart.list_months]
     )
     is_refused = F.size("unmatched") > 0
     refused_files = layouts.where(is_refused).select(
@@ -116,7 +116,7 @@ def archive_backfill(
     accepted_files = layouts.where(~is_refused).select(*LAYOUT, "band_columns")
 
     is_sound = F.col("reason").isNull()
-    is_stored = F.col("period_date").isin([month.period_date for month in months])
+    is_stored = F.col("period_date").isin(months)
     lines = (
         split_lines(_lines(spark, source), accepted_files, ["period_text", *EXTRACT_LIST_KEY])
         .where(~is_total_row())

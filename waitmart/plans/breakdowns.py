@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waitmart.functions.rates import breach_rate, pct, rounded_breach_rate, rounded_pct
 from waitmart.operators.totals import COUNTS, MEASURES, sums_of, totals_by
 from waitmart.plans.mart import Location, open_mart
+from waitmart.sources.scratch import checkpointed
 from waitmart.sources.store import output_store
 
 
@@ -42,6 +43,37 @@ def region_breach_trend(spark: SparkSession, warehouse: Location) -> DataFrame:
     return regions.select(*keys, *COUNTS, rounded_breach_rate())
 
 
+def breach_rate_change_by_specialty(spark: SparkSession, warehouse: Location) -> DataFrame:
+    """Why the national breach rate moved since the stored month before, specialty by specialty.
+
+    ``rate_effect_pct`` is the part due to the specialty's own rate changing, and ``mix_effect_pct``
+    the part due to its share of the list changing. A month's effects add up to the national change
+    in percentage points.
+    """
+    code, month = "treatment_function_code", "period_date"
+    total = F.col("total_patients")
+    # All that follows works on one row per month and specialty.
+    lists = open_mart(spark, warehouse).monthly_totals(code).where(total > 0)
+    share = total / F.sum(total).over(Window.partitionBy(month))
+    lists = checkpointed(
+        lists.select(month, code, breach_rate().alias("rate"), share.alias("share"))
+    )
+    steps = lists.select(month).distinct()
+    steps = steps.withColumn("prior_period_date", F.lag(month).over(Window.orderBy(month))).dropna()
+    earlier = lists.toDF("prior_period_date", code, "prior_rate", "prior_share")
+    keys = [month, "prior_period_date", code]
+    both = lists.join(steps, month).join(earlier.join(steps, "prior_period_date"), keys, "full")
+
+    # A specialty that appears or disappears changes only the mix.
+    rate, prior_rate = F.coalesce("rate", "prior_rate"), F.coalesce("prior_rate", "rate")
+    weight, prior_weight = F.zeroifnull("share"), F.zeroifnull("prior_share")
+    return both.select(
+        *keys,
+        ((rate - prior_rate) * (weight + prior_weight) / 2).alias("rate_effect_pct"),
+        ((weight - prior_weight) * (rate + prior_rate) / 2).alias("mix_effect_pct"),
+    )
+
+
 def wait_band_distribution(spark: SparkSession, warehouse: Location) -> DataFrame:
     """How each month's list spreads over the week bands, empty bands included."""
     mart = open_mart(spark, warehouse)

@@ -5,6 +5,7 @@ from waitmart.plans.common_sql import (
     LATEST_WAITS,
     LONG_WAITERS,
     PROVIDER_REGIONS,
+    RATE,
     ROUNDED_RATE,
     TOTAL,
     WAITS,
@@ -30,6 +31,23 @@ REGION_BREACH_TREND = f"""
 SELECT period_date, region_name, {TOTAL}, {BREACHING}, {ROUNDED_RATE}
 FROM {WAITS} JOIN {PROVIDER_REGIONS} USING (provider_code) GROUP BY period_date, region_name"""
 
+BREACH_RATE_CHANGE_BY_SPECIALTY = f"""
+WITH lists AS (
+    SELECT period_date AS listed, treatment_function_code, {RATE} AS rate,
+           sum(patient_count) / sum(sum(patient_count)) OVER (PARTITION BY period_date) AS weight
+    FROM {WAITS} GROUP BY period_date, treatment_function_code HAVING sum(patient_count) > 0
+), steps AS (
+    SELECT listed AS period_date, lag(listed) OVER (ORDER BY listed) AS prior_period_date
+    FROM lists GROUP BY listed QUALIFY prior_period_date IS NOT NULL
+), sides AS (
+    SELECT *, if(listed = period_date, 1, -1) AS side
+    FROM steps JOIN lists ON listed IN (period_date, prior_period_date)
+)
+SELECT period_date, prior_period_date, treatment_function_code,
+       if(count(*) = 2, sum(side * rate) * avg(weight), 0) AS rate_effect_pct,
+       sum(side * weight) * avg(rate) AS mix_effect_pct
+FROM sides GROUP BY ALL"""
+
 WAIT_BAND_DISTRIBUTION = f"""
 WITH counts AS (
     SELECT period_date, band_id, {TOTAL} FROM {WAITS} GROUP BY ALL

@@ -15,7 +15,10 @@ from waitmart.operators.extract_rows import (
     is_full_extract,
     is_total_row,
     list_key,
+    reject_repeats,
+    repeated_lists,
     row_month,
+    screen,
     unpivot,
     with_broken_rules,
     with_file_month,
@@ -23,12 +26,13 @@ from waitmart.operators.extract_rows import (
 from waitmart.operators.joins import flag_found
 from waitmart.operators.repeats import first_rows
 from waitmart.operators.totals import sums_of
-from waitmart.plans.loading import redeliveries
+from waitmart.plans.loading import first_deliveries, redeliveries
 from waitmart.plans.mart import Location, open_mart
 from waitmart.session import run_together, spread
 from waitmart.sources.extracts import TableExtracts, pack_cells
 from waitmart.sources.landing import read_landed
 from waitmart.sources.schemas import EXTRACT_LIST_KEY, FACT_KEY, LANDED_BAND_COLUMNS, LIST_KEY
+from waitmart.sources.scratch import checkpointed
 from waitmart.sources.store import output_store
 
 
@@ -186,14 +190,32 @@ def provider_attribute_drift(
     )
 
 
+def load_rejection_summary(
+    spark: SparkSession, source: str, warehouse: Location | None = None
+) -> DataFrame:
+    """The rows and patients that the next load would reject, per file and reason.
+
+    Nothing is loaded, so there is still time to ask the sender for a corrected file.
+    """
+    mart = open_mart(spark, warehouse or source)
+    extracts = TableExtracts.landed_in(spark, source)
+    files = first_deliveries(*run_together(spark, [extracts.files, mart.list_months]))
+    screened = screen(extracts.rows(files), files)
+    judged = reject_repeats(screened, checkpointed(repeated_lists(screened)))
+    keys = ("file_name", "period_date", "reason")
+    return band_counts(judged.dropna(subset="reason"), *keys).groupBy(*keys).agg(
+        F.count_if(F.col("band_index") == 0).alias("rejected_rows"),
+        F.sum("patient_count").alias("rejected_patients"),
+    )
+
+
 def redelivered_month_diff(
     spark: SparkSession, source: str, warehouse: Location | None = None
 ) -> DataFrame:
     """Where a redelivered file differs from its stored month: what skipping it would lose."""
     mart = open_mart(spark, warehouse or source)
     extracts = TableExtracts.landed_in(spark, source)
-    files, months = run_together(spark, [extracts.files, mart.months.collect])
-    revised = redeliveries(files, {month.period_date for month in months})
+    revised = redeliveries(*run_together(spark, [extracts.files, mart.list_months]))
     rows = with_file_month(extracts.rows(revised), revised)
     rows = rows.where(~is_total_row() & (row_month() == F.col("period_date")))
     cells = unpivot(rows, extracts.bands(revised), "period_date", *list_key())

@@ -1,7 +1,7 @@
 """The checks of landed extracts in DuckDB SQL."""
 
 from waitmart.plans.common_sql import BAND_IDS, CELLS, DATED_ROWS, IS_DETAIL, IS_FULL_EXTRACT, WAITS
-from waitmart.plans.loading_sql import IS_STORED, REDELIVERIES
+from waitmart.plans.loading_sql import IS_STORED, REDELIVERIES, first_files, loading
 
 EXTRACT_FILE_INVENTORY = f"""
 WITH files AS (
@@ -92,6 +92,17 @@ WITH newest AS (
 )
 SELECT * FROM compared WHERE stored_value IS DISTINCT FROM delivered_value"""
 
+LOAD_REJECTION_SUMMARY = f"""{loading(first_files(f'NOT {IS_STORED}'))},
+sums AS (SELECT row_id, sum(patient_count) AS patients FROM {CELLS} GROUP BY row_id)
+SELECT file_name, loaded.period_date,
+       CASE WHEN r.period_date IS DISTINCT FROM loaded.period_date THEN 'not_of_month'
+            WHEN provider_org_code || provider_org_name || treatment_function_code
+                 || treatment_function_name || rtt_part_type IS NULL THEN 'missing_field'
+            ELSE 'repeated_key' END AS reason,
+       count(*) AS rejected_rows, coalesce(sum(patients), 0)::BIGINT AS rejected_patients
+FROM {DATED_ROWS} r JOIN loaded USING (file_name) LEFT JOIN sums USING (row_id)
+WHERE {IS_DETAIL} AND row_id NOT IN (SELECT row_id FROM accepted) GROUP BY ALL"""
+
 REDELIVERED_MONTH_DIFF = f"""
 WITH revised AS ({REDELIVERIES}), sides AS (
     SELECT *, true AS is_stored FROM {WAITS} SEMI JOIN revised USING (period_date)

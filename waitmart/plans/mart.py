@@ -95,6 +95,10 @@ class Mart:
         """The facts of known bands, with their measures and ``is_latest``."""
         return with_measures(self.facts, self.bands).withColumn("is_latest", self.is_latest)
 
+    def list_months(self) -> list[date]:
+        """The months that have facts, oldest first."""
+        return sorted(row.period_date for row in self.months.collect())
+
     def monthly_totals(self, *keys: str) -> DataFrame:
         """Patient totals per month and key."""
         return totals_by(self.waits, *keys, "period_date")

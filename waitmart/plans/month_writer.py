@@ -10,7 +10,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitmart.functions.bands import Band
@@ -22,12 +22,17 @@ from waitmart.operators.dimensions import (
     band_ids,
     unseen_members,
 )
-from waitmart.operators.extract_rows import list_key, load_objection, unpivot, with_file_month
-from waitmart.operators.joins import look_up
-from waitmart.operators.repeats import is_repeat, repeated_keys
+from waitmart.operators.extract_rows import (
+    is_dropped,
+    list_key,
+    reject_repeats,
+    repeated_lists,
+    screen,
+    unpivot,
+)
 from waitmart.session import run_together, small_frame
 from waitmart.sources.extracts import ExtractFile, Extracts
-from waitmart.sources.schemas import EXTRACT_HEADERS, EXTRACT_LIST_KEY
+from waitmart.sources.schemas import EXTRACT_HEADERS
 from waitmart.sources.scratch import Stage, checkpointed, staging
 from waitmart.sources.warehouse import Warehouse
 
@@ -59,9 +64,9 @@ def write_months(
     if not files:
         return {}
     seed_bands(warehouse, extracts.bands(files[:1]))
-    screened = with_file_month(extracts.rows(files), files).withColumn("reason", load_objection())
+    screened = screen(extracts.rows(files), files)
     # Total rows are about half of a file, and only their number matters.
-    needed_cells = F.when(~_is_dropped(), F.col("cells"))
+    needed_cells = F.when(~is_dropped(), F.col("cells"))
     with staging(warehouse.spark) as stage:
         rows = stage(screened.withColumn("cells", needed_cells))
         added = _write_rows(warehouse, files, rows, extracts.bands(files), stage)
@@ -98,15 +103,14 @@ def _write_rows(
 ) -> dict[ExtractFile, FileCounts]:
     spark = warehouse.spark
     months = [file.month for file in files]
-    key = ["file_order", *EXTRACT_LIST_KEY]
     reason = F.col("reason")
 
     # Dimensions first. A repeated row has the codes of an earlier one, so they need not await the
     # search for repeats.
     sound = rows.where(reason.isNull())
     tallies, repeated, *new_members = run_together(spark, [
-        rows.groupBy("file_name").agg(F.count("*"), F.count_if(_is_dropped())).collect,
-        partial(stage, repeated_keys(sound, key, "row_id")),
+        rows.groupBy("file_name").agg(F.count("*"), F.count_if(is_dropped())).collect,
+        partial(stage, repeated_lists(rows)),
         *(
             partial(add_unseen_members, warehouse, dimension, sound, "file_order")
             for dimension in EXTRACT_DIMENSIONS
@@ -114,9 +118,7 @@ def _write_rows(
     ])
 
     # Then the facts, and whatever cannot become one.
-    judged = look_up(rows.where(~_is_dropped()), "row_id", (repeated, key)).withColumn(
-        "reason", F.coalesce(reason, F.when(is_repeat("row_id"), "repeated_key"))
-    )
+    judged = reject_repeats(rows, repeated)
     cells = unpivot(judged.where(reason.isNull()), bands, "period_date", *list_key())
     facts = cells.join(band_ids(warehouse.lookup("dim_weeks_bands")), "band_label")
     rejected, *_ = run_together(spark, [
@@ -138,10 +140,6 @@ def _write_rows(
     }
 
 
-def _is_dropped() -> Column:
-    return F.col("reason").eqNullSafe("total_row")
-
-
 def _keep_rejected_rows(
     warehouse: Warehouse, rows: DataFrame, bands: list[Band], months: list[date]
 ) -> Counter:
