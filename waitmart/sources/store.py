@@ -9,7 +9,7 @@ is ever overwritten or deleted.
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 from functools import partial, reduce
@@ -93,6 +93,23 @@ class TableStore:
         self.tables[name] = Table(schema, [*(old for old in older if old.months), part])
         return self._scan(Table(schema, [part]))
 
+    def update(self, name: str, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of those files that hold any of ``keys`` through ``rewrite``.
+
+        The table's other files stay as they are, so a small change to a large table is cheap.
+        """
+
+        def relative(url: str) -> str:
+            return "/".join(url.split("/")[-3:])
+
+        schema, stored = self.tables[name].schema, self.read(name)
+        located = stored.select(*keys.columns, "_metadata.file_path")
+        holders = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        touched = {relative(row.file_path) for row in holders.collect()}
+        untouched = sorted(set(map(relative, stored.inputFiles())) - touched)
+        path = self._write(name, rewrite(self._scan(Table(schema, [*map(Part, touched)]))))
+        self.tables[name] = Table(schema, [*map(Part, untouched), Part(path)])
+
     def split(self, frame: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass, each row going to the table that ``route`` names.
 

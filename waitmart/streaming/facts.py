@@ -34,7 +34,9 @@ def stream_region_breach_rates(
 
     output = output or fresh_location(spark, "region-rates")
     waits = _arriving_waits(spark, feed, mart, pace)
-    return keep_current(waits, output, "region_rates", pace, summarise=summarise, merge=merge)
+    return keep_current(
+        waits, output, "region_rates", pace, key="period_date", summarise=summarise, merge=merge
+    )
 
 
 def stream_provider_latest_status(
@@ -54,7 +56,10 @@ def stream_provider_latest_status(
 
     output = output or fresh_location(spark, "provider-status")
     waits = _arriving_waits(spark, feed, open_mart(spark, warehouse or feed), pace)
-    return keep_current(waits, output, "provider_status", pace, merge=merge)
+    return keep_current(
+        waits, output, "provider_status", pace,
+        key="provider_code", summarise=_provider_months, merge=merge,
+    )
 
 
 def stream_load_monitor(
@@ -89,7 +94,9 @@ def stream_load_monitor(
         return rows.groupBy(*keys).agg(*sums_of("fact_rows", "total_patients", "orphan_rows"))
 
     output = output or fresh_location(spark, "load-monitor")
-    return keep_current(facts, output, "load_monitor", pace, summarise=summarise, merge=merge)
+    return keep_current(
+        facts, output, "load_monitor", pace, key="period_date", summarise=summarise, merge=merge
+    )
 
 
 def _arriving_facts(spark: SparkSession, feed: str, pace: Pace) -> DataFrame:

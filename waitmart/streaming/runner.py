@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitmart.session import small_frame
 from waitmart.sources.files import Folder, literal_path
+from waitmart.sources.scratch import staging
 from waitmart.sources.store import TableStore
 
 Step = Callable[[DataFrame], DataFrame]
@@ -57,13 +58,14 @@ def follow(
 
 def keep_current(
     stream: DataFrame, output: str, table: str, pace: Pace, *,
-    merge: Step, summarise: Step = lambda rows: rows,
+    key: str, summarise: Step, merge: Step,
 ) -> DataFrame:
     """Fold a stream into a stored table, each row exactly once, and give the table.
 
-    ``summarise`` reduces a micro-batch, and ``merge`` combines those rows with the stored ones. The
-    table is the only state, so no watermark is needed and no row is ever too late. It is published
-    together with the number of its last batch, by which a batch replayed after a stop is known.
+    ``summarise`` reduces a micro-batch, and ``merge`` combines those rows with the stored ones of
+    the same ``key``. The table is the only state, so no watermark is needed and no row is ever too
+    late. It is published together with the number of its last batch, by which a batch that is
+    replayed after a stop is known.
     """
     spark = stream.sparkSession
     progress = f"last_batch_of_{table}"
@@ -71,12 +73,16 @@ def keep_current(
     def handle_batch(batch: DataFrame, number: int) -> None:
         store = TableStore(batch.sparkSession, output)
         rows = summarise(batch)
-        # Batch 0 starts the table afresh, so a stream that has lost its checkpoint rebuilds it.
-        if number > 0:
-            if store.notes.get(progress) == number:
-                return
-            rows = rows.union(store.read(table).select(*rows.columns))
-        store.replace(**{table: merge(rows)})
+        if number == 0:
+            # Starting afresh also lets a stream that has lost its checkpoint rebuild its table.
+            store.replace(**{table: merge(rows)})
+        elif number == store.notes.get(progress):
+            return
+        else:
+            with staging(batch.sparkSession) as stage:
+                new = stage(rows)
+                keys = new.select(key).distinct()
+                store.update(table, keys, lambda old: merge(new.union(old.select(*new.columns))))
         store.notes[progress] = number
         store.publish()
 
