@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waitmart.operators.blocks import group_in_blocks, per_slot, ungroup_blocks
 from waitmart.sources.schemas import FACT_KEY, LIST_KEY
 
-_BANDS_PER_BLOCK = 16
-
 
 def first_rows(
     rows: DataFrame, key: str, order: Sequence[str | Column], columns: Sequence[str]
@@ -39,23 +38,15 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 def repeated_fact_keys(facts: DataFrame) -> DataFrame:
     """The fact keys stored more than once, with ``duplicate_count`` and ``first_of_key``.
 
-    Null commissioners are equal here. As nearly every key is unique, grouping by it would shuffle
-    the whole table. So a block of a waiting list's bands shares one row, with a counter for each.
+    Null commissioners are equal here.
     """
-    slot, slots = F.col("slot"), range(_BANDS_PER_BLOCK)
-    counts = ", ".join(f"count_if(slot = {index})" for index in slots)
-    first_ids = ", ".join(f"min(if(slot = {index}, fact_id, NULL))" for index in slots)
-    blocks = (
-        facts.withColumn("slot", F.col("band_id").bitwiseAND(_BANDS_PER_BLOCK - 1))
-        .groupBy("period_date", *LIST_KEY, (F.col("band_id") - slot).alias("first_band"))
-        .agg(F.expr(f"array({counts}) AS counts"), F.expr(f"array({first_ids}) AS first_ids"))
-    )
-    return (
-        blocks.select("*", F.posexplode("counts").alias("slot", "duplicate_count"))
-        .where(F.col("duplicate_count") > 1)
-        .withColumn("band_id", F.col("first_band") + slot)
-        .select(*FACT_KEY, "duplicate_count", F.col("first_ids")[slot].alias("first_of_key"))
+    blocks = group_in_blocks(facts, F.col("band_id"), "period_date", *LIST_KEY).agg(
+        per_slot("count_if(slot = {})").alias("duplicate_count"),
+        per_slot("min(if(slot = {}, fact_id, NULL))").alias("first_ids"),
     )
+    first_id = F.get("first_ids", "slot").alias("first_of_key")
+    keys = ungroup_blocks(blocks, "duplicate_count", "band_id")
+    return keys.where(F.col("duplicate_count") > 1).select(*FACT_KEY, "duplicate_count", first_id)
 
 
 def is_repeat(order: str) -> Column:

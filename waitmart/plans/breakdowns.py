@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitmart.functions.rates import breach_rate, pct, rounded_breach_rate, rounded_pct
+from waitmart.operators.blocks import group_in_blocks, per_slot, ungroup_blocks
 from waitmart.operators.totals import COUNTS, MEASURES, sums_of, totals_by
 from waitmart.plans.mart import Location, open_mart
 from waitmart.sources.scratch import checkpointed
@@ -106,24 +107,29 @@ def provider_wait_percentiles(spark: SparkSession, warehouse: Location) -> DataF
     """
     mart = open_mart(spark, warehouse)
     keys = ("provider_code", "period_date")
-    # Summing first leaves each window with at most one row per band, however large the provider.
-    histogram = totals_by(mart.waits.where(F.col("patient_count") > 0), *keys, "band_lower")
-    one_list = Window.partitionBy(*keys).orderBy("band_lower")
+    waiting = mart.waits.where(F.col("patient_count") > 0)
+    blocks = group_in_blocks(waiting, F.col("band_lower").cast("int"), *keys).agg(
+        per_slot("sum(if(slot <= {}, patient_count, 0))").alias("so_far_in_block"),
+        *sums_of("total_patients"),
+    )
+    # A window holds a list's few blocks, however large the provider.
+    one_list = Window.partitionBy(*keys).orderBy("block_start")
     whole_list = one_list.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = histogram.withColumns({
-        "weeks": F.col("band_lower").cast("int"),
-        "so_far": F.sum("total_patients").over(one_list),
+    blocks = blocks.withColumns({
+        "before_block": F.sum("total_patients").over(one_list) - F.col("total_patients"),
         "everyone": F.sum("total_patients").over(whole_list),
     })
+    histogram = ungroup_blocks(blocks, "so_far_in_block", "weeks")
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("so_far") * 100 >= F.col("everyone") * percent, F.col("weeks")))
+        so_far = F.col("before_block") + F.col("so_far_in_block")
+        return F.min(F.when(so_far * 100 >= F.col("everyone") * percent, F.col("weeks")))
 
-    lists = running.groupBy(*keys).agg(
-        *sums_of("total_patients"),
+    lists = histogram.groupBy(*keys).agg(
+        F.max("everyone").alias("total_patients"),
         percentile(50).alias("median_weeks"),
         percentile(90).alias("p90_weeks"),
-        F.max("weeks").alias("longest_weeks"),
+        percentile(100).alias("longest_weeks"),
     )
     return mart.sizeable(lists).join(mart.providers, "provider_code", "left_semi")
 

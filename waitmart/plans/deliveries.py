@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmart.functions.cells import patients_in
+from waitmart.operators.blocks import group_in_blocks, per_slot, ungroup_blocks
 from waitmart.operators.dimensions import PROVIDERS, band_ids
 from waitmart.operators.extract_rows import (
     band_counts,
@@ -134,19 +135,22 @@ def total_row_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     group = ("file_name", "provider_org_code", "commissioner_org_code", "rtt_part_type")
     is_total, patients = F.col("is_total"), F.col("patient_count")
     cells = band_counts(rows, *group, is_total_row().alias("is_total"))
-    bands = cells.groupBy(*group, "band_index").agg(
+    cells = cells.withColumn("signed", F.when(is_total, patients).otherwise(-patients))
+    differences = per_slot("sum(if(slot = {}, signed, 0))")
+    blocks = group_in_blocks(cells, F.col("band_index"), *group).agg(
+        F.size(F.array_remove(differences, 0)).alias("differing"),
         F.bool_or(is_total).alias("has_total"),
         F.bool_or(~is_total).alias("has_detail"),
         F.sum(F.when(is_total, patients).otherwise(0)).alias("total_row_patients"),
         F.sum(F.when(is_total, 0).otherwise(patients)).alias("detail_patients"),
     )
-    differing = F.count_if(F.col("total_row_patients") != F.col("detail_patients"))
+    differing = F.sum("differing")
     issue = (
         F.when(~F.bool_or("has_total"), "no_total")
         .when(~F.bool_or("has_detail"), "no_detail")
         .when(differing > 0, "mismatch")
     )
-    return bands.groupBy(*group).agg(
+    return blocks.groupBy(*group).agg(
         issue.alias("issue"),
         *sums_of("total_row_patients", "detail_patients"),
         differing.cast("int").alias("bands_differing"),
@@ -226,7 +230,13 @@ def redelivered_month_diff(
         .union(delivered.select(*FACT_KEY, F.lit(0), "patient_count"))
         .toDF(*FACT_KEY, "stored_patients", "delivered_patients")
     )
-    compared = sides.groupBy(*FACT_KEY).agg(*sums_of("stored_patients", "delivered_patients"))
+    blocks = group_in_blocks(sides, F.col("band_id"), "period_date", *LIST_KEY).agg(
+        per_slot("sum(if(slot = {}, stored_patients, 0))").alias("stored_patients"),
+        per_slot("sum(if(slot = {}, delivered_patients, 0))").alias("delivered"),
+    )
+    compared = ungroup_blocks(blocks, "stored_patients", "band_id").select(
+        *FACT_KEY, "stored_patients", F.get("delivered", "slot").alias("delivered_patients")
+    )
     return compared.where(F.col("stored_patients") != F.col("delivered_patients"))
 
 
