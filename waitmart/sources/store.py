@@ -31,7 +31,7 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of a table. If ``months`` is given, only its rows of these months are current."""
+    """A folder or file of a table. With ``months``, only its rows of these months are current."""
 
     path: str
     months: list[str] | None = None

@@ -1,8 +1,6 @@
 """The star schema: one fact table, kept by month, and six dimensions."""
 
-import copy
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -25,25 +23,22 @@ class MonthSize(NamedTuple):
 class Warehouse(TableStore):
     """The warehouse under ``root``.
 
-    Until something is published there, it consists of the plain ``<table>.parquet`` files or
-    folders in ``root``, or, given ``copy_of``, of the tables of that other warehouse. Either way
-    the files stay where they are: a copy costs nothing, and changing it never touches the original.
+    A table that was never published there is the plain ``<table>.parquet`` file or folder in
+    ``root``. A new warehouse may also start as a ``copy_of`` another. Either way the files stay
+    where they are: a copy costs nothing, and changing it never touches the original.
     """
 
     def __init__(self, spark: SparkSession, root: str, copy_of: str | None = None):
         super().__init__(spark, root)
-        if self.version:
-            return
-        if copy_of:
+        if copy_of and not self.version:
             original = Warehouse(spark, copy_of)
-            self.notes = copy.deepcopy(original.notes)
+            self.notes = original.notes
             for name, table in original.tables.items():
-                parts = [replace(p, path=original.folder.path_of(p.path)) for p in table.parts]
+                parts = [Part(original.folder.path_of(p.path), p.months) for p in table.parts]
                 self.tables[name] = Table(table.schema, parts)
-        else:
-            for name, schema in STAR_TABLES.items():
-                if self.folder.exists(f"{name}.parquet"):
-                    self.tables[name] = Table(schema, [Part(f"{name}.parquet")])
+        for name, schema in STAR_TABLES.items():
+            if name not in self.tables and self.folder.exists(f"{name}.parquet"):
+                self.tables[name] = Table(schema, [Part(f"{name}.parquet")])
 
     def create_missing_tables(self) -> None:
         """Declare, without rows, each of the seven tables that does not exist yet."""
@@ -56,15 +51,17 @@ class Warehouse(TableStore):
         return F.broadcast(self.read(name)) if size <= BROADCAST_BYTES else self.read(name)
 
     def recorded_months(self) -> dict[date, MonthSize] | None:
-        """The stored months as on record, even if loaded empty; None before any load."""
-        if "month_sizes" not in self.notes:
+        """The stored months, even if loaded empty; None while some facts have not been counted."""
+        facts = self.tables.get("fact_waits")
+        if facts is None or any(part.months is None for part in facts.parts):
             return None
-        sizes = self.notes["month_sizes"]
+        sizes = self.notes.get("month_sizes", {})
         return {date.fromisoformat(month): MonthSize(*sizes[month]) for month in sorted(sizes)}
 
     def month_sizes(self) -> dict[date, MonthSize]:
         """The stored months. Only facts that no load has written need a scan, once."""
         if self.recorded_months() is None:
+            self.notes["month_sizes"] = {}
             self._record_facts(self.read("fact_waits"))
             months = sorted(self.notes["month_sizes"])
             parts = [Part(part.path, months) for part in self._parts("fact_waits")]
@@ -80,11 +77,12 @@ class Warehouse(TableStore):
         """Make ``facts`` the only facts of the given months, with new ids and their load time."""
         self.month_sizes()
         stamped = facts.withColumns({
-            "fact_id": F.monotonically_increasing_id() + (self.notes["last_fact_id"] + 1),
+            "fact_id": F.monotonically_increasing_id() + self.notes.get("last_fact_id", 0) + 1,
             "created_at": F.current_timestamp(),
         })
         stored = self.replace_months("fact_waits", as_declared(stamped, "fact_waits"), months)
-        self.notes["month_sizes"].update({month.isoformat(): [0, 0] for month in months})
+        sizes = self.notes.setdefault("month_sizes", {})
+        sizes.update({month.isoformat(): [0, 0] for month in months})
         self._record_facts(stored)
 
     def _record_facts(self, facts: DataFrame) -> None:
@@ -93,10 +91,9 @@ class Warehouse(TableStore):
             F.sum("patient_count").alias("patients"),
             F.max("fact_id").alias("last_id"),
         ).collect()
-        sizes = self.notes.setdefault("month_sizes", {})
-        sizes.update({m.period_date.isoformat(): [m.rows, m.patients] for m in months})
-        ids = [self.notes.get("last_fact_id", 0), *(month.last_id for month in months)]
-        self.notes["last_fact_id"] = max(ids)
+        for month in months:
+            self.notes["month_sizes"][month.period_date.isoformat()] = [month.rows, month.patients]
+            self.notes["last_fact_id"] = max(self.notes.get("last_fact_id", 0), month.last_id)
 
 
 def as_declared(frame: DataFrame, table: str) -> DataFrame:
