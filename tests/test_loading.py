@@ -223,6 +223,15 @@ def test_file_order_holds_across_splits_and_parts(spark, raw, warehouse, configu
     ]
 
 
+@pytest.mark.parametrize("extra_header", ["", "_metadata", "malformed_line", " Année "])
+def test_any_extra_header_and_windows_line_ends_are_harmless(spark, raw, extra_header):
+    lines = csv_lines([extract_row(MAY, "P1", {104: 2})], {"extra": extra_header} | HEADERS)
+    write_file(raw / "may-full-extract.csv", [f"{line}\r" for line in lines])
+    extracts = CsvExtracts(spark, raw)
+    rows = extracts.rows(extracts.files())
+    assert rows_of(rows, F.col("cells")[104], "malformed_line") == [("2", None)]
+
+
 def test_a_folder_that_spark_partitioned_by_file_name_is_an_extract(spark, raw, warehouse):
     lines = csv_lines([extract_row(MAY, "P1", {0: 1})])
     write_file(raw / "file_name=5%2F26-full-extract.csv" / "part-0.csv", lines[:1])

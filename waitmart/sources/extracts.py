@@ -153,8 +153,9 @@ class CsvExtracts:
     def _scan(self, name: str, bands: list[Band]) -> DataFrame:
         head = self._heads[name]
         # Under the real names, Spark checks that every part has the same header. It cannot take
-        # names that are blank or repeated.
-        named = len({header.lower() for header in head.headers if header}) == len(head.headers)
+        # names that are repeated, blank or reserved.
+        usable = {header.lower() for header in head.headers} - {"", "malformed_line", "_metadata"}
+        named = len(usable) == len(head.headers)
         columns = head.headers if named else [f"_c{i}" for i in range(len(head.headers))]
         first_column = {}
         for header, column in zip(head.headers, columns):
