@@ -1,0 +1,37 @@
+"""Joining rows to what is known of their groups, when one group may hold most of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from waitmart.operators.joins import pieces_for_balance
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], deal_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to ``groups``, which has one row per key and counts its rows in ``group_size``.
+
+    The rows of a group that exceeds a fair share of all rows are dealt out by ``deal_by``, and the
+    group's entry is copied to wherever they go. Only a few groups per shuffle partition can exceed
+    that share, which bounds the broadcast. ``groups`` is read three times, so pass a checkpoint.
+    """
+    pieces = pieces_for_balance(rows.sparkSession)
+    fair_share = groups.agg(F.ceil(F.sum("group_size") / pieces)).first()[0] or 1
+    key_hash = F.xxhash64(*key)
+    hot = (
+        groups.where(F.col("group_size") > fair_share)
+        .groupBy(key_hash.alias("key_hash"))
+        .agg(F.ceil(F.max("group_size") / fair_share).cast("int").alias("salts"))
+    )
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.withColumn("key_hash", key_hash).join(F.broadcast(hot), "key_hash", "left")
+        return marked.withColumn("salt", salt).drop("key_hash", "salts")
+
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.hash(deal_by), salts))
+    copied = salted(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*key, "salt"], how).drop("salt")
