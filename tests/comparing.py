@@ -5,19 +5,15 @@ from pathlib import Path
 
 import duckdb
 
-from waitmart.sources.schemas import LANDED_TABLES, STAR_TABLES
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def duck(folder) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in (*STAR_TABLES, *LANDED_TABLES):
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

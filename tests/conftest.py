@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,5 +70,4 @@ def without_broadcasts(configured, monkeypatch):
     """Make every size check fail, so that small tables take the paths meant for large ones."""
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(warehouse, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)

@@ -1,51 +1,88 @@
 """Joins that choose their method by the size of the smaller side."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmart.session import run_together
 from waitmart.sources.scratch import checkpointed
 
-# The most rows to broadcast: of a frame whose rows may be wide, and of one that holds only keys.
-BROADCAST_ROWS = 10_000
-BROADCAST_KEYS = 1_000_000
-# A key on at least this share of all rows is hot. There can be only so many.
-HOT_SHARE = 0.001
+# The most bytes of derived tables that one call broadcasts.
+BROADCAST_BYTES = 64 * 1024 * 1024
+# A bit filter has at most this many rows of 64 bits, however many keys it stands for.
+FILTER_WORDS = 2**21
+
+Lookup = tuple[DataFrame, Sequence[str]]
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Evaluate a derived frame once, and broadcast it if it has few rows rather than shuffle it.
+    """Evaluate a derived frame once, and broadcast it if it is small rather than shuffle it.
 
     Spark's size estimates for derived frames are far too high, so it would shuffle the large side
     of a join before finding out that it need not.
     """
     evaluated = checkpointed(frame)
-    return F.broadcast(evaluated) if evaluated.count() <= BROADCAST_ROWS else evaluated
+    return F.broadcast(evaluated) if _bytes_of(evaluated) <= BROADCAST_BYTES else evaluated
+
+
+def look_up(rows: DataFrame, row_id: str, *lookups: Lookup) -> DataFrame:
+    """Left-join staged tables, each with one row per key, to rows of which few may have a match.
+
+    The smallest tables are broadcast for as long as the budget lasts, so that the rows stay where
+    they are. For the others a bit filter is broadcast, and only the rows that pass it are shuffled:
+    at once, however often the result is used.
+    """
+    sizes = run_together(rows.sparkSession, (partial(_bytes_of, entries) for entries, _ in lookups))
+    budget, large = BROADCAST_BYTES, []
+    for size, (entries, key) in sorted(zip(sizes, lookups), key=lambda sized: sized[0]):
+        if (budget := budget - size) >= 0:
+            rows = rows.join(F.broadcast(entries), list(key), "left")
+        else:
+            large.append((entries, list(key)))
+    if not large:
+        return rows
+
+    marked = rows.withColumn("may_match", F.lit(False))
+    for entries, key in large:
+        marked = _mark_possible_matches(marked, entries, key)
+    joined = suspects = checkpointed(marked.where("may_match"))
+    for entries, key in large:
+        sized = suspects.groupBy(*key).agg(F.count("*").alias("group_size"))
+        groups = checkpointed(sized.join(entries, key, "left"))
+        joined = join_groups(joined, groups, key, row_id, "left").drop("group_size")
+    others = marked.where("NOT may_match")
+    return checkpointed(joined).unionByName(others, allowMissingColumns=True).drop("may_match")
 
 
-def look_up(
-    rows: DataFrame, row_id: str, *lookups: tuple[DataFrame, Sequence[str]]
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], deal_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
-    """Left-join staged tables, each given with its key, to rows among which a key may be hot.
+    """Join ``rows`` to ``groups``, which has one row per key and counts its rows in ``group_size``.
 
-    A small table is broadcast, so that the rows stay where they are. For a large one, the rows of
-    each hot key are dealt out by ``row_id``, and the key's entry is copied to wherever they go.
+    The rows of a group that exceeds a fair share of all rows are dealt out by ``deal_by``, and the
+    group's entry is copied to wherever they go. Only a few groups per shuffle partition can exceed
+    that share, which bounds the broadcast. ``groups`` is read three times, so pass a checkpoint.
     """
-    spark, joined = rows.sparkSession, rows
-    sizes = run_together(spark, (entries.count for entries, _ in lookups))
-    for (entries, key), size in zip(lookups, sizes):
-        if size <= BROADCAST_KEYS:
-            joined = joined.join(F.broadcast(entries), list(key), "left")
-            continue
-        digest = F.xxhash64(*key)
-        hot = rows.select(digest.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-        salts = F.when(digest.isin(hot), pieces_for_balance(spark)).otherwise(1)
-        copies = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = joined.withColumn("salt", F.pmod(F.hash(row_id), salts))
-        joined = salted.join(copies, [*key, "salt"], "left").drop("salt")
-    return joined
+    pieces = pieces_for_balance(rows.sparkSession)
+    fair_share = groups.agg(F.ceil(F.sum("group_size") / pieces)).first()[0] or 1
+    key_hash = F.xxhash64(*key)
+    hot = (
+        groups.where(F.col("group_size") > fair_share)
+        .groupBy(key_hash.alias("key_hash"))
+        .agg(F.ceil(F.max("group_size") / fair_share).cast("int").alias("salts"))
+    )
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.withColumn("key_hash", key_hash).join(F.broadcast(hot), "key_hash", "left")
+        return marked.withColumn("salt", salt).drop("key_hash", "salts")
+
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.hash(deal_by), salts))
+    copied = salted(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*key, "salt"], how).drop("salt")
 
 
 def flag_found(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
@@ -57,3 +94,20 @@ def flag_found(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Data
 def pieces_for_balance(spark: SparkSession) -> int:
     """Into how many pieces to cut a large group: several per task, as hashing deals unevenly."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bytes_of(frame: DataFrame) -> int:
+    """About what a frame takes in memory: its values as text, and two words for each."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(frame.columns)
+    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _mark_possible_matches(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Set ``may_match`` on every row whose key is among the entries, and on few others."""
+    place = F.pmod(F.xxhash64(*key), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(place, 6).alias("word"), (place % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = entries.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    is_set = F.getbit(F.zeroifnull("bits"), bit) == 1
+    probed = rows.select("*", word).join(F.broadcast(words), "word", "left")
+    return probed.withColumn("may_match", F.col("may_match") | is_set).drop("word", "bits")
