@@ -4,12 +4,11 @@ Windows of each text are compressed with both zstandard dictionaries. A text's `
 bytes that the toxic one saves anywhere, and labelled documents tell what a gain means.
 
 One insult in a page is a saving of a few bytes, so two things keep the comparison free of noise.
-Every word is first replaced by a code of fixed width, so that only whole words and phrases match.
-And the dictionaries are trained against each other: they agree on the everyday words, and differ
-only where the two classes of text do.
+Every word, and every pair of neighbours, is first given a code of fixed width, so that only whole
+words and phrases match. And the dictionaries are trained against each other: they agree on the
+everyday words, and differ only where the two classes of text do.
 """
 
-import math
 import re
 from dataclasses import dataclass
 
@@ -36,7 +35,7 @@ THRESHOLD = 0.3
 # log-likelihood ratio over chance, and if it is among the few most telling of some toxic document.
 _MIN_PRECISION, _MIN_EVIDENCE, _WORDS_PER_DOCUMENT = 0.7, 8.0, 4
 _WORD = re.compile(r"\w+")
-_CODE_BYTES = 8
+_BYTES_PER_WORD = 16
 # Ends every window, as zstandard stores a block as it is unless it shrinks by several bytes.
 _FILLER = bytes(32)
 
@@ -54,9 +53,13 @@ class Dictionaries:
 
     def _gains(self, texts: list[bytes]) -> pa.Array:
         with_toxic, with_ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        half = WINDOW_WORDS // 2 * _CODE_BYTES
+        half = WINDOW_WORDS // 2 * _BYTES_PER_WORD
 
-        def gain_of(codes: bytes) -> int:
+        def gain_of(text: bytes) -> int:
+            words = _word_codes(text)
+            coded = words.repeat(2)
+            coded[1:-1:2] = _pair_codes(words[:-1], words[1:])
+            codes = coded[:-1].tobytes()
             windows = (
                 codes[max(start, 0):start + 2 * half] + _FILLER
                 for start in range(-half, len(codes), half)
@@ -65,7 +68,7 @@ class Dictionaries:
             # Each word is in two windows. Both must agree, as one may cut a harmless phrase apart.
             return max([0, *map(min, saved, saved[1:])])
 
-        return pa.array([gain_of(_word_codes(text)) for text in texts], pa.int32())
+        return pa.array(map(gain_of, texts), pa.int32())
 
 
 @dataclass(frozen=True)
@@ -136,11 +139,10 @@ def _train(documents: DataFrame, known: DataFrame, per_class: int) -> Dictionari
     counts = checkpointed(_class_counts(uses, "word").where("n_toxic + n_ordinary > 1"))
     telling = _telling_words(uses, counts, labelled, per_class)
     everyday = _most_frequent(counts.where(~F.col("word").isin(telling)), EVERYDAY_WORDS)
-    shared = [[row.word] for row in everyday]
+    shared = [row.word for row in everyday]
     # What both have comes last, where it lies at the same distances from a window.
     return Dictionaries(
-        _content([*([word] for word in telling), *shared]),
-        _content([*_harmless_pairs(sample, telling), *shared]),
+        _content(telling + shared), _content(_harmless_pairs(sample, telling) + shared)
     )
 
 
@@ -177,22 +179,26 @@ def _telling_words(
     return [row.word for row in named.orderBy(*order).limit(DICTIONARY_ENTRIES).collect()]
 
 
-def _harmless_pairs(sample: DataFrame, telling: list[int]) -> list[list[int]]:
+def _harmless_pairs(sample: DataFrame, telling: list[int]) -> list[int]:
     """For the ordinary dictionary: the pairs of words in which ordinary text uses a telling word."""
     following = F.slice("words", 2, F.size("words")).alias("second")
     pairs = sample.select("toxic", F.inline(F.arrays_zip(F.col("words").alias("first"), following)))
     relevant = pairs.dropna().where(F.col("first").isin(telling) | F.col("second").isin(telling))
-    harmless = _class_counts(relevant, "first", "second").where("n_ordinary > n_toxic")
-    return [[row.first, row.second] for row in _most_frequent(harmless, DICTIONARY_ENTRIES)]
+    harmless = _class_counts(relevant, "first", "second").where("n_ordinary > n_toxic + 1")
+    chosen = [row[:2] for row in _most_frequent(harmless, DICTIONARY_ENTRIES)]
+    return _pair_codes(*np.array(chosen, "<i8").reshape(-1, 2).T).tolist()
 
 
 def _calibrate(gains: DataFrame, known: DataFrame) -> tuple[tuple[int, float], ...]:
-    """Isotonic regression: pool neighbouring gains until the toxic share rises with the gain."""
+    """Isotonic regression: pool neighbouring gains until the toxic share rises with the gain.
+
+    Each threshold lies halfway between the gains that were seen on either side of it.
+    """
     # A gain cannot exceed the size of a window, so this is a few hundred rows at most.
     histogram = _class_counts(gains.select("doc_id", "gain").distinct().join(known, "doc_id"), "gain")
-    pools = []
-    for least, toxic, ordinary in sorted(histogram.collect()):
-        total = toxic + ordinary
+    pools, below = [], 0
+    for gain, toxic, ordinary in sorted(histogram.collect()):
+        least, total, below = (below + gain + 1) // 2, toxic + ordinary, gain
         while pools and pools[-1][1] * total >= toxic * pools[-1][2]:
             least, earlier_toxic, earlier_total = pools.pop()
             toxic, total = toxic + earlier_toxic, total + earlier_total
@@ -210,25 +216,28 @@ def _most_frequent(counts: DataFrame, limit: int) -> list:
     return counts.orderBy(F.desc("n_ordinary"), *counts.columns).limit(limit).collect()
 
 
-def _word_codes(text: bytes) -> bytes:
+def _word_codes(text: bytes) -> np.ndarray:
     words = " ".join(_WORD.findall(text.decode(errors="replace").casefold())).encode().split()
-    return b"".join(map(xxh3_64_digest, words))
+    return np.frombuffer(b"".join(map(xxh3_64_digest, words)), "<i8")
+
+
+def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first * 31 + second
 
 
 def _code_lists(texts: list[bytes]) -> pa.Array:
-    return pa.array([np.frombuffer(_word_codes(text), "<i8") for text in texts], pa.list_(pa.int64()))
+    return pa.array([*map(_word_codes, texts)], pa.list_(pa.int64()))
 
 
-def _content(entries: list[list[int]]) -> bytes:
-    """The entries with gaps between them, so that no match runs from one into the next."""
-    return np.array([code for entry in entries for code in (*entry, -1)], "<i8").tobytes()
+def _content(codes: list[int]) -> bytes:
+    """The codes with gaps between them, so that no match runs from one into the next."""
+    return np.array([(code, -1) for code in codes], "<i8").tobytes()
 
 
 def _compressor(content: bytes):
     """A function that compresses with a dictionary, and stores what it cannot match as it is."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=17,
-        window_log=max(17, math.ceil(math.log2(len(content) + 1))),
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=17, window_log=17
     )
     # The size of the hash table follows that of the dictionary, so short ones are padded.
     padded = content.rjust(1 << 16, b"\xff")
