@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitmart.llm.hot_keys import join_groups
+from waitmart.operators.joins import join_groups
 from waitmart.sources.scratch import checkpointed
 
 EDGES_PER_CHUNK = 500_000

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmart.llm.documents import keep_rows, or_empty, row_key
-from waitmart.llm.hot_keys import join_groups
+from waitmart.operators.joins import join_groups
 from waitmart.sources.files import Folder
 from waitmart.sources.scratch import checkpointed
 

@@ -61,10 +61,10 @@ def schedule(
     the added ones. A row whose source has no weight gets nulls and is not selected. Equal deadlines
     go to the source that sorts first. Texts matter only to order rows with equal or null ids.
     """
-    sources = sorted((s for s in weights if weights[s]), key=lambda s: (s is None, s))
+    sources = sorted(weights, key=lambda source: (source is None, source))
     shares = [weights[source] for source in sources]
     period = sum(shares)
-    if block_size < 1 or period > MAX_PERIOD or not all(type(w) is int and w > 0 for w in shares):
+    if block_size < 1 or period > MAX_PERIOD or not all(type(w) is int and w >= 0 for w in shares):
         raise ValueError(f"need a positive block size, and whole weights of {MAX_PERIOD} at most")
     spark = documents.sparkSession
     lanes = checkpointed(_lanes(spark, sources, shares))
@@ -84,7 +84,7 @@ def schedule(
     )
 
     offset = F.col("slice_start") + F.col("so_far") - F.col("size")
-    block = F.when(F.isnotnull("weight"), _quotient(offset, block_size))
+    block = F.when(F.col("weight") > 0, _quotient(offset, block_size))
     slot = _slot_of(block, period)
     end = _mixture_end(slices, lanes, block_size, period, shortfall)
     return unpacked(placed.select("row", F.struct(
@@ -125,7 +125,7 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def _lanes(spark: SparkSession, sources: list[str | None], shares: list[int]) -> DataFrame:
-    """Per weighted ``source``: its number (``lane``), ``weight`` and ``slots`` in the first period."""
+    """Per ``source``: its number (``lane``), ``weight`` and ``slots`` in the first period."""
     period = sum(shares)
     given = json.dumps([
         {"lane": lane, "source": source, "weight": weight, "slots": []}
@@ -136,7 +136,9 @@ def _lanes(spark: SparkSession, sources: list[str | None], shares: list[int]) ->
     )
 
     def fill(lanes: Column, slot: Column) -> Column:
-        released = F.filter(lanes, lambda x: _release(F.size(x.slots), x.weight, period) <= slot)
+        released = F.filter(lanes, lambda x: (
+            F.when(x.weight > 0, _release(F.size(x.slots), x.weight, period)) <= slot
+        ))
         due = F.transform(released, lambda x: F.struct(
             _deadline(F.size(x.slots), x.weight, period).alias("deadline"), x.lane.alias("lane")
         ))
@@ -172,7 +174,8 @@ def _mixture_end(
     """The first slot by which more than the allowed share of the weight has run out."""
     sizes = slices.groupBy("lane").agg(F.sum("slice_size").alias("total"))
     blocks = _quotient(F.coalesce("total", F.lit(0)) + block_size - 1, block_size)
-    dry = lanes.join(sizes, "lane", "left").select(_slot_of(blocks, period).alias("slot"), "weight")
+    weighted = lanes.where("weight > 0").join(sizes, "lane", "left")
+    dry = weighted.select(_slot_of(blocks, period).alias("slot"), "weight")
     # One row per lane.
     missing = dry.withColumn("missing", F.sum("weight").over(Window.orderBy("slot")))
     end = missing.where(F.col("missing") > shortfall * period).agg(F.min("slot")).first()[0]

@@ -7,8 +7,8 @@ Only headers are shuffled by digest, so a payload that much of the crawl shares
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitmart.llm.hot_keys import join_groups
 from waitmart.llm.warc import read_archives, write_archives
+from waitmart.operators.joins import join_groups
 from waitmart.sources.scratch import checkpointed
 
 _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"

@@ -20,7 +20,7 @@ from waitmart.llm.batches import map_texts
 from waitmart.llm.components import connected_components
 from waitmart.llm.documents import keep_rows, row_key
 from waitmart.llm.expressions import let
-from waitmart.llm.hot_keys import join_groups
+from waitmart.operators.joins import join_groups
 from waitmart.sources.scratch import checkpointed
 
 BITS = 64

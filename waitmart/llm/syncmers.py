@@ -97,7 +97,8 @@ class Syncmers:
         offsets = F.sequence(
             start * POINT_BYTES + 1, (end + span) * POINT_BYTES + 1, F.lit(POINT_BYTES)
         )
-        inner = F.transform(offsets, lambda at: F.hash(F.substring(points, at, self.s * POINT_BYTES)))
+        inner_bytes = self.s * POINT_BYTES
+        inner = F.transform(offsets, lambda at: F.xxhash64(F.substring(points, at, inner_bytes)))
 
         def closed(hashes: Column) -> Column:
             return F.filter(F.sequence(F.lit(0), end - start), lambda at: (

@@ -9,9 +9,10 @@ whatever lies below the path. Scheme, port, query and the letter case of hosts d
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitmart.functions.periods import utc_day
 from waitmart.llm.documents import unpacked
 from waitmart.llm.expressions import let
-from waitmart.llm.hot_keys import join_groups
+from waitmart.operators.joins import join_groups
 from waitmart.sources.scratch import checkpointed
 
 # From weakest to strongest, where entries of the same day or patterns of the same reach disagree.
@@ -147,9 +148,8 @@ def _path(url: str) -> Column:
 
 
 def _fetch_day(captures: DataFrame) -> Column:
-    if captures.select("fetched_at").dtypes[0][1] != "timestamp":
-        return F.col("fetched_at").try_cast("date")
-    return F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
+    is_instant = captures.select("fetched_at").dtypes[0][1] == "timestamp"
+    return utc_day("fetched_at") if is_instant else F.col("fetched_at").try_cast("date")
 
 
 def _strength(action: str = "action") -> Column:
