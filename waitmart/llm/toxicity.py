@@ -35,7 +35,7 @@ THRESHOLD = 0.3
 # log-likelihood ratio over chance, and if it is among the few most telling of some toxic document.
 _MIN_PRECISION, _MIN_EVIDENCE, _WORDS_PER_DOCUMENT = 0.7, 8.0, 4
 _WORD = re.compile(r"\w+")
-_BYTES_PER_WORD = 16
+_BYTES_PER_WORD = 32
 # Ends every window, as zstandard stores a block as it is unless it shrinks by several bytes.
 _FILLER = bytes(32)
 
@@ -59,7 +59,7 @@ class Dictionaries:
             words = _word_codes(text)
             coded = words.repeat(2)
             coded[1:-1:2] = _pair_codes(words[:-1], words[1:])
-            codes = coded[:-1].tobytes()
+            codes = _spelled(coded[:-1]).tobytes()
             windows = (
                 codes[max(start, 0):start + 2 * half] + _FILLER
                 for start in range(-half, len(codes), half)
@@ -225,19 +225,25 @@ def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first * 31 + second
 
 
+def _spelled(codes: np.ndarray) -> np.ndarray:
+    """Sixteen bytes for each code, so that a match saves far more than rounding ever does."""
+    return np.column_stack([codes, ~codes])
+
+
 def _code_lists(texts: list[bytes]) -> pa.Array:
     return pa.array([*map(_word_codes, texts)], pa.list_(pa.int64()))
 
 
 def _content(codes: list[int]) -> bytes:
     """The codes with gaps between them, so that no match runs from one into the next."""
-    return np.array([(code, -1) for code in codes], "<i8").tobytes()
+    return np.pad(_spelled(np.array(codes, "<i8")), ((0, 0), (0, 1)), constant_values=-1).tobytes()
 
 
 def _compressor(content: bytes):
-    """A function that compresses with a dictionary, and stores what it cannot match as it is."""
+    """A function that compresses with a dictionary. The faster strategies overlook matches."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=17, window_log=17
+        strategy=zstandard.STRATEGY_GREEDY, min_match=5, search_log=2, hash_log=17, chain_log=17,
+        window_log=17,
     )
     # The size of the hash table follows that of the dictionary, so short ones are padded.
     padded = content.rjust(1 << 16, b"\xff")
