@@ -190,9 +190,7 @@ def test_constant_features_get_no_weight(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("limit", [effects.DIRECT_SOLVE_LIMIT, 2], ids=["direct", "iterative"])
-def test_effects_equal_the_dense_ridge_solution(spark, tables, monkeypatch, limit):
-    monkeypatch.setattr(effects, "DIRECT_SOLVE_LIMIT", limit)
+def test_effects_equal_the_dense_ridge_solution(spark, tables):
     cells = duck(tables).sql(f"""
         SELECT provider_code AS provider, treatment_function_code AS specialty, {TOTAL},
                {RATE} AS rate
@@ -211,6 +209,12 @@ def test_effects_equal_the_dense_ridge_solution(spark, tables, monkeypatch, limi
     ]
 
 
+def test_effects_that_have_not_converged_are_an_error(spark, sample, monkeypatch):
+    monkeypatch.setattr(effects, "MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        comparisons.provider_specialty_effects(spark, sample)
+
+
 def test_there_are_no_effects_without_patients_or_without_a_penalty(spark, empty):
     assert comparisons.provider_specialty_effects(spark, empty).collect() == []
     with pytest.raises(ValueError, match="positive penalty"):
@@ -291,3 +295,15 @@ def test_unchanging_rates_are_carried_forward(spark, tmp_path, providers):
     )
     for query in (forecast.breach_rate_forecast, forecast.next_month_rate_forecast):
         assert rows_of(query(spark, folder), "forecast_pct") == [(25.0,)] * providers
+
+
+@pytest.mark.parametrize(("providers", "expected"), [(1, 40 - 20 / 3), (5, 40 - 100 / 11)])
+def test_even_a_small_panel_is_fitted(spark, tmp_path, providers, expected):
+    # March undid February's pull of ten points. For April, both pulls are ten points again.
+    codes = [f"H{number}" for number in range(providers)]
+    history = {JAN: 20, FEB: 40, MAR: 30}
+    facts = [row for code in codes for m, n in history.items() for row in waiting_list(m, code, 100, n)]
+    facts += [row for m, n in {FEB: 20, MAR: 40, APR: 0}.items() for row in waiting_list(m, "X", 100, n)]
+    known = [(code, "Hospital") for code in [*codes, "X"]]
+    folder = write_tables(tmp_path, fact_waits=facts, dim_providers=known)
+    assert rows_of(forecast.breach_rate_forecast(spark, folder), "forecast_pct") == [(close(expected),)]

@@ -13,6 +13,11 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
+def number_array(numbers: Iterable[float]) -> Column:
+    """A constant array of doubles, handed over in the same way."""
+    return F.from_json(F.lit(json.dumps(list(map(float, numbers)))), "array<double>")
+
+
 def by_month(values: Mapping[date, Column | float]) -> Column:
     """The number that is given for a row's ``period_date``; null for any other month."""
     chosen = F.when(F.lit(False), 0)

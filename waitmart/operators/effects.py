@@ -5,115 +5,100 @@ each cell weighted by its patients and a ridge penalty on all effects.
 
 Given the specialty effects, each provider's effect is a simple shrunken average. Putting that
 formula back into the normal equations leaves one linear equation per specialty, however many
-providers there are. For the usual few dozen specialties, one pass sums these equations'
-coefficients. With very many, they are solved by iteration without ever being written out.
+providers there are. Conjugate gradients solve these without writing them out: each step is one
+pass over the cells that exist, which shuffles nothing but a sum per specialty.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitmart.functions.literals import text_array
+from waitmart.functions.literals import number_array
 from waitmart.functions.rates import pct
 from waitmart.operators.joins import look_up
 from waitmart.operators.totals import sums_of
 from waitmart.session import small_frame
 from waitmart.sources.scratch import checkpointed
 
-# Up to this many specialties, the equations are solved as a matrix, which then has 32 MB at most.
-DIRECT_SOLVE_LIMIT = 2000
 # The iteration ends when no effect can be further than this from the optimum, in percentage points.
 TOLERANCE = 1e-9
+MAX_STEPS = 500
 
 
 def adjusted_rates(totals: DataFrame, penalty: float) -> DataFrame:
     """The mean rate plus the effect, for every provider and every specialty.
 
     ``totals`` holds positive patient totals per provider and specialty, and is read several times.
+    Raises ``ArithmeticError`` rather than give effects that have not converged.
     """
     if penalty <= 0:
         raise ValueError("the effects are only determined under a positive penalty")
     mean = totals.agg(pct(F.sum("breaching_patients"), F.sum("total_patients"))).first()[0]
-    patients, effect = F.col("patients"), F.col("effect")
     # A cell's excess is its patients times the distance of its rate from the mean.
     excess = F.col("breaching_patients") * 100.0 - F.col("total_patients") * mean
     cells = totals.select(
         "provider_code", "treatment_function_code", "total_patients", excess
     ).toDF("provider", "specialty", "patients", "excess")
 
-    sums = sums_of("patients", "excess")
-    few = cells.groupBy("specialty").agg(*sums).take(DIRECT_SOLVE_LIMIT + 1)
-    if len(few) <= DIRECT_SOLVE_LIMIT:
-        specialties = _solve_directly(cells, few, penalty)
-    else:
-        specialties = _solve_by_iteration(cells, penalty)
-
-    own_effect = F.sum(F.col("excess") - patients * effect) / (F.sum(patients) + penalty)
-    providers = (
-        look_up(cells, "provider", (specialties.drop("patients"), ["specialty"]))
-        .groupBy("provider")
-        .agg(*sums_of("patients"), own_effect.alias("effect"))
+    sizes = sorted(cells.groupBy("specialty").agg(*sums_of("patients")).collect())
+    specialties = small_frame(
+        totals.sparkSession, [(place, *size) for place, size in enumerate(sizes)],
+        "place int, specialty string, patients bigint",
     )
+    mix = F.collect_list(F.struct("place", "patients", "excess")).alias("mix")
+    placed = look_up(cells, "provider", (specialties.drop("patients"), ["specialty"]))
+    providers = checkpointed(placed.groupBy("provider").agg(*sums_of("patients"), mix))
+
+    def response(effects: np.ndarray) -> np.ndarray:
+        given = number_array(effects)
+        moved = _unabsorbed(providers, lambda cell: cell.patients * given[cell.place], penalty)
+        return moved + penalty * effects
+
+    target = _unabsorbed(providers, lambda cell: cell.excess, penalty)
+    scales = np.array([size.patients + penalty for size in sizes])
+    solved = number_array(_conjugate_gradients(response, target, scales, TOLERANCE * penalty))
+    own = _provider_effect(lambda cell: cell.excess - cell.patients * solved[cell.place], penalty)
     return (
-        providers.select(F.lit("provider"), "provider", patients, effect + mean)
-        .union(specialties.select(F.lit("specialty"), "specialty", patients, effect + mean))
+        providers.select(F.lit("provider"), "provider", "patients", own + mean)
+        .union(specialties.select(
+            F.lit("specialty"), "specialty", "patients", solved[F.col("place")] + mean
+        ))
         .toDF("factor", "code", "total_patients", "adjusted_rate_pct")
     )
 
 
-def _solve_directly(cells: DataFrame, specialties: list[Row], penalty: float) -> DataFrame:
-    """Solve the specialties' own equations, less what the providers' effects absorb of them."""
-    codes, patients, excess = ([row[index] for row in specialties] for index in range(3))
-    providers = cells.groupBy("provider").agg(
-        *sums_of("patients", "excess"),
-        F.map_from_entries(F.collect_list(F.struct("specialty", "patients"))).alias("mix"),
-    )
-    mix = F.transform(text_array(codes), lambda code: F.coalesce(F.col("mix")[code], F.lit(0.0)))
-    terms = F.array_append(mix, F.col("excess"))
-    shrunken = F.transform(terms, lambda term: term / (F.col("patients") + penalty))
-    sums = dict(
-        providers.select(array_to_vector(shrunken).alias("terms"), "mix")
-        .select("terms", F.explode("mix").alias("specialty", "patients"))
-        .groupBy("specialty")
-        .agg(Summarizer.sum(F.col("terms"), F.col("patients").cast("double")))
-        .collect()
-    )
-    absorbed = np.reshape([sums[code].toArray() for code in codes], (len(codes), len(codes) + 1))
-    matrix = np.diag(np.add(patients, penalty)) - absorbed[:, :-1]
-    effects = np.linalg.solve(matrix, excess - absorbed[:, -1]).tolist()
-    columns = "specialty string, patients bigint, effect double"
-    return small_frame(cells.sparkSession, zip(codes, patients, effects), columns)
-
-
-def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
-    """Preconditioned conjugate gradients, with every vector a column of a table of specialties."""
-    patients, residual, direction = F.col("patients"), F.col("residual"), F.col("direction")
-    scaled_residual = residual / (patients + penalty)
-    state = checkpointed(_unabsorbed(cells, F.col("excess"), penalty).withColumns({
-        "residual": F.col("unabsorbed"), "effect": F.lit(0.0), "direction": F.lit(0.0),
-    }))
-    previous_size = float("inf")
-    while True:
-        size, worst = state.agg(F.sum(residual * scaled_residual), F.max(F.abs(residual))).first()
-        if worst <= TOLERANCE * penalty:
-            return state.select("specialty", "patients", "effect")
-        state = state.withColumn("direction", scaled_residual + direction * (size / previous_size))
-        moved = look_up(cells, "provider", (state.select("specialty", direction), ["specialty"]))
-        response = _unabsorbed(moved, patients * direction, penalty).drop("patients")
-        state = checkpointed(state.drop("unabsorbed").join(response, "specialty"))
-        change = F.col("unabsorbed") + direction * penalty
-        step = size / state.agg(F.sum(direction * change)).first()[0]
-        state = state.withColumns({
-            "effect": F.col("effect") + direction * step, "residual": residual - change * step,
-        })
-        previous_size = size
-
-
-def _unabsorbed(cells: DataFrame, amount: Column, penalty: float) -> DataFrame:
+def _provider_effect(amount: Callable[[Column], Column], penalty: float) -> Column:
+    total = F.aggregate("mix", F.lit(0.0), lambda so_far, cell: so_far + amount(cell))
+    return total / (F.col("patients") + penalty)
+
+
+def _unabsorbed(
+    providers: DataFrame, amount: Callable[[Column], Column], penalty: float
+) -> np.ndarray:
     """Per specialty, its cells' amounts less the part that their providers' effects take up."""
-    provider = Window.partitionBy("provider")
-    effect = F.sum(amount).over(provider) / (F.sum("patients").over(provider) + penalty)
-    remainders = cells.withColumn("unabsorbed", amount - F.col("patients") * effect)
-    return remainders.groupBy("specialty").agg(*sums_of("patients", "unabsorbed"))
+    cell = F.col("cell")
+    sums = (
+        providers.withColumn("effect", _provider_effect(amount, penalty))
+        .select("effect", F.explode("mix").alias("cell"))
+        .groupBy(cell.place)
+        .agg(F.sum(amount(cell) - cell.patients * F.col("effect")))
+    )
+    return np.array([remainder for _, remainder in sorted(sums.collect())])
+
+
+def _conjugate_gradients(
+    response: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scales: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """The vector whose ``response`` is the target, with ``scales`` as the preconditioner."""
+    solution, residual, direction = np.zeros_like(target), target, target / scales
+    for _ in range(MAX_STEPS):
+        if np.all(np.abs(residual) <= tolerance):
+            return solution
+        size, change = residual @ (residual / scales), response(direction)
+        step = size / (direction @ change)
+        solution, residual = solution + step * direction, residual - step * change
+        direction = residual / scales + direction * (residual @ (residual / scales) / size)
+    raise ArithmeticError(f"the effects have not converged after {MAX_STEPS} steps")

@@ -6,10 +6,8 @@ which a single faulty return cannot drag along. How far is learnt by regression
 """
 
 import logging
-from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +21,9 @@ log = logging.getLogger(__name__)
 
 RECENT_MONTHS = 3
 LEVEL_MONTHS = 12
-# With fewer earlier examples than this, the last known rate is carried forward.
-MIN_TRAINING_ROWS = 30
+# The ridge penalty on the summed squared error. It weighs as much as four examples five points off
+# their level, so it keeps a small panel near the last known rates and means nothing to a large one.
+PENALTY = 100.0
 
 
 def breach_rate_forecast(
@@ -68,12 +67,9 @@ def _forecast_last_month(rates: DataFrame) -> DataFrame:
     """Forecasts for the last month of ``rates``, on which its own rates have no influence."""
     examples = checkpointed(_examples(rates))
     usable = examples.where(F.col("last_known_pct").isNotNull())
-    sizes = dict(examples.groupBy("period_date").agg(F.count("last_known_pct")).collect())
-    last_month = max(sizes, default=date.max)
-
-    forecast = F.col("last_known_pct")
-    if sum(rows for month, rows in sizes.items() if month < last_month) >= MIN_TRAINING_ROWS:
-        forecast += _learn_correction(usable.where(F.col("period_date") < last_month))
+    last_month = F.lit(examples.agg(F.max("period_date")).first()[0])
+    correction = _learn_correction(usable.where(F.col("period_date") < last_month))
+    forecast = F.col("last_known_pct") + correction
     possible = F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0))
     return usable.where(F.col("period_date") == last_month).select(
         *rates.columns, "last_known_pct", possible.alias("forecast_pct")
@@ -102,16 +98,16 @@ def _middle(ordered: Column) -> Column:
 
 
 def _learn_correction(training: DataFrame) -> Column:
-    moves = training.select(
-        array_to_vector("pulls").alias("features"),
-        (F.col("actual_pct") - F.col("last_known_pct")).alias("label"),
-    )
-    # The two pulls coincide while histories are short; a slight penalty keeps that solvable.
-    model = LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal").fit(moves)
+    """Ridge regression of each move on the pulls. One aggregate gives the normal equations."""
+    pulls = [F.col("pulls")[0], F.col("pulls")[1]]
+    move = F.col("actual_pct") - F.col("last_known_pct")
+    products = (F.zeroifnull(F.sum(pull * other)) for pull in pulls for other in (*pulls, move))
+    sums = np.reshape(training.agg(*products).first(), (len(pulls), -1))
+    solution = np.linalg.solve(sums[:, :-1] + PENALTY * np.eye(len(pulls)), sums[:, -1])
     # Rounding keeps the order in which tasks finish from showing in the forecasts.
-    weights = model.coefficients.toArray().round(6).tolist()
+    weights = solution.round(6).tolist()
     log.info("forecast weights of the recent mean and of the median: %s", weights)
-    return sum(F.col("pulls")[index] * weight for index, weight in enumerate(weights))
+    return sum(pull * weight for pull, weight in zip(pulls, weights))
 
 
 def _errors(forecasts: DataFrame) -> DataFrame:
