@@ -77,3 +77,34 @@ def test_a_backfill_accounts_for_what_it_leaves_out_and_a_rerun_doubles_nothing(
     assert rows_of(store.read("refused_files")) == [
         ("old-full-extract.csv", ["Gt 52 Weeks", "Gt 1 Year"])
     ]
+
+
+@pytest.mark.parametrize(("bands", "names"), [
+    ('"Gt 00 To 01 Weeks" SUM 1,Gt 01 To 02 Weeks', ["Gt 00 To 01 Weeks SUM 1", "Gt 01 To 02 Weeks"]),
+    ('Gt 00 To 01 Weeks,"Gt 01 To 02 Weeks" ', ["Gt 00 To 01 Weeks", "Gt 01 To 02 Weeks "]),
+    ('Gt 0 To 1 Weeks "a,b","Gt 1 To 2 Weeks, open', ["Gt 0 To 1 Weeks a,b", "Gt 1 To 2 Weeks, open"]),
+])
+def test_stray_quotes_in_a_header_cost_no_band_and_no_line(spark, tmp_path, bands, names):
+    name = "a-full-extract.csv"
+    folder = write_tables(
+        tmp_path, archive_files=[(name, f"{FIELDS},{bands}")],
+        archive_lines=[(1, name, "RTT-January-2026,P1,Open,S1,3,4")],
+    )
+    found = archive.week_bands_from_headers(spark, folder)
+    assert rows_of(found, "header_position", "source_column", "band_id") == [
+        (5, names[0], 1), (6, names[1], 2),
+    ]
+    assert rows_of(archive.csv_read_by_header(spark, folder), "filled_band_cells") == [(2,)]
+    assert archive.band_header_drift(spark, folder).count() == 103
+    assert rows_of(archive.archive_backfill(spark, folder), "patient_count") == [(3,), (4,)]
+
+
+def test_bands_are_read_from_every_header_line(spark, tmp_path):
+    header = "\ufeffGt 017 To 18 Weeks x,gt 1 Weeks,Gt Flag,,Gt 18 Weeks,Gt 104 Weeks,Gt 1 Year"
+    folder = write_tables(tmp_path, archive_files=[("any.csv", header), ("none.csv", None)])
+    assert rows_of(archive.week_bands_from_headers(spark, folder).drop("file_name")) == [
+        (1, "Gt 017 To 18 Weeks x", "17 to 18 weeks", 17, 18, False, 18),
+        (5, "Gt 18 Weeks", "18 plus weeks", 18, None, True, None),
+        (6, "Gt 104 Weeks", "104 plus weeks", 104, None, True, 105),
+        (7, "Gt 1 Year", None, None, None, None, None),
+    ]

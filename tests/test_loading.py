@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.building import (
     APR,
+    FEB,
     HEADERS,
     JUN,
     MAR,
     MAY,
+    add_rows,
     csv_lines,
     extract_row,
     fact,
@@ -20,9 +22,10 @@ from tests.building import (
 )
 from tests.comparing import rows_of
 from waitmart.plans import loading
+from waitmart.plans.quality import check_month_volume
 from waitmart.plans.reports import national_breach_rate
 from waitmart.sources.extracts import CsvExtracts
-from waitmart.sources.landing import CsvDialect
+from waitmart.sources.landing import CsvDialect, read_landed
 from waitmart.sources.schemas import EXTRACT_HEADERS, STAR_TABLES
 from waitmart.sources.warehouse import Warehouse
 
@@ -89,12 +92,67 @@ def test_each_file_gets_a_status_and_only_new_months_load(spark, raw, warehouse)
     assert files_under(warehouse) == before
 
 
-def test_a_month_without_any_patients_is_loaded_once_but_is_not_the_latest(spark, raw, warehouse):
-    write_file(raw / "may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 0})]))
-    for status in ("loaded", "skipped"):
-        assert rows_of(loading.load_folder(spark, raw, warehouse), "status") == [(status,)]
+@pytest.mark.parametrize("faulty", [
+    csv_lines([extract_row(MAY, "P1", {0: 0})]),
+    csv_lines([extract_row(MAY, "P1", {0: 5})], HEADERS | {"rtt_part_type": "RTT Prat Type"}),
+], ids=["no patients", "misspelt header"])
+def test_a_file_that_gave_no_facts_loads_once_it_is_corrected(spark, raw, warehouse, faulty):
+    def load() -> list[tuple]:
+        return rows_of(loading.load_folder(spark, raw, warehouse), "status", "fact_rows")
+
+    write_file(raw / "may-full-extract.csv", faulty)
+    assert load() == [("loaded", 0)]
     assert rows_of(national_breach_rate(spark, warehouse), "total_patients") == [(40,)]
 
+    write_file(raw / "may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 5})]))
+    assert (load(), load()) == ([("loaded", 1)], [("skipped", 0)])
+    assert stored(spark, warehouse, "fact_waits", *FACT) == [*STORED_FACTS, (MAY, "P1", 1, 5)]
+    assert stored(spark, warehouse, "rejected_rows") == []
+
+
+def test_names_that_spark_would_skip_are_loaded(spark, raw, warehouse):
+    write_file(raw / "_may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 5})]))
+    write_file(raw / ".jun-full-extract.csv" / "1.csv", csv_lines([extract_row(JUN, "P1", {0: 6})]))
+    assert rows_of(loading.load_folder(spark, raw, warehouse), "file_name", "fact_rows") == [
+        (".jun-full-extract.csv", 1), ("_may-full-extract.csv", 1),
+    ]
+
+
+def test_the_log_counts_the_unreadable_cells_of_accepted_rows(spark, raw, warehouse):
+    row = extract_row(MAY, "P1", {0: "1,204", 1: "2.5", 2: "NA", 3: 4, 4: "2.5"})
+    write_file(raw / "may-full-extract.csv", csv_lines([row, row]))
+    loading.load_folder(spark, raw, warehouse)
+    counts = ("fact_rows", "rejected_rows", "bad_cells")
+    assert stored(spark, warehouse, "load_log", *counts) == [(1, 1, 3)]
+
+
+def test_plain_facts_that_arrive_after_a_load_count_everywhere(spark, raw, warehouse):
+    write_file(raw / "may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 5})]))
+    loading.load_folder(spark, raw, warehouse)
+    late = [fact(month, "P2", 0, 7, fact_id=2**40 + month.month) for month in (APR, MAY, JUN)]
+    add_rows(warehouse, "fact_waits", late)
+
+    assert rows_of(check_month_volume(spark, warehouse), "period_date", "total_patients") == [
+        (MAR, 30), (APR, 47), (MAY, 12), (JUN, 7),
+    ]
+    assert rows_of(national_breach_rate(spark, warehouse), "total_patients") == [(7,)]
+    write_file(raw / "jun-full-extract.csv", csv_lines([extract_row(JUN, "P1", {0: 1})]))
+    write_file(raw / "feb-full-extract.csv", csv_lines([extract_row(FEB, "P1", {0: 1})]))
+    assert rows_of(loading.load_folder(spark, raw, warehouse), "period_date", "status") == [
+        (FEB, "loaded"), (MAY, "skipped"), (JUN, "skipped"),
+    ]
+    assert Warehouse(spark, warehouse).recorded_months()[MAY] == (2, 12)
+    assert stored(spark, warehouse, "fact_waits", "fact_id", "period_date")[-1][1] == FEB
+
+
+def test_a_redelivery_that_differs_in_one_cell_only_is_stored(spark, warehouse, tmp_path):
+    for cell in (7, 9):
+        rows = [extract_row(APR, "P1", {0: cell})]
+        source = write_tables(tmp_path / f"delivery-{cell}", extract_rows=rows)
+        report = loading.redelivered_month_replace(spark, source, warehouse)
+        assert rows_of(report.where("replaced"), "patients_after") == [(cell,)]
+        assert stored(spark, warehouse, "fact_waits", *FACT)[1:] == [(APR, "P1", 1, cell)]
+
 
 def test_an_empty_folder_changes_nothing(spark, raw, warehouse):
     before = files_under(warehouse)
@@ -268,7 +326,7 @@ def test_a_half_written_month_does_not_count_and_a_restart_completes_it(spark, r
     ]
 
 
-def test_the_last_redelivery_replaces_its_month_once(spark, raw, warehouse):
+def test_the_last_redelivery_replaces_its_month(spark, raw, warehouse):
     write_file(raw / "apr-1-full-extract.csv", csv_lines([extract_row(APR, "P1", {0: 1})]))
     write_file(
         raw / "apr-2-full-extract.csv", csv_lines([extract_row(APR, "N1", {0: 2, 1: 3})] * 2)
@@ -289,9 +347,9 @@ def test_the_last_redelivery_replaces_its_month_once(spark, raw, warehouse):
     assert stored(spark, warehouse, "rejected_rows", "reason") == [("repeated_key",)]
     assert ("N1",) in stored(spark, warehouse, "dim_providers", "provider_code")
 
-    before = files_under(warehouse)
-    replace()
-    assert files_under(warehouse) == before
+    before = stored(spark, warehouse, "fact_waits", *FACT)
+    assert rows_of(replace())[1] == (APR, True, 2, 2, 5, 5)
+    assert stored(spark, warehouse, "fact_waits", *FACT) == before
 
     write_file(raw / "apr-2-full-extract.csv", csv_lines([extract_row(APR, "N1", {})]))
     assert rows_of(replace())[1] == (APR, True, 2, 0, 5, 0)
@@ -321,7 +379,31 @@ def test_a_first_build_declares_all_tables_and_resolves_every_key(spark, awkward
         loading.first_warehouse_build(spark, awkward, tmp_path)
 
 
-def test_a_load_into_nothing_takes_its_bands_from_the_first_file(spark, raw, tmp_path):
+@pytest.mark.parametrize("job", ["build", "load in steps"])
+def test_a_new_warehouse_takes_the_bands_of_all_its_files(spark, raw, tmp_path, empty, job):
+    first = EXTRACT_HEADERS | {"gt_00_to_01_weeks": "Gt 00 To 01 Weeks"}
+    for name, month, headers in [("1", MAY, first), ("2", JUN, HEADERS)]:
+        lines = csv_lines([extract_row(month, "P1", {0: 1, 104: 2})], headers)
+        write_file(raw / f"{name}-full-extract.csv", lines)
+    new, extracts = Warehouse(spark, tmp_path / "new"), CsvExtracts(spark, raw)
+    if job == "build":
+        loading.build_warehouse(new, extracts, read_landed(spark, empty, "region_lookup"))
+    else:
+        loading.load_new_months(new, extracts, months_per_step=1)
+    assert stored(spark, tmp_path / "new", "fact_waits", *FACT) == [
+        (MAY, "P1", 1, 1), (JUN, "P1", 1, 1), (JUN, "P1", 105, 2),
+    ]
+    assert "unmatched_cells" not in new.tables
+
+
+def test_text_after_a_closing_quote_of_a_header_is_harmless(spark, raw, warehouse):
+    header, line = csv_lines([extract_row(MAY, "P1", {0: 5})])
+    header = header.replace("Gt 00 To 01 Weeks", '"Gt 00 To 01 Weeks" SUM 1')
+    write_file(raw / "may-full-extract.csv", [header, line])
+    assert rows_of(loading.load_folder(spark, raw, warehouse), "fact_rows") == [(1,)]
+
+
+def test_a_load_into_nothing_numbers_its_bands_in_header_order(spark, raw, tmp_path):
     headers = EXTRACT_HEADERS | {
         "gt_104_weeks": "Gt 18 Weeks", "gt_00_to_01_weeks": "Gt 0 To 18 Weeks"
     }

@@ -50,7 +50,7 @@ def test_the_cut_of_a_leaderboard_falls_by_key_among_ties(spark, within):
 def test_a_first_row_keeps_its_nulls(spark):
     values = [("k", 2, "later", "x"), ("k", 1, None, "y")]
     rows = small_frame(spark, values, "key string, n int, a string, b string")
-    assert rows_of(first_rows(rows, "key", ["n"], ["a", "b"])) == [("k", None, "y")]
+    assert rows_of(first_rows(rows, ["key"], ["n"], ["a", "b"])) == [("k", None, "y")]
 
 
 def test_only_later_copies_of_a_complete_key_are_repeats(spark):
@@ -77,6 +77,41 @@ def test_a_large_lookup_deals_out_hot_and_null_keys(spark, configured, without_b
     assert max(Counter(row.task for row in rows).values()) < 7_500
 
 
+def test_lookups_share_one_budget_of_bytes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 3000)
+    shuffled, join_groups = [], joins.join_groups
+
+    def watched_join(rows, groups, *others):
+        shuffled.append((groups.columns[-1], rows.count()))
+        return join_groups(rows, groups, *others)
+
+    def entries(name: str, width: int):
+        return spark.range(2).withColumn(name, F.lit("x" * width)), ["id"]
+
+    monkeypatch.setattr(joins, "join_groups", watched_join)
+    joined = joins.look_up(spark.range(1000), "id", entries("wider", 1001), entries("wide", 1000))
+    assert rows_of(joined.dropna(), "id") == [(0,), (1,)] and joined.count() == 1000
+    assert shuffled == [("wider", 2)]
+
+
+def test_a_full_bit_filter_changes_no_result(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    rows = spark.range(3000).withColumn("key", F.expr("if(id < 2000, id, null)"))
+    entries = spark.range(0, 2000, 2).selectExpr("id AS key", "true AS found")
+    joined = joins.look_up(rows, "id", (entries, ["key"]))
+    assert Counter(row.found for row in joined.collect()) == {True: 1000, None: 2000}
+
+
+def test_a_hot_group_is_dealt_to_many_tasks_and_loses_no_row(spark, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).select("id", F.expr("if(id % 2 = 0, -1, id)").alias("key"))
+    groups = rows.groupBy("key").agg(F.count("*").alias("group_size")).where("key <> 1")
+    joined = joins.join_groups(rows, groups, ["key"], "id", "left")
+    found = joined.select("id", "group_size", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.group_size for row in found) == {4500: 4500, 1: 4499, None: 1}
+    assert max(Counter(row.task for row in found).values()) < 2500
+
+
 def test_class_scores_are_zero_where_nothing_was_predicted(spark):
     scored = small_frame(spark, [(0, 0), (0, 0), (0, 0), (1, 0)], "actual int, predicted int")
     report = evaluation.class_report(

@@ -1,9 +1,13 @@
+from datetime import date
+
 from tests.building import (
     APR,
     FEB,
     JAN,
+    JUN,
     MAR,
     MAY,
+    add_rows,
     fact,
     files_under,
     provider,
@@ -12,7 +16,6 @@ from tests.building import (
 )
 from tests.comparing import assert_matches_sql, duck, rows_of
 from waitmart.plans import deliveries, quality, quality_sql
-from waitmart.plans.mart import Mart
 from waitmart.sources.landing import read_landed
 from waitmart.sources.store import TableStore
 from waitmart.sources.warehouse import Warehouse
@@ -49,31 +52,15 @@ def test_the_run_stores_the_rows_of_every_check_and_changes_nothing(spark, awkwa
         assert_matches_sql(TableStore(spark, tmp_path).read(check), sql, awkward)
 
 
-def test_a_rerun_searches_only_changed_months_for_duplicates(spark, tmp_path, monkeypatch):
-    facts = [fact(month, "P1", 1, 5) for month in (JAN, JAN, FEB, FEB, MAR, MAR)]
-    warehouse = Warehouse(spark, write_tables(tmp_path / "warehouse", fact_waits=facts))
-    warehouse.month_sizes()
-    search, searched = quality.repeated_fact_keys, []
-
-    def watched_search(rows):
-        searched[:] = [month for (month,) in rows_of(rows.select("period_date").distinct())]
-        return search(rows)
-
-    def duplicates(view) -> list[tuple]:
-        quality.quality_check_run(spark, view, tmp_path / "out")
-        found = TableStore(spark, tmp_path / "out").read("duplicate_facts")
-        return rows_of(found, "period_date", "duplicate_count")
-
-    monkeypatch.setattr(quality, "repeated_fact_keys", watched_search)
-    assert duplicates(warehouse) == [(JAN, 2), (FEB, 2), (MAR, 2)]
-    february = warehouse.read("fact_waits").where("month(period_date) = 2")
-    warehouse.store_facts(february.union(february), [FEB, MAR])
-    assert duplicates(warehouse) == [(JAN, 2), (FEB, 4)]
-    assert searched == [FEB]
-
-    assert duplicates(Mart(warehouse, part_types=["Other"])) == []
-    assert duplicates(warehouse) == [(JAN, 2), (FEB, 4)]
-    assert searched == [JAN, FEB]
+def test_a_duplicate_that_is_added_between_two_runs_is_found(spark, tmp_path):
+    folder = write_tables(tmp_path / "warehouse", fact_waits=[fact(JAN, "P1", 1, 5)])
+    counted = Warehouse(spark, folder)
+    counted.month_sizes()
+    counted.publish()
+    for findings in (0, 1):
+        results = quality.quality_check_run(spark, folder, tmp_path / "out")
+        assert ("duplicate_facts", findings) in rows_of(results, "check_name", "findings")
+        add_rows(folder, "fact_waits", [fact(JAN, "P1", 1, 6, fact_id=2 + findings)])
 
 
 def test_constraints_split_the_facts_and_the_sound_ones_pass_again(spark, awkward, tmp_path):
@@ -109,3 +96,51 @@ def test_estimated_volumes_are_close(spark, data_dir, awkward):
         ):
             assert estimated[:2] == counted[:2]
             assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(estimated[2:], counted[2:]))
+
+
+def test_volumes_count_every_fact_and_come_oldest_first(spark, tmp_path):
+    facts = [
+        fact(MAR, "P1", 1, 5), fact(MAR, "P1", 1, 5), fact(MAR, "p1", 900, 2), fact(MAR, "P1 ", 1, 0),
+        fact(JAN, "P2", 1, 0),
+    ]
+    volumes = quality.check_month_volume(spark, write_tables(tmp_path, fact_waits=facts))
+    assert volumes.collect() == [(JAN, 1, 1, 0), (MAR, 4, 3, 12)]
+
+
+def test_coverage_spans_calendar_months_whatever_the_days(spark, tmp_path, empty):
+    last_november = date(2025, 11, 30)
+    facts = [fact(day, "P1", 1, 1) for day in (last_november, FEB, FEB)]
+    folder = write_tables(tmp_path, fact_waits=facts)
+    assert rows_of(quality.check_month_coverage(spark, folder)) == [(2, last_november, FEB, 4)]
+    assert rows_of(quality.check_month_coverage(spark, empty)) == [(0, None, None, None)]
+
+
+def test_null_commissioners_are_equal_among_duplicates(spark, tmp_path):
+    facts = [
+        *(fact(JAN, "P1", 15, count, commissioner_code=None) for count in (1, 2, 2)),
+        *[fact(JAN, "P1", 900, 1)] * 2,
+        fact(JAN, "P1", 15, 1), fact(JAN, "P1", 31, 1), fact(FEB, "P1", 15, 1), fact(JAN, "p1", 15, 1),
+        fact(JAN, "P1", 15, 1, commissioner_code=""), fact(JAN, "P1", 15, 1, rtt_part_type="Closed"),
+    ]
+    assert rows_of(quality.check_duplicate_facts(spark, write_tables(tmp_path, fact_waits=facts))) == [
+        (JAN, "P1", None, "S1", "Incomplete", 16, 3), (JAN, "P1", "C1", "S1", "Incomplete", 901, 2),
+    ]
+
+
+def test_only_a_named_parent_can_lack_a_region(spark, tmp_path):
+    providers = [provider("P1"), provider("P2", None), provider("P3", "b1"), ("P4", "Four", "B9", None)]
+    folder = write_tables(tmp_path, dim_providers=providers)
+    assert rows_of(quality.check_providers_without_region(spark, folder)) == [
+        ("P3", "Hospital P3", "b1", "Board b1"), ("P4", "Four", "B9", None),
+    ]
+
+
+def test_the_rounded_rate_is_plausible_from_ten_to_sixty(spark, tmp_path):
+    breaching = {JAN: 9_994, FEB: 9_995, MAR: 60_004, APR: 60_005}
+    facts = [row for month, n in breaching.items() for row in waiting_list(month, "P1", 100_000, n)]
+    facts += [fact(MAY, "P1", 20, 0), fact(JUN, "P1", 900, 5)]
+    rates = quality.check_monthly_rate_range(spark, write_tables(tmp_path, fact_waits=facts))
+    assert rates.collect() == [
+        (JAN, 9.99, False), (FEB, 10.0, True), (MAR, 60.0, True), (APR, 60.01, False),
+        (MAY, None, False),
+    ]

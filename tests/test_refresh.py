@@ -93,11 +93,22 @@ def test_a_refresh_goes_from_files_to_regional_figures_and_can_be_repeated(spark
     assert output.read("region_breach_trend").count() == 2
 
 
+def test_a_refresh_warns_of_a_file_without_facts_and_takes_its_correction(spark, settings, caplog):
+    may = Path(settings.raw_folder) / "may-full-extract.csv"
+    sound = may.read_bytes()
+    may.write_bytes(sound.replace(b"RTT Part Type", b"RTT Prat Type"))
+    assert rows_of(refresh(spark, settings), "period_date") == [(APR,)]
+    assert "may-full-extract.csv gives no facts" in caplog.text
+    may.write_bytes(sound)
+    assert rows_of(refresh(spark, settings), "period_date") == [(APR,), (MAY,)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_builds_queries_and_exports(settings_file, tmp_path, capsys):
     warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "out")
     for arguments, shown in [
         (["build", settings_file], "dim_icb_region_map"),
+        (["check", settings_file], "may-full-extract.csv"),
         (["load", settings_file], "skipped"),
         (["replace", settings_file], "2026-05-01"),
         (["run", "provider_breach_leaderboard", warehouse, "--min-patients", "1"], "Hospital NEW"),

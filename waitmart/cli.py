@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitmart import plans, streaming
 from waitmart.plans.loading import build_warehouse, load_folder, replace_redelivered_months
 from waitmart.plans.mart import Location, Mart
+from waitmart.plans.raw_checks import check_raw_folder
 from waitmart.plans.refresh import refresh
 from waitmart.plans.regions import reload_lookup_file
 from waitmart.rules import MIN_PATIENTS
@@ -79,6 +80,11 @@ def _build(spark: SparkSession, settings: Settings) -> DataFrame:
     return build_warehouse(Warehouse(spark, settings.warehouse), extracts, lookup)
 
 
+def _check(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Say what is wrong with each file in the raw folder, without loading any."""
+    return check_raw_folder(spark, settings.raw_folder, settings.warehouse, settings.output)
+
+
 def _load(spark: SparkSession, settings: Settings) -> DataFrame:
     """Load the months in the raw folder that are not stored yet."""
     return load_folder(spark, settings.raw_folder, settings.warehouse, settings.dialect)
@@ -163,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         return added
 
-    for job in (refresh, _build, _load, _replace, _regions):
+    for job in (refresh, _build, _check, _load, _replace, _regions):
         job_command = command(job.__name__.lstrip("_"), _run_job, job)
         job_command.add_argument("settings", help="a TOML file like settings.example.toml")
 

@@ -14,6 +14,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_HEADER = r'(?:"[^"]*+"?|[^,"]++)*+'
 _MISSING = [form for text in ("", *MISSING_MARKERS) for form in (text, f'"{text}"')]
 
 
@@ -40,5 +41,15 @@ def field_text(field: Column) -> Column:
 
 
 def header_names(line: Column) -> Column:
-    """The headers in a file's first line, which may stand behind a byte-order mark."""
-    return F.transform(raw_fields(F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")), unquoted)
+    """The headers in a file's first line, which may stand behind a byte-order mark.
+
+    A stray quote must not cost a whole file, so any line is taken: it is split at the commas
+    outside quotes, and the quotes are removed.
+    """
+
+    def name(header: Column) -> Column:
+        is_quoted = header.startswith('"') & header.rlike(_RECORD)
+        return F.when(is_quoted, unquoted(header)).otherwise(F.replace(header, F.lit('"')))
+
+    behind_commas = F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}?", ",")
+    return F.transform(F.regexp_extract_all(behind_commas, F.lit(f",({_HEADER})")), name)

@@ -9,9 +9,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitmart.functions.bands import band_fields, is_band_header
+from waitmart.functions.bands import band_fields, band_of_column, is_band_header
 from waitmart.functions.csv_text import field_text, header_names, raw_fields
-from waitmart.sources.schemas import EXTRACT_HEADERS
+from waitmart.functions.literals import text_array
+from waitmart.operators.extract_rows import bad_cell_count
+from waitmart.operators.joins import broadcast_if_small
+from waitmart.sources.schemas import EXTRACT_HEADERS, LANDED_BAND_COLUMNS
 
 # The columns of a layout that split_lines needs.
 LAYOUT = ("file_name", "field_count", "positions")
@@ -41,6 +44,12 @@ def file_layouts(files: DataFrame) -> DataFrame:
     )
 
 
+def first_bands(field: str) -> Column:
+    """Of a layout's bands that agree in a field, the first; none in which it is null."""
+    values = F.col("bands")[field]
+    return F.filter("bands", lambda band, index: F.array_position(values, band[field]) == index + 1)
+
+
 def match_bands(layouts: DataFrame, band_ids: DataFrame) -> DataFrame:
     """Compare each layout's bands with the stored ones, a fixed list of labels and ids.
 
@@ -53,9 +62,6 @@ def match_bands(layouts: DataFrame, band_ids: DataFrame) -> DataFrame:
     def stored_id(band: Column) -> Column:
         return F.try_element_at("stored", band.band_label)
 
-    def is_first_of_label(band: Column, index: Column) -> Column:
-        return F.array_position(labels, band.band_label) == index + 1
-
     def locate(band: Column) -> Column:
         return F.struct(band.header_position.alias("position"), stored_id(band).alias("band_id"))
 
@@ -63,7 +69,7 @@ def match_bands(layouts: DataFrame, band_ids: DataFrame) -> DataFrame:
         *LAYOUT,
         F.filter("bands", lambda band: stored_id(band).isNull()).alias("unmatched"),
         F.array_except(F.map_keys("stored"), labels).alias("lacking"),
-        F.transform(F.filter("bands", is_first_of_label), locate).alias("band_columns"),
+        F.transform(first_bands("band_label"), locate).alias("band_columns"),
     )
 
 
@@ -81,6 +87,38 @@ def split_lines(lines: DataFrame, layouts: DataFrame, texts: Iterable[str]) -> D
     return _computed_once(split, **{name: field_text(field_at(positions[name])) for name in texts})
 
 
+def packed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines as packed rows (see ``waitmart.sources.extracts``) with the cells of a landed table.
+
+    ``bad_cells`` counts the unreadable numbers under all band headers, whether landed or not.
+    """
+    labels = text_array(band_of_column(name).label for name in LANDED_BAND_COLUMNS)
+    landed = F.transform(labels, lambda label: F.get(
+        "bands.header_position", F.array_position("bands.band_label", label).cast("int") - 1
+    ))
+    layouts = file_layouts(files).join(files.drop("header_line"), "file_name").select(
+        *LAYOUT, "landed_at", landed.alias("landed"),
+        F.array_except(first_bands("source_column").header_position, landed).alias("others"),
+    )
+
+    def cells(positions: str) -> Column:
+        return F.transform(positions, lambda position: field_text(field_at(position)))
+
+    split = split_lines(lines, broadcast_if_small(layouts), EXTRACT_HEADERS)
+    return split.withColumn("cells", cells("landed")).select(
+        F.col("line_id").alias("row_id"), "file_name", "landed_at", *EXTRACT_HEADERS, "cells",
+        F.when(F.col("fields").isNull(), F.col("line_text")).alias("malformed_line"),
+        bad_cell_count(F.concat("cells", cells("others"))).alias("bad_cells"),
+    )
+
+
+def as_landed(packed: DataFrame) -> DataFrame:
+    """The well-formed ``packed_lines``, with the columns of ``extract_rows``."""
+    cells = (f"cells[{index}] AS {name}" for index, name in enumerate(LANDED_BAND_COLUMNS))
+    sound = packed.where(F.col("malformed_line").isNull())
+    return sound.selectExpr("row_id", "file_name", "landed_at", *EXTRACT_HEADERS, *cells)
+
+
 def field_at(position: Column) -> Column:
     """The raw field of a split line at a position."""
     return F.get("fields", position - 1)

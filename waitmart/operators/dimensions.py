@@ -46,15 +46,15 @@ EXTRACT_DIMENSIONS = (PROVIDERS, COMMISSIONERS, TREATMENT_FUNCTIONS)
 
 
 def unseen_members(
-    rows: DataFrame, dimension: Dimension, stored: DataFrame, file_order: str
+    rows: DataFrame, dimension: Dimension, stored: DataFrame, file_order: str, origin: str
 ) -> DataFrame:
-    """The codes that ``stored`` lacks, each described by its first row, and that row's file."""
+    """The codes that ``stored`` lacks, each described by its first row, with its ``origin``."""
     code, name, *parents = dimension.fields
     members = rows.withColumns({column: F.col(field) for column, field in dimension.fields.items()})
     if dimension.placeholder:
         members = members.withColumn(name, F.coalesce(name, F.lit(dimension.placeholder)))
     named = members.dropna(subset=[code, name])
-    firsts = first_rows(named, code, [file_order, "row_id"], [name, *parents, "file_name"])
+    firsts = first_rows(named, [code], [file_order, "row_id"], [name, *parents, origin])
     return firsts.join(stored, code, "left_anti")
 
 
@@ -82,6 +82,8 @@ def region_dimensions(lookup: DataFrame) -> dict[str, DataFrame]:
     complete = lookup.dropna(subset=["icb_code", "icb_name", "region_code", "region_name"])
     order = ["object_id"]
     return {
-        "dim_regions": first_rows(complete, "region_code", order, ["region_name"]),
-        "dim_icb_region_map": first_rows(complete, "icb_code", order, ["icb_name", "region_code"]),
+        "dim_regions": first_rows(complete, ["region_code"], order, ["region_name"]),
+        "dim_icb_region_map": first_rows(
+            complete, ["icb_code"], order, ["icb_name", "region_code"]
+        ),
     }

@@ -67,7 +67,7 @@ def screen(rows: DataFrame, files: list[ExtractFile]) -> DataFrame:
     reason = (
         F.when(F.col("malformed_line").isNotNull(), "malformed_line")
         .when(is_total_row(), "total_row")
-        .when(~row_month().eqNullSafe(F.col("period_date")), "not_of_month")
+        .when(F.coalesce(row_month() != F.col("period_date"), F.lit(True)), "not_of_month")
         .when(_missing_fields() > 0, "missing_field")
     )
     return with_file_month(rows, files).withColumn("reason", reason)
@@ -78,14 +78,23 @@ def is_dropped() -> Column:
     return F.col("reason").eqNullSafe("total_row")
 
 
+def is_rejected() -> Column:
+    return F.col("reason").isNotNull() & ~is_dropped()
+
+
+def bad_cell_count(cells: Column) -> Column:
+    """How many of a row's cells are filled with something other than a count."""
+    return F.size(F.filter(F.array_remove(cells, "0"), is_bad_count))
+
+
 def repeated_lists(screened: DataFrame) -> DataFrame:
     """The waiting lists that stand on several otherwise sound rows of one file."""
     return repeated_keys(screened.where(F.col("reason").isNull()), _KEY_IN_FILE, "row_id")
 
 
 def reject_repeats(screened: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The screened rows less the totals, with a reason also on a repeated list's later rows."""
-    rows = look_up(screened.where(~is_dropped()), "row_id", (repeated, _KEY_IN_FILE))
+    """The screened rows, with a reason also on a repeated list's later rows."""
+    rows = look_up(screened, "row_id", (repeated, _KEY_IN_FILE))
     reason = F.coalesce("reason", F.when(is_repeat("row_id"), "repeated_key"))
     return rows.withColumn("reason", reason)
 
@@ -96,7 +105,7 @@ def with_broken_rules(rows: DataFrame, cells: Column) -> DataFrame:
         "unreadable_period": _how_many([row_month().isNull()]),
         "missing_field": _missing_fields(),
         "too_long": _how_many(F.length(field) > width for field, width in FIELD_WIDTHS.items()),
-        "bad_count": F.size(F.filter(F.array_remove(cells, "0"), is_bad_count)),
+        "bad_count": bad_cell_count(cells),
     }
     broken = F.map_filter(F.map_from_arrays(text_array(offences), "reasons"), lambda _, n: n > 0)
     counted = rows.withColumn("reasons", F.array(*offences.values()))

@@ -14,11 +14,11 @@ from waitmart.sources.schemas import FACT_KEY, LIST_KEY
 
 
 def first_rows(
-    rows: DataFrame, key: str, order: Sequence[str | Column], columns: Sequence[str]
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], columns: Sequence[str]
 ) -> DataFrame:
     """One row per key, with ``columns`` all taken from its first row, nulls included."""
     first = F.min_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(key).agg(first.alias("first")).select(key, "first.*")
+    return rows.groupBy(*key).agg(first.alias("first")).select(*key, "first.*")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

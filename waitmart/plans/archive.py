@@ -1,9 +1,12 @@
 """Older monthly files, whose column order, quoting and week bands differ from one to the next.
 
-``source`` is the folder that holds ``archive_files`` (one header line per file) and
-``archive_lines``. The warehouse is expected in the same folder unless another is given.
+``source`` is a folder that holds ``archive_files`` (one header line per file) and
+``archive_lines``, or else the CSV files themselves. The warehouse is expected in the same folder
+unless another is given.
 """
 
+from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +16,12 @@ from waitmart.functions.cells import patients_in
 from waitmart.functions.csv_text import is_filled, unquoted
 from waitmart.operators.csv_lines import LAYOUT, field_at, file_layouts, match_bands, split_lines
 from waitmart.operators.dimensions import band_ids
-from waitmart.operators.extract_rows import is_full_extract, is_total_row, list_key, row_month
+from waitmart.operators.extract_rows import is_total_row, list_key, row_month
 from waitmart.operators.joins import broadcast_if_small
 from waitmart.plans.mart import Location, Mart, open_mart
 from waitmart.rules import BREACH_WEEKS
-from waitmart.session import run_together, spread
-from waitmart.sources.landing import read_landed
+from waitmart.session import run_together
+from waitmart.sources.archives import Archive
 from waitmart.sources.schemas import EXTRACT_HEADERS, EXTRACT_LIST_KEY, LIST_KEY
 from waitmart.sources.store import output_store
 
@@ -34,10 +37,11 @@ def csv_read_by_header(spark: SparkSession, source: str, output: str | None = No
     One pass stores the lines that fit their header as ``parsed_lines``, and the others, with their
     text, as ``malformed_lines``. The result lists both; a malformed line has only nulls.
     """
-    layouts = file_layouts(_full_extracts(spark, source)).select(
+    archive = Archive(spark, source)
+    layouts = file_layouts(archive.full_extracts()).select(
         *LAYOUT, F.col("bands.header_position").alias("band_positions")
     )
-    lines = split_lines(_lines(spark, source), broadcast_if_small(layouts), EXTRACT_HEADERS)
+    lines = split_lines(archive.lines(), broadcast_if_small(layouts), EXTRACT_HEADERS)
     well_formed = F.col("fields").isNotNull()
     filled = F.filter("band_positions", lambda position: is_filled(field_at(position)))
     read = lines.withColumns({
@@ -61,7 +65,7 @@ def week_bands_from_headers(
     spark: SparkSession, source: str, warehouse: Location | None = None
 ) -> DataFrame:
     """The week bands that each file's header declares, with their stored ids if they have any."""
-    layouts = file_layouts(read_landed(spark, source, "archive_files"))
+    layouts = file_layouts(Archive(spark, source).files())
     bands = layouts.select("file_name", F.inline("bands"))
     stored = band_ids(open_mart(spark, warehouse or source).bands)
     breach_flag = (F.col("band_lower") >= BREACH_WEEKS).alias("breach_flag")
@@ -75,9 +79,10 @@ def band_header_drift(
 
     Only the lines of files that have an unparsable or unknown band are parsed.
     """
-    layouts = _matched_layouts(spark, source, open_mart(spark, warehouse or source))
+    archive = Archive(spark, source)
+    layouts = _matched_layouts(archive, open_mart(spark, warehouse or source))
     drifted = layouts.where(F.size("unmatched") > 0).select(*LAYOUT, "unmatched")
-    lines = split_lines(_lines(spark, source), drifted, ["treatment_function_code"])
+    lines = split_lines(archive.lines(), drifted, ["treatment_function_code"])
 
     def unmatched(rows: DataFrame, patients: Column) -> DataFrame:
         return rows.select("*", F.inline("unmatched")).select(
@@ -106,24 +111,12 @@ def archive_backfill(
     ``set_aside_lines``, the malformed and incomplete lines with their text.
     """
     mart = open_mart(spark, warehouse or source)
-    layouts, months = run_together(
-        spark, [partial(_matched_layouts, spark, source, mart), mart.list_months]
+    archive = Archive(spark, source)
+    (accepted_files, refused_files), months = run_together(
+        spark, [partial(vetted_layouts, archive, mart), mart.list_months]
     )
-    is_refused = F.size("unmatched") > 0
-    refused_files = layouts.where(is_refused).select(
-        "file_name", F.col("unmatched.source_column").alias("headers_at_fault")
-    )
-    accepted_files = layouts.where(~is_refused).select(*LAYOUT, "band_columns")
-
+    lines = lines_to_backfill(archive, accepted_files, months, ["period_text", *EXTRACT_LIST_KEY])
     is_sound = F.col("reason").isNull()
-    is_stored = F.col("period_date").isin(months)
-    lines = (
-        split_lines(_lines(spark, source), accepted_files, ["period_text", *EXTRACT_LIST_KEY])
-        .where(~is_total_row())
-        .withColumn("period_date", row_month())
-        .withColumn("reason", _fault())
-        .where(~(is_sound & is_stored))
-    )
 
     store = output_store(spark, output, "backfill")
     write_lines = partial(
@@ -137,17 +130,32 @@ def archive_backfill(
     return store.read("staged_facts")
 
 
-def _lines(spark: SparkSession, source: str) -> DataFrame:
-    return spread(read_landed(spark, source, "archive_lines"), "line_id")
+def vetted_layouts(archive: Archive, mart: Mart) -> tuple[DataFrame, DataFrame]:
+    """The layouts of the files whose bands are all stored, and the others' ``headers_at_fault``."""
+    layouts, is_refused = _matched_layouts(archive, mart), F.size("unmatched") > 0
+    at_fault = F.col("unmatched.source_column").alias("headers_at_fault")
+    return (
+        layouts.where(~is_refused).select(*LAYOUT, "band_columns"),
+        layouts.where(is_refused).select("file_name", at_fault),
+    )
 
 
-def _full_extracts(spark: SparkSession, source: str) -> DataFrame:
-    return read_landed(spark, source, "archive_files").where(is_full_extract())
+def lines_to_backfill(
+    archive: Archive, layouts: DataFrame, stored: list[date], texts: Iterable[str]
+) -> DataFrame:
+    """The split detail lines of months that are not stored, and those that a ``reason`` rules out."""
+    return (
+        split_lines(archive.lines(), layouts, texts)
+        .where(~is_total_row())
+        .withColumn("period_date", row_month())
+        .withColumn("reason", _fault())
+        .where(F.col("reason").isNotNull() | ~F.col("period_date").isin(stored))
+    )
 
 
-def _matched_layouts(spark: SparkSession, source: str, mart: Mart) -> DataFrame:
+def _matched_layouts(archive: Archive, mart: Mart) -> DataFrame:
     stored = band_ids(mart.warehouse.read("dim_weeks_bands"))
-    return broadcast_if_small(match_bands(file_layouts(_full_extracts(spark, source)), stored))
+    return broadcast_if_small(match_bands(file_layouts(archive.full_extracts()), stored))
 
 
 def _fault() -> Column:

@@ -12,15 +12,19 @@ def _fields(line: str) -> str:
         FOR field IN regexp_extract_all(',' || {line}, ',{_FIELD}', 1)] END"""
 
 
+_HEADERS = """[
+    if(regexp_full_match(h, '"(?:[^"]|"")*"'), replace(h[2:-2], '""', '"'), replace(h, '"', ''))
+    FOR h IN regexp_extract_all(
+        ',' || regexp_replace(header_line, '^' || chr(65279), ''), ',((?:"[^"]*"?|[^,"]+)*)', 1)]"""
+
 _TEXTS = ", ".join(
     f"first(content ORDER BY header_position) FILTER (header = '{header}') AS {field}"
     for field, header in EXTRACT_HEADERS.items()
 )
 
-_PARSED = f"""
+PARSED = f"""
 WITH files AS (
-    SELECT file_name, {_fields("regexp_replace(header_line, '^' || chr(65279), '')")} AS headers
-    FROM archive_files
+    SELECT file_name, {_HEADERS} AS headers FROM archive_files
 ), headers AS (
     SELECT file_name, unnest(headers) AS header,
            generate_subscripts(headers, 1)::INT AS header_position
@@ -49,16 +53,16 @@ WITH files AS (
     FROM contents GROUP BY line_id
 )"""
 
-CSV_READ_BY_HEADER = f"""{_PARSED}
+CSV_READ_BY_HEADER = f"""{PARSED}
 SELECT line_id, file_name, well_formed, records.* EXCLUDE (line_id)
 FROM lines LEFT JOIN records USING (line_id)"""
 
-WEEK_BANDS_FROM_HEADERS = f"""{_PARSED}
+WEEK_BANDS_FROM_HEADERS = f"""{PARSED}
 SELECT file_name, header_position, header AS source_column, band_label, low AS band_lower,
        high AS band_upper, low >= 18 AS breach_flag, band_id
 FROM bands"""
 
-BAND_HEADER_DRIFT = f"""{_PARSED}, column_sums AS (
+BAND_HEADER_DRIFT = f"""{PARSED}, column_sums AS (
     SELECT file_name, header_position, sum({count('content')}) AS patients
     FROM contents JOIN records USING (line_id)
     WHERE treatment_function_code IS DISTINCT FROM 'C_999' GROUP BY ALL
@@ -73,7 +77,7 @@ WHERE band_id IS NULL AND {IS_FULL_EXTRACT} GROUP BY ALL
 UNION ALL
 SELECT file_name, 'missing', band, 0 FROM lacking WHERE {IS_FULL_EXTRACT}"""
 
-ARCHIVE_BACKFILL = f"""{_PARSED}, usable_bands AS (
+ARCHIVE_BACKFILL = f"""{PARSED}, usable_bands AS (
     SELECT file_name, band_id, min(header_position) AS header_position FROM bands
     WHERE file_name NOT IN (SELECT file_name FROM bands WHERE band_id IS NULL) GROUP BY ALL
 ), long_rows AS (

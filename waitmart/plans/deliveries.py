@@ -1,7 +1,7 @@
 """Looking into landed extracts before they are loaded.
 
-``source`` is the folder that holds the ``extract_rows`` table. The warehouse to compare with is
-expected in the same folder unless another is given.
+``source`` is a folder that holds the ``extract_rows`` table or else the CSV extracts themselves, or
+a frame of such rows. The warehouse to compare with is expected in that folder unless it is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from waitmart.functions.cells import patients_in
 from waitmart.operators.blocks import group_in_blocks, per_slot, ungroup_blocks
+from waitmart.operators.csv_lines import as_landed, packed_lines
 from waitmart.operators.dimensions import PROVIDERS, band_ids
 from waitmart.operators.extract_rows import (
     band_counts,
     full_extract_details,
     is_full_extract,
+    is_rejected,
     is_total_row,
     list_key,
     reject_repeats,
@@ -30,19 +32,22 @@ from waitmart.operators.totals import sums_of
 from waitmart.plans.loading import first_deliveries, redeliveries
 from waitmart.plans.mart import Location, open_mart
 from waitmart.session import run_together, spread
-from waitmart.sources.extracts import TableExtracts, pack_cells
+from waitmart.sources.extracts import ExtractFile, Extracts, TableExtracts, pack_cells
 from waitmart.sources.landing import read_landed
+from waitmart.sources.raw_folder import csv_in_place_of
 from waitmart.sources.schemas import EXTRACT_LIST_KEY, FACT_KEY, LANDED_BAND_COLUMNS, LIST_KEY
 from waitmart.sources.scratch import checkpointed
-from waitmart.sources.store import output_store
+from waitmart.sources.store import TableStore, output_store
+
+Source = str | DataFrame
 
 
 def extract_file_inventory(
-    spark: SparkSession, source: str, warehouse: Location | None = None
+    spark: SparkSession, source: Source, warehouse: Location | None = None
 ) -> DataFrame:
     """Each landed file with its month, showing which are misnamed, mixed or stored already."""
     # Files have few different period texts, so only those are parsed.
-    texts = _landed(spark, source).groupBy("file_name", "period_text").agg(
+    texts = landed_rows(source, spark).groupBy("file_name", "period_text").agg(
         F.min("row_id").alias("first_row"), F.count("*").alias("rows")
     ).withColumn("month", row_month())
     files = texts.groupBy("file_name").agg(
@@ -59,10 +64,10 @@ def extract_file_inventory(
 
 
 def extract_unpivot(
-    spark: SparkSession, source: str, warehouse: Location | None = None
+    spark: SparkSession, source: Source, warehouse: Location | None = None
 ) -> DataFrame:
     """The wide rows of all files, less the total rows, as one long row per positive band cell."""
-    rows, bands = pack_cells(_landed(spark, source).where(~is_total_row()))
+    rows, bands = pack_cells(landed_rows(source, spark).where(~is_total_row()))
     cells = unpivot(rows, bands, "row_id", row_month().alias("period_date"), *list_key())
     ids = band_ids(open_mart(spark, warehouse or source).bands)
     return cells.join(ids, "band_label", "left").select(
@@ -71,39 +76,46 @@ def extract_unpivot(
 
 
 def extract_row_validation(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Test every row against the warehouse's column rules, and list each rule that a row breaks.
 
     Every row is written once and unchanged, to ``passed_rows`` or, with its ``reasons``, to
     ``quarantined_rows``.
     """
-    rows, store = _landed(spark, source), output_store(spark, output, "validation")
+    store = output_store(spark, output, "validation")
+    broken_rules = write_validation(landed_rows(source, spark), store)
+    store.publish()
+    return broken_rules
+
+
+def write_validation(rows: DataFrame, store: TableStore) -> DataFrame:
+    """Write the tables of ``extract_row_validation``, and give its result."""
     cells = F.expr(f"array({', '.join(LANDED_BAND_COLUMNS)})")
     store.split(
         with_broken_rules(spread(rows, "row_id"), cells),
         F.when(F.col("reasons").isNull(), "passed_rows").otherwise("quarantined_rows"),
         {"passed_rows": rows.columns, "quarantined_rows": [*rows.columns, "reasons"]},
     )
-    store.publish()
     return store.read("quarantined_rows").select(
         "row_id", "file_name", F.explode("reasons").alias("rule", "field_count")
     ).select("row_id", "rule", "file_name", "field_count")
 
 
-def extract_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
+def extract_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Waiting lists delivered more than once for a month, within one file or across files."""
-    rows, _ = pack_cells(full_extract_details(_landed(spark, source)))
+    rows, _ = pack_cells(full_extract_details(landed_rows(source, spark)))
     key = ("period_date", *EXTRACT_LIST_KEY)
-    # Comparing rows by a 64-bit digest of their counts keeps the cells out of the shuffle.
-    digest = F.xxhash64(F.transform("cells", patients_in))
+    # As one text that leaves zeros blank, a row's counts add little to the shuffle.
+    digits = F.transform("cells", lambda cell: F.ltrim(patients_in(cell).cast("string"), F.lit("0")))
+    counts = F.rtrim(F.array_join(digits, ","), F.lit(","))
     per_file = (
-        rows.withColumns({"period_date": row_month(), "digest": digest})
+        rows.withColumns({"period_date": row_month(), "counts": counts})
         .where(F.col("period_date").isNotNull())
         .groupBy(*key, "file_name")
         .agg(
             F.count("*").alias("rows"), F.min("row_id").alias("first_row"),
-            F.min("digest").alias("low"), F.max("digest").alias("high"),
+            F.min("counts").alias("low"), F.max("counts").alias("high"),
         )
     )
     return per_file.groupBy(*key).agg(
@@ -114,9 +126,9 @@ def extract_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
     ).where(F.col("row_count") > 1)
 
 
-def total_row_removal(spark: SparkSession, source: str) -> DataFrame:
+def total_row_removal(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows and patients dropping the total rows removes. A sound file halves."""
-    rows, _ = pack_cells(_landed(spark, source))
+    rows, _ = pack_cells(landed_rows(source, spark))
     is_total, patients, once = F.col("is_total"), F.col("patient_count"), F.col("band_index") == 0
     cells = band_counts(rows, "file_name", is_total_row().alias("is_total"))
     files = cells.groupBy("file_name").agg(
@@ -129,9 +141,9 @@ def total_row_removal(spark: SparkSession, source: str) -> DataFrame:
     return files.withColumn("inflation_factor", inflation)
 
 
-def total_row_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def total_row_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The groups whose total row is missing, alone, or not the sum of their specialties."""
-    rows, _ = pack_cells(_landed(spark, source))
+    rows, _ = pack_cells(landed_rows(source, spark))
     group = ("file_name", "provider_org_code", "commissioner_org_code", "rtt_part_type")
     is_total, patients = F.col("is_total"), F.col("patient_count")
     cells = band_counts(rows, *group, is_total_row().alias("is_total"))
@@ -158,14 +170,14 @@ def total_row_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def provider_attribute_drift(
-    spark: SparkSession, source: str, warehouse: Location | None = None
+    spark: SparkSession, source: Source, warehouse: Location | None = None
 ) -> DataFrame:
     """Stored providers whose name or parent reads differently in their newest extract.
 
     The load keeps a provider as first seen, so a move to another care board shows only here.
     """
     code, *attributes = PROVIDERS.fields
-    rows = full_extract_details(_landed(spark, source)).select(
+    rows = full_extract_details(landed_rows(source, spark)).select(
         "file_name",
         "row_id",
         row_month().alias("period_date"),
@@ -174,7 +186,7 @@ def provider_attribute_drift(
     )
     newest = first_rows(
         rows.dropna(subset=["period_date", "delivered_provider_name"]),
-        code,
+        [code],
         [-F.unix_date("period_date"), "file_name", "row_id"],
         ["period_date", *(f"delivered_{name}" for name in attributes)],
     )
@@ -195,30 +207,35 @@ def provider_attribute_drift(
 
 
 def load_rejection_summary(
-    spark: SparkSession, source: str, warehouse: Location | None = None
+    spark: SparkSession, source: Source, warehouse: Location | None = None
 ) -> DataFrame:
     """The rows and patients that the next load would reject, per file and reason.
 
     Nothing is loaded, so there is still time to ask the sender for a corrected file.
     """
     mart = open_mart(spark, warehouse or source)
-    extracts = TableExtracts.landed_in(spark, source)
+    extracts = TableExtracts(landed_rows(source, spark))
     files = first_deliveries(*run_together(spark, [extracts.files, mart.list_months]))
+    return rejections(extracts, files)
+
+
+def rejections(extracts: Extracts, files: list[ExtractFile]) -> DataFrame:
+    """The rows and patients that a load of these files would reject, per file and reason."""
     screened = screen(extracts.rows(files), files)
     judged = reject_repeats(screened, checkpointed(repeated_lists(screened)))
     keys = ("file_name", "period_date", "reason")
-    return band_counts(judged.dropna(subset="reason"), *keys).groupBy(*keys).agg(
+    return band_counts(judged.where(is_rejected()), *keys).groupBy(*keys).agg(
         F.count_if(F.col("band_index") == 0).alias("rejected_rows"),
         F.sum("patient_count").alias("rejected_patients"),
     )
 
 
 def redelivered_month_diff(
-    spark: SparkSession, source: str, warehouse: Location | None = None
+    spark: SparkSession, source: Source, warehouse: Location | None = None
 ) -> DataFrame:
     """Where a redelivered file differs from its stored month: what skipping it would lose."""
     mart = open_mart(spark, warehouse or source)
-    extracts = TableExtracts.landed_in(spark, source)
+    extracts = TableExtracts(landed_rows(source, spark))
     revised = redeliveries(*run_together(spark, [extracts.files, mart.list_months]))
     rows = with_file_month(extracts.rows(revised), revised)
     rows = rows.where(~is_total_row() & (row_month() == F.col("period_date")))
@@ -240,5 +257,10 @@ def redelivered_month_diff(
     return compared.where(F.col("stored_patients") != F.col("delivered_patients"))
 
 
-def _landed(spark: SparkSession, source: str) -> DataFrame:
+def landed_rows(source: Source, spark: SparkSession) -> DataFrame:
+    """The rows of a source, with the columns of ``extract_rows``."""
+    if isinstance(source, DataFrame):
+        return source
+    if folder := csv_in_place_of(spark, source, "extract_rows"):
+        return as_landed(packed_lines(folder.header_table(), folder.line_table(checkpointed)))
     return read_landed(spark, source, "extract_rows")

@@ -23,7 +23,6 @@ from waitmart.plans.month_writer import (
     COUNT_COLUMNS,
     FileCounts,
     add_unseen_members,
-    holds_edition,
     seed_bands,
     write_months,
 )
@@ -32,7 +31,7 @@ from waitmart.sources.extracts import CsvExtracts, ExtractFile, Extracts, TableE
 from waitmart.sources.landing import CsvDialect, read_landed
 from waitmart.sources.schemas import STAR_TABLES
 from waitmart.sources.scratch import fresh_location
-from waitmart.sources.warehouse import Warehouse, warehouse_to_change
+from waitmart.sources.warehouse import MonthSize, Warehouse, warehouse_to_change
 
 
 def load_folder(
@@ -43,19 +42,27 @@ def load_folder(
 
 
 def load_new_months(
-    warehouse: Warehouse, extracts: Extracts, months_per_step: int = 12
+    warehouse: Warehouse, extracts: Extracts, months_per_step: int = 12, ledger: str | None = None
 ) -> DataFrame:
     """Load each month that is not stored yet from its first file, and give one row per file.
 
-    A file's status is ``unreadable`` (its first row names no month), ``skipped`` (the month is
-    stored), ``repeated`` (an earlier file has the month) or ``loaded``. If none is loaded, nothing
+    A file's status is ``unreadable`` (its first row names no month), ``skipped`` (the month has
+    facts), ``repeated`` (an earlier file has the month) or ``loaded``. If none is loaded, nothing
     is written. A long backlog is published in steps, so that a failure undoes one at most.
+
+    A file that gave no facts is tried again next time, so that it can be corrected. To load every
+    month only once instead, name a ``ledger``: a note of the warehouse that lists those months.
     """
     warehouse.create_missing_tables()
-    files, stored = run_together(warehouse.spark, [extracts.files, warehouse.month_sizes])
-    added = {}
-    for step in batched(first_deliveries(files, stored), months_per_step):
+    files, sizes = run_together(warehouse.spark, [extracts.files, warehouse.month_sizes])
+    entered = warehouse.notes.setdefault(ledger, []) if ledger else []
+    stored = {*sizes, *map(date.fromisoformat, entered)}
+    due, added = first_deliveries(files, stored), {}
+    if due:
+        seed_bands(warehouse, extracts.bands(due))
+    for step in batched(due, months_per_step):
         added |= write_months(warehouse, extracts, list(step))
+        entered.extend(file.month.isoformat() for file in step)
         warehouse.publish()
 
     def status(file: ExtractFile) -> str:
@@ -73,18 +80,14 @@ def load_new_months(
 
 
 def replace_redelivered_months(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
-    """Replace each stored month that has a redelivery, and give all months' old and new sizes.
-
-    A month that was written from this very edition of its file is left as it is.
-    """
+    """Replace each stored month that has a redelivery, and give all months' old and new sizes."""
     files, before = run_together(warehouse.spark, [extracts.files, warehouse.month_sizes])
     revised = redeliveries(files, before)
-    changed = [file for file in revised if not holds_edition(warehouse, file)]
-    if write_months(warehouse, extracts, changed):
+    if write_months(warehouse, extracts, revised):
         warehouse.publish()
 
     replaced, after = {file.month for file in revised}, warehouse.month_sizes()
-    sizes = ((month, old, after[month]) for month, old in before.items())
+    sizes = ((month, old, after.get(month, MonthSize())) for month, old in before.items())
     return small_frame(
         warehouse.spark,
         [
@@ -104,7 +107,7 @@ def build_warehouse(warehouse: Warehouse, extracts: Extracts, lookup: DataFrame)
 
     def write_extracts() -> None:
         files = first_deliveries(extracts.files(), stored=())
-        seed_bands(warehouse, extracts.bands(files[:1]))
+        seed_bands(warehouse, extracts.bands(files))
         write_months(warehouse, extracts, files)
 
     write_regions = partial(warehouse.replace, **dimensions.region_dimensions(lookup))

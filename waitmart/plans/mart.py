@@ -74,15 +74,6 @@ class Mart:
         rows = [(month,) for month in self._recorded_months]
         return small_frame(self.warehouse.spark, rows, "period_date date")
 
-    @cached_property
-    def month_editions(self) -> dict[str, list[str]]:
-        """For each month that is on record, its folders, which change whenever its facts do."""
-        parts, folder = self.warehouse.tables["fact_waits"].parts, self.warehouse.folder
-        return {
-            month: [folder.path_of(part.path) for part in parts if month in part.months]
-            for month in map(date.isoformat, self._recorded_months or [])
-        }
-
     @cached_property
     def is_latest(self) -> Column:
         """Whether a fact is of the last month that has any. As a filter, it reaches the scan."""
@@ -146,7 +137,7 @@ class Mart:
         if recorded is None or self._part_types is not None:
             return None
         last = self._as_of or date.max
-        return [month for month, size in recorded.items() if size.rows and month <= last]
+        return [month for month in recorded if month <= last]
 
     def _with_waits(self, waits: DataFrame) -> "Mart":
         mart = copy.copy(self)

@@ -1,7 +1,8 @@
 """Turning chosen extract files into stored months: the step that all kinds of load share.
 
 All files are parsed and screened together, once, into a staged table from which each later step
-reads only its own columns. While few keys repeat, band cells are never shuffled.
+reads only its own columns. Band cells are shuffled only if very many keys repeat, and then only
+those of the rows concerned.
 """
 
 import logging
@@ -23,7 +24,9 @@ from waitmart.operators.dimensions import (
     unseen_members,
 )
 from waitmart.operators.extract_rows import (
+    bad_cell_count,
     is_dropped,
+    is_rejected,
     list_key,
     reject_repeats,
     repeated_lists,
@@ -34,7 +37,7 @@ from waitmart.session import run_together, small_frame
 from waitmart.sources.extracts import ExtractFile, Extracts
 from waitmart.sources.schemas import EXTRACT_HEADERS
 from waitmart.sources.scratch import Stage, checkpointed, staging
-from waitmart.sources.warehouse import Warehouse
+from waitmart.sources.warehouse import MonthSize, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -63,21 +66,12 @@ def write_months(
     """
     if not files:
         return {}
-    seed_bands(warehouse, extracts.bands(files[:1]))
     screened = screen(extracts.rows(files), files)
     # Total rows are about half of a file, and only their number matters.
     needed_cells = F.when(~is_dropped(), F.col("cells"))
     with staging(warehouse.spark) as stage:
         rows = stage(screened.withColumn("cells", needed_cells))
-        added = _write_rows(warehouse, files, rows, extracts.bands(files), stage)
-    _record_load(warehouse, added)
-    return added
-
-
-def holds_edition(warehouse: Warehouse, file: ExtractFile) -> bool:
-    """Whether the file's month was written from this very file, unchanged since."""
-    origins = warehouse.notes.get("month_origins", {})
-    return origins.get(file.month.isoformat()) == [file.name, file.edition]
+        return _write_rows(warehouse, files, rows, extracts.bands(files), stage)
 
 
 def seed_bands(warehouse: Warehouse, bands: list[Band]) -> None:
@@ -87,15 +81,16 @@ def seed_bands(warehouse: Warehouse, bands: list[Band]) -> None:
 
 
 def add_unseen_members(
-    warehouse: Warehouse, dimension: Dimension, rows: DataFrame, file_order: str
+    warehouse: Warehouse, dimension: Dimension, rows: DataFrame, file_order: str,
+    origin: str = "file_name",
 ) -> tuple[DataFrame, Counter]:
-    """Append a dimension's unseen codes. Gives them as stored, and how many each file brought."""
+    """Append a dimension's unseen codes. Gives them as stored, and their number per ``origin``."""
     stored = warehouse.read(dimension.table)
-    unseen = checkpointed(unseen_members(rows, dimension, stored, file_order))
-    per_file = _rows_per_file(unseen)
-    log.info("adding %d rows to %s", per_file.total(), dimension.table)
-    added = warehouse.add_members(dimension.table, unseen) if per_file else stored.limit(0)
-    return added, per_file
+    unseen = checkpointed(unseen_members(rows, dimension, stored, file_order, origin))
+    brought = Counter(dict(unseen.groupBy(origin).count().collect()))
+    log.info("adding %d rows to %s", brought.total(), dimension.table)
+    added = warehouse.add_members(dimension.table, unseen) if brought else stored.limit(0)
+    return added, brought
 
 
 def _write_rows(
@@ -108,8 +103,7 @@ def _write_rows(
     # Dimensions first. A repeated row has the codes of an earlier one, so they need not await the
     # search for repeats.
     sound = rows.where(reason.isNull())
-    tallies, repeated, *new_members = run_together(spark, [
-        rows.groupBy("file_name").agg(F.count("*"), F.count_if(is_dropped())).collect,
+    repeated, *new_members = run_together(spark, [
         partial(stage, repeated_lists(rows)),
         *(
             partial(add_unseen_members, warehouse, dimension, sound, "file_order")
@@ -121,34 +115,40 @@ def _write_rows(
     judged = reject_repeats(rows, repeated)
     cells = unpivot(judged.where(reason.isNull()), bands, "period_date", *list_key())
     facts = cells.join(band_ids(warehouse.lookup("dim_weeks_bands")), "band_label")
-    rejected, *_ = run_together(spark, [
-        partial(_keep_rejected_rows, warehouse, judged.where(reason.isNotNull()), bands, months),
+    per_file = judged.groupBy("file_name").agg(
+        F.count("*"), F.count_if(is_dropped()), F.count_if(is_rejected()),
+        F.sum(F.when(reason.isNull(), bad_cell_count(F.col("cells"))).otherwise(0)),
+    )
+    tallies, *_ = run_together(spark, [
+        per_file.collect,
+        partial(_keep_rejected_rows, warehouse, judged.where(is_rejected()), bands, months),
         partial(warehouse.store_facts, facts, months),
         partial(_keep_unmatched_cells, warehouse, cells, bands, months),
     ])
 
-    read_and_dropped = {name: counts for name, *counts in tallies}
+    row_counts = {name: counts for name, *counts, _ in tallies}
     sizes = warehouse.month_sizes()
-    return {
+    added = {
         file: FileCounts(
-            *read_and_dropped[file.name],
-            rejected[file.name],
-            sizes[file.month].rows,
-            *(per_file[file.name] for _, per_file in new_members),
+            *row_counts[file.name],
+            sizes.get(file.month, MonthSize()).rows,
+            *(brought[file.name] for _, brought in new_members),
         )
         for file in files
     }
+    _record_load(warehouse, added, bad_cells={name: bad for name, *_, bad in tallies})
+    return added
 
 
 def _keep_rejected_rows(
     warehouse: Warehouse, rows: DataFrame, bands: list[Band], months: list[date]
-) -> Counter:
+) -> None:
     cells = F.map_from_arrays(text_array(band.label for band in bands), "cells")
     rejected = rows.select(
         "period_date", "file_name", F.col("row_id").cast("string"), "reason", *EXTRACT_HEADERS,
         cells.alias("cells"), "malformed_line",
     )
-    return _rows_per_file(warehouse.replace_months("rejected_rows", rejected, months))
+    warehouse.replace_months("rejected_rows", rejected, months)
 
 
 def _keep_unmatched_cells(
@@ -164,18 +164,20 @@ def _keep_unmatched_cells(
         warehouse.replace_months("unmatched_cells", cells.where(label.isin(unknown)), months)
 
 
-def _record_load(warehouse: Warehouse, added: dict[ExtractFile, FileCounts]) -> None:
-    origins = warehouse.notes.setdefault("month_origins", {})
+def _record_load(
+    warehouse: Warehouse, added: dict[ExtractFile, FileCounts], bad_cells: dict[str, int]
+) -> None:
+    """Log each file's counts, and how many cells of its accepted rows held no readable number."""
     for file, counts in added.items():
         log.info("%s gives %s: %s", file.name, file.month, counts._asdict())
-        origins[file.month.isoformat()] = [file.name, file.edition]
+        if not counts.fact_rows:
+            log.warning("%s gives no facts; see rejected_rows", file.name)
     entries = small_frame(
         warehouse.spark,
-        [(file.name, file.edition, file.month, *counts) for file, counts in added.items()],
-        f"file_name string, edition string, period_date date, {COUNT_COLUMNS}",
+        [
+            (file.name, file.edition, file.month, *counts, bad_cells[file.name])
+            for file, counts in added.items()
+        ],
+        f"file_name string, edition string, period_date date, {COUNT_COLUMNS}, bad_cells bigint",
     )
     warehouse.append("load_log", entries.withColumn("loaded_at", F.current_timestamp()))
-
-
-def _rows_per_file(rows: DataFrame) -> Counter:
-    return Counter(dict(rows.groupBy("file_name").count().collect()))

@@ -1,6 +1,5 @@
 """Checks to run after a load, for faults that would quietly distort the reports."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waitmart.functions.periods import month_number
 from waitmart.functions.rates import rounded_breach_rate
-from waitmart.operators.joins import flag_found, look_up
+from waitmart.operators.joins import Lookup, flag_found, look_up
 from waitmart.operators.repeats import is_repeat, repeated_fact_keys
 from waitmart.operators.totals import row_counts
 from waitmart.plans.mart import Location, Mart, open_mart
@@ -136,12 +135,12 @@ def write_checks(
                 rate_range=_rate_range(_banded_totals(profile), plausible),
             )
 
-    without_region = check_providers_without_region(spark, mart)
-    run_together(spark, [
-        write_profile_checks,
-        partial(_write_duplicates, mart, store),
-        partial(store.replace, providers_without_region=without_region),
-    ])
+    write_listings = partial(
+        store.replace,
+        duplicate_facts=check_duplicate_facts(spark, mart),
+        providers_without_region=check_providers_without_region(spark, mart),
+    )
+    run_together(spark, [write_profile_checks, write_listings])
     store.replace(check_results=_results(store))
 
 
@@ -151,8 +150,9 @@ def fact_constraint_enforcement(
     """Apply the four foreign keys and the unique key, and list the facts that break one.
 
     Every fact is written once, to ``sound_facts`` or, with its first reason, to
-    ``quarantined_facts``. The offending keys are found beforehand by aggregation. They are few
-    even where a dimension is too large to broadcast, so whole facts are normally not shuffled.
+    ``quarantined_facts``. Before that, one pass finds the repeated keys and one the codes in use.
+    Whole facts are shuffled only if the offending keys are too many to broadcast, and then only
+    those that may offend.
     """
     mart = open_mart(spark, warehouse)
     store = output_store(spark, output, "constraints")
@@ -163,16 +163,21 @@ def fact_constraint_enforcement(
         "unknown_treatment_function": ("treatment_function_code", mart.specialties),
         "unknown_band": ("band_id", mart.bands),
     }
-    with_whole_key = facts.dropna(subset="commissioner_code")
-    offending = {FACT_KEY: repeated_fact_keys(with_whole_key).drop("duplicate_count")}
-    for fault, (key, dimension) in foreign_keys.items():
-        orphans = facts.select(key).distinct().join(dimension, key, "left_anti")
-        offending[(key,)] = orphans.withColumn(fault, F.lit(fault))
+    repeated = repeated_fact_keys(facts.dropna(subset="commissioner_code")).drop("duplicate_count")
+    keys = [key for key, _ in foreign_keys.values()]
+    in_use = facts.groupingSets([[key] for key in keys], *keys).agg(F.lit(True).alias("used"))
     reason = F.coalesce(*foreign_keys, F.when(is_repeat("fact_id"), "repeated_key"))
 
     with staging(spark) as stage:
-        staged = run_together(spark, (partial(stage, keys) for keys in offending.values()))
-        checked = look_up(spread(facts, "fact_id"), "fact_id", *zip(staged, offending))
+        repeated, in_use = run_together(spark, [partial(stage, repeated), partial(stage, in_use)])
+
+        def orphans(fault: str) -> Lookup:
+            key, dimension = foreign_keys[fault]
+            unknown = in_use.select(key).dropna().join(dimension, key, "left_anti")
+            return stage(unknown.withColumn(fault, F.lit(fault))), [key]
+
+        lookups = run_together(spark, (partial(orphans, fault) for fault in foreign_keys))
+        checked = look_up(spread(facts, "fact_id"), "fact_id", (repeated, FACT_KEY), *lookups)
         store.split(
             checked.withColumn("reason", reason),
             F.when(F.col("reason").isNull(), "sound_facts").otherwise("quarantined_facts"),
@@ -183,22 +188,6 @@ def fact_constraint_enforcement(
     return quarantined.select("fact_id", "period_date", "patient_count", "reason")
 
 
-def _write_duplicates(mart: Mart, store: TableStore) -> None:
-    """Search only the months that have changed since the last run: the month is part of the key."""
-    searched = store.notes.get("searched_for_duplicates", {})
-    unchanged = [
-        date.fromisoformat(month)
-        for month, edition in mart.month_editions.items()
-        if searched.get(month) == edition
-    ]
-    is_unchanged = F.col("period_date").isin(unchanged)
-    duplicates = repeated_fact_keys(mart.facts.where(~is_unchanged)).drop("first_of_key")
-    if unchanged:
-        duplicates = duplicates.union(store.read("duplicate_facts").where(is_unchanged))
-    store.replace(duplicate_facts=duplicates)
-    store.notes["searched_for_duplicates"] = mart.month_editions
-
-
 def _results(store: TableStore) -> DataFrame:
     """The findings of each check, counted from its stored rows."""
 

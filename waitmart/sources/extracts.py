@@ -11,7 +11,6 @@ from datetime import date
 from functools import cached_property, reduce
 from itertools import chain, islice
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,9 @@ from waitmart.functions.csv_text import BYTE_ORDER_MARK
 from waitmart.functions.periods import period_month
 from waitmart.rules import FULL_EXTRACT_SUFFIX
 from waitmart.session import small_frame, spread
-from waitmart.sources.files import Entry, Folder, literal_path
+from waitmart.sources.files import literal_path
 from waitmart.sources.landing import CsvDialect, read_landed
+from waitmart.sources.raw_folder import Delivery, RawFolder
 from waitmart.sources.schemas import EXTRACT_HEADERS
 
 _LONGEST_FIELD = 2**31 - 1
@@ -30,7 +30,7 @@ _LONGEST_FIELD = 2**31 - 1
 
 @dataclass(frozen=True)
 class ExtractFile:
-    """A full extract. ``month`` is that of its first row; ``edition`` changes when it is resent."""
+    """A full extract. ``month`` is that of its first row; ``edition`` describes it in the log."""
 
     name: str
     month: date | None
@@ -96,30 +96,29 @@ class TableExtracts:
 class _CsvHead:
     """What the first two records of an extract tell."""
 
-    path: str
     headers: list[str]
     first_period: str | None
-    edition: str
 
 
 class CsvExtracts:
-    """The ``*-full-extract.csv`` files of a folder, by name, each read under its own header.
+    """The full extracts in a ``RawFolder``, by name, each read under its own header.
 
-    A very large extract may also come as a folder of numbered parts that each repeat the header.
-    That folder bears the extract's name, optionally behind ``file_name=`` as Spark writes it.
     Only the first two records of an extract are read unless it is loaded.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dialect: CsvDialect = CsvDialect()):
         self._spark = spark
-        self._folder = Folder(spark, folder)
+        self._folder = RawFolder(spark, folder)
         self._dialect = dialect
 
     def files(self) -> list[ExtractFile]:
         firsts = [(name, head.first_period) for name, head in self._heads.items()]
         texts = small_frame(self._spark, firsts, "name string, text string")
         months = dict(texts.select("name", period_month(F.col("text"))).collect())
-        return [ExtractFile(name, months[name], head.edition) for name, head in self._heads.items()]
+        return [
+            ExtractFile(name, months[name], f"{extract.size} bytes at {extract.modified}")
+            for name, extract in self._folder.extracts.items()
+        ]
 
     def bands(self, files: list[ExtractFile]) -> list[Band]:
         headers = (header for file in files for header in self._heads[file.name].headers)
@@ -131,15 +130,12 @@ class CsvExtracts:
 
     @cached_property
     def _heads(self) -> dict[str, _CsvHead]:
-        entries = {_extract_name(entry): entry for entry in self._folder.entries()}
-        names = sorted(name for name in entries if name.endswith(FULL_EXTRACT_SUFFIX))
-        return {name: self._head(entries[name]) for name in names}
+        return {name: self._head(extract) for name, extract in self._folder.extracts.items()}
 
-    def _head(self, extract: Entry) -> _CsvHead:
+    def _head(self, extract: Delivery) -> _CsvHead:
         csv.field_size_limit(_LONGEST_FIELD)
-        parts = self._folder.entries(extract.path) if extract.is_folder else [extract]
         headers, first_row = [], []
-        for part in sorted(parts, key=lambda part: (len(part.name), part.name)):
+        for part in extract.parts:
             with self._folder.lines(part.path) as lines:
                 unmarked = chain([next(lines, "").removeprefix(BYTE_ORDER_MARK)], lines)
                 records = islice(csv.reader(filter(str.strip, unmarked)), 2)
@@ -147,15 +143,14 @@ class CsvExtracts:
             if first_row:
                 break
         periods = (v for h, v in zip(headers, first_row) if h == EXTRACT_HEADERS["period_text"])
-        size, modified = sum(p.size for p in parts), max((p.modified for p in parts), default=0)
-        return _CsvHead(extract.path, headers, next(periods, None), f"{size} bytes at {modified}")
+        return _CsvHead(headers, next(periods, None))
 
     def _scan(self, name: str, bands: list[Band]) -> DataFrame:
-        head = self._heads[name]
+        head, extract = self._heads[name], self._folder.extracts[name]
         # Under the real names, Spark checks that every part has the same header. It cannot take
         # names that are repeated, blank or reserved.
         usable = {header.lower() for header in head.headers} - {"", "malformed_line", "_metadata"}
-        named = len(usable) == len(head.headers)
+        named = len(extract.parts) > 1 and len(usable) == len(head.headers)
         columns = head.headers if named else [f"_c{i}" for i in range(len(head.headers))]
         first_column = {}
         for header, column in zip(head.headers, columns):
@@ -168,7 +163,7 @@ class CsvExtracts:
             self._dialect.reader(self._spark, [*columns, "malformed_line"])
             # Pruning would hide lines that have too few or too many fields.
             .options(columnNameOfCorruptRecord="malformed_line", columnPruning=False)
-            .csv(literal_path(head.path), enforceSchema=not named)
+            .csv(literal_path(self._folder.readable_path(extract)), enforceSchema=not named)
         )
         position = F.struct(
             F.length("_metadata.file_name").alias("name_length"),
@@ -185,10 +180,5 @@ class CsvExtracts:
         )
 
 
-def _extract_name(entry: Entry) -> str:
-    name = entry.name.removeprefix("file_name=")
-    return unquote(name) if name != entry.name else name
-
-
 def _quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -22,12 +23,24 @@ class Entry:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass it over because of its name."""
+        return self.name.startswith(("_", "."))
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file at or below ``path`` is added, removed or rewritten."""
+    files = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.concat_ws(":", F.count("*"), F.hex(digest))).first()[0]
+
+
 class Folder:
     """A folder, which need not exist yet. Methods take names relative to it."""
 
@@ -53,15 +66,21 @@ class Folder:
         return self._fs.getContentSummary(self._child(name)).getLength()
 
     def entries(self, name: str = "") -> list[Entry]:
-        """What lies in a folder, less the names starting with ``_`` or ``.`` that Spark ignores."""
+        """Everything that lies in a folder."""
         if not self.exists(name):
             raise FileNotFoundError(f"there is no folder {self.path_of(name)}")
-        found = (
+        return [
             Entry(item.getPath().toString(), item.isDirectory(), item.getLen(),
                   item.getModificationTime())
             for item in self._fs.listStatus(self._child(name))
+        ]
+
+    def copy(self, name: str, target: str) -> None:
+        """Copy a file or folder to a new path, on this or another file system."""
+        settings, path = self._fs.getConf(), self._new_path(target)
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            self._fs, self._child(name), path.getFileSystem(settings), path, False, False, settings
         )
-        return [entry for entry in found if not entry.name.startswith(("_", "."))]
 
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern."""

@@ -9,8 +9,8 @@ is ever overwritten or deleted.
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial, reduce
 
@@ -22,6 +22,7 @@ from waitmart.session import run_together, small_frame
 from waitmart.sources.files import Folder, literal_path
 from waitmart.sources.scratch import fresh_location
 
+VERSION_FILES = "_versions/*.json"
 _WRITE_FOLDER = re.compile(r"\d{8}T\d{6}-[0-9a-f]{12}")
 
 
@@ -31,10 +32,19 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder or file of a table. With ``months``, only its rows of these months are current."""
+    """A folder or file of a table.
+
+    With ``months``, only its rows of these months are current. Without, all are, even rows that
+    are added later, but for those of the ``replaced`` months.
+    """
 
     path: str
     months: list[str] | None = None
+    replaced: list[str] = field(default_factory=list)
+
+    def is_current(self) -> Column:
+        listed = F.col("period_date").isin(*map(date.fromisoformat, self.months or self.replaced))
+        return ~listed if self.months is None else listed
 
 
 @dataclass(frozen=True)
@@ -55,7 +65,7 @@ class TableStore:
         self.version = 0
         self.tables: dict[str, Table] = {}
         self.notes: dict = {}
-        if newest := self.folder.last_match("_versions/*.json"):
+        if newest := self.folder.last_match(VERSION_FILES):
             with self.folder.lines(f"_versions/{newest}") as lines:
                 state = json.loads("".join(lines))
             self.version = int(newest.removesuffix(".json"))
@@ -66,7 +76,21 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise FileNotFoundError(f"there is no table {name} under {self.folder.path}")
-        return self._scan(self.tables[name])
+        return self.scan(self.tables[name])
+
+    def scan(self, table: Table) -> DataFrame:
+        """The current rows of some parts."""
+        schema = StructType.fromDDL(table.schema)
+
+        def files(*parts: Part) -> DataFrame:
+            paths = (literal_path(self.folder.path_of(part.path)) for part in parts)
+            # Spark puts a partition column last, whatever the schema says.
+            return self.spark.read.schema(schema).parquet(*paths).to(schema)
+
+        if table.parts and all(part == Part(part.path) for part in table.parts):
+            return files(*table.parts)
+        current = [files(part).where(part.is_current()) for part in table.parts if part.months != []]
+        return reduce(DataFrame.union, current or [small_frame(self.spark, [], table.schema)])
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name, in its present state."""
@@ -83,32 +107,28 @@ class TableStore:
         """Add rows to a table, and return them as stored."""
         schema, part = _columns_of(frame), Part(self._write(name, frame))
         self.tables[name] = Table(schema, [*self._parts(name), part])
-        return self._scan(Table(schema, [part]))
-
-    def replace_months(self, name: str, frame: DataFrame, months: Collection[date]) -> DataFrame:
-        """Make ``frame`` the only rows of the given months, and return them as stored."""
-        schema, replaced = _columns_of(frame), {month.isoformat() for month in months}
-        part = Part(self._write(name, frame, "period_date"), sorted(replaced))
-        older = (Part(old.path, sorted(set(old.months) - replaced)) for old in self._parts(name))
-        self.tables[name] = Table(schema, [*(old for old in older if old.months), part])
-        return self._scan(Table(schema, [part]))
+        return self.scan(Table(schema, [part]))
 
-    def update(self, name: str, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the rows of those files that hold any of ``keys`` through ``rewrite``.
+    def replace_months(
+        self, name: str, frame: DataFrame, months: Collection[date], new: Collection[date] = ()
+    ) -> DataFrame:
+        """Make ``frame`` the only rows of the given months, and return them as stored.
 
-        The table's other files stay as they are, so a small change to a large table is cheap.
+        Those that are ``new`` have no rows to replace, and so hide none that arrive later.
         """
+        written = {month.isoformat() for month in months}
+        superseded = written - {month.isoformat() for month in new}
 
-        def relative(url: str) -> str:
-            return "/".join(url.split("/")[-3:])
+        def remainder(old: Part) -> Part:
+            if old.months is None:
+                return Part(old.path, replaced=sorted({*old.replaced, *superseded}))
+            return Part(old.path, sorted(set(old.months) - written))
 
-        schema, stored = self.tables[name].schema, self.read(name)
-        located = stored.select(*keys.columns, "_metadata.file_path")
-        holders = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-        touched = {relative(row.file_path) for row in holders.collect()}
-        untouched = sorted(set(map(relative, stored.inputFiles())) - touched)
-        path = self._write(name, rewrite(self._scan(Table(schema, [*map(Part, touched)]))))
-        self.tables[name] = Table(schema, [*map(Part, untouched), Part(path)])
+        schema = _columns_of(frame)
+        part = Part(self._write(name, frame, "period_date"), sorted(written))
+        older = (old for old in map(remainder, self._parts(name)) if old.months != [])
+        self.tables[name] = Table(schema, [*older, part])
+        return self.scan(Table(schema, [part]))
 
     def split(self, frame: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass, each row going to the table that ``route`` names.
@@ -154,23 +174,6 @@ class TableStore:
         frame.write.partitionBy(*partition_by).parquet(self.folder.path_of(path))
         return path
 
-    def _scan(self, table: Table) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
-
-        def scan(*parts: Part) -> DataFrame:
-            paths = (literal_path(self.folder.path_of(part.path)) for part in parts)
-            # Spark puts a partition column last, whatever the schema says.
-            return self.spark.read.schema(schema).parquet(*paths).to(schema)
-
-        if table.parts and all(part.months is None for part in table.parts):
-            return scan(*table.parts)
-        current = [
-            scan(part).where(F.col("period_date").isin(*map(date.fromisoformat, part.months)))
-            for part in table.parts
-            if part.months
-        ]
-        return reduce(DataFrame.union, current or [small_frame(self.spark, [], table.schema)])
-
 
 def _columns_of(frame: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in frame.dtypes)

@@ -1,12 +1,14 @@
 """The star schema: one fact table, kept by month, and six dimensions."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitmart.sources.files import listing_digest
 from waitmart.sources.schemas import STAR_TABLES
 from waitmart.sources.scratch import fresh_location
 from waitmart.sources.store import Part, Table, TableStore
@@ -16,25 +18,27 @@ BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 class MonthSize(NamedTuple):
-    rows: int
-    patients: int
+    rows: int = 0
+    patients: int = 0
 
 
 class Warehouse(TableStore):
     """The warehouse under ``root``.
 
     A table that was never published there is the plain ``<table>.parquet`` file or folder in
-    ``root``. A new warehouse may also start as a ``copy_of`` another. Either way the files stay
-    where they are: a copy costs nothing, and changing it never touches the original.
+    ``root``, to which others may go on adding files. A new warehouse may also start as a
+    ``copy_of`` another. Either way the files stay where they are: a copy costs nothing, and
+    changing it never touches the original.
     """
 
     def __init__(self, spark: SparkSession, root: str, copy_of: str | None = None):
         super().__init__(spark, root)
+        self._digests: dict[str, str] = {}
         if copy_of and not self.version:
             original = Warehouse(spark, copy_of)
             self.notes = original.notes
             for name, table in original.tables.items():
-                parts = [Part(original.folder.path_of(p.path), p.months) for p in table.parts]
+                parts = [replace(p, path=original.folder.path_of(p.path)) for p in table.parts]
                 self.tables[name] = Table(table.schema, parts)
         for name, schema in STAR_TABLES.items():
             if name not in self.tables and self.folder.exists(f"{name}.parquet"):
@@ -50,22 +54,33 @@ class Warehouse(TableStore):
         size = sum(self.folder.size(part.path) for part in self._parts(name))
         return F.broadcast(self.read(name)) if size <= BROADCAST_BYTES else self.read(name)
 
+    def plain_facts(self) -> list[Part]:
+        """The parts of the fact table that no load has written."""
+        return [part for part in self._parts("fact_waits") if part.months is None]
+
     def recorded_months(self) -> dict[date, MonthSize] | None:
-        """The stored months, even if loaded empty; None while some facts have not been counted."""
-        facts = self.tables.get("fact_waits")
-        if facts is None or any(part.months is None for part in facts.parts):
+        """The months that have facts; None unless the plain files were counted as they are now."""
+        if "fact_waits" not in self.tables:
             return None
-        sizes = self.notes.get("month_sizes", {})
-        return {date.fromisoformat(month): MonthSize(*sizes[month]) for month in sorted(sizes)}
+        totals = {}
+        for part in self._parts("fact_waits"):
+            if (sizes := self._recorded_sizes(part)) is None:
+                return None
+            for month, (rows, patients) in sizes.items():
+                others = totals.get(month, MonthSize())
+                totals[month] = MonthSize(others.rows + rows, others.patients + patients)
+        return {date.fromisoformat(m): size for m, size in sorted(totals.items()) if size.rows}
 
     def month_sizes(self) -> dict[date, MonthSize]:
-        """The stored months. Only facts that no load has written need a scan, once."""
+        """The months that have facts. Only plain files need a scan, and only after a change."""
+        if "fact_waits" not in self.tables:
+            raise FileNotFoundError(f"there is no table fact_waits under {self.folder.path}")
         if self.recorded_months() is None:
-            self.notes["month_sizes"] = {}
-            self._record_facts(self.read("fact_waits"))
-            months = sorted(self.notes["month_sizes"])
-            parts = [Part(part.path, months) for part in self._parts("fact_waits")]
-            self.tables["fact_waits"] = Table(STAR_TABLES["fact_waits"], parts)
+            schema = STAR_TABLES["fact_waits"]
+            self.notes["plain_sizes"] = {
+                self._digest(part): self._count(self.scan(Table(schema, [Part(part.path)])))
+                for part in self.plain_facts()
+            }
         return self.recorded_months()
 
     def add_members(self, dimension: str, members: DataFrame) -> DataFrame:
@@ -75,25 +90,38 @@ class Warehouse(TableStore):
 
     def store_facts(self, facts: DataFrame, months: Collection[date]) -> None:
         """Make ``facts`` the only facts of the given months, with new ids and their load time."""
-        self.month_sizes()
+        new = set(months) - self.month_sizes().keys()
         stamped = facts.withColumns({
             "fact_id": F.monotonically_increasing_id() + self.notes.get("last_fact_id", 0) + 1,
             "created_at": F.current_timestamp(),
         })
-        stored = self.replace_months("fact_waits", as_declared(stamped, "fact_waits"), months)
-        sizes = self.notes.setdefault("month_sizes", {})
-        sizes.update({month.isoformat(): [0, 0] for month in months})
-        self._record_facts(stored)
+        stored = self.replace_months("fact_waits", as_declared(stamped, "fact_waits"), months, new)
+        sizes = {month.isoformat(): MonthSize() for month in months} | self._count(stored)
+        self.notes.setdefault("month_sizes", {}).update(sizes)
+
+    def _recorded_sizes(self, part: Part) -> dict[str, MonthSize] | None:
+        if part.months is not None:
+            return {month: self.notes["month_sizes"][month] for month in part.months}
+        counted = self.notes.get("plain_sizes")
+        if not counted or (sizes := counted.get(self._digest(part))) is None:
+            return None
+        return {month: size for month, size in sizes.items() if month not in part.replaced}
+
+    def _digest(self, part: Part) -> str:
+        if part.path not in self._digests:
+            self._digests[part.path] = listing_digest(self.spark, self.folder.path_of(part.path))
+        return self._digests[part.path]
 
-    def _record_facts(self, facts: DataFrame) -> None:
+    def _count(self, facts: DataFrame) -> dict[str, MonthSize]:
+        """The size of each month. New facts will get ids above all of these."""
         months = facts.groupBy("period_date").agg(
             F.count("*").alias("rows"),
             F.sum("patient_count").alias("patients"),
             F.max("fact_id").alias("last_id"),
         ).collect()
-        for month in months:
-            self.notes["month_sizes"][month.period_date.isoformat()] = [month.rows, month.patients]
-            self.notes["last_fact_id"] = max(self.notes.get("last_fact_id", 0), month.last_id)
+        last_ids = [self.notes.get("last_fact_id", 0), *(month.last_id for month in months)]
+        self.notes["last_fact_id"] = max(last_ids)
+        return {m.period_date.isoformat(): MonthSize(m.rows, m.patients) for m in months}
 
 
 def as_declared(frame: DataFrame, table: str) -> DataFrame:

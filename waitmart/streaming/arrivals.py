@@ -1,5 +1,6 @@
 """Loading monthly extracts as they land."""
 
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from waitmart.sources.schemas import LANDED_EXTRACTS
 from waitmart.sources.warehouse import Warehouse, warehouse_to_change
 from waitmart.streaming.runner import Pace, arriving_rows, follow
 
+# The warehouse's note of the months that the stream has loaded.
+_LEDGER = "streamed_months"
+
 
 def stream_monthly_load(
     spark: SparkSession, source: str, warehouse: str | None = None, interval: str | None = None
@@ -23,15 +27,15 @@ def stream_monthly_load(
     arrived, so it never cuts an extract in two. A batch that is replayed after a stop finds its
     months either published or absent, and so neither doubles nor loses a row.
 
-    Gives the facts that this call added, summed per month and provider. Without a ``warehouse``,
-    it is a trial run on a copy of the one in ``source``. For ``interval``, see ``Pace``.
+    Gives the facts of all months that the stream has added, in this run or an earlier one, summed
+    per month and provider. Without a ``warehouse``, it is a trial run on a copy of the one in
+    ``source``. For ``interval``, see ``Pace``.
     """
     target = warehouse_to_change(spark, source, warehouse)
     target.create_missing_tables()
-    if target.recorded_months() is None or not target.version:
-        target.month_sizes()
+    if not target.version:
         target.publish()
-    root, earlier_months, pace = target.folder.path, list(target.month_sizes()), Pace(interval)
+    root, pace = target.folder.path, Pace(interval)
 
     def load_batch(batch: DataFrame, _number: int) -> None:
         # A micro-batch cannot prune its scan. Reading its files afresh can, so that the band cells
@@ -40,15 +44,17 @@ def stream_monthly_load(
         paths = [literal_path(unquote(row.file_path)) for row in batch.distinct().collect()]
         if paths:
             landed = session.read.schema(LANDED_EXTRACTS).parquet(*paths)
-            load_new_months(Warehouse(session, root), TableExtracts(landed, by_arrival=True))
+            extracts = TableExtracts(landed, by_arrival=True)
+            load_new_months(Warehouse(session, root), extracts, ledger=_LEDGER)
 
     arrivals = arriving_rows(
-        spark, source, "extract_rows", LANDED_EXTRACTS, pace, recursiveFileLookup=True
+        spark, f"{source}/extract_rows.parquet", LANDED_EXTRACTS, pace, recursiveFileLookup=True
     )
     follow(arrivals.select("_metadata.file_path"), load_batch, f"{root}/_streams/extracts", pace)
 
-    facts = Warehouse(spark, root).read("fact_waits")
-    added = facts.where(~F.col("period_date").isin(earlier_months))
+    loaded = Warehouse(spark, root)
+    months = map(date.fromisoformat, loaded.notes.get(_LEDGER, []))
+    added = loaded.read("fact_waits").where(F.col("period_date").isin(*months))
     return added.groupBy("period_date", "provider_code").agg(
         F.count("*").alias("fact_rows"), F.sum("patient_count").alias("total_patients")
     )

@@ -1,8 +1,7 @@
-"""Figures that follow a feed of facts.
+"""Figures that follow a warehouse as its facts arrive, are loaded or are replaced.
 
-``feed`` is a folder in which files keep arriving under ``fact_waits.parquet``. The dimensions are
-read once, at the start, from the warehouse in the same folder unless another is given. Each job
-keeps its table and its progress at ``output``, and resumes from there when it is run again.
+``feed`` is that warehouse. The dimensions are its own unless another ``warehouse`` is given. Each
+job keeps its tables and its progress at ``output``, and resumes from there when it is run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,13 @@ from waitmart.functions.periods import utc_day
 from waitmart.functions.rates import rounded_breach_rate
 from waitmart.operators.joins import flag_found
 from waitmart.operators.totals import COUNTS, MEASURES, sums_of, totals_by, with_measures
-from waitmart.plans.mart import Location, Mart, open_mart
-from waitmart.sources.schemas import STAR_TABLES
+from waitmart.plans.mart import Location, Mart
 from waitmart.sources.scratch import fresh_location
-from waitmart.streaming.runner import Pace, arriving_rows, keep_current
+from waitmart.streaming.figures import Figures, keep_current
+from waitmart.streaming.runner import Pace
+
+_WAIT_COLUMNS = ("period_date", "provider_code", "band_id", "patient_count")
+_SPECIALTY = "treatment_function_code"
 
 
 def stream_region_breach_rates(
@@ -23,20 +25,14 @@ def stream_region_breach_rates(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep ``region_rates`` current: every region's breach rate in every month."""
-    mart = open_mart(spark, warehouse or feed)
-    keys = ("period_date", "region_name")
-
-    def summarise(waits: DataFrame) -> DataFrame:
-        return mart.with_region(_provider_months(waits)).select(*keys, *COUNTS)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*sums_of(*COUNTS)).select("*", rounded_breach_rate())
+    def report(mart: Mart, totals: DataFrame) -> DataFrame:
+        regions = mart.with_region(totals).groupBy("period_date", "region_name")
+        return regions.agg(*sums_of(*COUNTS)).select("*", rounded_breach_rate())
 
+    figures = Figures("region_rates", _WAIT_COLUMNS, _waits, MEASURES, report)
     output = output or fresh_location(spark, "region-rates")
-    waits = _arriving_waits(spark, feed, mart, pace)
-    return keep_current(
-        waits, output, "region_rates", pace, key="period_date", summarise=summarise, merge=merge
-    )
+    return keep_current(spark, figures, feed, warehouse, output, pace)
 
 
 def stream_provider_latest_status(
@@ -46,20 +42,19 @@ def stream_provider_latest_status(
     """Keep ``provider_status`` current: one row per provider, for its own newest month.
 
     A newer month replaces the figures, more facts of that month add to them, and older months
-    change nothing.
+    change nothing. A provider that a redelivery takes out of its month falls back on the one before.
     """
 
-    def merge(rows: DataFrame) -> DataFrame:
-        newest = (F.max_by(name, "period_date").alias(name) for name in ("period_date", *MEASURES))
-        providers = _provider_months(rows).groupBy("provider_code").agg(*newest)
-        return providers.select("*", rounded_breach_rate())
+    def report(_mart: Mart, totals: DataFrame) -> DataFrame:
+        return totals_by(totals, "provider_code", "period_date").select("*", rounded_breach_rate())
 
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = (F.max_by(name, "period_date").alias(name) for name in rows.columns[1:])
+        return rows.groupBy("provider_code").agg(*latest)
+
+    figures = Figures("provider_status", _WAIT_COLUMNS, _waits, MEASURES, report, newest)
     output = output or fresh_location(spark, "provider-status")
-    waits = _arriving_waits(spark, feed, open_mart(spark, warehouse or feed), pace)
-    return keep_current(
-        waits, output, "provider_status", pace,
-        key="provider_code", summarise=_provider_months, merge=merge,
-    )
+    return keep_current(spark, figures, feed, warehouse, output, pace)
 
 
 def stream_load_monitor(
@@ -70,44 +65,31 @@ def stream_load_monitor(
 
     A month's late rows so show under a later day.
     """
-    mart = open_mart(spark, warehouse or feed)
-    keys = ("period_date", "load_day")
-    facts = _arriving_facts(spark, feed, pace)
-    facts = flag_found(facts, mart.specialties, "treatment_function_code", "known_specialty")
-    facts = flag_found(facts, mart.bands, "band_id", "known_band").select(
-        "period_date", utc_day("created_at").alias("load_day"), "provider_code", "patient_count",
-        (F.col("known_specialty") & F.col("known_band")).alias("known_otherwise"),
-    )
-
-    def summarise(batch: DataFrame) -> DataFrame:
-        providers = batch.groupBy(*keys, "provider_code").agg(
-            F.count("*").alias("fact_rows"),
-            F.sum("patient_count").alias("total_patients"),
-            F.count_if(~F.col("known_otherwise")).alias("orphan_rows"),
-        )
-        orphans = F.when(F.col("known"), F.col("orphan_rows")).otherwise(F.col("fact_rows"))
-        return flag_found(providers, mart.providers, "provider_code", "known").select(
-            *keys, "fact_rows", "total_patients", orphans.alias("orphan_rows")
-        )
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*sums_of("fact_rows", "total_patients", "orphan_rows"))
-
+    amounts = ("fact_rows", "total_patients")
+
+    def measure(mart: Mart, facts: DataFrame) -> DataFrame:
+        flagged = flag_found(facts, mart.specialties, _SPECIALTY, "known_specialty")
+        # Only an unknown specialty is told apart in the totals, since a load may yet add it.
+        return flag_found(flagged, mart.bands, "band_id", "known_band").withColumns({
+            _SPECIALTY: F.when(~F.col("known_specialty"), F.col(_SPECIALTY)),
+            "load_day": utc_day("created_at"),
+            "fact_rows": F.lit(1),
+            "total_patients": F.col("patient_count"),
+        }).drop("known_specialty", "band_id", "created_at", "patient_count")
+
+    def report(mart: Mart, totals: DataFrame) -> DataFrame:
+        flagged = flag_found(totals, mart.providers, "provider_code", "known_provider")
+        flagged = flag_found(flagged, mart.specialties, _SPECIALTY, "known_since")
+        known_specialty = F.isnull(_SPECIALTY) | F.col("known_since")
+        resolves = F.col("known_provider") & F.col("known_band") & known_specialty
+        orphans = F.sum(F.when(resolves, 0).otherwise(F.col("fact_rows"))).alias("orphan_rows")
+        return flagged.groupBy("period_date", "load_day").agg(*sums_of(*amounts), orphans)
+
+    columns = (*_WAIT_COLUMNS, _SPECIALTY, "created_at")
+    figures = Figures("load_monitor", columns, measure, amounts, report)
     output = output or fresh_location(spark, "load-monitor")
-    return keep_current(
-        facts, output, "load_monitor", pace, key="period_date", summarise=summarise, merge=merge
-    )
-
-
-def _arriving_facts(spark: SparkSession, feed: str, pace: Pace) -> DataFrame:
-    return arriving_rows(spark, feed, "fact_waits", STAR_TABLES["fact_waits"], pace)
-
-
-def _arriving_waits(spark: SparkSession, feed: str, mart: Mart, pace: Pace) -> DataFrame:
-    # Columns are chosen on the stream, because a micro-batch can no longer prune its scan.
-    waits = with_measures(_arriving_facts(spark, feed, pace), mart.bands)
-    return waits.select("provider_code", "period_date", *MEASURES)
+    return keep_current(spark, figures, feed, warehouse, output, pace)
 
 
-def _provider_months(waits: DataFrame) -> DataFrame:
-    return totals_by(waits, "provider_code", "period_date")
+def _waits(mart: Mart, facts: DataFrame) -> DataFrame:
+    return with_measures(facts, mart.bands).drop(*mart.bands.columns, "patient_count")

@@ -1,16 +1,12 @@
-"""Following a folder of Parquet files, one micro-batch after another."""
+"""Following arriving files, one micro-batch after another."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitmart.session import small_frame
 from waitmart.sources.files import Folder, literal_path
-from waitmart.sources.scratch import staging
-from waitmart.sources.store import TableStore
-
-Step = Callable[[DataFrame], DataFrame]
+from waitmart.sources.store import VERSION_FILES, TableStore
 
 
 @dataclass(frozen=True)
@@ -26,15 +22,14 @@ class Pace:
     files_per_batch: int | None = None
 
 
-def arriving_rows(
-    spark: SparkSession, folder: str, table: str, schema: str, pace: Pace, **options
-) -> DataFrame:
-    """A stream of the rows of ``<folder>/<table>.parquet``, a file or a growing folder."""
+def arriving_rows(spark: SparkSession, path: str, schema: str, pace: Pace, **options) -> DataFrame:
+    """A stream of the rows of a Parquet file, or of a growing folder of them."""
     # By default, Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    feed, name = Folder(spark, folder), f"{table}.parquet"
+    parent, name = path.rsplit("/", 1)
+    feed = Folder(spark, parent)
     if not feed.exists(name):
         raise FileNotFoundError(f"there is no {name} to follow in {feed.path}")
     if feed.is_folder(name):
@@ -43,6 +38,11 @@ def arriving_rows(
     return reader.parquet(f"{literal_path(feed.path)}/{{{name}}}")
 
 
+def published_versions(store: TableStore) -> DataFrame:
+    """A stream with one row for each time that a job publishes to the store."""
+    return store.spark.readStream.text(f"{literal_path(store.folder.path)}/{VERSION_FILES}")
+
+
 def follow(
     stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
 ) -> None:
@@ -54,40 +54,3 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def keep_current(
-    stream: DataFrame, output: str, table: str, pace: Pace, *,
-    key: str, summarise: Step, merge: Step,
-) -> DataFrame:
-    """Fold a stream into a stored table, each row exactly once, and give the table.
-
-    ``summarise`` reduces a micro-batch, and ``merge`` combines those rows with the stored ones of
-    the same ``key``. The table is the only state, so no watermark is needed and no row is ever too
-    late. It is published together with the number of its last batch, by which a batch that is
-    replayed after a stop is known.
-    """
-    spark = stream.sparkSession
-    progress = f"last_batch_of_{table}"
-
-    def handle_batch(batch: DataFrame, number: int) -> None:
-        store = TableStore(batch.sparkSession, output)
-        rows = summarise(batch)
-        if number == 0:
-            # Starting afresh also lets a stream that has lost its checkpoint rebuild its table.
-            store.replace(**{table: merge(rows)})
-        elif number == store.notes.get(progress):
-            return
-        else:
-            with staging(batch.sparkSession) as stage:
-                new = stage(rows)
-                keys = new.select(key).distinct()
-                store.update(table, keys, lambda old: merge(new.union(old.select(*new.columns))))
-        store.notes[progress] = number
-        store.publish()
-
-    follow(stream, handle_batch, f"{output}/_streams/{table}", pace)
-    store = TableStore(spark, output)
-    if table in store.tables:
-        return store.read(table)
-    return merge(summarise(small_frame(spark, [], stream.schema.toDDL())))
