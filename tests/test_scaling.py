@@ -13,6 +13,8 @@ from waitmart.plans import (
     comparisons,
     comparisons_sql,
     deliveries,
+    history,
+    history_sql,
     loading,
     loading_sql,
     quality,
@@ -37,6 +39,39 @@ def plan_of(capsys, configured):
     return explain
 
 
+@pytest.fixture
+def plans_run_by(spark, configured):
+    """Run a job, and give the physical plan of each of its actions."""
+    configured({"spark.sql.adaptive.enabled": "false", "spark.sql.ui.explainMode": "simple",
+                "spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "200"})
+
+    def executions() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        found = map(recent.apply, range(recent.size()))
+        return {action.executionId(): action.physicalPlanDescription() for action in found}
+
+    def run(job) -> list[str]:
+        last = max(executions(), default=-1)
+        job()
+        return [plan for number, plan in executions().items() if number > last]
+
+    return run
+
+
+def test_enforcing_the_constraints_reads_the_facts_three_times(spark, sample, plans_run_by):
+    plans = "\n".join(plans_run_by(lambda: quality.fact_constraint_enforcement(spark, sample)))
+    assert len(re.findall("FileScan .*fact_waits.parquet", plans)) == 3
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_load_shuffles_band_cells_once_and_only_of_suspect_rows(spark, sample, plans_run_by):
+    plans = plans_run_by(lambda: loading.first_warehouse_build(spark, sample))
+    (salted,) = (plan for plan in plans if re.search(r"Exchange hashpartitioning.*salt#", plan))
+    assert "cells#" in salted and "FileScan" not in salted
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(("query", "statements"), [
     (reports.analysis_report_run, reports_sql),
@@ -44,6 +79,8 @@ def plan_of(capsys, configured):
     (quality.fact_constraint_enforcement, quality_sql),
     (loading.first_warehouse_build, loading_sql),
     (archive.archive_backfill, archive_sql),
+    (history.archive_backfill_publish, history_sql),
+    (history.common_band_history, history_sql),
     (comparisons.specialty_adjusted_rates, comparisons_sql),
     (facts.stream_load_monitor, facts_sql),
 ])

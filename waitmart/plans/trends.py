@@ -3,16 +3,19 @@
 Windows run over totals, so one holds a row per month, whatever the size of the provider.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitmart.functions.periods import month_number, next_month
 from waitmart.functions.rates import breach_rate, rounded_breach_rate
 from waitmart.operators.ranking import top_ranked
 from waitmart.plans.mart import Location, open_mart
+from waitmart.operators.totals import sums_of
 from waitmart.rules import LEADERBOARD_SIZE, MIN_PATIENTS
 from waitmart.sources.scratch import checkpointed
 
+WEEKS_PER_MONTH = 4
+
 
 def provider_reporting_gaps(spark: SparkSession, warehouse: Location) -> DataFrame:
     """The months that each provider skipped, which month-on-month trends silently bridge."""
@@ -70,6 +73,45 @@ def provider_specialty_trend(spark: SparkSession, warehouse: Location) -> DataFr
     )
 
 
+def waiting_list_flow(spark: SparkSession, warehouse: Location) -> DataFrame:
+    """How many patients joined and left each provider's specialties between two calendar months.
+
+    A month ages a wait by four weeks, so whoever has waited less has joined. Each other band is a
+    cohort: its loss has left the list, and its gain is unexplained, as after a transfer or a
+    correction. Closing is always opening plus joined plus unexplained minus left.
+    """
+    mart = open_mart(spark, warehouse).by_calendar_month()
+    pair = ("provider_code", "treatment_function_code")
+    weeks, patients, absent = F.col("band_lower").cast("int"), F.col("total_patients"), F.lit(None)
+    aged = F.least(weeks + WEEKS_PER_MONTH, F.col("last_band"))
+    sides = F.stack(
+        F.lit(2),
+        next_month("period_date"), aged, patients, absent,
+        F.col("period_date"), F.when(weeks >= WEEKS_PER_MONTH, weeks), absent, patients,
+    ).alias("period_date", "cohort", "opening", "closing")
+    last_band = mart.warehouse.read("dim_weeks_bands").agg(F.max("band_lower")).scalar()
+    # Summed by band, even the largest pair is a few rows per month, and both its sides stay together.
+    cohorts = (
+        mart.monthly_totals(*pair, "band_lower").repartition(*pair)
+        .withColumn("last_band", last_band)
+        .select(*pair, sides)
+        .groupBy(*pair, "period_date", "cohort")
+        .agg(*sums_of("opening", "closing"))
+    )
+
+    def total(amount: Column, where: Column) -> Column:
+        return F.sum(F.when(where, amount).otherwise(0))
+
+    growth, is_cohort = F.zeroifnull("closing") - F.zeroifnull("opening"), F.isnotnull("cohort")
+    return cohorts.groupBy(*pair, "period_date").agg(
+        F.sum("opening").alias("opening_patients"),
+        total(growth, ~is_cohort).alias("joined_patients"),
+        total(-growth, is_cohort & (growth < 0)).alias("left_patients"),
+        total(growth, is_cohort & (growth > 0)).alias("unexplained_patients"),
+        F.sum("closing").alias("closing_patients"),
+    ).dropna(subset=["opening_patients", "closing_patients"])
+
+
 def leaderboard_history(
     spark: SparkSession, warehouse: Location, places: int = LEADERBOARD_SIZE
 ) -> DataFrame:

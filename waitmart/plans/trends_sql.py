@@ -58,3 +58,30 @@ WITH ranked AS (
 SELECT l.period_date, l.provider_code, l.breach_rate_pct, l.breach_rank, r.breach_rank AS prior_rank
 FROM leaders l
 LEFT JOIN ranked r ON r.provider_code = l.provider_code AND r.period_date = l.prior_month"""
+
+WAITING_LIST_FLOW = f"""
+WITH lists AS (
+    SELECT provider_code, treatment_function_code, band_lower::INT AS weeks, patient_count,
+           date_trunc('month', period_date)::DATE AS first_day
+    FROM {WAITS}
+), later AS (
+    SELECT provider_code, treatment_function_code, first_day AS period_date, weeks < 4 AS is_new,
+           weeks AS cohort, sum(patient_count) AS closing
+    FROM lists GROUP BY ALL
+), earlier AS (
+    SELECT provider_code, treatment_function_code,
+           (first_day + INTERVAL 1 MONTH)::DATE AS period_date, false AS is_new,
+           least(weeks + 4, last_band) AS cohort, sum(patient_count) AS opening
+    FROM (SELECT *, (SELECT max(band_lower) FROM dim_weeks_bands) AS last_band FROM lists)
+    GROUP BY ALL
+), cohorts AS (
+    SELECT *, coalesce(closing, 0) - coalesce(opening, 0) AS growth FROM earlier
+    FULL JOIN later USING (provider_code, treatment_function_code, period_date, is_new, cohort)
+)
+SELECT provider_code, treatment_function_code, period_date,
+       sum(opening)::BIGINT AS opening_patients,
+       sum(if(is_new, closing, 0))::BIGINT AS joined_patients,
+       sum(if(is_new, 0, greatest(-growth, 0)))::BIGINT AS left_patients,
+       sum(if(is_new, 0, greatest(growth, 0)))::BIGINT AS unexplained_patients,
+       sum(closing)::BIGINT AS closing_patients
+FROM cohorts GROUP BY ALL HAVING count(opening) > 0 AND count(closing) > 0"""
