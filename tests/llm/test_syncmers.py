@@ -3,9 +3,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, numbered, plan_of, prose, table
+from tests.llm.corpus import ODD_TEXTS, by_id, numbered, plan_of, prose, table, with_clashing_columns
 from tests.llm.test_simhash import signed
-from waitmart.llm.syncmers import BLOCK, Syncmers, locate_passages, with_fingerprints
+from waitmart.llm.syncmers import STRIP, Syncmers, locate_passages
 
 
 def hash_of(text: str) -> int:
@@ -21,10 +21,19 @@ def plain_anchors(text: str | None, k: int = 16, s: int = 5) -> list[tuple[int,
     return found
 
 
-def likenesses(spark, pairs, syncmers=Syncmers()) -> list[float]:
-    rows = table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id long, a string, b string")
-    likeness = syncmers.likeness(syncmers.fingerprint("a"), syncmers.fingerprint("b"))
-    return by_id(rows.withColumn("likeness", likeness), "likeness")
+def plain_fingerprint(text: str | None) -> str:
+    values = sorted((value % 2**64 >> 32 for _, value in plain_anchors(text)), reverse=True)
+    minima = {value >> 25: value for value in values}.values()
+    whole_text = xxhash.xxh64_intdigest((text or "").encode(), 42) >> 32
+    return "".join(f"{value:08X}" for value in sorted(minima or [whole_text]))
+
+
+def likenesses(spark, pairs) -> list[float]:
+    one, other = (
+        Syncmers().fingerprints(numbered(spark, texts)).toDF("doc_id", name)
+        for name, texts in zip("ab", zip(*pairs))
+    )
+    return by_id(one.join(other, "doc_id").withColumn("near", Syncmers().likeness("a", "b")), "near")
 
 
 def jaccard(one: str, other: str) -> float:
@@ -35,18 +44,23 @@ def jaccard(one: str, other: str) -> float:
 @pytest.mark.parametrize(("k", "s"), [(16, 5), (3, 2), (6, 1)])
 def test_anchors_equal_those_of_the_definition(spark, k, s):
     long = prose(1, 4000)
-    texts = [*ODD_TEXTS, long, *(long[:BLOCK + k + more] for more in (-2, -1, 0)), long[:k]]
-    found = numbered(spark, texts).withColumn("anchors", Syncmers(k, s).anchors("text"))
-    expected = [plain_anchors(text, k, s) for text in texts]
-    assert [[*map(tuple, anchors)] for anchors in by_id(found, "anchors")] == expected
+    texts = [*ODD_TEXTS, long, *(long[:length] for length in range(2 * STRIP + k + 2))]
+    assert rows_of(Syncmers(k, s).anchors(numbered(spark, texts))) == [
+        (number, *anchor) for number, text in enumerate(texts) for anchor in plain_anchors(text, k, s)
+    ]
+
+
+def test_a_fingerprint_is_the_smallest_anchor_hash_of_each_bin(spark):
+    texts = [*ODD_TEXTS, prose(1, 30), prose(2, 3000)]
+    found = Syncmers().fingerprints(numbered(spark, texts))
+    assert by_id(found, "fingerprint") == [*map(plain_fingerprint, texts)]
 
 
-def test_likeness_is_exact_for_short_texts_and_close_for_long_ones(spark):
+def test_likeness_is_close_to_the_share_of_common_anchors(spark):
     short, long = prose(1, 40), prose(2, 3000)
     pairs = [(short, short[:150] + prose(3, 15)), (long, long[:9000] + prose(4, 1500)), (long, prose(5))]
-    exact, estimated, unrelated = likenesses(spark, pairs)
-    assert exact == jaccard(*pairs[0])
-    assert estimated == pytest.approx(jaccard(*pairs[1]), abs=0.13)
+    *related, unrelated = likenesses(spark, pairs)
+    assert related == [pytest.approx(jaccard(*pair), abs=0.13) for pair in pairs[:2]]
     assert unrelated < 0.05
 
 
@@ -62,12 +76,13 @@ def test_the_end_of_a_very_long_text_counts(spark):
 
 
 def test_fingerprinting_keeps_every_row_and_runs_no_python(spark):
-    rows = spark.range(2).selectExpr("null AS doc_id", "repeat('ab', 20) AS text", "1 AS fingerprint")
-    result = with_fingerprints(rows)
-    first, second = result.collect()
-    assert first == second and result.columns == rows.columns and len(first.fingerprint) in (8, 16)
-    assert "Exchange" not in plan_of(result) and "Python" not in plan_of(result)
-    assert with_fingerprints(rows.limit(0)).collect() == []
+    documents = [(None, prose(1)), (None, prose(1)), (1, "a"), (1, "b")]
+    rows = with_clashing_columns(table(spark, documents)).selectExpr("*", "7 AS offset")
+    result = Syncmers().fingerprints(rows, ["doc_id", "offset"])
+    expected = [(doc_id, 7, plain_fingerprint(text)) for doc_id, text in documents]
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(expected, key=str)
+    assert "Python" not in plan_of(result)
+    assert Syncmers().fingerprints(rows.limit(0)).collect() == []
 
 
 def test_quotations_are_located_wherever_they_stand(spark):

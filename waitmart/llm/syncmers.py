@@ -4,8 +4,11 @@ A stretch of ``k`` code points is a closed syncmer if, of all its substrings of
 the first or the last has the smallest hash. Whether a stretch is chosen depends on nothing around
 it, so a passage has the same anchors wherever it is copied to. About 2 in ``k - s + 1`` stretches
 are chosen, and every passage of ``2k - s - 1`` code points holds one.
+
+Positions are tested as rows, not in lambdas, so that the work stays within generated code.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +17,19 @@ from pyspark.sql import functions as F
 from waitmart.llm.documents import or_empty
 from waitmart.llm.expressions import POINT_BYTES, code_points, let
 
-# A long text is searched so many positions at a time, which bounds the working memory.
-BLOCK = 8192
+# A text is cut into overlapping strips, each of which hashes the substrings of so many positions.
+STRIP = 32
+_BINS_PER_ROW = 16
 _HASH_DIGITS = 8
 
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The lengths of anchors and of their inner substrings, and the hashes in a fingerprint."""
+    """The lengths of anchors and of their inner substrings, and the most hashes in a fingerprint.
+
+    Methods take rows with a ``text`` and give them back by their ``keys``, ignoring other columns.
+    A null text counts as empty, a long one is read to its end, and repeated rows are repeated.
+    """
 
     k: int = 16
     s: int = 5
@@ -31,100 +39,83 @@ class Syncmers:
         if not 0 < self.s < self.k or self.sketch_size < 1:
             raise ValueError("0 < s < k and a positive sketch size are required")
 
-    def anchors(self, text: Column | str) -> Column:
-        """Every syncmer of a text: its zero-based ``position`` in code points, and its ``hash``.
+    def anchors(self, documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """One row per syncmer, with its zero-based ``position`` in code points and its ``hash``.
 
-        Ties count, so each stretch of a run of one letter is an anchor. A text that is null or
-        shorter than ``k`` has none.
+        Ties count, so each stretch of a run of one letter is an anchor. Nothing is shuffled.
         """
+        stretches = self._stretches(documents, keys).where("is_anchor")
+        return stretches.select(*_restored(keys), "position", "hash")
 
-        def anchor(points: Column, position: Column) -> Column:
-            stretch = self._stretch(points, position)
-            return F.struct(position.alias("position"), F.xxhash64(stretch).alias("hash"))
-
-        return let(code_points(or_empty(text)), lambda points: F.flatten(F.transform(
-            self._block_starts(points),
-            lambda start: F.transform(self._positions(points, start), lambda at: anchor(points, at)),
-        )))
-
-    def fingerprint(self, text: Column | str) -> Column:
-        """The ``sketch_size`` smallest distinct 32-bit hashes of all anchors of a text, in hex.
+    def fingerprints(self, documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """Each row's ``fingerprint``: the smallest hash of its anchors in each bin, joined in hex.
 
-        A text without anchors has the hash of the whole text instead; null counts as empty.
+        The bins are ``sketch_size`` equal ranges of 32-bit hashes. A text without anchors has the
+        hash of the whole text instead. Anchors are reduced to these minima before any shuffle.
         """
-
-        def block_sketch(points: Column, start: Column) -> Column:
-            positions = self._positions(points, start)
-            return self._smallest(F.transform(positions, lambda at: F.hash(self._stretch(points, at))))
-
-        def sketch(points: Column) -> Column:
-            blocks = F.transform(self._block_starts(points), lambda at: block_sketch(points, at))
-            return let(self._smallest(F.flatten(blocks)), lambda hashes: (
-                F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.hash(points)))
-            ))
-
-        def digits(value: Column) -> Column:
-            return F.lpad(F.hex(value.cast("long") + 2**31), _HASH_DIGITS, "0")
-
-        return F.array_join(F.transform(let(code_points(or_empty(text)), sketch), digits), "")
+        is_first = F.col("position") == 0
+        value = F.when(F.col("is_anchor"), F.shiftrightunsigned("hash", 32))
+        binned = self._stretches(documents, keys).where(F.col("is_anchor") | is_first).withColumns(
+            {"value": value, "bin": self._bin(value).cast("int")}
+        )
+        minima = (
+            _hex(F.min(F.when(F.col("bin") % _BINS_PER_ROW == slot, F.col("value"))))
+            for slot in range(_BINS_PER_ROW)
+        )
+        row = (*_neutral(keys), "text_hash")
+        pieces = binned.groupBy(*row, F.floor(F.col("bin") / _BINS_PER_ROW)).agg(
+            F.concat_ws("", *minima).alias("piece"), F.count_if(is_first).alias("copies")
+        )
+        sketch = F.array_join(F.sort_array(F.collect_list("piece")), "")
+        whole_text = _hex(F.shiftrightunsigned("text_hash", 32))
+        distinct = pieces.groupBy(*row).agg(
+            F.coalesce(F.nullif(sketch, F.lit("")), whole_text).alias("fingerprint"),
+            F.sum("copies").alias("copies"),
+        )
+        repeated = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        return repeated.select(*_restored(keys), "fingerprint")
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
-        """From two fingerprints, the share of their texts' anchors that both texts have.
+        """An estimate of the share of two texts' anchors that both have, from their fingerprints.
 
-        It is exact up to ``sketch_size`` anchors, and beyond that an unbiased estimate. Equal
-        texts give 1, and a null fingerprint gives null.
+        It is the share of the bins in use that agree. Equal texts give 1, and a null gives null.
         """
-
-        def hashes(fingerprint: Column | str) -> Column:
-            return F.regexp_extract_all(fingerprint, F.lit(f".{{{_HASH_DIGITS}}}"), 0)
-
-        def shared_part(pair: Column) -> Column:
-            return let(self._smallest(F.flatten(pair)), lambda drawn: F.try_divide(
-                F.array_size(F.array_intersect(drawn, F.array_intersect(pair[0], pair[1]))),
-                F.array_size(drawn),
-            ))
-
-        return let(F.array(hashes(one), hashes(other)), shared_part)
-
-    def _block_starts(self, points: Column) -> Column:
-        last = self._last_position(points)
-        return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(BLOCK))).otherwise(F.array())
-
-    def _positions(self, points: Column, start: Column) -> Column:
-        """Where the syncmers of the block at ``start`` begin."""
-        span = self.k - self.s
-        end = F.least(start + BLOCK - 1, self._last_position(points))
-        offsets = F.sequence(
-            start * POINT_BYTES + 1, (end + span) * POINT_BYTES + 1, F.lit(POINT_BYTES)
+        ours, theirs = (
+            F.regexp_extract_all(fingerprint, F.lit(f".{{{_HASH_DIGITS}}}"), 0)
+            for fingerprint in (one, other)
         )
-        inner_bytes = self.s * POINT_BYTES
-        inner = F.transform(offsets, lambda at: F.xxhash64(F.substring(points, at, inner_bytes)))
-
-        def closed(hashes: Column) -> Column:
-            return F.filter(F.sequence(F.lit(0), end - start), lambda at: (
-                F.least(hashes[at], hashes[at + span])
-                == F.array_min(F.slice(hashes, at + 1, span + 1))
-            ))
-
-        return F.transform(let(inner, closed), lambda at: at + start)
-
-    def _last_position(self, points: Column) -> Column:
-        return (F.length(points) / POINT_BYTES).cast("int") - self.k
+        bins = F.transform(
+            F.array_union(ours, theirs), lambda digits: self._bin(F.conv(digits, 16, 10).cast("long"))
+        )
+        agreeing = F.array_size(F.array_intersect(ours, theirs))
+        return F.try_divide(agreeing, F.array_size(F.array_distinct(bins)))
 
-    def _stretch(self, points: Column, position: Column) -> Column:
-        return F.substring(points, position * POINT_BYTES + 1, self.k * POINT_BYTES)
+    def _stretches(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Rows for every ``position``, and a few beyond, with ``is_anchor`` and ``hash``."""
 
-    def _smallest(self, hashes: Column) -> Column:
-        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, self.sketch_size)
+        def cut(points: Column) -> Column:
+            starts = F.sequence(F.lit(0), F.greatest(_length(points) - self.k, F.lit(0)), F.lit(STRIP))
+            return F.transform(starts, lambda start: _part(points, start, STRIP + self.k - 1))
 
+        span, points, offset = self.k - self.s, F.col("points"), F.col("offset")
+        strips = documents.select(
+            *(F.col(key).alias(name) for key, name in zip(keys, _neutral(keys))),
+            F.xxhash64(or_empty()).alias("text_hash"),
+            or_empty().alias("text"),
+        ).select("*", F.posexplode(let(code_points(F.col("text")), cut)).alias("strip", "points"))
+        hashes = (F.xxhash64(_part(points, start, self.s)) for start in range(STRIP + span))
+        hashed = strips.drop("text").withColumn("inner", F.array(*hashes))
 
-def with_fingerprints(documents: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Add the ``fingerprint`` of each whole text, however long. Nothing is shuffled.
+        inner = [F.get("inner", offset + step) for step in range(span + 1)]
+        fits = offset <= _length(points) - self.k
+        return hashed.select("*", F.posexplode_outer("inner").alias("offset", "first")).withColumns({
+            "position": F.col("strip") * STRIP + offset,
+            "is_anchor": fits & (F.least(inner[0], inner[-1]) == F.least(*inner)),
+            "hash": F.xxhash64(_part(points, offset, self.k)),
+        })
 
-    Null and empty texts share one fingerprint, as all equal texts do. Repeated rows stay, and so
-    do all columns but an earlier ``fingerprint``.
-    """
-    return documents.withColumn("fingerprint", syncmers.fingerprint("text"))
+    def _bin(self, value: Column) -> Column:
+        return F.shiftright(value * self.sketch_size, 32)
 
 
 def locate_passages(
@@ -139,11 +130,11 @@ def locate_passages(
     a passage repeats counts at its first place only, and repeated rows count once.
     """
     wanted = (
-        passages.select("passage_id", F.inline(syncmers.anchors("text")))
+        syncmers.anchors(passages, ["passage_id"])
         .groupBy("passage_id", "hash")
         .agg(F.min("position").alias("origin"))
     )
-    found = documents.select("doc_id", F.inline(syncmers.anchors("text"))).join(wanted, "hash")
+    found = syncmers.anchors(documents).join(wanted, "hash")
     return (
         found.groupBy("doc_id", "passage_id", (F.col("position") - F.col("origin")).alias("shift"))
         .agg(
@@ -153,3 +144,24 @@ def locate_passages(
         )
         .where(F.col("anchors") >= min_anchors)
     )
+
+
+def _neutral(keys: Sequence[str]) -> list[str]:
+    """Names under which the keys cannot clash with working columns."""
+    return [f"key_{place}" for place in range(len(keys))]
+
+
+def _restored(keys: Sequence[str]) -> list[Column]:
+    return [F.col(name).alias(key) for key, name in zip(keys, _neutral(keys))]
+
+
+def _length(points: Column) -> Column:
+    return (F.length(points) / POINT_BYTES).cast("int")
+
+
+def _part(points: Column, start: Column | int, length: int) -> Column:
+    return F.substring(points, start * POINT_BYTES + 1, length * POINT_BYTES)
+
+
+def _hex(value: Column) -> Column:
+    return F.lpad(F.hex(value), _HASH_DIGITS, "0")
