@@ -61,7 +61,7 @@ def test_a_revisit_has_the_standard_headers_and_no_payload(spark, tmp_path, conf
     configured({"spark.sql.session.timeZone": "Asia/Tokyo"})
     write_archives(deduplicate(responses(spark, [(1, b"body"), (2, b"body")])), str(tmp_path))
     texts = [gzip.decompress(file.read_bytes()).decode() for file in tmp_path.glob("*.warc.gz")]
-    response, revisit = sorted(texts)
+    response, revisit = sorted(text[text.rindex("WARC/1.1\r"):] for text in texts)
     original, own = (re.search("WARC-Record-ID: (.*)\r", text)[1] for text in (response, revisit))
     assert original != own
     assert {
@@ -89,9 +89,9 @@ def test_files_roll_over_and_each_record_is_a_gzip_member(spark, tmp_path):
     for file in manifest:
         rest = (tmp_path / file.name).read_bytes()
         assert len(rest) == file.bytes
-        for _ in range(file.records):
+        for kind in [b"warcinfo", *[b"response"] * file.records]:
             member = zlib.decompressobj(wbits=31)
-            assert member.decompress(rest).count(b"WARC/1.1") == 1
+            assert re.findall(rb"WARC-Type: (\w+)", member.decompress(rest)) == [kind]
             rest = member.unused_data
         assert not rest
 

@@ -42,6 +42,7 @@ def test_the_schedule_is_earliest_deadline_first_and_within_one_block(spark, wei
     rows = schedule(documents, weights, block_size=4).collect()
     blocks = sorted({(r.slot, r.source, r.block, r.release, r.deadline) for r in rows})
     assert blocks == slot_by_slot(weights, slots)
+    assert all(row.target_share == 3 * weights[row.source] / slots for row in rows)
     assert sorted(row.position for row in rows if row.selected) == list(range(4 * slots))
     served = Counter()
     for slot, source, *_ in blocks:

@@ -49,7 +49,10 @@ def schedule(
     documents: DataFrame, weights: Weights, block_size: int = 8, size: Column | None = None,
     shortfall: float = 0.02, seed: int = 0,
 ) -> DataFrame:
-    """Add each row's ``block``, its ``release``, ``deadline`` and ``slot``, and its ``position``.
+    """Add each row's ``position`` in the mixture, and what leads to it.
+
+    That is its source's ``target_share``, and its ``block`` with ``release``, ``deadline`` and
+    ``slot``.
 
     A block holds ``block_size`` documents, or as many units of ``size``, such as tokens; a
     document belongs to the block in which it begins, and a null or non-positive size counts as one.
@@ -88,6 +91,7 @@ def schedule(
     slot = _slot_of(block, period)
     end = _mixture_end(slices, lanes, block_size, period, shortfall)
     return unpacked(placed.select("row", F.struct(
+        F.try_divide("weight", F.lit(period)).alias("target_share"),
         block.alias("block"),
         _release(block, F.col("weight"), period).alias("release"),
         _deadline(block, F.col("weight"), period).alias("deadline"),

@@ -11,6 +11,7 @@ import hashlib
 import io
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 from typing import BinaryIO
@@ -48,6 +49,7 @@ _DIGEST_LABEL = "sha1:"
 _BLANK_LINE = b"\r\n\r\n"
 _MANIFEST = "manifest"
 _ROWS_AT_ONCE = 256
+_BUFFER_BYTES = 1 << 20
 
 
 def write_archives(
@@ -96,29 +98,42 @@ def _write_files(
         for row in batch.slice(start, _ROWS_AT_ONCE).to_pylist()
     )
     for first in members:
-        name, count = f"{uuid.uuid4().hex}.warc.gz", 0
+        name = f"{uuid.uuid4().hex}.warc.gz"
         system.create_dir(root)
-        with system.open_output_stream(f"{root}/{name}", compression=None, buffer_size=1 << 20) as out:
-            size = 0
-            for count, member in enumerate(chain([first], members), 1):
-                size += out.write(member)
+        with system.open_output_stream(f"{root}/{name}", None, _BUFFER_BYTES) as file:
+            size, count = file.write(gzip.compress(_info_record(name), level, mtime=0)), 0
+            for member in chain([first], members):
+                size, count = size + file.write(member), count + 1
                 if size >= file_bytes:
                     break
         yield pa.record_batch({"name": [name], "records": [count], "bytes": [size]})
 
 
+def _info_record(file_name: str) -> bytes:
+    return _record(b"software: waitmart\r\nformat: WARC File Format 1.1\r\n", {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
+        "WARC-Date": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}",
+        "WARC-Filename": file_name,
+        "Content-Type": "application/warc-fields",
+    })
+
+
 def _capture_record(row: dict) -> bytes:
     block = row["http_head"] + (row["payload"] or b"")
     values = row | {
         "payload_digest": row["payload_digest"] and _DIGEST_LABEL + row["payload_digest"],
         "capture_id": "" if row["capture_id"] is None else row["capture_id"],
     }
-    fields = {header: values[column] for column, header in HEADER_FIELDS.items()} | {
+    return _record(block, {
+        **{header: values[column] for column, header in HEADER_FIELDS.items()},
         "WARC-Profile": _REVISIT_PROFILE if row["record_type"] == "revisit" else None,
-        "WARC-Block-Digest": _DIGEST_LABEL + _digest(block),
         "Content-Type": "application/http;msgtype=response",
-        "Content-Length": len(block),
-    }
+    })
+
+
+def _record(block: bytes, fields: dict) -> bytes:
+    fields |= {"WARC-Block-Digest": _DIGEST_LABEL + _digest(block), "Content-Length": len(block)}
     lines = (f"{header}: {value}" for header, value in fields.items() if value is not None)
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
@@ -140,7 +155,7 @@ def _records_of(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
     system, name = _file_system(path)
     try:
         with system.open_input_stream(name) as stream:
-            yield from _parse(io.BufferedReader(stream, 1 << 20))
+            yield from _parse(io.BufferedReader(stream, _BUFFER_BYTES))
     except (OSError, KeyError, ValueError) as problem:
         raise ValueError(f"cannot read the archive {path}: {problem!r}") from problem
 
