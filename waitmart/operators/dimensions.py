@@ -1,9 +1,10 @@
 """Deriving dimension rows from extracts, band headers and the region lookup."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmart.functions.bands import Band
@@ -25,6 +26,20 @@ class Dimension:
     fields: Mapping[str, str]
     placeholder: str | None = None
 
+    @property
+    def key(self) -> str:
+        return next(iter(self.fields))
+
+    def member(self) -> Column:
+        """What an extract row says of its member, as an array in the order of the columns."""
+        code, name, *parents = self.fields.values()
+        return F.array(code, F.coalesce(name, F.lit(self.placeholder)), *parents)
+
+    def rows_among(self, members: DataFrame) -> DataFrame:
+        """This dimension's share of ``unseen_members``, in its own columns."""
+        columns = (F.col("member")[place].alias(name) for place, name in enumerate(self.fields))
+        return members.where(F.col("table") == self.table).select(*columns)
+
 
 PROVIDERS = Dimension("dim_providers", {
     "provider_code": "provider_org_code",
@@ -46,16 +61,24 @@ EXTRACT_DIMENSIONS = (PROVIDERS, COMMISSIONERS, TREATMENT_FUNCTIONS)
 
 
 def unseen_members(
-    rows: DataFrame, dimension: Dimension, stored: DataFrame, file_order: str, origin: str
+    rows: DataFrame, stored: Sequence[tuple[Dimension, DataFrame]], file_order: str, origin: str
 ) -> DataFrame:
-    """The codes that ``stored`` lacks, each described by its first row, with its ``origin``."""
-    code, name, *parents = dimension.fields
-    members = rows.withColumns({column: F.col(field) for column, field in dimension.fields.items()})
-    if dimension.placeholder:
-        members = members.withColumn(name, F.coalesce(name, F.lit(dimension.placeholder)))
-    named = members.dropna(subset=[code, name])
-    firsts = first_rows(named, [code], [file_order, "row_id"], [name, *parents, origin])
-    return firsts.join(stored, code, "left_anti")
+    """The codes that each dimension's stored rows lack, all found in one pass over ``rows``.
+
+    Each has its ``table``, its first row's ``origin``, and that row's fields as ``member``.
+    """
+    described = F.array(*(
+        F.struct(F.lit(dimension.table).alias("table"), dimension.member().alias("member"))
+        for dimension, _ in stored
+    ))
+    members = rows.select("*", F.inline(described)).withColumn("code", F.col("member")[0])
+    named = members.where(F.isnotnull("code") & F.isnotnull(F.col("member")[1]))
+    firsts = first_rows(named, ["table", "code"], [file_order, "row_id"], ["member", origin])
+    known = reduce(DataFrame.union, (
+        codes.select(F.lit(dimension.table), dimension.key).toDF("table", "code")
+        for dimension, codes in stored
+    ))
+    return firsts.join(known, ["table", "code"], "left_anti")
 
 
 def band_dimension(spark: SparkSession, bands: list[Band]) -> DataFrame:

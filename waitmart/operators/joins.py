@@ -79,9 +79,9 @@ def join_groups(
         marked = frame.withColumn("key_hash", key_hash).join(F.broadcast(hot), "key_hash", "left")
         return marked.withColumn("salt", salt).drop("key_hash", "salts")
 
-    salts = F.coalesce("salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.hash(deal_by), salts))
-    copied = salted(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = F.col("salts")
+    dealt = salted(rows, F.when(salts.isNull(), 0).otherwise(F.pmod(F.hash(deal_by), salts)))
+    copied = salted(groups, F.explode(F.sequence(F.lit(0), F.zeroifnull(salts - 1))))
     return dealt.join(copied, [*key, "salt"], how).drop("salt")
 
 

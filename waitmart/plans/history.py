@@ -13,7 +13,7 @@ from waitmart.functions.cells import patients_in
 from waitmart.functions.csv_text import unquoted
 from waitmart.functions.literals import number_array
 from waitmart.operators.csv_lines import LAYOUT, field_at, file_layouts, first_bands
-from waitmart.operators.dimensions import EXTRACT_DIMENSIONS, PROVIDERS
+from waitmart.operators.dimensions import PROVIDERS
 from waitmart.operators.extract_rows import full_extract_details, list_key, row_month
 from waitmart.operators.joins import broadcast_if_small, look_up
 from waitmart.operators.repeats import first_rows, is_repeat, repeated_keys
@@ -170,12 +170,9 @@ def _write_months(target: Warehouse, lines: DataFrame, stage: Stage) -> list[Cou
     lacks_name = F.concat("provider_org_name", "treatment_function_name").isNull()
     ordered = lines.withColumn("row_id", F.struct("file_name", "line_id"))
     named, key = ordered.where(~lacks_name), ("period_date", *EXTRACT_LIST_KEY)
-    repeated, *new_members = run_together(target.spark, [
+    repeated, new_members = run_together(target.spark, [
         partial(stage, repeated_keys(named, key, "row_id")),
-        *(
-            partial(add_unseen_members, target, dimension, named, "file_name", "period_date")
-            for dimension in EXTRACT_DIMENSIONS
-        ),
+        partial(add_unseen_members, target, named, "file_name", "period_date"),
     ])
     reason = F.when(lacks_name, "missing_name").when(is_repeat("row_id"), "repeated_key")
     facts = look_up(ordered, "row_id", (repeated, key)).select(
@@ -186,7 +183,7 @@ def _write_months(target: Warehouse, lines: DataFrame, stage: Stage) -> list[Cou
             partial(target.store_facts, facts.where("reason IS NULL"), months),
             partial(target.replace_months, "unpublished_facts", facts.dropna(subset="reason"), months),
         ])
-    return [brought for _, brought in new_members]
+    return new_members
 
 
 def _common_band(stored_bands: DataFrame, file_bands: DataFrame, used: DataFrame) -> list[Column]:

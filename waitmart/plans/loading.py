@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waitmart.operators import dimensions
 from waitmart.operators.extract_rows import full_extract_details
+from waitmart.operators.joins import flag_found
 from waitmart.operators.totals import row_counts
 from waitmart.plans.month_writer import (
     COUNT_COLUMNS,
@@ -175,9 +176,9 @@ def _insert_new(
     spark: SparkSession, source: str, warehouse: str | None, dimension: dimensions.Dimension
 ) -> DataFrame:
     target = warehouse_to_change(spark, source, warehouse)
-    stored = target.read(dimension.table).withColumn("is_new", F.lit(False))
+    before = target.read(dimension.table)
     rows = full_extract_details(read_landed(spark, source, "extract_rows"))
-    added, per_file = add_unseen_members(target, dimension, rows, "file_name")
-    if per_file:
+    if any(add_unseen_members(target, rows, "file_name", dimensions=[dimension])):
         target.publish()
-    return stored.union(added.withColumn("is_new", F.lit(True))).drop("created_at")
+    merged = flag_found(target.read(dimension.table), before, dimension.key, "was_stored")
+    return merged.select(*dimension.fields, (~F.col("was_stored")).alias("is_new"))

@@ -7,6 +7,7 @@ those of the rows concerned.
 
 import logging
 from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -81,16 +82,22 @@ def seed_bands(warehouse: Warehouse, bands: list[Band]) -> None:
 
 
 def add_unseen_members(
-    warehouse: Warehouse, dimension: Dimension, rows: DataFrame, file_order: str,
-    origin: str = "file_name",
-) -> tuple[DataFrame, Counter]:
-    """Append a dimension's unseen codes. Gives them as stored, and their number per ``origin``."""
-    stored = warehouse.read(dimension.table)
-    unseen = checkpointed(unseen_members(rows, dimension, stored, file_order, origin))
-    brought = Counter(dict(unseen.groupBy(origin).count().collect()))
-    log.info("adding %d rows to %s", brought.total(), dimension.table)
-    added = warehouse.add_members(dimension.table, unseen) if brought else stored.limit(0)
-    return added, brought
+    warehouse: Warehouse, rows: DataFrame, file_order: str, origin: str = "file_name",
+    dimensions: Sequence[Dimension] = EXTRACT_DIMENSIONS,
+) -> list[Counter]:
+    """Append the unseen codes, and give their number per ``origin`` for each dimension."""
+    stored = [(dimension, warehouse.read(dimension.table)) for dimension in dimensions]
+    unseen = checkpointed(unseen_members(rows, stored, file_order, origin))
+    tallies = unseen.groupBy("table", origin).count().collect()
+
+    def append(dimension: Dimension) -> Counter:
+        brought = Counter({by: count for table, by, count in tallies if table == dimension.table})
+        log.info("adding %d rows to %s", brought.total(), dimension.table)
+        if brought:
+            warehouse.add_members(dimension.table, dimension.rows_among(unseen))
+        return brought
+
+    return run_together(warehouse.spark, (partial(append, dimension) for dimension in dimensions))
 
 
 def _write_rows(
@@ -103,12 +110,9 @@ def _write_rows(
     # Dimensions first. A repeated row has the codes of an earlier one, so they need not await the
     # search for repeats.
     sound = rows.where(reason.isNull())
-    repeated, *new_members = run_together(spark, [
+    repeated, new_members = run_together(spark, [
         partial(stage, repeated_lists(rows)),
-        *(
-            partial(add_unseen_members, warehouse, dimension, sound, "file_order")
-            for dimension in EXTRACT_DIMENSIONS
-        ),
+        partial(add_unseen_members, warehouse, sound, "file_order"),
     ])
 
     # Then the facts, and whatever cannot become one.
@@ -132,7 +136,7 @@ def _write_rows(
         file: FileCounts(
             *row_counts[file.name],
             sizes.get(file.month, MonthSize()).rows,
-            *(brought[file.name] for _, brought in new_members),
+            *(brought[file.name] for brought in new_members),
         )
         for file in files
     }
