@@ -20,7 +20,7 @@ from waitmart.llm.batches import map_texts
 from waitmart.llm.components import connected_components
 from waitmart.llm.documents import keep_rows, row_key
 from waitmart.llm.expressions import let
-from waitmart.operators.joins import join_groups
+from waitmart.operators.joins import join_groups, look_up
 from waitmart.sources.scratch import checkpointed
 
 BITS = 64
@@ -90,21 +90,21 @@ def links(
     visits = fingerprints.select("fingerprint", *cell).select(
         "fingerprint", (F.col("home") + F.col("step")).alias("cell")
     )
-    cells = checkpointed(
-        visits.groupBy("cell").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    )
-    is_crowded = (F.col("group_size") > capacity) & F.lit(segments < BITS)
+    sizes = visits.groupBy("cell").agg(F.count("*").alias("size"))
+    # Most visits are alone in their cell, and are not shuffled a second time.
+    shared = checkpointed(sizes.where("size > 1"))
+    meetings = look_up(visits, "fingerprint", (shared, ["cell"])).dropna()
+    is_crowded = (F.col("size") > capacity) & F.lit(segments < BITS)
     edges = (
-        visits.join(cells.where(~is_crowded), "cell")
+        meetings.where(~is_crowded)
         .groupBy("cell")
         .agg(F.collect_list("fingerprint").alias("visitors"))
         .select(F.inline(_verified_edges(F.col("visitors"), max_distance)))
         .where("a <> b")
     )
-    crowded = cells.where(is_crowded)
-    if not crowded.isEmpty():
-        waiting = join_groups(visits, crowded, ["cell"], "fingerprint").select("fingerprint")
-        finer = links(checkpointed(waiting.distinct()), max_distance, 2 * segments, capacity)
+    if not shared.where(is_crowded).isEmpty():
+        waiting = meetings.where(is_crowded).select("fingerprint").distinct()
+        finer = links(checkpointed(waiting), max_distance, 2 * segments, capacity)
         edges = edges.union(finer)
     return edges.distinct()
 
