@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from waitmart.llm.documents import or_empty
 from waitmart.llm.expressions import POINT_BYTES, code_points, let
+from waitmart.operators.joins import look_up
+from waitmart.sources.scratch import checkpointed
 
 # A text is cut into overlapping strips, each of which hashes the substrings of so many positions.
 STRIP = 32
@@ -129,12 +131,15 @@ def locate_passages(
     their number, and the ``start`` and ``end`` of what they cover in the document. An anchor that
     a passage repeats counts at its first place only, and repeated rows count once.
     """
-    wanted = (
+    wanted = checkpointed(
         syncmers.anchors(passages, ["passage_id"])
         .groupBy("passage_id", "hash")
         .agg(F.min("position").alias("origin"))
     )
-    found = syncmers.anchors(documents).join(wanted, "hash")
+    # Only the anchors that some passage has are ever shuffled.
+    hashes = wanted.select("hash", F.lit(True).alias("is_wanted")).distinct()
+    marked = look_up(syncmers.anchors(documents), "doc_id", (hashes, ["hash"]))
+    found = marked.where("is_wanted").join(wanted.hint("merge"), "hash")
     return (
         found.groupBy("doc_id", "passage_id", (F.col("position") - F.col("origin")).alias("shift"))
         .agg(
