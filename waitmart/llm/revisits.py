@@ -2,13 +2,14 @@
 
 A capture has an integer ``capture_id``, a ``url``, a time ``fetched_at`` and a binary ``payload``.
 Only headers are shuffled by digest, so a payload that much of the crawl shares makes no hot spot.
+Payloads stay where they are unless the repeats are too many to broadcast; then they move once, by id.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmart.llm.warc import read_archives, write_archives
-from waitmart.operators.joins import join_groups
+from waitmart.operators.joins import broadcast_if_small, join_groups
 from waitmart.sources.scratch import checkpointed
 
 _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -66,7 +67,7 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
         "record_type": F.lit("revisit"),
         **{name: F.coalesce(f"original.{field}", name) for name, field in _REFERENCES.items()},
     }).drop("original", "group_size", "size"))
-    responses = records.join(repeats.select("row_key"), "row_key", "anti")
+    responses = records.join(broadcast_if_small(repeats.select("row_key")), "row_key", "anti")
     return responses.unionByName(_with_fresh_id(repeats), allowMissingColumns=True).drop("row_key")
 
 
