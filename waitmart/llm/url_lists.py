@@ -73,7 +73,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     visits = checkpointed(rows.groupBy(*place).agg(F.count("*").alias("group_size")))
     candidates = visits.select(*place, F.explode(_covering_patterns(intervals)).alias("pattern"))
     questions = candidates.groupBy("pattern", "day").agg(F.count("*").alias("group_size"))
-    answers = checkpointed(_active_as_of(questions, intervals))
+    answers = checkpointed(_active_as_of(checkpointed(questions), intervals))
 
     reach = F.struct(F.length(F.substring_index("pattern", "/", 1)), F.length("pattern"))
     decided = (
@@ -96,27 +96,22 @@ def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
 def _active_as_of(questions: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: for each asked ``pattern`` and ``day``, the strongest ``entry`` then active.
 
-    Questions are sorted into each list's history of their pattern, and take the last interval that
-    began before them. Both sides have at most a row per day, so even a hot pattern is little work.
+    An interval is copied to each asked month that it overlaps, and meets only that month's
+    questions. Both have at most a row per day and list, so even a hot pattern is many small joins.
     """
-    entry = F.struct("list_name", "pattern", "action", "valid_from", "valid_to").alias("entry")
-    starts = intervals.select("list_name", "pattern", F.col("valid_from").alias("day"), entry)
-    asked = questions.join(intervals.select("list_name", "pattern").distinct(), "pattern")
-    so_far = (
-        Window.partitionBy("pattern", "list_name")
-        .orderBy("day", F.isnull("entry"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    latest = starts.unionByName(asked, allowMissingColumns=True).withColumn(
-        "entry", F.last("entry", ignorenulls=True).over(so_far)
-    )
-    active = latest.where(
-        F.isnotnull("group_size") & F.isnotnull("entry")
-        & F.coalesce(F.col("day") < F.col("entry.valid_to"), F.lit(True))
-    )
-    precedence = F.struct(-_strength("entry.action"), "list_name")
+    asked = questions.withColumn("month", F.trunc("day", "month"))
+    months = asked.groupBy("pattern").agg(F.collect_set("month").alias("months"))
+
+    def overlaps(first: Column, last: Column) -> Column:
+        return (last >= F.col("valid_from")) & F.coalesce(first < F.col("valid_to"), F.lit(True))
+
+    overlapped = F.filter("months", lambda month: overlaps(month, F.last_day(month)))
+    copies = intervals.join(months, "pattern").withColumn("month", F.explode(overlapped))
+    active = asked.join(copies, ["pattern", "month"]).where(overlaps(F.col("day"), F.col("day")))
+    entry = F.struct("list_name", "pattern", "action", "valid_from", "valid_to")
+    precedence = F.struct(-_strength(), "list_name")
     return active.groupBy("pattern", "day", "group_size").agg(
-        F.min_by("entry", precedence).alias("entry")
+        F.min_by(entry, precedence).alias("entry")
     )
 
 
@@ -152,5 +147,5 @@ def _fetch_day(captures: DataFrame) -> Column:
     return utc_day("fetched_at") if is_instant else F.col("fetched_at").try_cast("date")
 
 
-def _strength(action: str = "action") -> Column:
-    return F.array_position(F.lit(list(ACTIONS)), F.col(action))
+def _strength() -> Column:
+    return F.array_position(F.lit(list(ACTIONS)), F.col("action"))
