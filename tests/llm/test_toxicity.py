@@ -58,6 +58,14 @@ def test_odd_rows_and_labels(spark):
     assert rows_of(kept, "doc_id", "text") == [(None, None), *documents[60:], *[(900, "fine")] * 2]
 
 
+def test_near_copies_of_a_toxic_text_do_not_condemn_its_rare_words(spark):
+    documents, labels = training_rows()
+    copies = [(1000 + number, f"{insulting(2)} quince {number}") for number in range(25)]
+    labels += [(doc_id, 1) for doc_id, _ in copies]
+    model, _ = toxicity.fit_and_score(table(spark, documents + copies), table(spark, labels, LABELS))
+    assert verdicts(spark, model, ["a quince", "a grobnak"]) == [False, True]
+
+
 def test_a_small_sample_trains_while_all_labels_calibrate(spark):
     documents, labels = training_rows()
     _, scores = toxicity.fit_and_score(

@@ -151,8 +151,8 @@ def _telling_words(
 ) -> list[int]:
     """The words for the toxic dictionary.
 
-    Each toxic document names only its most telling words, or else every rare word of a much-copied
-    one would pass.
+    Every rare word of a toxic text with many near copies looks telling. So each document names only
+    its most telling words, and one that is always named behind the same other word is left out.
     """
     drawn = {label: min(size, per_class) for label, size in labelled.items()}
     toxic, ordinary = F.col("n_toxic"), F.col("n_ordinary")
@@ -168,13 +168,15 @@ def _telling_words(
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
     order = F.desc("evidence"), F.col("word")
-    place = F.row_number().over(Window.partitionBy("text_hash").orderBy(*order))
+    in_document = Window.partitionBy("text_hash").orderBy(*order)
     named = (
         uses.where("toxic").join(candidates, "word")
-        .withColumn("place", place)
+        .withColumn("place", F.row_number().over(in_document))
         .where(F.col("place") <= _WORDS_PER_DOCUMENT)
-        .select("word", "evidence")
-        .distinct()
+        .withColumn("leader", F.first("word").over(in_document))
+        .groupBy("word", "evidence")
+        .agg(((F.min("place") == 1) | (F.min("leader") < F.max("leader"))).alias("stands_alone"))
+        .where("stands_alone")
     )
     return [row.word for row in named.orderBy(*order).limit(DICTIONARY_ENTRIES).collect()]
 
