@@ -1,4 +1,4 @@
-"""Running Python on the values of a column, a few megabytes at a time."""
+"""Running Python on the values of a column, about a megabyte at a time."""
 
 from collections.abc import Callable, Iterator
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waitmart.llm.documents import or_empty
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(values: pa.Array, sizes: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding, with many pieces merged at once in padded matrices.
 
-The distinct pieces of a few megabytes of text are bucketed by length, one matrix per bucket. In
+The distinct pieces of about a megabyte of text are bucketed by length, one matrix per bucket. In
 each step every row merges its leftmost pair of lowest rank, the gap is closed, and rows that have
 nothing left to merge leave the matrix.
 """
@@ -48,7 +48,9 @@ def decode(encoded: DataFrame, codec: "ByteBpe") -> DataFrame:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(codec.decode, slices(batch, pc.list_value_length(batch), SLICE_BYTES // 4))
+            yield from map(
+                codec.decode, slices(batch, pc.list_value_length(batch), SLICE_BYTES // 4)
+            )
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
@@ -62,7 +64,9 @@ def round_trip(documents: DataFrame, codec: "ByteBpe") -> DataFrame:
     def both_ways(texts: list[bytes]) -> pa.Array:
         ids = codec.encode(texts)
         stored, edges = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
-        sums = [hashlib.sha256(stored[start:end]).hexdigest() for start, end in zip(edges, edges[1:])]
+        sums = [
+            hashlib.sha256(stored[start:end]).hexdigest() for start, end in zip(edges, edges[1:])
+        ]
         columns = ids, pa.array(sums, pa.string()), codec.decode(ids)
         return pa.StructArray.from_arrays(columns, ["token_ids", "ids_sha256", "decoded"])
 
@@ -71,7 +75,7 @@ def round_trip(documents: DataFrame, codec: "ByteBpe") -> DataFrame:
 
 
 class ByteBpe:
-    """The codec of a rank file, whose lines hold a token in base64 and its rank, which is its id."""
+    """The codec of a rank file, whose lines hold a token in base64 and its rank, or id."""
 
     def __init__(self, rank_file: str | Path, split_pattern: str = SPLIT_PATTERN):
         lines = map(bytes.split, filter(None, Path(rank_file).read_bytes().splitlines()))
