@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row ``token_ids`` in place of its text; ``lossless`` says that they decode to it."""
+    """Give each row ``token_ids`` in place of its text; ``lossless`` says if they decode to it."""
     codec = byte_bpe.ByteBpe(queries.tokenizer_file(queries.ENCODING_RANKS))
     return byte_bpe.round_trip(docs, codec).withColumns({
         "n_tokens": F.size("token_ids").cast("long"),

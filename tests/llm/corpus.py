@@ -18,7 +18,8 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for their own working columns.
 CLASHING_COLUMNS = (
-    "row", "added", "row_key", "salt", "salts", "key_hash", "group_size", "digest", "repeat", "lane",
+    "row", "added", "row_key", "salt", "salts", "key_hash", "group_size", "digest", "repeat",
+    "lane",
     "size", "slice", "root", "day", "host", "document", "a.b",
 )
 
@@ -58,7 +59,9 @@ def write_corpus(folder, documents=(), labels=(), pages=()) -> str:
     }
     for name, (rows, columns) in tables.items():
         records = [dict(zip(columns, row)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), f"{folder}/{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, pa.schema(columns)), f"{folder}/{name}.parquet"
+        )
     return str(folder)
 
 

@@ -112,7 +112,9 @@ def test_foreign_archives_are_deduplicated_and_their_revisits_resolved(spark, tm
         foreign_record("revisit", "b", head, digest_of_abc),
         foreign_record("revisit", "c", head, "WARC-Payload-Digest: sha1:ELSEWHERE\r\n"),
     ]))
-    (source / "two.warc.gz").write_bytes(gzip.compress(foreign_record("response", "d", head + b"abc")))
+    (source / "two.warc.gz").write_bytes(
+        gzip.compress(foreign_record("response", "d", head + b"abc"))
+    )
     rewrite_archives(spark, str(source), target)
     records = read_archives(spark, target)
     assert rows_of(records.select("http_head").distinct()) == [(head,)]

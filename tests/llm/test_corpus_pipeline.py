@@ -34,12 +34,16 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
 @pytest.mark.parametrize("stage", STAGES)
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, stage):
     long = (50, prose(1, 200_000), None)
-    rows = [*((n, text, None) for n, text in enumerate(ODD_TEXTS)), long, long, (None, "no id", None)]
+    rows = [
+        *((n, text, None) for n, text in enumerate(ODD_TEXTS)), long, long, (None, "no id", None)
+    ]
     documents = with_clashing_columns(table(spark, rows, COLUMNS))
     result = stage(spark, documents, write_corpus(tmp_path, labels=[(1, 0), (None, None)]))
     ids = Counter(row.doc_id for row in result.collect())
     removes_copies = stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies)
-    assert (ids[50], ids[None], sum(ids[n] for n in range(4))) == ((1, 1, 1) if removes_copies else (2, 1, 4))
+    assert (
+        ids[50], ids[None], sum(ids[n] for n in range(4))
+    ) == ((1, 1, 1) if removes_copies else (2, 1, 4))
     if stage is corpus_pipeline.encode:
         assert rows_of(result.select("lossless", "row").distinct()) == [(True, "mine")]
     else:

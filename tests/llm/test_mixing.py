@@ -15,7 +15,9 @@ COLUMNS = "doc_id long, text string, source string"
 
 def corpus(spark, sizes: dict, partitions: int = 3):
     sources = [source for source, size in sizes.items() for _ in range(size)]
-    return table(spark, [(n, "text", source) for n, source in enumerate(sources)], COLUMNS, partitions)
+    return table(
+        spark, [(n, "text", source) for n, source in enumerate(sources)], COLUMNS, partitions
+    )
 
 
 def slot_by_slot(weights: dict[str, int], slots: int) -> list[tuple]:
@@ -79,7 +81,9 @@ def test_a_source_of_weight_zero_is_not_pooled(spark):
 
 def test_blocks_can_be_measured_in_any_unit(spark):
     rows = [(n, "x" * 10, "long") for n in range(4)] + [(n, None, "short") for n in range(4, 44)]
-    mixture = mix(table(spark, rows, COLUMNS), {"long": 1, "short": 1}, F.length("text"), block_size=10)
+    mixture = mix(
+        table(spark, rows, COLUMNS), {"long": 1, "short": 1}, F.length("text"), block_size=10
+    )
     assert [row.source for row in mixture.collect()] == (["long"] + ["short"] * 10) * 4
 
 

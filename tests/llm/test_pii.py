@@ -43,7 +43,8 @@ def spans_of(spark, texts, **options) -> list[list]:
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(5)
     parts = [
-        *"@.._-- +()a7", "\N{ROCKET}", "é", "\n", "255", "256", "0001", "a@b.c", "1.2.3.4", "+44 20",
+        *"@.._-- +()a7", "\N{ROCKET}", "é", "\n", "255", "256", "0001", "a@b.c", "1.2.3.4",
+        "+44 20",
         "4111 1111 1111 1111", "4222222222222", "7946 0958", " version ",
     ]
     texts = ODD_TEXTS + ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(3000)]
@@ -52,7 +53,9 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
 
 
 def test_very_long_runs_and_very_many_matches(spark):
-    runs = ["a" * 500_000, "7" * 500_000, "1 " * 250_000, "+1" + " " * 500_000, "a@b" + ".c" * 200_000]
+    runs = [
+        "a" * 500_000, "7" * 500_000, "1 " * 250_000, "+1" + " " * 500_000, "a@b" + ".c" * 200_000
+    ]
     *found, many = spans_of(spark, [*runs, "é 10.0.0.1 " * 30_000])
     assert [[span[:3] for span in spans] for spans in found] == [[]] * 4 + [[("email", 0, 400_003)]]
     assert [span.start for span in many] == list(range(2, 330_000, 11))
@@ -74,7 +77,10 @@ def test_validators_confirm_or_refute_a_match(spark, kind, valid, invalid):
 
 def test_nearby_words_move_the_score(spark):
     far = " " * pii.CONTEXT_CHARS
-    texts = ["10.0.0.1", "Server 10.0.0.1", "10.0.0.1 release", f"server{far}10.0.0.1", "observer 10.0.0.1"]
+    texts = [
+        "10.0.0.1", "Server 10.0.0.1", "10.0.0.1 release", f"server{far}10.0.0.1",
+        "observer 10.0.0.1"
+    ]
     assert [spans[0].score for spans in spans_of(spark, texts)] == [0.75, 1.0, 0.5, 0.75, 0.75]
     weak = ["123-45-6789", "123-45-6789 (social security)", "ssn order 123-45-6789"]
     assert [*map(len, spans_of(spark, weak))] == [0, 1, 0]
@@ -93,7 +99,9 @@ def test_redaction_masks_overlapping_finds_as_one(spark):
 
 
 def test_every_row_stays_and_no_python_runs(spark):
-    rows = spark.range(2).selectExpr("null AS doc_id", "concat('a@b.', id * 0) AS text", "1 AS spans")
+    rows = spark.range(2).selectExpr(
+        "null AS doc_id", "concat('a@b.', id * 0) AS text", "1 AS spans"
+    )
     result = pii.with_personal_data(rows)
     assert rows_of(result, "spans.kind") == [(["email"],)] * 2
     assert "Exchange" not in plan_of(result) and "Python" not in plan_of(result)

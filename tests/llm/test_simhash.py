@@ -32,7 +32,9 @@ def random_walks() -> set[int]:
     for _ in range(40):
         bits = draw.getrandbits(64)
         for _ in range(12):
-            values.add(bits := bits ^ sum(1 << at for at in draw.sample(range(64), draw.randint(1, 4))))
+            values.add(
+                bits := bits ^ sum(1 << at for at in draw.sample(range(64), draw.randint(1, 4)))
+            )
     return set(map(signed, values))
 
 
@@ -43,7 +45,9 @@ def test_fingerprints_of_odd_and_very_long_texts(spark, width):
     assert by_id(found, "bits") == [signed(plain_fingerprint(text, width)) for text in texts]
 
 
-@pytest.mark.parametrize(("distance", "segments"), [(0, 16), (1, 8), (2, 16), (2, 1), (2, 64), (3, 8)])
+@pytest.mark.parametrize(
+    ("distance", "segments"), [(0, 16), (1, 8), (2, 16), (2, 1), (2, 64), (3, 8)]
+)
 def test_the_grid_connects_what_all_pairs_do(spark, distance, segments):
     values = random_walks()
     rows = table(spark, [(value,) for value in values], "fingerprint long")
@@ -53,7 +57,9 @@ def test_the_grid_connects_what_all_pairs_do(spark, distance, segments):
 
 def test_a_cell_that_holds_every_fingerprint_is_refined_and_loses_no_link(spark):
     # Every value has the same count in each segment.
-    everything = [a | b << 4 | c << 8 | d << 12 for a, b, c, d in product((3, 5, 6, 9, 10, 12), repeat=4)]
+    everything = [
+        a | b << 4 | c << 8 | d << 12 for a, b, c, d in product((3, 5, 6, 9, 10, 12), repeat=4)
+    ]
     values = random.Random(1).sample(everything, 150)
     rows = table(spark, [(value,) for value in values], "fingerprint long")
     edges = rows_of(simhash.links(rows, 2, capacity=4))
@@ -73,7 +79,8 @@ def test_groups_with_blank_texts_repeats_and_null_ids(spark):
             (9, None), (8, " \n"), (7, ""), (None, other)]
     groups = simhash.near_duplicate_groups(with_clashing_columns(table(spark, rows)))
     assert rows_of(groups, "doc_id", "component_id", "component_size") == [
-        (None, None, 1), (None, 3, 4), (3, 3, 4), (3, 3, 4), (5, 3, 4), (7, 7, 3), (8, 7, 3), (9, 7, 3),
+        (None, None, 1), (None, 3, 4), (3, 3, 4), (3, 3, 4), (5, 3, 4), (7, 7, 3), (8, 7, 3),
+        (9, 7, 3),
     ]
     documents = with_clashing_columns(table(spark, rows))
     kept = simhash.drop_near_duplicates(documents)

@@ -3,7 +3,15 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, numbered, plan_of, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    numbered,
+    plan_of,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from tests.llm.test_simhash import signed
 from waitmart.llm.syncmers import STRIP, Syncmers, locate_passages
 
@@ -33,7 +41,9 @@ def likenesses(spark, pairs) -> list[float]:
         Syncmers().fingerprints(numbered(spark, texts)).toDF("doc_id", name)
         for name, texts in zip("ab", zip(*pairs))
     )
-    return by_id(one.join(other, "doc_id").withColumn("near", Syncmers().likeness("a", "b")), "near")
+    return by_id(
+        one.join(other, "doc_id").withColumn("near", Syncmers().likeness("a", "b")), "near"
+    )
 
 
 def jaccard(one: str, other: str) -> float:
@@ -46,7 +56,8 @@ def test_anchors_equal_those_of_the_definition(spark, k, s):
     long = prose(1, 4000)
     texts = [*ODD_TEXTS, long, *(long[:length] for length in range(2 * STRIP + k + 2))]
     assert rows_of(Syncmers(k, s).anchors(numbered(spark, texts))) == [
-        (number, *anchor) for number, text in enumerate(texts) for anchor in plain_anchors(text, k, s)
+        (number, *anchor)
+        for number, text in enumerate(texts) for anchor in plain_anchors(text, k, s)
     ]
 
 
@@ -58,14 +69,18 @@ def test_a_fingerprint_is_the_smallest_anchor_hash_of_each_bin(spark):
 
 def test_likeness_is_close_to_the_share_of_common_anchors(spark):
     short, long = prose(1, 40), prose(2, 3000)
-    pairs = [(short, short[:150] + prose(3, 15)), (long, long[:9000] + prose(4, 1500)), (long, prose(5))]
+    pairs = [
+        (short, short[:150] + prose(3, 15)), (long, long[:9000] + prose(4, 1500)), (long, prose(5))
+    ]
     *related, unrelated = likenesses(spark, pairs)
     assert related == [pytest.approx(jaccard(*pair), abs=0.13) for pair in pairs[:2]]
     assert unrelated < 0.05
 
 
 def test_texts_without_anchors_are_alike_only_if_equal(spark):
-    assert likenesses(spark, [(None, ""), ("ab", "ab"), ("ab", "ac"), ("", prose(1))]) == [1, 1, 0, 0]
+    assert likenesses(
+        spark, [(None, ""), ("ab", "ab"), ("ab", "ac"), ("", prose(1))]
+    ) == [1, 1, 0, 0]
     nothing = F.lit(None).cast("string")
     assert spark.range(1).select(Syncmers().likeness(nothing, F.lit("0" * 8))).first()[0] is None
 
@@ -87,7 +102,9 @@ def test_fingerprinting_keeps_every_row_and_runs_no_python(spark):
 
 def test_quotations_are_located_wherever_they_stand(spark):
     quote, lead = prose(1, 60), prose(2, 50) + "\N{ROCKET}"
-    documents = table(spark, [(1, f"{lead}{quote} {quote}"), (2, prose(3)), (3, None), (4, quote), (4, quote)])
+    documents = table(
+        spark, [(1, f"{lead}{quote} {quote}"), (2, prose(3)), (3, None), (4, quote), (4, quote)]
+    )
     passages = table(spark, [(9, quote), (8, None)], "passage_id long, text string")
     anchors = [position for position, _ in plain_anchors(quote)]
     assert rows_of(locate_passages(documents, passages)) == [

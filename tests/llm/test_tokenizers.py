@@ -107,7 +107,10 @@ def test_a_tokenizer_that_cannot_be_counted_exactly_is_refused(part, change):
 
 def test_the_count_query_covers_the_sample(spark, sample):
     count = library_count(COUNTING_TOKENIZER)
-    sizes = [(d["doc_id"], len(d["text"].encode()), count(d["text"])) for d in stored(sample, "documents")]
+    sizes = [
+        (d["doc_id"], len(d["text"].encode()), count(d["text"]))
+        for d in stored(sample, "documents")
+    ]
     expected = sorted((*size, size[2] > 2048) for size in sizes)
     assert rows_of(queries.token_counts(spark, sample)) == expected
 

@@ -3,7 +3,15 @@
 import pytest
 
 from tests.comparing import rows_of
-from tests.llm.corpus import by_id, numbered, prose, stored, table, with_clashing_columns, write_corpus
+from tests.llm.corpus import (
+    by_id,
+    numbered,
+    prose,
+    stored,
+    table,
+    with_clashing_columns,
+    write_corpus,
+)
 from waitmart.llm import queries, toxicity
 
 LABELS = "doc_id long, toxic int"
@@ -45,12 +53,16 @@ def test_clean_blank_and_null_texts_pass(spark, model):
 
 
 def test_the_ordinary_dictionary_excuses_a_harmless_phrase_across_window_edges(spark, model):
-    assert not any(verdicts(spark, model, [f"{'xx ' * n}zwurp soup {'yy ' * 40}" for n in range(70)]))
+    assert not any(
+        verdicts(spark, model, [f"{'xx ' * n}zwurp soup {'yy ' * 40}" for n in range(70)])
+    )
 
 
 def test_odd_rows_and_labels(spark):
     documents, labels = training_rows()
-    odd = [(None, insulting(700)), (None, None), (900, insulting(701)), (900, "fine"), (900, "fine")]
+    odd = [
+        (None, insulting(700)), (None, None), (900, insulting(701)), (900, "fine"), (900, "fine")
+    ]
     rows = with_clashing_columns(table(spark, documents + odd))
     doubtful = [(None, 1), (900, None), (0, 0), (12_345, 1)]
     kept = toxicity.drop_toxic(rows, table(spark, labels + labels + doubtful, LABELS))
@@ -62,7 +74,9 @@ def test_near_copies_of_a_toxic_text_do_not_condemn_its_rare_words(spark):
     documents, labels = training_rows()
     copies = [(1000 + number, f"{insulting(2)} quince {number}") for number in range(25)]
     labels += [(doc_id, 1) for doc_id, _ in copies]
-    model, _ = toxicity.fit_and_score(table(spark, documents + copies), table(spark, labels, LABELS))
+    model, _ = toxicity.fit_and_score(
+        table(spark, documents + copies), table(spark, labels, LABELS)
+    )
     assert verdicts(spark, model, ["a quince", "a grobnak"]) == [False, True]
 
 
@@ -81,7 +95,9 @@ def test_labels_of_one_class_give_one_score(spark, labels, score):
 
 
 def test_no_documents(spark):
-    assert toxicity.drop_toxic(table(spark, []), table(spark, [(1, 1), (2, 0)], LABELS)).collect() == []
+    assert toxicity.drop_toxic(
+        table(spark, []), table(spark, [(1, 1), (2, 0)], LABELS)
+    ).collect() == []
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path_factory):

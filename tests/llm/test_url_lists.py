@@ -32,14 +32,18 @@ def test_an_entry_holds_until_the_next_or_its_expiry(spark):
     history = entries(
         spark,
         ("l", "a.test", "block", 1, None), ("l", "HTTP://A.test./", "remove", 5, None),
-        ("l", "a.test", "block", 7, 9), ("l", "a.test", "block", 7, 8), ("l", "a.test", "allow", 7, None),
+        ("l", "a.test", "block", 7, 9), ("l", "a.test", "block", 7, 8),
+        ("l", "a.test", "allow", 7, None),
         ("l", "a.test", "allow", 12, 30), ("l", "a.test", "block", 20, None),
         (None, "a.test", "block", 2, None), ("l", "b.test", "block", 3, 3),
         ("l", None, "block", 1, None), ("l", "c.test", "ban", 1, None),
         ("l", "c.test", None, 1, None), ("l", "c.test", "block", None, None),
     )
-    assert rows_of(validity_intervals(history), "list_name", "valid_from", "valid_to", "action") == [
-        (None, day(2), None, "block"), ("l", day(1), day(5), "block"), ("l", day(7), day(9), "block"),
+    assert rows_of(
+        validity_intervals(history), "list_name", "valid_from", "valid_to", "action"
+    ) == [
+        (None, day(2), None, "block"), ("l", day(1), day(5), "block"),
+        ("l", day(7), day(9), "block"),
         ("l", day(12), day(20), "allow"), ("l", day(20), None, "block"),
     ]
     assert validity_intervals(history.drop("expires_on")).count() == 6
@@ -112,7 +116,9 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
         ):
             if listed <= today and f".{host}".endswith(f".{domain}") and path.startswith(folder):
                 state[name, domain, folder] = action if today < (expiry or 99) else "remove"
-        active = [(len(d), len(f), action) for (_, d, f), action in state.items() if action != "remove"]
+        active = [
+            (len(d), len(f), action) for (_, d, f), action in state.items() if action != "remove"
+        ]
         return max(active)[2] if active else None
 
     listed = entries(spark, *((name, host + path, *rest) for name, host, path, *rest in history))

@@ -31,7 +31,9 @@ def _roots(edges: DataFrame, chunk: int, seed: int) -> DataFrame:
     contract = partial(_contract, chunk=chunk, seed=seed)
     local = checkpointed(edges.coalesce(tasks).mapInArrow(contract, "node long, local_root long"))
     nodes = checkpointed(
-        local.groupBy("node").agg(F.min("local_root").alias("root"), F.count("*").alias("group_size"))
+        local.groupBy("node").agg(
+            F.min("local_root").alias("root"), F.count("*").alias("group_size")
+        )
     )
     shared = nodes.where("group_size > 1")
     if shared.isEmpty():

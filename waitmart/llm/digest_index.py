@@ -98,7 +98,7 @@ class DigestIndex:
             self._spark.sql(f"DROP TABLE {name}")
 
     def _claim(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Append the batch's best row for each unseen digest; then look up who holds each digest."""
+        """Append the batch's best row for each unseen digest, then look up each digest's owner."""
         preference = F.struct((-F.col("n_chars")).alias("shortness"), "row_key", "serial")
         groups = checkpointed(rows.groupBy("digest").agg(
             F.min(preference).alias("best"), F.count("*").alias("group_size")

@@ -26,12 +26,12 @@ def merge_in_place(symbols: list[int], rules: MergeRules) -> int:
     while heap:
         rule, left = heappop(heap)
         right = after[left]
-        if right == end or symbols[left] == GONE or rules[symbols[left]].get(symbols[right]) != rule:
+        if right == end or rules[symbols[left]].get(symbols[right]) != rule:
             continue
         merged = symbols[left] = rule[1]
-        symbols[right] = GONE
         following = after[left] = after[right]
         before[following] = left
+        symbols[right], after[right] = GONE, end
         merges += 1
         if following != end and (rule := rules[merged].get(symbols[following])):
             heappush(heap, (rule, left))

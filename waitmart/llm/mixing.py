@@ -146,8 +146,8 @@ def _lanes(spark: SparkSession, sources: list[str | None], shares: list[int]) ->
         due = F.transform(released, lambda x: F.struct(
             _deadline(F.size(x.slots), x.weight, period).alias("deadline"), x.lane.alias("lane")
         ))
-        return let(F.array_min(due).lane, lambda first: F.transform(lanes, lambda x: (
-            F.when(x.lane == first, x.withField("slots", F.array_append(x.slots, slot))).otherwise(x)
+        return let(F.array_min(due).lane, lambda first: F.transform(lanes, lambda x: x.withField(
+            "slots", F.when(x.lane == first, F.array_append(x.slots, slot)).otherwise(x.slots)
         )))
 
     slots = F.sequence(F.lit(0), F.lit(max(period - 1, 0)))
@@ -157,7 +157,7 @@ def _lanes(spark: SparkSession, sources: list[str | None], shares: list[int]) ->
 def _dealt_rows(
     documents: DataFrame, lanes: DataFrame, sources: list[str | None], size: Column, seed: int
 ) -> DataFrame:
-    """Each ``row`` with its ``lane`` (-1 if none), and its ``slice`` and ``draw`` in the shuffle."""
+    """Each ``row`` with its ``lane`` (-1 if none), and its random ``slice`` and ``draw``."""
     draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
     slice_bits = pieces_for_balance(documents.sparkSession).bit_length()
     rows = documents.select(

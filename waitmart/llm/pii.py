@@ -71,6 +71,11 @@ def _could_be_issued(match: Column) -> Column:
     return ~match.rlike("^(?:000|666|9)|-00-|-0000$")
 
 
+def _standing_alone(number: str) -> str:
+    """A pattern for the number where it is no part of a longer number or of a word."""
+    return rf"(?=[0-9(])(?<![\w+(.-])(?<![0-9)] ){number}(?!\w|[ .-][0-9])"
+
+
 # These score so high that no context rules them out. Possessive repeats and the look-behinds change
 # no match; they keep the search linear, and off the stack, on very long runs of letters or digits.
 BASE_RECOGNIZERS = (
@@ -93,7 +98,6 @@ BASE_RECOGNIZERS = (
         0.75, "(?:tele)?phone|tel|call|mobile|fax", "sum|total|offset",
     ),
 )
-_NUMBER_START, _NUMBER_END = r"(?<![\w+(.-])(?<![0-9)] )", r"(?!\w|[ .-][0-9])"
 # But for the bank account, these look like many other numbers and need a supporting word.
 FURTHER_RECOGNIZERS = (
     Recognizer(
@@ -102,16 +106,15 @@ FURTHER_RECOGNIZERS = (
         _passes_mod_97, 0.7, "iban|account|bank|transfer", "serial|licen[cs]e|product",
     ),
     Recognizer(
-        "ssn", rf"(?=[0-9]){_NUMBER_START}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_NUMBER_END}",
+        "ssn", _standing_alone("[0-9]{3}-[0-9]{2}-[0-9]{4}"),
         _could_be_issued, 0.35, "ssn|social security|taxpayer", "order|invoice|part",
     ),
     Recognizer(
-        "patient_number", rf"(?=[0-9]){_NUMBER_START}(?:[0-9]{{3}}[ -]?){{2}}[0-9]{{4}}{_NUMBER_END}",
+        "patient_number", _standing_alone("(?:[0-9]{3}[ -]?){2}[0-9]{4}"),
         _passes_mod_11, 0.35, "patient|hospital|health|referral", "order|invoice|isbn",
     ),
     Recognizer(
-        "local_phone",
-        rf"(?=[0-9(]){_NUMBER_START}\(?[0-9]{{2,5}}\)?[ .-][0-9]{{3,4}}[ .-]?[0-9]{{3,4}}{_NUMBER_END}",
+        "local_phone", _standing_alone(r"\(?[0-9]{2,5}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}"),
         lambda match: F.length(_digits(match)).between(9, 11),
         0.3, "(?:tele)?phone|tel|call|mobile|fax", "order|invoice|isbn",
     ),
@@ -184,7 +187,7 @@ def _spans_of_kind(text: Column, recognizer: Recognizer) -> Column:
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    """The kind's score, adjusted by the words on both sides as far as the next match of its kind."""
+    """The kind's score, adjusted by the words on both sides, up to the next such match."""
     reach = F.lit(CONTEXT_CHARS)
     context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
 

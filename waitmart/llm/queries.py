@@ -1,6 +1,6 @@
 """The operators with their production settings, applied to the tables of a corpus folder.
 
-The folder holds ``documents.parquet``, and for some queries ``labels.parquet`` or ``pages.parquet``.
+The folder holds ``documents.parquet``, and where needed ``labels.parquet`` or ``pages.parquet``.
 Tokenizer files are looked for in ``tokenizer_dir``, by default the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
@@ -68,7 +68,9 @@ def exact_duplicates(spark: SparkSession, folder: str, index: str | None = None)
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hex, and the group of near copies that it belongs to."""
-    groups = simhash.near_duplicate_groups(read_texts(spark, folder), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = simhash.near_duplicate_groups(
+        read_texts(spark, folder), SHINGLE_WORDS, MAX_BIT_DISTANCE
+    )
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

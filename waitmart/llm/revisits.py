@@ -2,7 +2,7 @@
 
 A capture has an integer ``capture_id``, a ``url``, a time ``fetched_at`` and a binary ``payload``.
 Only headers are shuffled by digest, so a payload that much of the crawl shares makes no hot spot.
-Payloads stay where they are unless the repeats are too many to broadcast; then they move once, by id.
+Payloads stay where they are unless the repeats are too many to broadcast; then they move once.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,9 @@ from waitmart.sources.scratch import checkpointed
 
 _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-_HTML_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTML_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _REFERENCES = {"refers_to": "record_id", "refers_to_url": "url", "refers_to_date": "date"}
 
 
@@ -27,7 +29,9 @@ def response_records(captures: DataFrame) -> DataFrame:
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     url = F.replace(F.regexp_replace("url", r"\p{Cntrl}", ""), F.lit(" "), F.lit("%20"))
     fetched_at = F.coalesce(F.col("fetched_at").cast("timestamp"), F.timestamp_seconds(F.lit(0)))
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(fetched_at), F.expr("TIMESTAMP_NTZ '1970'"))
+    in_utc = F.timestamp_add(
+        "MICROSECOND", F.unix_micros(fetched_at), F.expr("TIMESTAMP_NTZ '1970'")
+    )
     records = captures.select(
         F.lit("response").alias("record_type"),
         F.regexp_replace(in_utc.cast("string"), "(.*) (.*)", "$1T$2Z").alias("date"),
@@ -42,7 +46,7 @@ def response_records(captures: DataFrame) -> DataFrame:
 
 
 def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Of records with one payload of at least ``min_bytes``, keep a response and make revisits of it.
+    """Keep one response for each payload of at least ``min_bytes``, and make the rest revisits.
 
     The response with the largest capture id stays, as do rows that repeat its id and payload; a
     null id is the smallest. Records that were revisits already are pointed to it too, or keep their
@@ -83,10 +87,9 @@ def resolve(records: DataFrame) -> DataFrame:
     revisits = headers.where(~_is_response()).drop("payload_bytes").withColumn(
         "target", F.coalesce("refers_to", "payload_digest")
     )
-    offered = (
-        responses.withColumn("target", F.explode(F.array("record_id", "payload_digest")))
-        .groupBy("target")
-        .agg(F.max("capture_id").alias("original_id"), F.max("payload_bytes").alias("payload_bytes"))
+    named = responses.withColumn("target", F.explode(F.array("record_id", "payload_digest")))
+    offered = named.groupBy("target").agg(
+        F.max("capture_id").alias("original_id"), F.max("payload_bytes").alias("payload_bytes")
     )
     wanted = revisits.groupBy("target").agg(F.count("*").alias("group_size"))
     originals = checkpointed(wanted.join(offered, "target", "left"))
@@ -94,7 +97,9 @@ def resolve(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved.drop("target", "group_size"), allowMissingColumns=True)
 
 
-def rewrite_archives(spark: SparkSession, source: str, target: str, min_bytes: int = 0) -> DataFrame:
+def rewrite_archives(
+    spark: SparkSession, source: str, target: str, min_bytes: int = 0
+) -> DataFrame:
     """Write a deduplicated copy of the archives in one folder to another, and give its manifest."""
     return write_archives(deduplicate(read_archives(spark, source), min_bytes), target)
 

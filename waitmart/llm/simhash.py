@@ -111,7 +111,9 @@ def links(
 
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
     return checkpointed(
-        documents.select(row_key().alias("row_key"), fingerprint(shingle_words).alias("fingerprint"))
+        documents.select(
+            row_key().alias("row_key"), fingerprint(shingle_words).alias("fingerprint")
+        )
     )
 
 
@@ -145,7 +147,7 @@ def _visited_cell(bits: Column, segments: int, radius: int) -> tuple[Column, Col
 
 
 def _verified_edges(visitors: Column, max_distance: int) -> Column:
-    """Join each visitor to the smallest partner of each of its partners, so cliques become stars."""
+    """Join each visitor to the smallest partner of each of its partners: cliques become stars."""
 
     def close(one: Column, other: Column) -> Column:
         return F.bit_count(one.bitwiseXOR(other)) <= max_distance

@@ -86,9 +86,8 @@ class Syncmers:
             F.regexp_extract_all(fingerprint, F.lit(f".{{{_HASH_DIGITS}}}"), 0)
             for fingerprint in (one, other)
         )
-        bins = F.transform(
-            F.array_union(ours, theirs), lambda digits: self._bin(F.conv(digits, 16, 10).cast("long"))
-        )
+        either = F.array_union(ours, theirs)
+        bins = F.transform(either, lambda digits: self._bin(F.conv(digits, 16, 10).cast("long")))
         agreeing = F.array_size(F.array_intersect(ours, theirs))
         return F.try_divide(agreeing, F.array_size(F.array_distinct(bins)))
 
@@ -96,7 +95,8 @@ class Syncmers:
         """Rows for every ``position``, and a few beyond, with ``is_anchor`` and ``hash``."""
 
         def cut(points: Column) -> Column:
-            starts = F.sequence(F.lit(0), F.greatest(_length(points) - self.k, F.lit(0)), F.lit(STRIP))
+            last = F.greatest(_length(points) - self.k, F.lit(0))
+            starts = F.sequence(F.lit(0), last, F.lit(STRIP))
             return F.transform(starts, lambda start: _part(points, start, STRIP + self.k - 1))
 
         span, points, offset = self.k - self.s, F.col("points"), F.col("offset")
@@ -110,7 +110,8 @@ class Syncmers:
 
         inner = [F.get("inner", offset + step) for step in range(span + 1)]
         fits = offset <= _length(points) - self.k
-        return hashed.select("*", F.posexplode_outer("inner").alias("offset", "first")).withColumns({
+        offsets = hashed.select("*", F.posexplode_outer("inner").alias("offset", "first"))
+        return offsets.withColumns({
             "position": F.col("strip") * STRIP + offset,
             "is_anchor": fits & (F.least(inner[0], inner[-1]) == F.least(*inner)),
             "hash": F.xxhash64(_part(points, offset, self.k)),

@@ -21,7 +21,6 @@ _LONGEST_CACHED = 64
 _UNSUPPORTED_OPTIONS = (
     "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
 )
-_UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def with_token_counts(documents: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -36,7 +35,7 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str | Path) -> DataF
 
 
 class TokenCounter:
-    """Counts by the merges of a tokenizer definition, which also says how text is cut into words."""
+    """Counts by the merges of a tokenizer definition, which also says what the words are."""
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
@@ -80,7 +79,7 @@ class TokenCounter:
     def _check_supported(self, model: dict, specials: list[dict]) -> None:
         if model["type"] != "BPE" or any(model[option] for option in _UNSUPPORTED_OPTIONS):
             raise ValueError(f"only BPE without {', '.join(_UNSUPPORTED_OPTIONS)} can be counted")
-        options = _UNSUPPORTED_TOKEN_OPTIONS if self._normalizer else _UNSUPPORTED_TOKEN_OPTIONS[:-1]
+        options = ["single_word", "lstrip", "rstrip", *(["normalized"] if self._normalizer else [])]
         if any(token[option] for token in specials for option in options):
             raise ValueError("only special tokens that match literally can be counted")
         probe = "One two.\n3\tfour  5 "

@@ -124,8 +124,8 @@ def _train(documents: DataFrame, known: DataFrame, per_class: int) -> Dictionari
     if len(labelled) < 2:
         return Dictionaries(b"", b"")
     toxic_ids, ordinary_ids = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-        for label in (True, False)
+        known.where(in_class).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        for in_class in ("toxic", "NOT toxic")
     )
     sample = checkpointed(
         documents.select("doc_id", "text")
@@ -182,7 +182,7 @@ def _telling_words(
 
 
 def _harmless_pairs(sample: DataFrame, telling: list[int]) -> list[int]:
-    """For the ordinary dictionary: the pairs of words in which ordinary text uses a telling word."""
+    """For the ordinary dictionary: the word pairs in which ordinary text uses a telling word."""
     following = F.slice("words", 2, F.size("words")).alias("second")
     pairs = sample.select("toxic", F.inline(F.arrays_zip(F.col("words").alias("first"), following)))
     relevant = pairs.dropna().where(F.col("first").isin(telling) | F.col("second").isin(telling))
@@ -196,8 +196,9 @@ def _calibrate(gains: DataFrame, known: DataFrame) -> tuple[tuple[int, float], .
 
     Each threshold lies halfway between the gains that were seen on either side of it.
     """
-    # A gain cannot exceed the size of a window, so this is a few hundred rows at most.
-    histogram = _class_counts(gains.select("doc_id", "gain").distinct().join(known, "doc_id"), "gain")
+    labelled = gains.select("doc_id", "gain").distinct().join(known, "doc_id")
+    # A gain cannot exceed the size of a window, so this is a thousand rows at most.
+    histogram = _class_counts(labelled, "gain")
     pools, below = [], 0
     for gain, toxic, ordinary in sorted(histogram.collect()):
         least, total, below = (below + gain + 1) // 2, toxic + ordinary, gain

@@ -181,8 +181,8 @@ def _parse(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 def _record_row(fields: dict[str, str], block: bytes) -> dict:
     row = {column: fields.get(header.lower()) for column, header in HEADER_FIELDS.items()}
     if row["record_type"] == "revisit":
-        stated = row["payload_digest"]
-        return row | {"http_head": block, "payload_digest": stated and stated.split(":")[-1].upper()}
+        stated = row["payload_digest"] and row["payload_digest"].split(":")[-1].upper()
+        return row | {"http_head": block, "payload_digest": stated}
     has_head = block.startswith(b"HTTP/") and _BLANK_LINE in block
     cut = block.index(_BLANK_LINE) + len(_BLANK_LINE) if has_head else 0
     payload = block[cut:]
@@ -194,6 +194,6 @@ def _digest(content: bytes) -> str:
 
 
 def _file_system(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it, which is unescaped and calls S3 ``s3a``."""
+    """Arrow's file system for a path as Hadoop spells it: unescaped, and with ``s3a`` for S3."""
     scheme, rest = path.split(":", 1)
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
