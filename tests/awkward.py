@@ -163,7 +163,9 @@ def _archive(draw: random.Random) -> tuple[list[tuple], list[dict]]:
         "no-bands": dict(EXTRACT_HEADERS),
     }
     files = [("no-header-full-extract.csv", None), ("no-lines-full-extract.csv", "Gt 52 Weeks")]
-    files.append(("quotes-full-extract.csv", '"Gt 0 To 1 Weeks" x,"Gt 1 To 2 Weeks ""y""","Gt 3, 4'))
+    files.append(
+        ("quotes-full-extract.csv", '"Gt 0 To 1 Weeks" x,"Gt 1 To 2 Weeks ""y""","Gt 3, 4')
+    )
     lines = [
         {"file_name": name, "line_text": "a,b"} for name in (files[0][0], "stray-full-extract.csv")
     ]

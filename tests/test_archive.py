@@ -80,9 +80,15 @@ def test_a_backfill_accounts_for_what_it_leaves_out_and_a_rerun_doubles_nothing(
 
 
 @pytest.mark.parametrize(("bands", "names"), [
-    ('"Gt 00 To 01 Weeks" SUM 1,Gt 01 To 02 Weeks', ["Gt 00 To 01 Weeks SUM 1", "Gt 01 To 02 Weeks"]),
+    (
+        '"Gt 00 To 01 Weeks" SUM 1,Gt 01 To 02 Weeks',
+        ["Gt 00 To 01 Weeks SUM 1", "Gt 01 To 02 Weeks"]
+    ),
     ('Gt 00 To 01 Weeks,"Gt 01 To 02 Weeks" ', ["Gt 00 To 01 Weeks", "Gt 01 To 02 Weeks "]),
-    ('Gt 0 To 1 Weeks "a,b","Gt 1 To 2 Weeks, open', ["Gt 0 To 1 Weeks a,b", "Gt 1 To 2 Weeks, open"]),
+    (
+        'Gt 0 To 1 Weeks "a,b","Gt 1 To 2 Weeks, open',
+        ["Gt 0 To 1 Weeks a,b", "Gt 1 To 2 Weeks, open"]
+    ),
 ])
 def test_stray_quotes_in_a_header_cost_no_band_and_no_line(spark, tmp_path, bands, names):
     name = "a-full-extract.csv"

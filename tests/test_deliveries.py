@@ -41,7 +41,8 @@ def landed(tmp_path):
 
 def test_the_inventory_goes_by_each_files_first_row(spark, landed):
     source = landed(
-        extract_row(APR, "P1", {}, row_id=9, period_text="may-2026"), extract_row(APR, "P1", {}, **TOTAL),
+        extract_row(APR, "P1", {}, row_id=9, period_text="may-2026"),
+        extract_row(APR, "P1", {}, **TOTAL),
         extract_row(APR, "P1", {}, period_text="RTT-MAY-2026"),
         extract_row(MAY, "P1", {}, period_text=None), extract_row(MAY, "P1", {}),
         extract_row(JUN, "P1", {}, file_name="X-FULL-EXTRACT.CSV"),
@@ -63,7 +64,8 @@ def test_conflicts_compare_counts_band_by_band(spark, landed):
     )
     conflicts = deliveries.extract_key_conflicts(spark, source)
     assert rows_of(conflicts.drop("period_date", "treatment_function_code", "rtt_part_type")) == [
-        ("MOVED", "C1", 2, 1, 3, True), ("SAME", None, 2, 2, 1, False), ("TENFOLD", "C1", 2, 1, 5, True),
+        ("MOVED", "C1", 2, 1, 3, True), ("SAME", None, 2, 2, 1, False),
+        ("TENFOLD", "C1", 2, 1, 5, True),
     ]
 
 
@@ -71,7 +73,8 @@ def test_dropping_the_totals_halves_a_sound_file(spark, landed):
     source = landed(
         extract_row(APR, "P1", {0: 1, 104: "2.0", 5: "-1"}),
         extract_row(APR, "P1", {1: 3}, treatment_function_code=None),
-        extract_row(APR, "P1", {0: 1, 1: 3, 104: 2}, **TOTAL), extract_row(MAY, "P1", {7: 4}, **TOTAL),
+        extract_row(APR, "P1", {0: 1, 1: 3, 104: 2}, **TOTAL),
+        extract_row(MAY, "P1", {7: 4}, **TOTAL),
     )
     assert rows_of(deliveries.total_row_removal(spark, source)) == [
         (APRIL_FILE, 3, 1, 12, 6, 2.0), (MAY_FILE, 1, 1, 4, 0, None),
@@ -82,12 +85,14 @@ def test_totals_must_agree_in_every_band(spark, landed):
     source = landed(
         *[extract_row(MAY, "SOUND", {40: 2}, **NO_PAYER)] * 2,
         extract_row(MAY, "SOUND", {40: 4}, **NO_PAYER, **TOTAL),
-        extract_row(MAY, "SWAPPED", {0: 1, 99: 2}), extract_row(MAY, "SWAPPED", {0: 2, 99: 1}, **TOTAL),
+        extract_row(MAY, "SWAPPED", {0: 1, 99: 2}),
+        extract_row(MAY, "SWAPPED", {0: 2, 99: 1}, **TOTAL),
         extract_row(MAY, "BARE", {}), extract_row(MAY, "ALONE", {3: 6}, **TOTAL),
     )
     issues = deliveries.total_row_reconciliation(spark, source)
     assert rows_of(issues.drop("file_name", "commissioner_org_code", "rtt_part_type")) == [
-        ("ALONE", "no_detail", 6, 0, 1), ("BARE", "no_total", 0, 0, 0), ("SWAPPED", "mismatch", 3, 3, 2),
+        ("ALONE", "no_detail", 6, 0, 1), ("BARE", "no_total", 0, 0, 0),
+        ("SWAPPED", "mismatch", 3, 3, 2),
     ]
 
 
@@ -128,21 +133,25 @@ def test_a_diff_sums_repeats_on_both_sides_of_the_last_redelivery(spark, landed)
     source = landed(
         extract_row(APR, "P1", {0: 999}),
         *[extract_row(APR, "P1", {0: 2, 1: 1}, **NO_PAYER, **revised)] * 2,
-        extract_row(APR, "P1", {0: 50}, **TOTAL, **revised), extract_row(MAR, "P1", {0: 60}, **revised),
+        extract_row(APR, "P1", {0: 50}, **TOTAL, **revised),
+        extract_row(MAR, "P1", {0: 60}, **revised),
         extract_row(MAY, "P1", {0: 70}),
         fact_waits=[
-            fact(APR, "P1", 0, 1, commissioner_code=None), fact(APR, "P1", 0, 3, commissioner_code=None),
+            fact(APR, "P1", 0, 1, commissioner_code=None),
+            fact(APR, "P1", 0, 3, commissioner_code=None),
             fact(APR, "P2", 20, 6), fact(APR, "P2", 900, 6), fact(MAR, "P1", 0, 8),
         ],
     )
     assert rows_of(deliveries.redelivered_month_diff(spark, source)) == [
-        (APR, "P1", None, "S1", "Incomplete", 2, 0, 2), (APR, "P2", "C1", "S1", "Incomplete", 21, 6, 0),
+        (APR, "P1", None, "S1", "Incomplete", 2, 0, 2),
+        (APR, "P2", "C1", "S1", "Incomplete", 21, 6, 0),
     ]
 
 
 def test_the_preview_covers_only_what_the_next_load_takes(spark, landed):
     source = landed(
-        extract_row(MAY, "P1", {0: 1}), extract_row(MAY, "P1", {0: 2, 9: 3}), extract_row(MAY, "P1", {}),
+        extract_row(MAY, "P1", {0: 1}), extract_row(MAY, "P1", {0: 2, 9: 3}),
+        extract_row(MAY, "P1", {}),
         *[extract_row(MAY, "P1", {0: 4}, **NO_PAYER)] * 2, extract_row(MAY, None, {0: 8}, **TOTAL),
         extract_row(MAY, None, {5: 6}), extract_row(JUN, "P1", {0: 7}, file_name=MAY_FILE),
         extract_row(APR, None, {0: 9}),
@@ -154,12 +163,19 @@ def test_the_preview_covers_only_what_the_next_load_takes(spark, landed):
 
 
 def test_files_give_the_same_findings_as_their_landed_rows(spark, landed, tmp_path, configured):
-    configured({"spark.sql.files.maxPartitionBytes": "6000", "spark.sql.files.openCostInBytes": "1"})
+    configured(
+        {"spark.sql.files.maxPartitionBytes": "6000", "spark.sql.files.openCostInBytes": "1"}
+    )
     may = [
-        extract_row(MAY, f"N{n // 9}", {0: n, 1: "2.5" if n % 7 else 0}, rtt_part_type="x" * (n % 2 * 30 + 1))
+        extract_row(
+            MAY, f"N{n // 9}", {0: n, 1: "2.5" if n % 7 else 0},
+            rtt_part_type="x" * (n % 2 * 30 + 1)
+        )
         for n in range(90)
     ]
-    april = [extract_row(APR, "P1", {0: 1}, provider_org_name=None), may[0] | {"file_name": APRIL_FILE}]
+    april = [
+        extract_row(APR, "P1", {0: 1}, provider_org_name=None), may[0] | {"file_name": APRIL_FILE}
+    ]
     table, raw = landed(*april, *may), tmp_path / "raw"
     write_file(raw / APRIL_FILE, csv_lines(april, dict(reversed(HEADERS.items()))))
     write_file(raw / MAY_FILE / "9.csv", csv_lines(may[:50]))
@@ -187,7 +203,9 @@ def test_a_raw_folder_is_landed_and_each_file_gets_its_findings(spark, landed, t
     ])
     write_file(raw / "_may-full-extract.csv", [header, "RTT-June-2026,cut", "", *lines])
     old = EXTRACT_HEADERS | {"gt_00_to_01_weeks": "Gt 52 Weeks", "gt_01_to_02_weeks": "Gt 52 Weeks"}
-    write_file(raw / "old-full-extract.csv", csv_lines([extract_row(APR, "P1", {0: "*", 1: "*"})], old))
+    write_file(
+        raw / "old-full-extract.csv", csv_lines([extract_row(APR, "P1", {0: "*", 1: "*"})], old)
+    )
     (raw / "binary-full-extract.csv").write_bytes(b'\xff\xfe\x00,"\n\x80\n')
     (raw / "empty-full-extract.csv").touch()
     (raw / "notes.txt").touch()
@@ -207,5 +225,7 @@ def test_a_raw_folder_is_landed_and_each_file_gets_its_findings(spark, landed, t
     assert ("RTT-June-2026,cut",) in rows_of(store.read("malformed_lines"), "line_text")
     assert rows_of(store.read("unknown_band_headers")) == [("old-full-extract.csv", "Gt 52 Weeks")]
     assert rows_of(store.read("rejections"), "reason") == [("not_of_month",), ("repeated_key",)]
-    assert rows_of(store.read("key_conflicts"), "provider_org_code", "counts_differ") == [("P1", True)]
+    assert rows_of(
+        store.read("key_conflicts"), "provider_org_code", "counts_differ"
+    ) == [("P1", True)]
     assert store.read("total_row_issues").count() == 4

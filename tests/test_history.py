@@ -33,7 +33,9 @@ def warehouse(tmp_path) -> str:
     return write_tables(tmp_path / "warehouse", fact_waits=facts)
 
 
-def test_a_backfill_publishes_members_and_facts_together_and_once(spark, tmp_path, warehouse, monkeypatch):
+def test_a_backfill_publishes_members_and_facts_together_and_once(
+    spark, tmp_path, warehouse, monkeypatch
+):
     raw = tmp_path / "raw"
     unnamed_payer = {"commissioner_org_code": "C9", "commissioner_org_name": None}
     write_file(raw / "a-full-extract.csv", [*csv_lines([
@@ -64,28 +66,42 @@ def test_a_backfill_publishes_members_and_facts_together_and_once(spark, tmp_pat
     stored = Warehouse(spark, warehouse)
     assert rows_of(stored.read("fact_waits")) == facts
     assert rows_of(stored.read("dim_providers").dropna(), "provider_name") == [("Hospital OLD",)]
-    assert ("UNKNOWN OR UNSPECIFIED COMMISSIONER",) in rows_of(stored.read("dim_commissioners"), "commissioner_name")
+    assert ("UNKNOWN OR UNSPECIFIED COMMISSIONER",) in rows_of(
+        stored.read("dim_commissioners"), "commissioner_name"
+    )
     assert rows_of(stored.read("unpublished_facts"), "reason", "patient_count") == [
         ("missing_name", 9), ("repeated_key", 7),
     ]
     assert rows_of(stored.read("refused_files")) == [("c-full-extract.csv", ["Gt 52 Weeks"])]
     assert rows_of(stored.read("set_aside_lines"), "line_text") == [("cut",)]
     assert fact_constraint_enforcement(spark, warehouse).isEmpty()
-    assert rows_of(national_breach_trend(spark, warehouse), "period_date") == [(JAN,), (FEB,), (APR,)]
+    assert rows_of(
+        national_breach_trend(spark, warehouse), "period_date"
+    ) == [(JAN,), (FEB,), (APR,)]
 
 
 def test_all_months_move_onto_the_bands_that_every_used_file_has(spark, tmp_path, warehouse):
     def write(name: str, month, *bands: str) -> None:
         headers = EXTRACT_HEADERS | dict(zip(list(HEADERS)[len(EXTRACT_HEADERS):], bands))
         row = extract_row(month, "OLD", {place: place + 1 for place in range(len(bands))})
-        write_file(tmp_path / "raw" / f"{name}-full-extract.csv", [*csv_lines([row], headers), "cut"])
-
-    write("a", JAN, "Gt 1 To 18 Weeks", "Gt 18 To 52 Weeks", "Gt 52 Weeks", "Gt 052 Weeks", "Gt 1 Year")
-    write("b", FEB, "Gt 18 To 26 Weeks", "Gt 26 To 52 Weeks", "Gt 52 To 200 Weeks", "Gt 99999999999 Weeks")
+        write_file(
+            tmp_path / "raw" / f"{name}-full-extract.csv", [*csv_lines([row], headers), "cut"]
+        )
+
+    write(
+        "a", JAN, "Gt 1 To 18 Weeks", "Gt 18 To 52 Weeks", "Gt 52 Weeks", "Gt 052 Weeks",
+        "Gt 1 Year"
+    )
+    write(
+        "b", FEB, "Gt 18 To 26 Weeks", "Gt 26 To 52 Weeks", "Gt 52 To 200 Weeks",
+        "Gt 99999999999 Weeks"
+    )
     write("stored", APR, "Gt 5 Weeks")
     before = files_under(warehouse)
 
-    assert rows_of(history.common_band_history(spark, tmp_path / "raw", warehouse, tmp_path / "out")) == [
+    assert rows_of(
+        history.common_band_history(spark, tmp_path / "raw", warehouse, tmp_path / "out")
+    ) == [
         (JAN, "OLD", 0, 18, 1), (JAN, "OLD", 18, 52, 2), (JAN, "OLD", 52, None, 3),
         (FEB, "OLD", 18, 52, 3), (FEB, "OLD", 52, None, 7),
         (APR, "P1", 0, 18, 40), (APR, "P1", 52, None, 3),
@@ -109,7 +125,8 @@ def test_a_late_month_falls_into_a_providers_history(spark, tmp_path):
 
     source = write_tables(tmp_path / "source", extract_rows=[
         delivered(JAN, "Old"), delivered(JAN, "Further down"), delivered(APR, "Old"),
-        delivered(MAY, "Old", provider_parent_org_code=None), delivered(MAR, "Draft", file_name="draft.csv"),
+        delivered(MAY, "Old", provider_parent_org_code=None),
+        delivered(MAR, "Draft", file_name="draft.csv"),
         delivered(JUN, "Old", provider_parent_org_code=None), delivered(MAR, None),
     ])
     assert versions() == [(1, "Old", "B1", JAN, MAY), (2, "Old", None, MAY, None)]

@@ -302,8 +302,14 @@ def test_even_a_small_panel_is_fitted(spark, tmp_path, providers, expected):
     # March undid February's pull of ten points. For April, both pulls are ten points again.
     codes = [f"H{number}" for number in range(providers)]
     history = {JAN: 20, FEB: 40, MAR: 30}
-    facts = [row for code in codes for m, n in history.items() for row in waiting_list(m, code, 100, n)]
-    facts += [row for m, n in {FEB: 20, MAR: 40, APR: 0}.items() for row in waiting_list(m, "X", 100, n)]
+    facts = [
+        row for code in codes for m, n in history.items() for row in waiting_list(m, code, 100, n)
+    ]
+    facts += [
+        row for m, n in {FEB: 20, MAR: 40, APR: 0}.items() for row in waiting_list(m, "X", 100, n)
+    ]
     known = [(code, "Hospital") for code in [*codes, "X"]]
     folder = write_tables(tmp_path, fact_waits=facts, dim_providers=known)
-    assert rows_of(forecast.breach_rate_forecast(spark, folder), "forecast_pct") == [(close(expected),)]
+    assert rows_of(
+        forecast.breach_rate_forecast(spark, folder), "forecast_pct"
+    ) == [(close(expected),)]

@@ -103,7 +103,9 @@ def test_a_full_bit_filter_changes_no_result(spark, monkeypatch, without_broadca
 
 
 def test_a_hot_group_is_dealt_to_many_tasks_and_loses_no_row(spark, configured):
-    configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configured(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    )
     rows = spark.range(9000).select("id", F.expr("if(id % 2 = 0, -1, id)").alias("key"))
     groups = rows.groupBy("key").agg(F.count("*").alias("group_size")).where("key <> 1")
     joined = joins.join_groups(rows, groups, ["key"], "id", "left")

@@ -100,7 +100,8 @@ def test_estimated_volumes_are_close(spark, data_dir, awkward):
 
 def test_volumes_count_every_fact_and_come_oldest_first(spark, tmp_path):
     facts = [
-        fact(MAR, "P1", 1, 5), fact(MAR, "P1", 1, 5), fact(MAR, "p1", 900, 2), fact(MAR, "P1 ", 1, 0),
+        fact(MAR, "P1", 1, 5), fact(MAR, "P1", 1, 5), fact(MAR, "p1", 900, 2),
+        fact(MAR, "P1 ", 1, 0),
         fact(JAN, "P2", 1, 0),
     ]
     volumes = quality.check_month_volume(spark, write_tables(tmp_path, fact_waits=facts))
@@ -119,16 +120,22 @@ def test_null_commissioners_are_equal_among_duplicates(spark, tmp_path):
     facts = [
         *(fact(JAN, "P1", 15, count, commissioner_code=None) for count in (1, 2, 2)),
         *[fact(JAN, "P1", 900, 1)] * 2,
-        fact(JAN, "P1", 15, 1), fact(JAN, "P1", 31, 1), fact(FEB, "P1", 15, 1), fact(JAN, "p1", 15, 1),
-        fact(JAN, "P1", 15, 1, commissioner_code=""), fact(JAN, "P1", 15, 1, rtt_part_type="Closed"),
+        fact(JAN, "P1", 15, 1), fact(JAN, "P1", 31, 1), fact(FEB, "P1", 15, 1),
+        fact(JAN, "p1", 15, 1),
+        fact(JAN, "P1", 15, 1, commissioner_code=""),
+        fact(JAN, "P1", 15, 1, rtt_part_type="Closed"),
     ]
-    assert rows_of(quality.check_duplicate_facts(spark, write_tables(tmp_path, fact_waits=facts))) == [
+    assert rows_of(
+        quality.check_duplicate_facts(spark, write_tables(tmp_path, fact_waits=facts))
+    ) == [
         (JAN, "P1", None, "S1", "Incomplete", 16, 3), (JAN, "P1", "C1", "S1", "Incomplete", 901, 2),
     ]
 
 
 def test_only_a_named_parent_can_lack_a_region(spark, tmp_path):
-    providers = [provider("P1"), provider("P2", None), provider("P3", "b1"), ("P4", "Four", "B9", None)]
+    providers = [
+        provider("P1"), provider("P2", None), provider("P3", "b1"), ("P4", "Four", "B9", None)
+    ]
     folder = write_tables(tmp_path, dim_providers=providers)
     assert rows_of(quality.check_providers_without_region(spark, folder)) == [
         ("P3", "Hospital P3", "b1", "Board b1"), ("P4", "Four", "B9", None),

@@ -43,7 +43,8 @@ def plan_of(capsys, configured):
 def plans_run_by(spark, configured):
     """Run a job, and give the physical plan of each of its actions."""
     configured({"spark.sql.adaptive.enabled": "false", "spark.sql.ui.explainMode": "simple",
-                "spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "200"})
+                "spark.sql.maxMetadataStringLength": "1000",
+                "spark.sql.debug.maxToStringFields": "200"})
 
     def executions() -> dict[int, str]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()

@@ -5,7 +5,19 @@ from datetime import date
 
 import pytest
 
-from tests.building import APR, FEB, JAN, JUN, MAR, MAY, band, fact, provider, waiting_list, write_tables
+from tests.building import (
+    APR,
+    FEB,
+    JAN,
+    JUN,
+    MAR,
+    MAY,
+    band,
+    fact,
+    provider,
+    waiting_list,
+    write_tables,
+)
 from tests.comparing import rows_of
 from waitmart.plans import breakdowns, comparisons, exploration, risk, trends
 
@@ -16,7 +28,9 @@ def lists(code: str, months: dict, total: int = 100) -> list[dict]:
 
 
 def test_gaps_lie_strictly_between_a_providers_own_months(spark, tmp_path):
-    days = [("P1", date(2026, 1, 31)), ("P1", APR), ("P1", APR), ("P2", FEB), ("P9", MAY), ("P9", JUN)]
+    days = [
+        ("P1", date(2026, 1, 31)), ("P1", APR), ("P1", APR), ("P2", FEB), ("P9", MAY), ("P9", JUN)
+    ]
     folder = write_tables(tmp_path, fact_waits=[fact(day, code, 900, 0) for code, day in days])
     assert rows_of(trends.provider_reporting_gaps(spark, folder)) == [
         ("P1", FEB, False), ("P1", MAR, True),
@@ -29,17 +43,22 @@ def test_exactly_half_or_double_is_no_jump_and_exactly_100_is_enough(spark, tmp_
         "SMALL": (99, 0), "GONE": (100, 0),
     }
     facts = [fact(m, code, 1, n) for code, pair in sizes.items() for m, n in zip((JAN, APR), pair)]
-    assert rows_of(trends.provider_volume_jumps(spark, write_tables(tmp_path, fact_waits=facts))) == [
+    assert rows_of(
+        trends.provider_volume_jumps(spark, write_tables(tmp_path, fact_waits=facts))
+    ) == [
         ("DROP", APR, JAN, 100, 201, "drop"), ("GONE", APR, JAN, 0, 100, "drop"),
         ("RISE", APR, JAN, 100, 49, "rise"),
     ]
 
 
 def test_a_specialtys_trend_bridges_no_missing_month(spark, tmp_path):
-    facts = lists("P9", {JAN: 1, FEB: 2, MAR: 6, date(2026, 5, 20): 4}, 10) + lists("P9", {APR: 0}, 0)
+    facts = lists(
+        "P9", {JAN: 1, FEB: 2, MAR: 6, date(2026, 5, 20): 4}, 10
+    ) + lists("P9", {APR: 0}, 0)
     trend = trends.provider_specialty_trend(spark, write_tables(tmp_path, fact_waits=facts))
     assert rows_of(trend.drop("provider_code", "treatment_function_code")) == [
-        (JAN, 10, 10.0, None, 10.0, 1), (FEB, 10, 20.0, 10.0, 15.0, 2), (MAR, 10, 60.0, 20.0, 30.0, 3),
+        (JAN, 10, 10.0, None, 10.0, 1), (FEB, 10, 20.0, 10.0, 15.0, 2),
+        (MAR, 10, 60.0, 20.0, 30.0, 3),
         (MAY, 10, 40.0, None, 50.0, 2),
     ]
 
@@ -51,7 +70,9 @@ def test_cohorts_age_four_weeks_and_pile_up_in_the_last_band(spark, tmp_path):
         APR: {0: 1},
         MAY: {0: 0},
     }
-    facts = [fact(m, "P9", weeks, n) for m, bands in snapshots.items() for weeks, n in bands.items()]
+    facts = [
+        fact(m, "P9", weeks, n) for m, bands in snapshots.items() for weeks, n in bands.items()
+    ]
     assert rows_of(trends.waiting_list_flow(spark, write_tables(tmp_path, fact_waits=facts))) == [
         ("P9", "S1", FEB, 19, 6, 7, 1, 19), ("P9", "S1", MAY, 1, 0, 1, 0, 0),
     ]
@@ -73,9 +94,12 @@ def test_the_correlation_of_size_and_rate(spark, tmp_path, sizes, expected):
 def test_part_types_have_their_own_rate_and_a_share_of_the_month(spark, tmp_path):
     facts = [
         *waiting_list(JAN, "P1", 799, 0), *waiting_list(JAN, "P9", 1, 1, rtt_part_type="Closed"),
-        fact(JAN, "P1", 1, 0, rtt_part_type="Empty"), fact(JAN, "P1", 900, 50), fact(FEB, "P1", 1, 0),
+        fact(JAN, "P1", 1, 0, rtt_part_type="Empty"), fact(JAN, "P1", 900, 50),
+        fact(FEB, "P1", 1, 0),
     ]
-    assert rows_of(breakdowns.part_type_breach_rates(spark, write_tables(tmp_path, fact_waits=facts))) == [
+    assert rows_of(
+        breakdowns.part_type_breach_rates(spark, write_tables(tmp_path, fact_waits=facts))
+    ) == [
         (JAN, "Closed", 1, 1, 100.0, 0.13), (JAN, "Empty", 0, 0, None, 0.0),
         (JAN, "Incomplete", 799, 0, 0.0, 99.88), (FEB, "Incomplete", 0, 0, None, None),
     ]
@@ -92,7 +116,9 @@ def test_the_distribution_has_every_band_in_every_month(spark, tmp_path):
 
 
 def test_the_burden_ranks_by_share_and_by_count(spark, tmp_path):
-    sizes = {"P1": (100, 20), "P2": (400, 40), "P3": (200, 20), "P4": (99, 99), "UNKNOWN": (500, 500)}
+    sizes = {
+        "P1": (100, 20), "P2": (400, 40), "P3": (200, 20), "P4": (99, 99), "UNKNOWN": (500, 500)
+    }
     facts = [
         row for code, (total, long) in sizes.items()
         for row in (fact(JAN, code, 51, total - long), fact(JAN, code, 52, long))

@@ -13,8 +13,9 @@ from waitmart.functions.bands import band_fields, band_of_column, is_band_header
 from waitmart.functions.csv_text import field_text, header_names, raw_fields
 from waitmart.functions.literals import text_array
 from waitmart.operators.extract_rows import bad_cell_count
-from waitmart.operators.joins import broadcast_if_small
+from waitmart.operators.joins import look_up
 from waitmart.sources.schemas import EXTRACT_HEADERS, LANDED_BAND_COLUMNS
+from waitmart.sources.scratch import checkpointed
 
 # The columns of a layout that split_lines needs.
 LAYOUT = ("file_name", "field_count", "positions")
@@ -79,7 +80,8 @@ def split_lines(lines: DataFrame, layouts: DataFrame, texts: Iterable[str]) -> D
     ``fields`` is null unless the line parses into exactly as many fields as its header has. Each
     text field named in ``texts`` becomes a column, null where it is absent or missing.
     """
-    placed = lines.where(F.col("line_text") != "").join(layouts, "file_name")
+    filled = lines.where(F.col("line_text") != "")
+    placed = look_up(filled, "line_id", (layouts, ["file_name"])).dropna(subset="field_count")
     parsed = _computed_once(placed, parsed=raw_fields(F.col("line_text")))
     fits = F.size("parsed") == F.col("field_count")
     split = parsed.withColumn("fields", F.when(fits, F.col("parsed"))).drop("parsed")
@@ -88,7 +90,7 @@ def split_lines(lines: DataFrame, layouts: DataFrame, texts: Iterable[str]) -> D
 
 
 def packed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines as packed rows (see ``waitmart.sources.extracts``) with the cells of a landed table.
+    """The lines as packed rows (see ``waitmart.sources.extracts``) with a landed table's cells.
 
     ``bad_cells`` counts the unreadable numbers under all band headers, whether landed or not.
     """
@@ -104,7 +106,7 @@ def packed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     def cells(positions: str) -> Column:
         return F.transform(positions, lambda position: field_text(field_at(position)))
 
-    split = split_lines(lines, broadcast_if_small(layouts), EXTRACT_HEADERS)
+    split = split_lines(lines, checkpointed(layouts), EXTRACT_HEADERS)
     return split.withColumn("cells", cells("landed")).select(
         F.col("line_id").alias("row_id"), "file_name", "landed_at", *EXTRACT_HEADERS, "cells",
         F.when(F.col("fields").isNull(), F.col("line_text")).alias("malformed_line"),

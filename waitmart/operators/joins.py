@@ -28,11 +28,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, row_id: str, *lookups: Lookup) -> DataFrame:
-    """Left-join staged tables, each with one row per key, to rows of which few may have a match.
+    """Left-join staged tables, each with one row per key, to rows among which a key may be hot.
 
     The smallest tables are broadcast for as long as the budget lasts, so that the rows stay where
-    they are. For the others a bit filter is broadcast, and only the rows that pass it are shuffled:
-    at once, however often the result is used.
+    they are. For the others a bit filter is broadcast, and only the rows that pass it are shuffled,
+    and just once, however often the result is used.
     """
     sizes = run_together(rows.sparkSession, (partial(_bytes_of, entries) for entries, _ in lookups))
     budget, large = BROADCAST_BYTES, []

@@ -17,12 +17,12 @@ from waitmart.functions.csv_text import is_filled, unquoted
 from waitmart.operators.csv_lines import LAYOUT, field_at, file_layouts, match_bands, split_lines
 from waitmart.operators.dimensions import band_ids
 from waitmart.operators.extract_rows import is_total_row, list_key, row_month
-from waitmart.operators.joins import broadcast_if_small
 from waitmart.plans.mart import Location, Mart, open_mart
 from waitmart.rules import BREACH_WEEKS
 from waitmart.session import run_together
 from waitmart.sources.archives import Archive
 from waitmart.sources.schemas import EXTRACT_HEADERS, EXTRACT_LIST_KEY, LIST_KEY
+from waitmart.sources.scratch import checkpointed
 from waitmart.sources.store import output_store
 
 PARSED_COLUMNS = ("line_id", "file_name", "well_formed", *EXTRACT_HEADERS, "filled_band_cells")
@@ -41,7 +41,7 @@ def csv_read_by_header(spark: SparkSession, source: str, output: str | None = No
     layouts = file_layouts(archive.full_extracts()).select(
         *LAYOUT, F.col("bands.header_position").alias("band_positions")
     )
-    lines = split_lines(archive.lines(), broadcast_if_small(layouts), EXTRACT_HEADERS)
+    lines = split_lines(archive.lines(), checkpointed(layouts), EXTRACT_HEADERS)
     well_formed = F.col("fields").isNotNull()
     filled = F.filter("band_positions", lambda position: is_filled(field_at(position)))
     read = lines.withColumns({
@@ -143,7 +143,7 @@ def vetted_layouts(archive: Archive, mart: Mart) -> tuple[DataFrame, DataFrame]:
 def lines_to_backfill(
     archive: Archive, layouts: DataFrame, stored: list[date], texts: Iterable[str]
 ) -> DataFrame:
-    """The split detail lines of months that are not stored, and those that a ``reason`` rules out."""
+    """The split detail lines of months that are not stored, and those with a ``reason``."""
     return (
         split_lines(archive.lines(), layouts, texts)
         .where(~is_total_row())
@@ -155,7 +155,7 @@ def lines_to_backfill(
 
 def _matched_layouts(archive: Archive, mart: Mart) -> DataFrame:
     stored = band_ids(mart.warehouse.read("dim_weeks_bands"))
-    return broadcast_if_small(match_bands(file_layouts(archive.full_extracts()), stored))
+    return checkpointed(match_bands(file_layouts(archive.full_extracts()), stored))
 
 
 def _fault() -> Column:

@@ -107,7 +107,9 @@ def extract_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     rows, _ = pack_cells(full_extract_details(landed_rows(source, spark)))
     key = ("period_date", *EXTRACT_LIST_KEY)
     # As one text that leaves zeros blank, a row's counts add little to the shuffle.
-    digits = F.transform("cells", lambda cell: F.ltrim(patients_in(cell).cast("string"), F.lit("0")))
+    digits = F.transform(
+        "cells", lambda cell: F.ltrim(patients_in(cell).cast("string"), F.lit("0"))
+    )
     counts = F.rtrim(F.array_join(digits, ","), F.lit(","))
     per_file = (
         rows.withColumns({"period_date": row_month(), "counts": counts})

@@ -1,6 +1,6 @@
 """Reaching back in time: archived months, bands that all months share, and providers as they were.
 
-``source`` is as in ``waitmart.plans.archive``, or for providers as in ``waitmart.plans.deliveries``.
+``source`` is as in the module ``archive``, or for the providers as in ``deliveries``.
 """
 
 from collections import Counter
@@ -24,7 +24,7 @@ from waitmart.plans.month_writer import add_unseen_members
 from waitmart.session import run_together, small_frame
 from waitmart.sources.archives import Archive
 from waitmart.sources.schemas import EXTRACT_HEADERS, EXTRACT_LIST_KEY
-from waitmart.sources.scratch import Stage, staging
+from waitmart.sources.scratch import Stage, checkpointed, staging
 from waitmart.sources.store import output_store
 from waitmart.sources.warehouse import Warehouse, warehouse_to_change
 
@@ -79,7 +79,7 @@ def common_band_history(
         F.coalesce(band.band_lower, F.lit(_LONGEST_WAIT)).alias("start"),
     ))
     layouts = file_layouts(archive.full_extracts()).withColumn("band_columns", readable)
-    layouts = broadcast_if_small(layouts)
+    layouts = checkpointed(layouts)
     file_bands = layouts.select("file_name", F.inline("band_columns")).drop("position")
     stored_bands = mart.bands.withColumn("start", F.col("band_lower").cast("int"))
     headers = layouts.select("file_name", F.inline("bands"))
@@ -149,7 +149,7 @@ def provider_history_build(
 
 
 def _with_counts(lines: DataFrame, *texts: str) -> DataFrame:
-    """What later steps need of split lines. ``counts`` are their band columns that hold patients."""
+    """What later steps need of split lines. ``counts`` are the band columns with patients."""
     cells = F.transform("band_columns", lambda band: band.withField(
         "patient_count", patients_in(unquoted(field_at(band.position)))
     ))
@@ -178,10 +178,11 @@ def _write_months(target: Warehouse, lines: DataFrame, stage: Stage) -> list[Cou
     facts = look_up(ordered, "row_id", (repeated, key)).select(
         "line_id", "period_date", *list_key(), reason.alias("reason"), F.inline("counts")
     ).drop("position")
+    unpublished = facts.dropna(subset="reason")
     if months:
         run_together(target.spark, [
             partial(target.store_facts, facts.where("reason IS NULL"), months),
-            partial(target.replace_months, "unpublished_facts", facts.dropna(subset="reason"), months),
+            partial(target.replace_months, "unpublished_facts", unpublished, months),
         ])
     return new_members
 

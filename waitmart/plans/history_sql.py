@@ -62,7 +62,8 @@ COMMON_BAND_HISTORY = f"""{_KEPT}, used AS (
     UNION ALL
     SELECT period_date, provider_org_code, low, patient_count FROM kept JOIN cells USING (line_id)
 ), moved AS (
-    SELECT *, coalesce((SELECT max(band_lower) FROM common WHERE band_lower <= low), 0) AS band_lower
+    SELECT *,
+           coalesce((SELECT max(band_lower) FROM common WHERE band_lower <= low), 0) AS band_lower
     FROM waits
 )
 SELECT period_date, provider_code, band_lower, band_upper, sum(patient_count)::BIGINT AS patients

@@ -90,7 +90,7 @@ def waiting_list_flow(spark: SparkSession, warehouse: Location) -> DataFrame:
         F.col("period_date"), F.when(weeks >= WEEKS_PER_MONTH, weeks), absent, patients,
     ).alias("period_date", "cohort", "opening", "closing")
     last_band = mart.warehouse.read("dim_weeks_bands").agg(F.max("band_lower")).scalar()
-    # Summed by band, even the largest pair is a few rows per month, and both its sides stay together.
+    # Summed by band, even the largest pair is a few rows per month, and can stay together.
     cohorts = (
         mart.monthly_totals(*pair, "band_lower").repartition(*pair)
         .withColumn("last_band", last_band)

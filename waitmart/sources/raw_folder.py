@@ -70,8 +70,12 @@ class RawFolder(Folder):
                         return line
             return None
 
-        rows = [(name, header(extract), extract.modified) for name, extract in self.extracts.items()]
-        files = small_frame(self._spark, rows, f"{LANDED_TABLES['archive_files']}, landed_at bigint")
+        rows = [
+            (name, header(extract), extract.modified) for name, extract in self.extracts.items()
+        ]
+        files = small_frame(
+            self._spark, rows, f"{LANDED_TABLES['archive_files']}, landed_at bigint"
+        )
         return files.withColumn("landed_at", F.timestamp_millis("landed_at"))
 
     def line_table(self, stage: Stage) -> DataFrame:
@@ -95,7 +99,9 @@ class RawFolder(Folder):
         lines, split = stage(reduce(DataFrame.union, scans)), ["file_name", "part", "block"]
         # The window holds one row per split.
         in_order = Window.orderBy("file_name", F.length("part"), "part", "block")
-        splits = lines.groupBy(*split).agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+        splits = lines.groupBy(*split).agg(
+            F.min("serial").alias("first"), F.count("*").alias("size")
+        )
         starts = splits.withColumn("start", F.sum("size").over(in_order) - F.col("size"))
         place = F.col("serial") - F.col("first")
         return (

@@ -89,7 +89,9 @@ class TableStore:
 
         if table.parts and all(part == Part(part.path) for part in table.parts):
             return files(*table.parts)
-        current = [files(part).where(part.is_current()) for part in table.parts if part.months != []]
+        current = [
+            files(part).where(part.is_current()) for part in table.parts if part.months != []
+        ]
         return reduce(DataFrame.union, current or [small_frame(self.spark, [], table.schema)])
 
     def create_views(self) -> None:

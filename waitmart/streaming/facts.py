@@ -42,7 +42,7 @@ def stream_provider_latest_status(
     """Keep ``provider_status`` current: one row per provider, for its own newest month.
 
     A newer month replaces the figures, more facts of that month add to them, and older months
-    change nothing. A provider that a redelivery takes out of its month falls back on the one before.
+    change nothing. A provider that a redelivery leaves out falls back on its month before.
     """
 
     def report(_mart: Mart, totals: DataFrame) -> DataFrame:

@@ -70,7 +70,9 @@ def keep_current(
 
     start = Warehouse(spark, feed)
     if "fact_waits" not in start.tables:
-        raise FileNotFoundError(f"{start.folder.path} has no loaded facts and no fact_waits.parquet")
+        raise FileNotFoundError(
+            f"{start.folder.path} has no loaded facts and no fact_waits.parquet"
+        )
     paths = [start.folder.path_of(part.path) for part in start.plain_facts()]
     # A new version only sets off a batch, which then looks up what has been published.
     stream = published_versions(start).select(F.lit(None).cast("date").alias("period_date"))
@@ -86,16 +88,19 @@ def keep_current(
     if figures.table in store.tables:
         return store.read(figures.table)
     mart = open_mart(spark, dimensions or start)
-    return figures.choose(figures.report(mart, figures.measure(mart, start.scan(Table(_FACTS, [])))))
+    no_facts = start.scan(Table(_FACTS, [])).select(*figures.fact_columns)
+    return figures.choose(figures.report(mart, figures.measure(mart, no_facts)))
 
 
 def _advance(
     store: TableStore, figures: Figures, feed: Warehouse, mart: Mart, arrived: DataFrame,
     progress: dict,
 ) -> dict | None:
-    """Bring totals and table up to date. Gives the state that they reflect, or None if unchanged."""
+    """Bring totals and table up to date. Gives the state reached, or None if nothing changed."""
     reached = {
-        "loads": {m: part.path for part in feed.tables["fact_waits"].parts for m in part.months or ()},
+        "loads": {
+            m: part.path for part in feed.tables["fact_waits"].parts for m in part.months or ()
+        },
         "dimensions": [
             part.path
             for name, table in sorted(mart.warehouse.tables.items()) if name.startswith("dim_")
@@ -122,11 +127,11 @@ def _update_totals(
     store: TableStore, figures: Figures, feed: Warehouse, mart: Mart, arrived: DataFrame,
     unread: dict[str, str], afresh: bool,
 ) -> list[date]:
-    """Add the arrived facts and the ``unread`` folder of each loaded month; give the months touched.
+    """Add the arrived facts and each loaded month's ``unread`` folder; give the months touched.
 
     A loaded month takes the place of its earlier load, and of the plain facts if it replaced them.
     """
-    name, month = f"{figures.table}_totals", F.col("period_date")
+    name, month, is_loaded = f"{figures.table}_totals", F.col("period_date"), F.col("is_loaded")
     parts = [Part(path, [m for m in unread if unread[m] == path]) for path in set(unread.values())]
     loaded = feed.scan(Table(_FACTS, parts)).select(*figures.fact_columns)
     facts = loaded.withColumn("is_loaded", F.lit(True)).unionByName(
@@ -135,13 +140,13 @@ def _update_totals(
     reloaded = [date.fromisoformat(m) for m in unread]
     replaced = [date.fromisoformat(m) for part in feed.plain_facts() for m in part.replaced]
     with staging(store.spark) as stage:
-        current = facts.where(F.col("is_loaded") | ~month.isin(replaced))
+        current = facts.where(is_loaded | ~month.isin(replaced))
         totals = stage(figures.summed(figures.measure(mart, current)))
         changed = sorted({*reloaded, *(m for (m,) in totals.select(month).distinct().collect())})
         if afresh:
             store.tables.pop(name, None)
         elif changed:
-            outdated = F.when(F.col("is_loaded"), month.isin(reloaded)).otherwise(month.isin(replaced))
+            outdated = F.when(is_loaded, month.isin(reloaded)).otherwise(month.isin(replaced))
             earlier = store.read(name).where(month.isin(changed) & ~outdated)
             totals = figures.summed(totals.unionByName(earlier))
         if afresh or changed:
