@@ -44,11 +44,20 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         )
         .agg(F.max(precedence).alias("entry"))
     )
-    # However often a pattern is listed, its history now has at most one row per day.
-    history = Window.partitionBy("list_name", "pattern").orderBy("valid_from")
-    valid_to = F.least(F.lead("valid_from").over(history), "entry.expires_on")
-    intervals = daily.select(
-        "list_name", "pattern", "entry.action", "valid_from", valid_to.alias("valid_to")
+    # However often a pattern is listed, the window over its history has one row per month.
+    monthly = daily.groupBy("list_name", "pattern", F.trunc("valid_from", "month")).agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", "entry"))).alias("days")
+    )
+    first_day = F.col("days")[0].valid_from
+    history = Window.partitionBy("list_name", "pattern").orderBy(first_day)
+    following = F.coalesce(F.get("days", F.col("place") + 1).valid_from, "later")
+    intervals = (
+        monthly.withColumn("later", F.lead(first_day).over(history))
+        .select("*", F.posexplode("days").alias("place", "day"))
+        .select(
+            "list_name", "pattern", "day.entry.action", "day.valid_from",
+            F.least(following, "day.entry.expires_on").alias("valid_to"),
+        )
     )
     return intervals.where("action <> 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
 
