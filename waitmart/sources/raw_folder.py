@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waitmart.operators.joins import broadcast_if_small
 from waitmart.rules import FULL_EXTRACT_SUFFIX
 from waitmart.session import small_frame
 from waitmart.sources.files import Entry, Folder, literal_path
@@ -105,7 +106,7 @@ class RawFolder(Folder):
         starts = splits.withColumn("start", F.sum("size").over(in_order) - F.col("size"))
         place = F.col("serial") - F.col("first")
         return (
-            lines.join(stage(starts), split)
+            lines.join(broadcast_if_small(starts), split)
             .where((F.col("block") > 0) | (place > 0))
             .select((F.col("start") + place).alias("line_id"), "file_name", "line_text")
         )
