@@ -60,13 +60,17 @@ class Dictionaries:
             coded = words.repeat(2)
             coded[1:-1:2] = _pair_codes(words[:-1], words[1:])
             codes = _spelled(coded[:-1]).tobytes()
-            windows = (
-                codes[max(start, 0):start + 2 * half] + _FILLER
-                for start in range(-half, len(codes), half)
-            )
-            saved = [len(with_ordinary(window)) - len(with_toxic(window)) for window in windows]
-            # Each word is in two windows. Both must agree, as one may cut a harmless phrase apart.
-            return max([0, *map(min, saved, saved[1:])])
+
+            def saved(start: int) -> int:
+                window = codes[max(start, 0):start + 2 * half] + _FILLER
+                return len(with_ordinary(window)) - len(with_toxic(window))
+
+            gain = 0
+            for start in range(0, len(codes), 2 * half):
+                # A window may cut a harmless phrase apart, so one that overlaps it must agree.
+                if (own := saved(start)) > gain:
+                    gain = max(gain, min(own, max(saved(start - half), saved(start + half))))
+            return gain
 
         return pa.array(map(gain_of, texts), pa.int32())
 
