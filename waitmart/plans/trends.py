@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from waitmart.functions.periods import month_number, next_month
 from waitmart.functions.rates import breach_rate, rounded_breach_rate
+from waitmart.operators.blocks import group_in_blocks, per_slot, ungroup_blocks
 from waitmart.operators.ranking import top_ranked
 from waitmart.plans.mart import Location, open_mart
 from waitmart.operators.totals import sums_of
@@ -91,8 +92,12 @@ def waiting_list_flow(spark: SparkSession, warehouse: Location) -> DataFrame:
     ).alias("period_date", "cohort", "opening", "closing")
     last_band = mart.warehouse.read("dim_weeks_bands").agg(F.max("band_lower")).scalar()
     # Summed by band, even the largest pair is a few rows per month, and can stay together.
+    blocks = group_in_blocks(mart.waits, weeks, *pair, "period_date").agg(
+        per_slot("sum(if(slot = {}, total_patients, NULL))").alias("total_patients")
+    )
     cohorts = (
-        mart.monthly_totals(*pair, "band_lower").repartition(*pair)
+        ungroup_blocks(blocks.repartition(*pair), "total_patients", "band_lower")
+        .where(patients.isNotNull())
         .withColumn("last_band", last_band)
         .select(*pair, sides)
         .groupBy(*pair, "period_date", "cohort")
