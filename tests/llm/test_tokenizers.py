@@ -56,11 +56,11 @@ def codec():
 
 
 def test_equal_ranks_merge_from_the_left():
-    rules = [{0: (0, 1)}, {0: (1, 2)}, {}]
+    rules = [{0: 0}, {0: 1}, {}], [1, 2]
     symbols = [0] * 5
-    assert merge_in_place(symbols, rules) == 3
+    assert merge_in_place(symbols, *rules) == 3
     assert symbols == [1, GONE, 2, GONE, GONE]
-    assert merge_in_place([], rules) == merge_in_place([0], rules) == 0
+    assert merge_in_place([], *rules) == merge_in_place([0], *rules) == 0
 
 
 @pytest.mark.parametrize("file", [COUNTING_TOKENIZER, "byte_bpe_50k.json"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from waitmart.llm.batches import SLICE_BYTES, map_texts, slices
 from waitmart.llm.documents import with_fields
-from waitmart.llm.merging import GONE, MergeRules, merge_in_place
+from waitmart.llm.merging import GONE, PairRanks, merge_in_place
 
 # How the public rank files expect text to be cut into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -155,7 +155,7 @@ class ByteBpe:
 
     def _merge_long(self, piece: np.ndarray) -> list[int]:
         symbols = piece.tolist()
-        merge_in_place(symbols, self._rules)
+        merge_in_place(symbols, self._ranks_by_left, range(len(self._tokens)))
         return [symbol for symbol in symbols if symbol != GONE]
 
     @cached_property
@@ -163,11 +163,11 @@ class ByteBpe:
         return _PairTable(*self._merges.T)
 
     @cached_property
-    def _rules(self) -> MergeRules:
-        rules = [{} for _ in range(len(self._tokens))]
+    def _ranks_by_left(self) -> PairRanks:
+        ranks = [{} for _ in range(len(self._tokens))]
         for left, right, rank in self._merges.tolist():
-            rules[left][right] = rank, rank
-        return rules
+            ranks[left][right] = rank
+        return ranks
 
 
 class _PairTable:

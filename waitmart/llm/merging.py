@@ -1,40 +1,41 @@
 """Byte-pair merging of one word, with a heap of candidate pairs over a linked list of symbols."""
 
+from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 GONE = -1
 
-# For each left symbol and right symbol that merge: the rank of that merge, and the merged symbol.
-MergeRules = list[dict[int, tuple[int, int]]]
+# For each left symbol, the rank of its merge with each right symbol.
+PairRanks = list[dict[int, int]]
 
 
-def merge_in_place(symbols: list[int], rules: MergeRules) -> int:
+def merge_in_place(symbols: list[int], ranks: PairRanks, results: Sequence[int]) -> int:
     """Merge the leftmost pair of lowest rank until none is left, and return the number of merges.
 
-    A merged symbol takes the place of its left part, and the right part becomes ``GONE``. Heap
-    entries that a merge has outdated are recognised when they surface. A word of n symbols takes
-    time in proportion to n log n.
+    The merged symbol, ``results[rank]``, takes the place of its left part, and the right part
+    becomes ``GONE``. A heap entry is a rank and a place in one number; those that a merge has
+    outdated are recognised when they surface. A word of n symbols takes n log n steps.
     """
-    end = len(symbols)
+    end, heap = len(symbols), []
     before, after = list(range(-1, end)), list(range(1, end + 1))
-    heap = [
-        (rule, place) for place in range(end - 1)
-        if (rule := rules[symbols[place]].get(symbols[place + 1]))
-    ]
+    for place, (symbol, following) in enumerate(pairwise(symbols)):
+        if (rank := ranks[symbol].get(following)) is not None:
+            heap.append(rank * end + place)
     heapify(heap)
     merges = 0
     while heap:
-        rule, left = heappop(heap)
+        rank, left = divmod(heappop(heap), end)
         right = after[left]
-        if right == end or rules[symbols[left]].get(symbols[right]) != rule:
+        if right == end or ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        merged = symbols[left] = rule[1]
-        following = after[left] = after[right]
-        before[following] = left
+        merged = symbols[left] = results[rank]
+        beyond = after[left] = after[right]
+        before[beyond] = left
         symbols[right], after[right] = GONE, end
         merges += 1
-        if following != end and (rule := rules[merged].get(symbols[following])):
-            heappush(heap, (rule, left))
-        if left and (rule := rules[symbols[before[left]]].get(merged)):
-            heappush(heap, (rule, before[left]))
+        if beyond != end and (rank := ranks[merged].get(symbols[beyond])) is not None:
+            heappush(heap, rank * end + left)
+        if left and (rank := ranks[symbols[before[left]]].get(merged)) is not None:
+            heappush(heap, rank * end + before[left])
     return merges

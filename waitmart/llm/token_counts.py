@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from waitmart.llm.batches import map_texts
-from waitmart.llm.merging import MergeRules, merge_in_place
+from waitmart.llm.merging import PairRanks, merge_in_place
 
 # The code points that Unicode calls white space.
 _BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -48,9 +48,10 @@ class TokenCounter:
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         self._inner_symbols = {token: id_ for token, id_ in ids.items() if len(token) == 1}
         self._last_symbols = {letter: ids[letter + suffix] for letter in self._inner_symbols}
-        self._rules: MergeRules = [{} for _ in range(max(ids.values()) + 1)]
+        self._ranks: PairRanks = [{} for _ in range(max(ids.values()) + 1)]
         for rank, (left, right) in enumerate(model["merges"]):
-            self._rules[ids[left]][ids[right]] = rank, ids[left + right]
+            self._ranks[ids[left]][ids[right]] = rank
+        self._results = [ids[left + right] for left, right in model["merges"]]
         longest_first = sorted((token["content"] for token in specials), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._chunk_counts = _Cache(self._count_chunk)
@@ -74,7 +75,7 @@ class TokenCounter:
 
     def _count_word(self, word: str) -> int:
         symbols = [*map(self._inner_symbols.__getitem__, word[:-1]), self._last_symbols[word[-1]]]
-        return len(symbols) - merge_in_place(symbols, self._rules)
+        return len(symbols) - merge_in_place(symbols, self._ranks, self._results)
 
     def _check_supported(self, model: dict, specials: list[dict]) -> None:
         if model["type"] != "BPE" or any(model[option] for option in _UNSUPPORTED_OPTIONS):
