@@ -6,10 +6,10 @@ import json
 import random
 import struct
 import sys
-import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,9 +41,8 @@ def library_ids(file: str):
 
 
 def every_character_in_context() -> list[str]:
-    """All that this Python knows. On newer ones, the libraries' Unicode tables differ in age."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    in_use = [sign for sign in characters if unicodedata.category(sign) not in ("Cn", "Co", "Cs")]
+    """All that ``regex`` knows, including those too recent for the tokenizer libraries."""
+    in_use = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
     return [
         "".join(f"A{sign}'s {sign}1." for sign in in_use[start:start + 500])
         for start in range(0, len(in_use), 500)
@@ -136,6 +135,13 @@ def test_ids_equal_the_librarys_for_every_character(codec):
     assert [text[1] for text, *ids in zip(texts, found, expected) if ids[0] != ids[1]] == []
 
 
+def test_invalid_bytes_are_replaced_and_hide_no_recent_character(codec):
+    # Deliberately broken UTF-8, made up for this test.
+    broken = b"\xff\xe2" + "a\U000323b0's".encode()
+    expected = library_ids(ENCODING_RANKS)(broken.decode(errors="replace"))
+    assert codec.encode([broken]).to_pylist() == [expected]
+
+
 def test_pieces_at_the_edges_of_every_bucket(codec):
     draw = random.Random(0)
     lengths = [width + more for width in byte_bpe.BUCKET_WIDTHS for more in (-1, 0, 1)]

@@ -25,6 +25,21 @@ from waitmart.llm.merging import GONE, PairRanks, merge_in_place
 
 # How the public rank files expect text to be cut into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that Unicode 17 and 18 added. Encoders with the tables of Unicode 16, such
+# as tiktoken, split them like any unassigned code point, and the ids depend on that.
+_RECENT_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    "\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+_UNASSIGNED = "\uffff"
 # A row costs the square of its width, so the rare piece beyond the last width is merged by a heap.
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 1024)
 _NO_RANK = np.iinfo(np.int32).max
@@ -93,7 +108,9 @@ class ByteBpe:
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
-        split = [self._pattern.findall(text.decode(errors="replace")) for text in texts]
+        strings = pa.array(texts, pa.binary()).view(pa.string())
+        has_recent = pc.match_substring_regex(strings, _RECENT_CHARACTERS).to_pylist()
+        split = list(map(self._split, texts, has_recent))
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         first_pieces = np.cumsum([0, *map(len, split)])
@@ -107,6 +124,13 @@ class ByteBpe:
         lists = _as_lists(tokens, pc.list_value_length(ids).fill_null(0).to_numpy())
         return pc.binary_join(lists, pa.scalar(b""))
 
+    def _split(self, encoded: bytes, has_recent: bool) -> list[str]:
+        text = encoded.decode(errors="replace")
+        if not has_recent:
+            return self._pattern.findall(text)
+        stand_in = regex.sub(_RECENT_CHARACTERS, _UNASSIGNED, text)
+        return [text[match.start():match.end()] for match in self._pattern.finditer(stand_in)]
+
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         whole_ids = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
         is_token = whole_ids >= 0
