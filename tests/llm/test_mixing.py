@@ -95,6 +95,13 @@ def test_the_order_depends_on_the_seed_but_not_on_partitions(spark, configured):
     assert mix(corpus(spark, sizes), weights, seed=1).collect() != first
 
 
+def test_rows_without_ids_are_shuffled_like_any_others(spark):
+    documents = table(spark, [(None, f"text {n}", "s") for n in range(200)], COLUMNS)
+    first, second = (mix(documents, {"s": 1}, seed=seed).collect() for seed in (0, 1))
+    assert first != second
+    assert Counter(first) == Counter(second) == Counter(documents.collect())
+
+
 def test_odd_rows_each_get_a_place_and_keep_their_columns(spark):
     rows = [(1, "a", "s"), (1, "a", "s"), (None, None, "s"), (None, "", "s"), (2, "x" * 10**6, "s")]
     documents = with_clashing_columns(table(spark, rows, COLUMNS)).selectExpr("*", "'mine' AS slot")

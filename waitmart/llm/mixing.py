@@ -62,7 +62,8 @@ def schedule(
 
     Every row is returned, repeats each in a place of their own, with all columns but namesakes of
     the added ones. A row whose source has no weight gets nulls and is not selected. Equal deadlines
-    go to the source that sorts first. Texts matter only to order rows with equal or null ids.
+    go to the source that sorts first. Rows are shuffled by their id, or by their text if the id is
+    null; beyond that, texts matter only to order rows with equal ids.
     """
     sources = sorted(weights, key=lambda source: (source is None, source))
     shares = [weights[source] for source in sources]
@@ -158,15 +159,25 @@ def _dealt_rows(
     documents: DataFrame, lanes: DataFrame, sources: list[str | None], size: Column, seed: int
 ) -> DataFrame:
     """Each ``row`` with its ``lane`` (-1 if none), and its random ``slice`` and ``draw``."""
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
     slice_bits = pieces_for_balance(documents.sparkSession).bit_length()
-    rows = documents.select(
-        F.struct("*").alias("row"),
-        F.col("source").cast("string"),
-        F.greatest(size.cast("long"), F.lit(1)).alias("size"),
-        draw.alias("draw"),
-        F.shiftright(draw, 64 - slice_bits).alias("slice"),
-    )
+
+    def drawn(part: DataFrame, identity: Column) -> DataFrame:
+        draw = F.xxhash64(F.lit(seed), identity)
+        return part.select(
+            F.struct("*").alias("row"),
+            F.col("source").cast("string"),
+            F.greatest(size.cast("long"), F.lit(1)).alias("size"),
+            draw.alias("draw"),
+            F.shiftright(draw, 64 - slice_bits).alias("slice"),
+        )
+
+    doc_id = F.col("doc_id").cast("long")
+    if "text" in documents.columns:
+        # Apart, so that counting the slices reads no text from files in which every row has an id.
+        without_id = drawn(documents.where("doc_id IS NULL"), F.col("text"))
+        rows = drawn(documents.where("doc_id IS NOT NULL"), doc_id).union(without_id)
+    else:
+        rows = drawn(documents, doc_id)
     unnamed = sources.index(None) if None in sources else -1
     named = rows.join(F.broadcast(lanes.select("source", "lane")), "source", "left")
     return named.withColumn("lane", F.coalesce("lane", F.lit(unnamed))).drop("source")
