@@ -16,6 +16,7 @@ from waitmart.llm import byte_bpe, mixing, queries, simhash, toxicity
 from waitmart.llm.digest_index import DigestIndex
 from waitmart.llm.documents import or_empty, read_table
 from waitmart.session import start_session
+from waitmart.sources.files import Folder
 from waitmart.sources.scratch import fresh_location
 
 
@@ -60,11 +61,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result as a table under ``output``."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: str | None = None
+) -> DataFrame:
+    """Apply the stages to ``documents``, writing each one's result as a table under ``output``.
+
+    ``resume`` names the output of a run that was cut short. This run then starts from the last
+    table that was committed there, and leaves that folder as it is.
+    """
     output = output or fresh_location(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    docs, remaining = read_table(spark, sf_dir, "documents"), STAGES
+    for done, (name, _) in enumerate(STAGES, start=1):
+        if resume and Folder(spark, resume).exists(f"{name}.parquet/_SUCCESS"):
+            docs, remaining = read_table(spark, resume, name), STAGES[done:]
+    for name, stage in remaining:
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
         docs = read_table(spark, output, name)
     return docs
@@ -74,5 +84,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the table of each stage")
+    parser.add_argument("--resume", help="output folder of an interrupted run to go on from")
     options = parser.parse_args()
-    run(start_session("corpus pipeline"), options.corpus, options.output)
+    run(start_session("corpus pipeline"), options.corpus, options.output, options.resume)

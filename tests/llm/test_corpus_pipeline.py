@@ -52,3 +52,16 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, stage):
 
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_resumed_run_starts_from_the_last_committed_table(spark, tmp_path):
+    stopped, output = tmp_path / "stopped", tmp_path / "output"
+    table(spark, [(7, "kept", "s")], COLUMNS).write.parquet(f"{stopped}/simhash_near_dedup.parquet")
+    # A half-written table, made up for this test.
+    (stopped / "source_mixing.parquet").mkdir()
+    (stopped / "source_mixing.parquet" / "part-0.parquet").write_bytes(b"PAR1")
+
+    corpus = write_corpus(tmp_path, [(7, "kept", "s"), (8, "dropped earlier", "s")])
+    result = corpus_pipeline.run(spark, corpus, str(output), resume=str(stopped))
+    assert rows_of(result, "doc_id", "lossless") == [(7, True)]
+    assert sorted(path.stem for path in output.iterdir()) == ["byte_bpe", "source_mixing"]
