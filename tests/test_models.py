@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.building import APR, FEB, JAN, MAR, waiting_list, write_tables
 from tests.comparing import assert_matches_sql, duck, rows_of
-from waitmart.operators import effects
+from waitmart.operators import classifier, effects
 from waitmart.plans import breakdowns, comparisons, forecast, risk, risk_sql
 from waitmart.plans.common_sql import LATEST_WAITS, PROVIDER_REGIONS, RATE, TOTAL, WAITS
 from waitmart.plans.mart import Mart
+from waitmart.session import small_frame
 from waitmart.sources.store import TableStore
 from waitmart.sources.warehouse import Warehouse
 
@@ -162,6 +163,25 @@ def test_the_backtest_trains_each_month_on_the_months_before(spark, tables):
     } == expected
 
 
+def test_each_months_design_knows_only_the_months_before(spark):
+    rows = [(JAN, "a", 1.0, 0), (JAN, "b", 3.0, 1), (FEB, "a", 7.0, 1), (FEB, "c", 9.0, 1),
+            (APR, "d", 100.0, 0)]
+    frame = small_frame(spark, rows, "month date, kind string, x double, label int")
+    designs = classifier.fit_designs_before(frame, "month", "label", ["x"], {"kind": "is_"})
+
+    def moments(month: date) -> dict[str, tuple]:
+        return {f.name: (f.mean, f.deviation**2) for f in designs[month].features}
+
+    sizes = {month: (design.rows, design.positives) for month, design in designs.items()}
+    assert sizes == {JAN: (0, 0), FEB: (2, 1), APR: (4, 3)}
+    assert moments(JAN) == {}
+    assert moments(FEB) == {"x": (2, 1), "is_a": (0.5, 0.25), "is_b": (0.5, 0.25)}
+    quarter = close((0.25, 3 / 16))
+    assert moments(APR) == {
+        "x": close((5, 10)), "is_a": (0.5, 0.25), "is_b": quarter, "is_c": quarter
+    }
+
+
 @pytest.mark.parametrize("query", [
     risk.breach_risk_model, risk.risk_holdout_metrics, risk.risk_confusion_matrix,
     risk.risk_class_report, risk.risk_coefficients, risk.specialty_risk_model,

@@ -1,12 +1,14 @@
 """A ridge logistic regression on standardised numeric and indicator features."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # A standard deviation below this is rounding noise around a constant.
@@ -69,29 +71,30 @@ def fit_design(
     ``categorical`` maps columns with few levels to the prefix of their indicators' names. Every
     level gets an indicator, and a level that training lacks sets none of them.
     """
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in numeric]
-    groups = (
-        train.groupingSets([[], *([column] for column in categorical)], *categorical)
-        .agg(F.count("*").alias("rows"), F.sum(label).alias("positives"), *moments)
-        .collect()
-    )
-    if not groups:
-        return Design([], 0, 0)
-    overall = next(group for group in groups if all(group[c] is None for c in categorical))
-    features = [Feature(name, name, *overall[name]) for name in numeric]
-    for column, prefix in categorical.items():
-        for level, rows in sorted((g[column], g.rows) for g in groups if g[column] is not None):
-            share = rows / overall.rows
-            deviation = math.sqrt(share * (1 - share))
-            features.append(Feature(prefix + level, column, share, deviation, level))
-    return Design(features, overall.rows, overall.positives)
+    return _pooled(_summaries(train, label, numeric, *categorical), numeric, categorical)
+
+
+def fit_designs_before(
+    rows: DataFrame, period: str, label: str, numeric: Sequence[str],
+    categorical: Mapping[str, str],
+) -> dict[date, Design]:
+    """For each ``period``, the ``fit_design`` of the rows before it. All come from one pass."""
+    groups = _summaries(rows, label, numeric, period, *categorical)
+    return {
+        cut: _pooled([group for group in groups if group[period] < cut], numeric, categorical)
+        for cut in sorted({group[period] for group in groups})
+    }
 
 
 def fit_classifier(
     train: DataFrame, label: str, numeric: Sequence[str], categorical: Mapping[str, str]
 ) -> Classifier:
+    """Learn the design of the training rows, and then its weights."""
+    return fit_weights(train, label, fit_design(train, label, numeric, categorical))
+
+
+def fit_weights(train: DataFrame, label: str, design: Design) -> Classifier:
     """Minimise the summed log loss plus half the summed squared weights; the intercept is free."""
-    design = fit_design(train, label, numeric, categorical)
     if not 0 < design.positives < design.rows:
         return Classifier(design, {})
     inputs = (feature.scaled() if feature.varies else F.lit(0.0) for feature in design.features)
@@ -102,3 +105,35 @@ def fit_classifier(
     ).fit(vectors)
     fitted = zip(design.features, model.coefficients.toArray().tolist())
     return Classifier(design, {feature.name: weight for feature, weight in fitted}, model.intercept)
+
+
+def _summaries(rows: DataFrame, label: str, numeric: Sequence[str], *keys: str) -> list[Row]:
+    """The counts and moments of each combination of the keys, which have few levels."""
+    moments = (
+        F.struct(F.avg(name).alias("mean"), F.var_pop(name).alias("variance")).alias(name)
+        for name in numeric
+    )
+    counts = F.count("*").alias("rows"), F.sum(label).alias("positives")
+    return rows.groupBy(*keys).agg(*counts, *moments).where("rows > 0").collect()
+
+
+def _pooled(groups: list[Row], numeric: Sequence[str], categorical: Mapping[str, str]) -> Design:
+    """The design of the groups together: variance within them, plus variance between them."""
+    rows = sum(group.rows for group in groups)
+    if not rows:
+        return Design([], 0, 0)
+    features = []
+    for name in numeric:
+        parts = [(group.rows / rows, group[name]) for group in groups]
+        mean = math.fsum(share * own.mean for share, own in parts)
+        spreads = (share * (own.variance + (own.mean - mean) ** 2) for share, own in parts)
+        features.append(Feature(name, name, mean, math.sqrt(math.fsum(spreads))))
+    for column, prefix in categorical.items():
+        sizes = Counter()
+        for group in groups:
+            sizes[group[column]] += group.rows
+        for level in sorted(sizes.keys() - {None}):
+            share = sizes[level] / rows
+            deviation = math.sqrt(share * (1 - share))
+            features.append(Feature(prefix + level, column, share, deviation, level))
+    return Design(features, rows, sum(group.positives for group in groups))

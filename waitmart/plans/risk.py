@@ -7,7 +7,6 @@ needs the model gives no rows unless the training months have both labels.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +16,13 @@ from waitmart.functions.literals import by_month
 from waitmart.functions.periods import month_number, next_month
 from waitmart.functions.rates import breach_rate
 from waitmart.operators import evaluation
-from waitmart.operators.classifier import Classifier, fit_classifier, fit_design
+from waitmart.operators.classifier import (
+    Classifier,
+    fit_classifier,
+    fit_design,
+    fit_designs_before,
+    fit_weights,
+)
 from waitmart.operators.panel import HISTORY_FEATURES, with_a_past, with_history, with_risk_label
 from waitmart.plans.mart import Location, open_mart
 from waitmart.session import run_together, small_frame
@@ -196,14 +201,12 @@ def risk_rolling_backtest(spark: SparkSession, warehouse: Location) -> DataFrame
     """The model's scores on every month in turn, each time trained on the months before it."""
     rows = with_a_past(_model_rows(provider_month_panel(spark, warehouse), PROVIDER))
     period = F.col("period_date")
-
-    def trained_before(month: date) -> Classifier:
-        training = rows.where(period < month)
-        return fit_classifier(training, LABEL, HISTORY_FEATURES, REGION_INDICATORS)
-
-    months = sorted(row.period_date for row in rows.select(period).distinct().collect())[1:]
-    classifiers = run_together(spark, (partial(trained_before, month) for month in months))
-    models = {month: model for month, model in zip(months, classifiers) if model.trained}
+    designs = fit_designs_before(rows, "period_date", LABEL, HISTORY_FEATURES, REGION_INDICATORS)
+    classifiers = run_together(spark, (
+        partial(fit_weights, rows.where(period < month), LABEL, design)
+        for month, design in designs.items()
+    ))
+    models = {month: model for month, model in zip(designs, classifiers) if model.trained}
     probability = by_month({month: model.probability() for month, model in models.items()})
     train_rows = by_month({month: model.design.rows for month, model in models.items()})
     scored = _scored(rows.where(period.isin(list(models))), probability)
