@@ -113,6 +113,17 @@ def test_quotations_are_located_wherever_they_stand(spark):
     ]
 
 
+def test_an_anchor_that_all_documents_share_reaches_each_passage(spark):
+    documents = table(spark, [(doc_id, "-" * 17) for doc_id in range(100)])
+    passages = table(spark, [(1, "-" * 16), (2, "-" * 16)], "passage_id long, text string")
+    found = locate_passages(documents, passages, min_anchors=1)
+    assert "salt" in plan_of(found)
+    assert rows_of(found) == [
+        (doc_id, passage_id, shift, shift, shift + 16, 1)
+        for doc_id in range(100) for passage_id in (1, 2) for shift in (0, 1)
+    ]
+
+
 def test_inner_substrings_must_be_shorter_than_anchors():
     with pytest.raises(ValueError):
         Syncmers(k=5, s=5)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waitmart.llm.documents import or_empty
 from waitmart.llm.expressions import POINT_BYTES, code_points, let
-from waitmart.operators.joins import look_up
+from waitmart.operators.joins import join_groups, look_up
 from waitmart.sources.scratch import checkpointed
 
 # A text is cut into overlapping strips, each of which hashes the substrings of so many positions.
@@ -130,7 +130,8 @@ def locate_passages(
     Anchors of a quotation all lie the same ``shift`` further on in the document than in the
     passage. For each document, passage and shift with ``min_anchors`` such anchors, this gives
     their number, and the ``start`` and ``end`` of what they cover in the document. An anchor that
-    a passage repeats counts at its first place only, and repeated rows count once.
+    a passage repeats counts at its first place only, and repeated rows count once. The hits of an
+    anchor that much of the corpus shares are dealt out to many tasks.
     """
     wanted = checkpointed(
         syncmers.anchors(passages, ["passage_id"])
@@ -140,7 +141,10 @@ def locate_passages(
     # Only the anchors that some passage has are ever shuffled.
     hashes = wanted.select("hash", F.lit(True).alias("is_wanted")).distinct()
     marked = look_up(syncmers.anchors(documents), "doc_id", (hashes, ["hash"]))
-    found = marked.where("is_wanted").join(wanted.hint("merge"), "hash")
+    hits = checkpointed(marked.where("is_wanted"))
+    sizes = hits.groupBy("hash").agg(F.count("*").alias("group_size"))
+    places = F.struct("doc_id", "position")
+    found = join_groups(hits, checkpointed(wanted.join(sizes, "hash")), ["hash"], places)
     return (
         found.groupBy("doc_id", "passage_id", (F.col("position") - F.col("origin")).alias("shift"))
         .agg(
