@@ -42,7 +42,8 @@ def library_ids(file: str):
 
 def every_character_in_context() -> list[str]:
     """All that ``regex`` knows, including those too recent for the tokenizer libraries."""
-    in_use = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    in_use = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", characters)
     return [
         "".join(f"A{sign}'s {sign}1." for sign in in_use[start:start + 500])
         for start in range(0, len(in_use), 500)
