@@ -60,10 +60,10 @@ def join_groups(
     rows: DataFrame, groups: DataFrame, key: Sequence[str], deal_by: Column | str,
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` to ``groups``, which has one row per key and counts its rows in ``group_size``.
+    """Join ``rows`` to the entries of ``groups``, which count their key's rows in ``group_size``.
 
     The rows of a group that exceeds a fair share of all rows are dealt out by ``deal_by``, and the
-    group's entry is copied to wherever they go. Only a few groups per shuffle partition can exceed
+    group's entries are copied to where they go. Only a few groups per shuffle partition can exceed
     that share, which bounds the broadcast. ``groups`` is read three times, so pass a checkpoint.
     """
     pieces = pieces_for_balance(rows.sparkSession)
