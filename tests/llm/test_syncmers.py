@@ -30,10 +30,9 @@ def plain_anchors(text: str | None, k: int = 16, s: int = 5) -> list[tuple[int,
 
 
 def plain_fingerprint(text: str | None) -> str:
-    values = sorted((value % 2**64 >> 32 for _, value in plain_anchors(text)), reverse=True)
-    minima = {value >> 25: value for value in values}.values()
-    whole_text = xxhash.xxh64_intdigest((text or "").encode(), 42) >> 32
-    return "".join(f"{value:08X}" for value in sorted(minima or [whole_text]))
+    values = sorted({value for _, value in plain_anchors(text)})
+    whole_text = xxhash.xxh64_intdigest((text or "").encode(), 42)
+    return "".join(f"{value % 2**64:016X}" for value in values or [whole_text])
 
 
 def likenesses(spark, pairs) -> list[float]:
@@ -61,22 +60,28 @@ def test_anchors_equal_those_of_the_definition(spark, k, s):
     ]
 
 
-def test_a_fingerprint_is_the_smallest_anchor_hash_of_each_bin(spark):
+def test_a_fingerprint_holds_the_hash_of_every_anchor(spark):
     texts = [*ODD_TEXTS, prose(1, 30), prose(2, 3000)]
     found = Syncmers().fingerprints(numbered(spark, texts))
     assert by_id(found, "fingerprint") == [*map(plain_fingerprint, texts)]
 
 
-def test_likeness_is_close_to_the_share_of_common_anchors(spark):
+def test_likeness_is_the_share_of_common_anchors(spark):
     short, long = prose(1, 40), prose(2, 3000)
     pairs = [
         (short, short[:150] + prose(3, 15)), (long, long[:9000] + prose(4, 1500)), (long, prose(5))
     ]
     *related, unrelated = likenesses(spark, pairs)
-    assert related == [pytest.approx(jaccard(*pair), abs=0.13) for pair in pairs[:2]]
+    assert related == [jaccard(*pair) for pair in pairs[:2]]
     assert unrelated < 0.05
 
 
+def test_a_short_passage_that_two_long_texts_share_counts(spark):
+    passage = prose(3)[:2 * 16 - 5 - 1]
+    pair = (prose(1, 4000) + passage, passage + prose(2, 4000).upper())
+    assert likenesses(spark, [pair])[0] == jaccard(*pair) > 0
+
+
 def test_texts_without_anchors_are_alike_only_if_equal(spark):
     assert likenesses(
         spark, [(None, ""), ("ab", "ab"), ("ab", "ac"), ("", prose(1))]

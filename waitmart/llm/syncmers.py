@@ -21,13 +21,12 @@ from waitmart.sources.scratch import checkpointed
 
 # A text is cut into overlapping strips, each of which hashes the substrings of so many positions.
 STRIP = 32
-_BINS_PER_ROW = 16
-_HASH_DIGITS = 8
+_HASH_DIGITS = 16
 
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The lengths of anchors and of their inner substrings, and the most hashes in a fingerprint.
+    """The lengths of anchors and of their inner substrings.
 
     Methods take rows with a ``text`` and give them back by their ``keys``, ignoring other columns.
     A null text counts as empty, a long one is read to its end, and repeated rows are repeated.
@@ -35,11 +34,10 @@ class Syncmers:
 
     k: int = 16
     s: int = 5
-    sketch_size: int = 128
 
     def __post_init__(self):
-        if not 0 < self.s < self.k or self.sketch_size < 1:
-            raise ValueError("0 < s < k and a positive sketch size are required")
+        if not 0 < self.s < self.k:
+            raise ValueError("0 < s < k is required")
 
     def anchors(self, documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         """One row per syncmer, with its zero-based ``position`` in code points and its ``hash``.
@@ -49,47 +47,37 @@ class Syncmers:
         stretches = self._stretches(documents, keys).where("is_anchor")
         return stretches.select(*_restored(keys), "position", "hash")
 
-    def fingerprints(self, documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """Each row's ``fingerprint``: the smallest hash of its anchors in each bin, joined in hex.
+    def hash_sets(self, documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """Each row's ``hashes``: the distinct hashes of all its anchors, in ascending order.
 
-        The bins are ``sketch_size`` equal ranges of 32-bit hashes. A text without anchors has the
-        hash of the whole text instead. Anchors are reduced to these minima before any shuffle.
+        A text without anchors has the hash of the whole text instead.
         """
         is_first = F.col("position") == 0
-        value = F.when(F.col("is_anchor"), F.shiftrightunsigned("hash", 32))
-        binned = self._stretches(documents, keys).where(F.col("is_anchor") | is_first).withColumns(
-            {"value": value, "bin": self._bin(value).cast("int")}
-        )
-        minima = (
-            _hex(F.min(F.when(F.col("bin") % _BINS_PER_ROW == slot, F.col("value"))))
-            for slot in range(_BINS_PER_ROW)
-        )
-        row = (*_neutral(keys), "text_hash")
-        pieces = binned.groupBy(*row, F.floor(F.col("bin") / _BINS_PER_ROW)).agg(
-            F.concat_ws("", *minima).alias("piece"), F.count_if(is_first).alias("copies")
-        )
-        sketch = F.array_join(F.sort_array(F.collect_list("piece")), "")
-        whole_text = _hex(F.shiftrightunsigned("text_hash", 32))
-        distinct = pieces.groupBy(*row).agg(
-            F.coalesce(F.nullif(sketch, F.lit("")), whole_text).alias("fingerprint"),
-            F.sum("copies").alias("copies"),
+        stretches = self._stretches(documents, keys).where(F.col("is_anchor") | is_first)
+        distinct = stretches.groupBy(*_neutral(keys), "text_hash").agg(
+            F.collect_set(F.when(F.col("is_anchor"), F.col("hash"))).alias("hashes"),
+            F.count_if(is_first).alias("copies"),
         )
+        hashes = F.when(F.size("hashes") > 0, F.sort_array("hashes"))
         repeated = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        return repeated.select(*_restored(keys), "fingerprint")
+        return repeated.select(
+            *_restored(keys), hashes.otherwise(F.array("text_hash")).alias("hashes")
+        )
 
-    def likeness(self, one: Column | str, other: Column | str) -> Column:
-        """An estimate of the share of two texts' anchors that both have, from their fingerprints.
+    def fingerprints(self, documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """Each row's ``fingerprint``: all its ``hashes``, joined in hex.
 
-        It is the share of the bins in use that agree. Equal texts give 1, and a null gives null.
+        It grows with the text, so that a shared passage leaves a shared hash at any length.
         """
-        ours, theirs = (
+        sets = self.hash_sets(documents, keys).toDF(*_neutral(keys), "hashes")
+        return sets.select(*_restored(keys), fingerprint_of("hashes").alias("fingerprint"))
+
+    def likeness(self, one: Column | str, other: Column | str) -> Column:
+        """The ``overlap`` of two texts' anchors, from their fingerprints."""
+        return overlap(*(
             F.regexp_extract_all(fingerprint, F.lit(f".{{{_HASH_DIGITS}}}"), 0)
             for fingerprint in (one, other)
-        )
-        either = F.array_union(ours, theirs)
-        bins = F.transform(either, lambda digits: self._bin(F.conv(digits, 16, 10).cast("long")))
-        agreeing = F.array_size(F.array_intersect(ours, theirs))
-        return F.try_divide(agreeing, F.array_size(F.array_distinct(bins)))
+        ))
 
     def _stretches(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Rows for every ``position``, and a few beyond, with ``is_anchor`` and ``hash``."""
@@ -117,8 +105,17 @@ class Syncmers:
             "hash": F.xxhash64(_part(points, offset, self.k)),
         })
 
-    def _bin(self, value: Column) -> Column:
-        return F.shiftright(value * self.sketch_size, 32)
+
+def fingerprint_of(hashes: Column | str) -> Column:
+    """A set of hashes as one string, with sixteen hex digits for each."""
+    return F.array_join(F.transform(hashes, _hex), "")
+
+
+def overlap(one: Column | str, other: Column | str) -> Column:
+    """Shared over united members of two sets. Equal sets give 1, and a null gives null."""
+    return let(F.array_size(F.array_intersect(one, other)), lambda shared: (
+        F.try_divide(shared, F.array_size(one) + F.array_size(other) - shared)
+    ))
 
 
 def locate_passages(
