@@ -86,6 +86,19 @@ def test_nearby_words_move_the_score(spark):
     assert [*map(len, spans_of(spark, weak))] == [0, 1, 0]
 
 
+def test_context_reaches_past_neighbouring_matches(spark):
+    # The numbers are made up for this test.
+    rockets = "\N{ROCKET}" * 50
+    masked = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: <SSN>, <SSN>",
+        f"{rockets} 123-45-6789, 234-56-7890 (SSN)": f"{rockets} <SSN>, <SSN> (SSN)",
+        "call 020 7946 0958, 020 7946 0959": "call <LOCAL_PHONE>, <LOCAL_PHONE>",
+        "patient 943 476 5919, 943 476 5919": "patient <PATIENT_NUMBER>, <PATIENT_NUMBER>",
+        "SSN: " + "123-45-6789, " * 4: "SSN: " + "<SSN>, " * 3 + "123-45-6789, ",
+    }
+    assert by_id(pii.redact(numbered(spark, [*masked])), "text") == [*masked.values()]
+
+
 def test_an_international_number_is_not_found_again_as_a_local_one(spark):
     assert [span.kind for span in spans_of(spark, ["call +1 (317) 555-0108"])[0]] == ["phone"]
 

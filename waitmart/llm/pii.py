@@ -167,7 +167,7 @@ def _spans_of_kind(text: Column, recognizer: Recognizer) -> Column:
     matches and of the gaps between them.
     """
 
-    def located(matches: Column, gaps: Column) -> Column:
+    def located(matches: Column, gaps: Column, points: Column) -> Column:
         steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
         return F.transform(running(steps, lambda a, b: a + b), lambda end, at: F.when(
             recognizer.is_valid(matches[at]),
@@ -175,21 +175,23 @@ def _spans_of_kind(text: Column, recognizer: Recognizer) -> Column:
                 F.lit(recognizer.kind).alias("kind"),
                 (end - F.length(matches[at])).alias("start"),
                 end.alias("end"),
-                _score(recognizer, gaps[at], gaps[at + 1]).alias("score"),
+                _score(recognizer, points, end - F.length(matches[at]), end).alias("score"),
             ),
         ))
 
     def spans(matches: Column) -> Column:
-        found = let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
+        found = let(F.split(text, recognizer.pattern), lambda gaps: (
+            let(code_points(text), lambda points: located(matches, gaps, points))
+        ))
         return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), spans)
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    """The kind's score, adjusted by the words on both sides, up to the next such match."""
-    reach = F.lit(CONTEXT_CHARS)
-    context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+def _score(recognizer: Recognizer, points: Column, start: Column, end: Column) -> Column:
+    """The kind's score, adjusted by the words on both sides of the span, past other matches too."""
+    before = points_between(points, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+    context = F.concat_ws(" ", before, points_between(points, end, end + CONTEXT_CHARS))
 
     def mentions(words: str) -> Column:
         return context.rlike(rf"(?iU)\b(?:{words})\b").cast("int")
