@@ -36,9 +36,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square root of their size, for as long as they last.
+    """Interleave all rows, weighting the sources by the square root of their size.
 
-    Null counts as a source, and ties go to the source that sorts first.
+    When a source runs out, the others go on. Null counts as a source, and ties go to the source
+    that sorts first.
     """
     return mixing.mix(docs, mixing.tempered_weights(docs))
 

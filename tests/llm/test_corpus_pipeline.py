@@ -25,8 +25,9 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert sorted(clean) == [*range(60, len(documents)), 1001, 1002, 1003]
     assert set(clean) - set(distinct) == {1001}
     assert set(distinct) - set(unlike) == {1003}
-    assert set(mixed) < set(unlike) and sorted(encoded) == sorted(mixed)
-    shares = Counter(row.source for row in result.collect())
+    assert sorted(encoded) == sorted(mixed) == sorted(unlike)
+    sources = [row["source"] for row in stored(output, "source_mixing")]
+    shares = Counter(sources[:len(sources) - sources[::-1].index("cold")])
     assert shares["hot"] == pytest.approx(2 * shares["cold"], abs=24)
     assert result.where("NOT lossless OR n_tokens <> size(token_ids)").isEmpty()
 

@@ -66,6 +66,15 @@ def test_the_mixture_ends_when_too_much_weight_has_run_out(spark):
     assert selected(1) == {"big": 100, "small": 18, "tiny": 1}
 
 
+def test_the_other_sources_go_on_when_a_small_one_runs_out(spark):
+    sizes = {"a": 1600, "b": 400, "tiny": 4}
+    documents = corpus(spark, sizes)
+    mixture = mix(documents, tempered_weights(documents), block_size=1)
+    sources = [row.source for row in mixture.collect()]
+    assert Counter(sources) == sizes
+    assert Counter(sources[300:900]) == pytest.approx({"a": 400, "b": 200}, abs=2)
+
+
 def test_null_and_unnamed_sources_share_a_weight_or_are_left_out(spark):
     documents = corpus(spark, {"a": 4, "b": 2, None: 2})
     pooled = schedule(documents, {"a": 1, None: 1}, block_size=1).where("selected")

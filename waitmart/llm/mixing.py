@@ -22,6 +22,7 @@ from waitmart.sources.scratch import checkpointed
 
 # The most that weights may add up to, and so the most rows that are ever broadcast.
 MAX_PERIOD = 10_000
+_NO_END = 2**63 - 1
 
 # Whole-number weights by source. That of ``None`` is for null and all unnamed sources together.
 Weights = Mapping[str | None, int]
@@ -47,7 +48,7 @@ def tempered_weights(
 
 def schedule(
     documents: DataFrame, weights: Weights, block_size: int = 8, size: Column | None = None,
-    shortfall: float = 0.02, seed: int = 0,
+    shortfall: float | None = None, seed: int = 0,
 ) -> DataFrame:
     """Add each row's ``position`` in the mixture, and what leads to it.
 
@@ -57,8 +58,9 @@ def schedule(
     A block holds ``block_size`` documents, or as many units of ``size``, such as tokens; a
     document belongs to the block in which it begins, and a null or non-positive size counts as one.
 
-    The slots of a source that has run out stay empty. The mixture ends once such sources hold more
-    than the share ``shortfall`` of all weight, and ``selected`` marks the rows before that end.
+    The slots of a source that has run out stay empty, so the others go on in their proportions to
+    each other until all are used up. With a ``shortfall``, the mixture ends once such sources hold
+    more than that share of all weight. ``selected`` marks the rows before the end.
 
     Every row is returned, repeats each in a place of their own, with all columns but namesakes of
     the added ones. A row whose source has no weight gets nulls and is not selected. Equal deadlines
@@ -184,9 +186,11 @@ def _dealt_rows(
 
 
 def _mixture_end(
-    slices: DataFrame, lanes: DataFrame, block_size: int, period: int, shortfall: float
+    slices: DataFrame, lanes: DataFrame, block_size: int, period: int, shortfall: float | None
 ) -> int:
     """The first slot by which more than the allowed share of the weight has run out."""
+    if shortfall is None:
+        return _NO_END
     sizes = slices.groupBy("lane").agg(F.sum("slice_size").alias("total"))
     blocks = _quotient(F.coalesce("total", F.lit(0)) + block_size - 1, block_size)
     weighted = lanes.where("weight > 0").join(sizes, "lane", "left")
@@ -194,4 +198,4 @@ def _mixture_end(
     # One row per lane.
     missing = dry.withColumn("missing", F.sum("weight").over(Window.orderBy("slot")))
     end = missing.where(F.col("missing") > shortfall * period).agg(F.min("slot")).first()[0]
-    return 2**63 - 1 if end is None else end
+    return _NO_END if end is None else end
