@@ -130,6 +130,29 @@ def test_tempered_weights_pool_what_is_too_small(spark):
     assert tempered_weights(documents, resolution=10) == {"a": 4, "b": 3, None: 3}
 
 
+def test_each_pooled_source_has_its_own_share_and_keeps_within_one_block_of_it(spark):
+    sizes = {None: 36, "": 16, **{f"s{n}": 4 if n % 3 else 9 for n in range(1200)}}
+    documents = corpus(spark, {"big": 50, **sizes})
+    rows = schedule(documents, {"big": 1, None: 1}, block_size=1).collect()
+    assert len({row.position for row in rows}) == len(rows) == 50 + sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    pooled = [row for row in rows if row.source != "big"]
+    assert {(row.source, row.block) for row in pooled} == {
+        (source, block) for source, size in sizes.items() for block in range(size)
+    }
+    whole = sum(map(math.sqrt, sizes.values()))
+    for row in pooled:
+        share, turn = 2 * row.target_share, row.slot // 2
+        assert share == pytest.approx(math.sqrt(sizes[row.source]) / whole, rel=0.03)
+        assert turn * share - 1 < row.block < (turn + 1) * share
+
+
+def test_a_pooled_source_that_runs_out_counts_towards_the_shortfall(spark):
+    documents = corpus(spark, {"a": 36, "b": 4})
+    mixture = mix(documents, {None: 1}, block_size=1, shortfall=0.1)
+    assert Counter(row.source for row in mixture.collect()) == {"a": 14, "b": 4}
+
+
 @pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": MAX_PERIOD + 1}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):

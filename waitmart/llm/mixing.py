@@ -7,9 +7,14 @@ of slots, every source that has not run out is then less than one block away fro
 
 Whole-number weights make that pattern repeat after as many slots as they add up to. So only one
 such period is worked out slot by slot, and each document's place follows by arithmetic.
+
+Sources that share a weight form a pool, and a second such schedule divides the pool's slots among
+them. Those of about equal weight make up a band and take its slots in turn, as equal deadlines
+would have it. So any number of sources fit, each less than one block from its share of the pool.
 """
 
 import json
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,11 +23,17 @@ from pyspark.sql import functions as F
 from waitmart.llm.documents import unpacked
 from waitmart.llm.expressions import let
 from waitmart.operators.joins import pieces_for_balance
+from waitmart.session import small_frame
 from waitmart.sources.scratch import checkpointed
 
 # The most that weights may add up to, and so the most rows that are ever broadcast.
 MAX_PERIOD = 10_000
 _NO_END = 2**63 - 1
+# The weights of the sources in one band differ by less than 2.2 %.
+_BANDS_PER_DOUBLING = 32
+_SEAT_PIECES = 4096
+# What tells sources apart; ``member`` is empty outside the pool.
+_SOURCE = ["lane", "member"]
 
 # Whole-number weights by source. That of ``None`` is for null and all unnamed sources together.
 Weights = Mapping[str | None, int]
@@ -34,7 +45,7 @@ def tempered_weights(
     """Weights in proportion to each source's documents to the power ``exponent``.
 
     They add up to about ``resolution``. Sources too small for a weight of one share that of
-    ``None``, so at most ``resolution`` are named however many there are.
+    ``None``, which ``schedule`` divides among them when given the same ``exponent``.
     """
     masses = documents.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("mass"))
     weight = F.col("mass") * resolution / masses.agg(F.sum("mass")).scalar()
@@ -48,7 +59,7 @@ def tempered_weights(
 
 def schedule(
     documents: DataFrame, weights: Weights, block_size: int = 8, size: Column | None = None,
-    shortfall: float | None = None, seed: int = 0,
+    shortfall: float | None = None, seed: int = 0, exponent: float = 0.5,
 ) -> DataFrame:
     """Add each row's ``position`` in the mixture, and what leads to it.
 
@@ -58,6 +69,9 @@ def schedule(
     A block holds ``block_size`` documents, or as many units of ``size``, such as tokens; a
     document belongs to the block in which it begins, and a null or non-positive size counts as one.
 
+    Null and unnamed sources divide the weight of ``None`` by their sizes to the power ``exponent``.
+    Each has its own share, blocks, release times and deadlines.
+
     The slots of a source that has run out stay empty, so the others go on in their proportions to
     each other until all are used up. With a ``shortfall``, the mixture ends once such sources hold
     more than that share of all weight. ``selected`` marks the rows before the end.
@@ -77,27 +91,31 @@ def schedule(
     rows = _dealt_rows(documents, lanes, sources, F.lit(1) if size is None else size, seed)
 
     # No task gets a whole source: rows are counted within slices of the shuffled order.
-    slices = checkpointed(rows.groupBy("lane", "slice").agg(F.sum("size").alias("slice_size")))
-    earlier = F.sum("slice_size").over(Window.partitionBy("lane").orderBy("slice"))
-    starts = slices.select("lane", "slice", (earlier - F.col("slice_size")).alias("slice_start"))
+    part = [*_SOURCE, "slice"]
+    slices = checkpointed(rows.groupBy(*part).agg(F.sum("size").alias("slice_size")))
+    totals = slices.groupBy(*_SOURCE).agg(F.sum("slice_size").alias("total"))
+    earlier = F.sum("slice_size").over(Window.partitionBy(*_SOURCE).orderBy("slice"))
+    starts = slices.select(*part, (earlier - F.col("slice_size")).alias("slice_start"))
+    seats, bands = _pool(totals, sources, exponent)
     ties = [f"row.{name}" for name in ("doc_id", "source", "text") if name in documents.columns]
-    in_slice = Window.partitionBy("lane", "slice").orderBy("draw", *ties, "size")
+    in_slice = Window.partitionBy(*part).orderBy("draw", *ties, "size")
     so_far = F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    placed = (
-        rows.withColumn("so_far", so_far)
-        .join(starts.hint("shuffle_hash"), ["lane", "slice"])
-        .join(F.broadcast(lanes.drop("source")), "lane", "left")
+    numbered = rows.withColumn("so_far", so_far).join(
+        _seated(starts, seats).hint("shuffle_hash"), part
     )
+    placed = _with_weights(numbered, lanes, bands)
 
     offset = F.col("slice_start") + F.col("so_far") - F.col("size")
     block = F.when(F.col("weight") > 0, _quotient(offset, block_size))
+    release, deadline = _window_of(block, period)
     slot = _slot_of(block, period)
-    end = _mixture_end(slices, lanes, block_size, period, shortfall)
+    supplies = _with_weights(_seated(totals, seats), lanes, bands)
+    end = _mixture_end(supplies, lanes, block_size, period, shortfall)
     return unpacked(placed.select("row", F.struct(
-        F.try_divide("weight", F.lit(period)).alias("target_share"),
+        F.try_divide(_own_weight(), F.lit(period)).alias("target_share"),
         block.alias("block"),
-        _release(block, F.col("weight"), period).alias("release"),
-        _deadline(block, F.col("weight"), period).alias("deadline"),
+        release.alias("release"),
+        deadline.alias("deadline"),
         slot.alias("slot"),
         (slot * block_size + offset % block_size).alias("position"),
         F.coalesce(slot < end, F.lit(False)).alias("selected"),
@@ -114,17 +132,32 @@ def mix(documents: DataFrame, weights: Weights, size: Column | None = None, **op
     return scheduled.where("selected").orderBy("position").select("document.*")
 
 
-def _release(block: Column, weight: Column, period: int) -> Column:
+def _release(block: Column, weight: Column, period: Column | int) -> Column:
     return _quotient(block * period, weight)
 
 
-def _deadline(block: Column, weight: Column, period: int) -> Column:
+def _deadline(block: Column, weight: Column, period: Column | int) -> Column:
     return _quotient((block + 1) * period + weight - 1, weight)
 
 
+def _window_of(block: Column, period: int) -> tuple[Column, Column]:
+    """A block's release and deadline, from those that it has among the slots of its lane."""
+    share = F.col("band_weight"), F.col("band_period") * F.col("seats")
+    first, last = _release(block, *share), _deadline(block, *share) - 1
+    return _release(first, F.col("weight"), period), _deadline(last, F.col("weight"), period)
+
+
 def _slot_of(block: Column, period: int) -> Column:
-    turn = (block % F.col("weight")).cast("int")
-    return _quotient(block, F.col("weight")) * period + F.col("slots")[turn]
+    def nth(turn: Column, weight: Column, slots: Column, length: Column | int) -> Column:
+        return _quotient(turn, weight) * length + slots[(turn % weight).cast("int")]
+
+    in_band = block * F.col("seats") + F.col("seat")
+    in_lane = nth(in_band, F.col("band_weight"), F.col("band_slots"), F.col("band_period"))
+    return nth(in_lane, F.col("weight"), F.col("slots"), period)
+
+
+def _own_weight() -> Column:
+    return F.col("weight") * F.col("band_weight") / (F.col("band_period") * F.col("seats"))
 
 
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -160,7 +193,7 @@ def _lanes(spark: SparkSession, sources: list[str | None], shares: list[int]) ->
 def _dealt_rows(
     documents: DataFrame, lanes: DataFrame, sources: list[str | None], size: Column, seed: int
 ) -> DataFrame:
-    """Each ``row`` with its ``lane`` (-1 if none), and its random ``slice`` and ``draw``."""
+    """Each ``row`` with its ``lane`` (-1 if none), ``member``, and random ``slice`` and ``draw``."""
     slice_bits = pieces_for_balance(documents.sparkSession).bit_length()
 
     def drawn(part: DataFrame, identity: Column) -> DataFrame:
@@ -182,20 +215,88 @@ def _dealt_rows(
         rows = drawn(documents, doc_id)
     unnamed = sources.index(None) if None in sources else -1
     named = rows.join(F.broadcast(lanes.select("source", "lane")), "source", "left")
-    return named.withColumn("lane", F.coalesce("lane", F.lit(unnamed))).drop("source")
+    is_pooled = F.col("lane").isNull() & F.lit(None in sources)
+    # The prefix tells an empty name from a null one.
+    member = F.coalesce(F.when(is_pooled, F.concat(F.lit("="), "source")), F.lit(""))
+    dealt = named.withColumn("member", member).drop("source")
+    return dealt.withColumn("lane", F.coalesce("lane", F.lit(unnamed)))
+
+
+def _pool(
+    totals: DataFrame, sources: list[str | None], exponent: float
+) -> tuple[DataFrame | None, DataFrame]:
+    """Each pooled source's ``band`` and ``seat`` in it, if there are any, and the bands' schedule.
+
+    Band -1 is that of a source with a lane to itself.
+    """
+    spark = totals.sparkSession
+    alone = spark.sql(
+        "SELECT -1 AS band, 1L AS seats, 1 AS band_weight, 1 AS band_period, array(0) AS band_slots"
+    )
+    if None not in sources:
+        return None, alone
+    mass = F.pow("total", exponent)
+    members = totals.where(F.col("lane") == sources.index(None)).withColumns({
+        "level": F.floor(F.log2(mass) * _BANDS_PER_DOUBLING),
+        "piece": F.pmod(F.xxhash64("member"), F.lit(_SEAT_PIECES)),
+    })
+    # One row per band. Decimals add up to the same in any order.
+    levels = sorted(
+        members.groupBy("level").agg(F.count("*"), F.sum(mass.cast("decimal(38,12)"))).collect()
+    )
+    if not levels:
+        return None, alone
+    whole = sum(row[2] for row in levels)
+    exact = [row[2] * MAX_PERIOD / whole for row in levels]
+    shares = [max(1, round(weight)) for weight in exact]
+    # A band that is too light for a weight of one gets empty seats instead of too large a share.
+    seats = [round(row[1] / min(weight, 1)) for row, weight in zip(levels, exact)]
+    divisor = math.gcd(*shares)
+    shares = [share // divisor for share in shares]
+    given = small_frame(
+        spark, [(band, row.level, seats[band]) for band, row in enumerate(levels)],
+        "band int, level long, seats long",
+    )
+    bands = _lanes(spark, [None] * len(shares), shares).select(
+        F.col("lane").alias("band"), F.col("weight").alias("band_weight"),
+        F.lit(sum(shares)).alias("band_period"), F.col("slots").alias("band_slots"),
+    ).join(F.broadcast(given.drop("level")), "band")
+
+    # No task gets a whole band: its sources are numbered piece by piece.
+    earlier = F.sum("count").over(Window.partitionBy("level").orderBy("piece")) - F.col("count")
+    firsts = members.groupBy("level", "piece").count().withColumn("first", earlier)
+    in_piece = F.row_number().over(Window.partitionBy("level", "piece").orderBy("member")) - 1
+    numbered = members.join(firsts, ["level", "piece"]).join(F.broadcast(given), "level")
+    return (
+        numbered.select(*_SOURCE, "band", (F.col("first") + in_piece).alias("seat")),
+        checkpointed(alone.unionByName(bands)),
+    )
+
+
+def _seated(rows: DataFrame, seats: DataFrame | None) -> DataFrame:
+    if seats is None:
+        return rows.withColumns({"band": F.lit(-1), "seat": F.lit(0)})
+    return rows.join(seats, _SOURCE, "left").fillna({"band": -1, "seat": 0})
+
+
+def _with_weights(seated: DataFrame, lanes: DataFrame, bands: DataFrame) -> DataFrame:
+    in_lanes = seated.join(F.broadcast(lanes.drop("source")), "lane", "left")
+    return in_lanes.join(F.broadcast(bands), "band")
 
 
 def _mixture_end(
-    slices: DataFrame, lanes: DataFrame, block_size: int, period: int, shortfall: float | None
+    supplies: DataFrame, lanes: DataFrame, block_size: int, period: int, shortfall: float | None
 ) -> int:
     """The first slot by which more than the allowed share of the weight has run out."""
     if shortfall is None:
         return _NO_END
-    sizes = slices.groupBy("lane").agg(F.sum("slice_size").alias("total"))
-    blocks = _quotient(F.coalesce("total", F.lit(0)) + block_size - 1, block_size)
-    weighted = lanes.where("weight > 0").join(sizes, "lane", "left")
-    dry = weighted.select(_slot_of(blocks, period).alias("slot"), "weight")
-    # One row per lane.
+    blocks = _quotient(F.col("total") + block_size - 1, block_size)
+    used_up = supplies.where("weight > 0").select(
+        _slot_of(blocks, period).alias("slot"), _own_weight().alias("weight")
+    )
+    empty = lanes.where("weight > 0").join(supplies.select("lane").distinct(), "lane", "anti")
+    dry = used_up.union(empty.select(F.col("slots")[0], "weight"))
+    # One row per source.
     missing = dry.withColumn("missing", F.sum("weight").over(Window.orderBy("slot")))
     end = missing.where(F.col("missing") > shortfall * period).agg(F.min("slot")).first()[0]
     return _NO_END if end is None else end
