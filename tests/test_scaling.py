@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.building import APR, JUN, MAY, extract_row, fact, write_tables
+from tests.building import APR, JUN, MAY, add_rows, extract_row, fact, write_tables
 from tests.comparing import assert_matches_sql
 from waitmart.plans import (
     archive,
@@ -17,11 +17,14 @@ from waitmart.plans import (
     history_sql,
     loading,
     loading_sql,
+    mart,
     quality,
     quality_sql,
     reports,
     reports_sql,
     risk,
+    trends,
+    trends_sql,
 )
 from waitmart.sources.extracts import TableExtracts
 from waitmart.sources.warehouse import Warehouse
@@ -133,6 +136,26 @@ def test_a_loaded_warehouse_finds_its_latest_month_without_a_scan(spark, tmp_pat
     assert re.search(r"PartitionFilters: \[[^\]]*= 2026-06-01", plan)
 
 
+def test_more_facts_make_more_tasks_follow_the_cohorts(spark, tmp_path, plan_of, monkeypatch):
+    rows = [
+        fact(month, f"P{n}", weeks, (n + month.month * weeks) % 7)
+        for month in (APR, MAY, JUN) for weeks in range(105) for n in range(1, 9) if weeks % n == 0
+    ]
+    folder = write_tables(tmp_path, fact_waits=rows)
+    share = Warehouse(spark, folder).stored_bytes("fact_waits") / 2
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(mart, "FACT_BYTES_PER_TASK", share)
+    for _ in range(cores):
+        add_rows(folder, "fact_waits", rows)
+
+    flow = trends.waiting_list_flow(spark, folder)
+    plan = plan_of(flow)
+    tasks = re.findall(r"Exchange hashpartitioning\(provider_code.*, (\d+)\), (\w+)", plan)
+    assert tasks == [(str(2 * (cores + 1)), "REPARTITION_BY_NUM")] * 2
+    assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
+    assert_matches_sql(flow, trends_sql.WAITING_LIST_FLOW, folder)
+
+
 def test_leaderboards_are_cut_before_they_are_shuffled(spark, sample, plan_of):
     assert "TakeOrderedAndProject" in plan_of(reports.provider_breach_leaderboard(spark, sample))
     grouped = plan_of(comparisons.worst_providers_per_specialty(spark, sample))

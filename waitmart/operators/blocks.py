@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 BLOCK_SIZE = 16
 
 
-def group_in_blocks(rows: DataFrame, position: Column, *keys: str) -> GroupedData:
-    """Group by ``keys`` and ``block_start``, where ``position`` is ``block_start + slot``."""
-    slotted = rows.withColumn("slot", position.bitwiseAND(BLOCK_SIZE - 1))
-    return slotted.groupBy(*keys, (position - F.col("slot")).alias("block_start"))
+def group_in_blocks(
+    rows: DataFrame, position: Column, *keys: str, partitions: int | None = None
+) -> GroupedData:
+    """Group by ``keys`` and ``block_start``, where ``position`` is ``block_start + slot``.
+
+    Where a block's rows lie in many files, a scan would hold a nearly empty block for each row.
+    With ``partitions``, the rows are first dealt out by block to that many tasks.
+    """
+    slot = position.bitwiseAND(BLOCK_SIZE - 1)
+    slotted = rows.withColumns({"slot": slot, "block_start": position - slot})
+    if partitions:
+        slotted = slotted.repartition(partitions, *keys, "block_start")
+    return slotted.groupBy(*keys, "block_start")
 
 
 def per_slot(aggregate: str) -> Column:

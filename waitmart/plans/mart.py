@@ -1,6 +1,7 @@
 """The view of a warehouse that all queries start from."""
 
 import copy
+import math
 from collections.abc import Collection
 from datetime import date
 from functools import cached_property
@@ -14,6 +15,9 @@ from waitmart.session import small_frame
 from waitmart.sources.scratch import Stage
 from waitmart.sources.warehouse import Warehouse
 
+# About a million facts, as stored.
+FACT_BYTES_PER_TASK = 8 * 1024 * 1024
+
 
 class Mart:
     """One state of a warehouse, ready for analysis. Any query accepts it in place of a location.
@@ -44,6 +48,16 @@ class Mart:
             facts = facts.where(F.col("period_date") <= self._as_of)
         return facts
 
+    @cached_property
+    def fact_partitions(self) -> int:
+        """How many tasks share an aggregate that has nearly as many groups as there are facts.
+
+        Spark sizes tasks by compressed shuffle bytes, a small part of what their groups take in
+        memory, and never makes more of them than the session's shuffle partitions.
+        """
+        needed = math.ceil(self.warehouse.stored_bytes("fact_waits") / FACT_BYTES_PER_TASK)
+        return max(needed, self.warehouse.spark.sparkContext.defaultParallelism)
+
     @cached_property
     def bands(self) -> DataFrame:
         return self.warehouse.lookup("dim_weeks_bands")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waitmart.functions.periods import month_number, next_month
 from waitmart.functions.rates import breach_rate, rounded_breach_rate
-from waitmart.operators.blocks import group_in_blocks, per_slot, ungroup_blocks
+from waitmart.operators.blocks import BLOCK_SIZE, group_in_blocks, per_slot, ungroup_blocks
 from waitmart.operators.ranking import top_ranked
 from waitmart.plans.mart import Location, open_mart
 from waitmart.operators.totals import sums_of
@@ -91,28 +91,33 @@ def waiting_list_flow(spark: SparkSession, warehouse: Location) -> DataFrame:
         F.col("period_date"), F.when(weeks >= WEEKS_PER_MONTH, weeks), absent, patients,
     ).alias("period_date", "cohort", "opening", "closing")
     last_band = mart.warehouse.read("dim_weeks_bands").agg(F.max("band_lower")).scalar()
-    # Summed by band, even the largest pair is a few rows per month, and can stay together.
-    blocks = group_in_blocks(mart.waits, weeks, *pair, "period_date").agg(
+    tasks = mart.fact_partitions
+    blocks = group_in_blocks(mart.waits, weeks, *pair, "period_date", partitions=tasks).agg(
         per_slot("sum(if(slot = {}, total_patients, NULL))").alias("total_patients")
     )
-    cohorts = (
-        ungroup_blocks(blocks.repartition(*pair), "total_patients", "band_lower")
+    # Summed by band, even the largest pair is a few rows per month, and can stay together.
+    both_months = (
+        ungroup_blocks(blocks.repartition(tasks, *pair), "total_patients", "band_lower")
         .where(patients.isNotNull())
         .withColumn("last_band", last_band)
         .select(*pair, sides)
-        .groupBy(*pair, "period_date", "cohort")
-        .agg(*sums_of("opening", "closing"))
+        .withColumn("growth", F.zeroifnull("closing") - F.zeroifnull("opening"))
+    )
+    cohorts = group_in_blocks(both_months, F.col("cohort"), *pair, "period_date").agg(
+        per_slot("sum(if(slot = {}, growth, 0))").alias("growths"),
+        *sums_of("opening", "closing", "growth"),
     )
 
     def total(amount: Column, where: Column) -> Column:
         return F.sum(F.when(where, amount).otherwise(0))
 
-    growth, is_cohort = F.zeroifnull("closing") - F.zeroifnull("opening"), F.isnotnull("cohort")
+    growth, is_cohort = F.col("growth"), F.isnotnull("block_start")
+    gains = sum(F.greatest(F.col("growths")[slot], F.lit(0)) for slot in range(BLOCK_SIZE))
     return cohorts.groupBy(*pair, "period_date").agg(
         F.sum("opening").alias("opening_patients"),
         total(growth, ~is_cohort).alias("joined_patients"),
-        total(-growth, is_cohort & (growth < 0)).alias("left_patients"),
-        total(growth, is_cohort & (growth > 0)).alias("unexplained_patients"),
+        total(gains - growth, is_cohort).alias("left_patients"),
+        total(gains, is_cohort).alias("unexplained_patients"),
         F.sum("closing").alias("closing_patients"),
     ).dropna(subset=["opening_patients", "closing_patients"])
 

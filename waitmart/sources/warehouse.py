@@ -51,9 +51,13 @@ class Warehouse(TableStore):
 
     def lookup(self, name: str) -> DataFrame:
         """One of the short code lists, to join against. It is broadcast if it is indeed small."""
-        size = sum(self.folder.size(part.path) for part in self._parts(name))
+        size = self.stored_bytes(name)
         return F.broadcast(self.read(name)) if size <= BROADCAST_BYTES else self.read(name)
 
+    def stored_bytes(self, name: str) -> int:
+        """The size of a table's files."""
+        return sum(self.folder.size(part.path) for part in self._parts(name))
+
     def plain_facts(self) -> list[Part]:
         """The parts of the fact table that no load has written."""
         return [part for part in self._parts("fact_waits") if part.months is None]
