@@ -15,6 +15,7 @@ from tests.building import (
     write_tables,
 )
 from tests.comparing import assert_matches_sql, duck, rows_of
+from waitmart.operators import joins
 from waitmart.plans import deliveries, quality, quality_sql
 from waitmart.sources.landing import read_landed
 from waitmart.sources.store import TableStore
@@ -63,6 +64,13 @@ def test_a_duplicate_that_is_added_between_two_runs_is_found(spark, tmp_path):
         add_rows(folder, "fact_waits", [fact(JAN, "P1", 1, 6, fact_id=2 + findings)])
 
 
+def test_keys_that_only_look_repeated_are_no_duplicates(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    facts = [fact(JAN, code, weeks, 1) for weeks in range(105) for code in ("P1", "P2", "P2")]
+    found = quality.check_duplicate_facts(spark, write_tables(tmp_path, fact_waits=facts))
+    assert rows_of(found, "provider_code", "duplicate_count") == [("P2", 2)] * 105
+
+
 def test_constraints_split_the_facts_and_the_sound_ones_pass_again(spark, awkward, tmp_path):
     offending = quality.fact_constraint_enforcement(spark, awkward, tmp_path / "split")
     assert offending.select("reason").distinct().count() == 5

@@ -69,6 +69,25 @@ def test_enforcing_the_constraints_reads_the_facts_three_times(spark, sample, pl
     assert len(re.findall("FileScan .*fact_waits.parquet", plans)) == 3
 
 
+def test_only_suspect_keys_are_compared_and_no_fact_is_sorted(
+    spark, tmp_path, plans_run_by, configured, monkeypatch
+):
+    configured({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    rows = [fact(MAY, code, weeks, 1) for weeks in range(105) for code in ("P1", "P2")]
+    folder = write_tables(tmp_path, fact_waits=[*rows, fact(MAY, "P2", 7, 9)])
+    compared, compare = [], quality.repeated_fact_keys
+
+    def watched_compare(suspects):
+        compared.extend(row.fact_id for row in suspects.collect())
+        return compare(suspects)
+
+    monkeypatch.setattr(quality, "repeated_fact_keys", watched_compare)
+    plans = plans_run_by(lambda: quality.fact_constraint_enforcement(spark, folder))
+    assert sorted(compared) == [16, 211]
+    (write,) = (plan for plan in plans if "sound_facts-quarantined_facts" in plan)
+    assert "Sort " not in write
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_load_shuffles_band_cells_once_and_only_of_suspect_rows(spark, sample, plans_run_by):
     plans = plans_run_by(lambda: loading.first_warehouse_build(spark, sample))

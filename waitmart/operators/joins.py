@@ -44,9 +44,7 @@ def look_up(rows: DataFrame, row_id: str, *lookups: Lookup) -> DataFrame:
     if not large:
         return rows
 
-    marked = rows.withColumn("may_match", F.lit(False))
-    for entries, key in large:
-        marked = _mark_possible_matches(marked, entries, key)
+    marked = flag_possible_matches(rows, *large)
     joined = suspects = checkpointed(marked.where("may_match"))
     for entries, key in large:
         sized = suspects.groupBy(*key).agg(F.count("*").alias("group_size"))
@@ -91,6 +89,14 @@ def flag_found(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Data
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_possible_matches(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Add ``may_match``, unshuffled: true where a key is in any lookup, and on few other rows."""
+    marked = rows.withColumn("may_match", F.lit(False))
+    for entries, key in lookups:
+        marked = _mark_possible_matches(marked, entries, key)
+    return marked
+
+
 def pieces_for_balance(spark: SparkSession) -> int:
     """Into how many pieces to cut a large group: several per task, as hashing deals unevenly."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

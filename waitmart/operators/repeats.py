@@ -1,7 +1,8 @@
 """First rows and repeated keys, found by aggregation.
 
 A window over the key would send all copies of a hot key to one task. An aggregate reduces them to
-one row per task before the shuffle.
+one row per task before the shuffle. Nearly all fact keys are unique, so there it would reduce
+nothing: facts are first narrowed down by counting eight-byte digests of their keys.
 """
 
 from collections.abc import Sequence
@@ -9,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitmart.operators.blocks import group_in_blocks, per_slot, ungroup_blocks
-from waitmart.sources.schemas import FACT_KEY, LIST_KEY
+from waitmart.operators.joins import flag_possible_matches
+from waitmart.sources.schemas import FACT_KEY
+from waitmart.sources.scratch import checkpointed
 
 
 def first_rows(
@@ -35,18 +37,28 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     )
 
 
+def flag_possible_repeats(facts: DataFrame, partitions: int) -> DataFrame:
+    """Add ``may_repeat``: true for all copies of a repeated fact key, and for few other facts.
+
+    Only digests are shuffled, to ``partitions`` tasks, so the order of the facts does not matter.
+    """
+    digested = facts.withColumn("key_digest", F.xxhash64(*FACT_KEY))
+    digests = digested.select("key_digest").repartition(partitions, "key_digest")
+    shared = checkpointed(digests.groupBy("key_digest").count().where("count > 1").drop("count"))
+    flagged = flag_possible_matches(digested, (shared, ["key_digest"]))
+    return flagged.select(*facts.columns, F.col("may_match").alias("may_repeat"))
+
+
 def repeated_fact_keys(facts: DataFrame) -> DataFrame:
     """The fact keys stored more than once, with ``duplicate_count`` and ``first_of_key``.
 
-    Null commissioners are equal here.
+    Null commissioners are equal here. Of a large table, pass only the facts that ``may_repeat``.
     """
-    blocks = group_in_blocks(facts, F.col("band_id"), "period_date", *LIST_KEY).agg(
-        per_slot("count_if(slot = {})").alias("duplicate_count"),
-        per_slot("min(if(slot = {}, fact_id, NULL))").alias("first_ids"),
+    return (
+        facts.groupBy(*FACT_KEY)
+        .agg(F.count("*").alias("duplicate_count"), F.min("fact_id").alias("first_of_key"))
+        .where(F.col("duplicate_count") > 1)
     )
-    first_id = F.get("first_ids", "slot").alias("first_of_key")
-    keys = ungroup_blocks(blocks, "duplicate_count", "band_id")
-    return keys.where(F.col("duplicate_count") > 1).select(*FACT_KEY, "duplicate_count", first_id)
 
 
 def is_repeat(order: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waitmart.functions.periods import month_number
 from waitmart.functions.rates import rounded_breach_rate
 from waitmart.operators.joins import Lookup, flag_found, look_up
-from waitmart.operators.repeats import is_repeat, repeated_fact_keys
+from waitmart.operators.repeats import flag_possible_repeats, is_repeat, repeated_fact_keys
 from waitmart.operators.totals import row_counts
 from waitmart.plans.mart import Location, Mart, open_mart
 from waitmart.rules import PLAUSIBLE_RATE_PCT
@@ -55,7 +55,9 @@ def check_orphan_commissioners(spark: SparkSession, warehouse: Location) -> Data
 
 def check_duplicate_facts(spark: SparkSession, warehouse: Location) -> DataFrame:
     """Fact keys stored more than once, including those a null commissioner hides from the load."""
-    return repeated_fact_keys(open_mart(spark, warehouse).facts).drop("first_of_key")
+    mart = open_mart(spark, warehouse)
+    suspects = flag_possible_repeats(mart.facts, mart.fact_partitions).where("may_repeat")
+    return repeated_fact_keys(suspects).drop("first_of_key")
 
 
 def check_providers_without_region(spark: SparkSession, warehouse: Location) -> DataFrame:
@@ -150,9 +152,10 @@ def fact_constraint_enforcement(
     """Apply the four foreign keys and the unique key, and list the facts that break one.
 
     Every fact is written once, to ``sound_facts`` or, with its first reason, to
-    ``quarantined_facts``. Before that, one pass finds the repeated keys and one the codes in use.
-    Whole facts are shuffled only if the offending keys are too many to broadcast, and then only
-    those that may offend.
+    ``quarantined_facts``. Before that, one pass counts digests of the keys, and one gathers the
+    codes in use and the keys that may repeat, which are then compared exactly. Whole facts are
+    shuffled only if the offending keys are too many to broadcast, and then only those that may
+    offend.
     """
     mart = open_mart(spark, warehouse)
     store = output_store(spark, output, "constraints")
@@ -163,13 +166,19 @@ def fact_constraint_enforcement(
         "unknown_treatment_function": ("treatment_function_code", mart.specialties),
         "unknown_band": ("band_id", mart.bands),
     }
-    repeated = repeated_fact_keys(facts.dropna(subset="commissioner_code")).drop("duplicate_count")
-    keys = [key for key, _ in foreign_keys.values()]
-    in_use = facts.groupingSets([[key] for key in keys], *keys).agg(F.lit(True).alias("used"))
+    keys = [*(key for key, _ in foreign_keys.values()), "suspect"]
+    in_use = (
+        flag_possible_repeats(facts, mart.fact_partitions)
+        .withColumn("suspect", F.when(F.col("may_repeat"), F.struct("fact_id", *FACT_KEY)))
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(F.lit(True).alias("used"))
+    )
     reason = F.coalesce(*foreign_keys, F.when(is_repeat("fact_id"), "repeated_key"))
 
     with staging(spark) as stage:
-        repeated, in_use = run_together(spark, [partial(stage, repeated), partial(stage, in_use)])
+        in_use = stage(in_use)
+        suspects = in_use.select("suspect.*").dropna(subset="commissioner_code")
+        repeated = stage(repeated_fact_keys(suspects).drop("duplicate_count"))
 
         def orphans(fault: str) -> Lookup:
             key, dimension = foreign_keys[fault]

@@ -33,6 +33,18 @@ def start_session(
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def allow_unsorted_writes(spark: SparkSession, folders: int) -> None:
+    """Let a task write to this many folders at once, where it would sort and spill its rows.
+
+    The setting is only ever raised: lowering it again would break a write that another thread has
+    planned without a sort.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    # Spark falls back to sorting as soon as the limit is reached.
+    if int(spark.conf.get(setting)) <= folders:
+        spark.conf.set(setting, str(folders + 1))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

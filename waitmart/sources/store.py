@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waitmart.session import run_together, small_frame
+from waitmart.session import allow_unsorted_writes, run_together, small_frame
 from waitmart.sources.files import Folder, literal_path
 from waitmart.sources.scratch import fresh_location
 
@@ -137,6 +137,7 @@ class TableStore:
 
         ``tables`` gives the columns of each table.
         """
+        allow_unsorted_writes(self.spark, len(tables))
         needed = dict.fromkeys(column for columns in tables.values() for column in columns)
         path = self._write("-".join(tables), frame.select(*needed, route.alias("table")), "table")
         for name, columns in tables.items():
