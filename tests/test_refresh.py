@@ -7,10 +7,15 @@ import pytest
 
 from tests.building import (
     APR,
+    FEB,
+    MAR,
     MAY,
+    add_rows,
+    band,
     csv_line,
     csv_lines,
     extract_row,
+    fact,
     locality,
     waiting_list,
     write_file,
@@ -18,6 +23,8 @@ from tests.building import (
 )
 from tests.comparing import rows_of
 from waitmart.cli import main, named_queries
+from waitmart.plans.breakdowns import region_breach_trend
+from waitmart.plans.quality import check_duplicate_facts, check_month_volume, check_orphan_keys
 from waitmart.plans.refresh import refresh
 from waitmart.plans.regions import reload_lookup_file
 from waitmart.settings import Settings
@@ -93,6 +100,35 @@ def test_a_refresh_goes_from_files_to_regional_figures_and_can_be_repeated(spark
     assert output.read("region_breach_trend").count() == 2
 
 
+@pytest.mark.parametrize("codes_twice", [False, True])
+def test_a_refresh_of_odd_facts_agrees_with_the_single_queries(spark, settings, codes_twice):
+    # Faulty rows, made up for this test.
+    add_rows(settings.warehouse, "dim_weeks_bands", [(201, "unflagged", 200, 201, None)])
+    add_rows(settings.warehouse, "fact_waits", [
+        *[fact(FEB, "P1", 500, 1, fact_id=7)] * 2,
+        *[fact(APR, "P1", 18, 2, commissioner_code=None)] * 3,
+        *[fact(APR, None, 0, 4, treatment_function_code=None, band_id=None)] * 2,
+        fact(MAR, "P1", 18, None), fact(MAR, "P1", 500, 8),
+        fact(APR, "P1", 200, 16, treatment_function_code="GONE"),
+    ])
+    if codes_twice:
+        add_rows(settings.warehouse, "dim_weeks_bands", [band(18)])
+        add_rows(settings.warehouse, "dim_treatment_functions", [("S1", "Eyes")])
+    refresh(spark, settings)
+
+    output = TableStore(spark, settings.output)
+    alone = {
+        "region_breach_trend": region_breach_trend,
+        "duplicate_facts": check_duplicate_facts,
+        "orphan_keys": check_orphan_keys,
+        **({} if codes_twice else {"month_volume": check_month_volume}),
+    }
+    for table, query in alone.items():
+        assert rows_of(output.read(table)) == rows_of(query(spark, settings.warehouse))
+    assert rows_of(output.read("duplicate_facts"), "duplicate_count") == [(2,), (2,), (3,)]
+    assert rows_of(output.read("region_breach_trend"), "period_date") == [(MAR,), (APR,), (MAY,)]
+
+
 def test_a_refresh_warns_of_a_file_without_facts_and_takes_its_correction(spark, settings, caplog):
     may = Path(settings.raw_folder) / "may-full-extract.csv"
     sound = may.read_bytes()

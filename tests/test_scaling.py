@@ -4,7 +4,18 @@ import re
 
 import pytest
 
-from tests.building import APR, JUN, MAY, add_rows, extract_row, fact, write_tables
+from tests.building import (
+    APR,
+    JUN,
+    MAY,
+    add_rows,
+    csv_line,
+    csv_lines,
+    extract_row,
+    fact,
+    write_file,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql
 from waitmart.plans import (
     archive,
@@ -26,6 +37,8 @@ from waitmart.plans import (
     trends,
     trends_sql,
 )
+from waitmart.plans.refresh import refresh
+from waitmart.settings import Settings
 from waitmart.sources.extracts import TableExtracts
 from waitmart.sources.warehouse import Warehouse
 from waitmart.streaming import facts, facts_sql
@@ -69,6 +82,19 @@ def test_enforcing_the_constraints_reads_the_facts_three_times(spark, sample, pl
     assert len(re.findall("FileScan .*fact_waits.parquet", plans)) == 3
 
 
+def test_a_refresh_checks_and_reports_in_two_passes_over_the_facts(spark, tmp_path, plans_run_by):
+    write_file(tmp_path / "raw/may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 1})]))
+    settings = Settings(
+        str(tmp_path / "raw"),
+        write_file(tmp_path / "lookup.csv", [csv_line("ABCDEFGHIJ")]),
+        write_tables(tmp_path / "warehouse", fact_waits=[fact(APR, "P1", 0, 1)] * 2),
+        str(tmp_path / "output"),
+    )
+    plans = "\n".join(plans_run_by(lambda: refresh(spark, settings)))
+    # The load's count of the stored months reads no providers.
+    assert len(re.findall("FileScan .*provider_code.*fact_waits.parquet", plans)) == 2
+
+
 def test_only_suspect_keys_are_compared_and_no_fact_is_sorted(
     spark, tmp_path, plans_run_by, configured, monkeypatch
 ):

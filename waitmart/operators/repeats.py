@@ -49,16 +49,17 @@ def flag_possible_repeats(facts: DataFrame, partitions: int) -> DataFrame:
     return flagged.select(*facts.columns, F.col("may_match").alias("may_repeat"))
 
 
-def repeated_fact_keys(facts: DataFrame) -> DataFrame:
+def repeated_fact_keys(facts: DataFrame, counted_in: str | None = None) -> DataFrame:
     """The fact keys stored more than once, with ``duplicate_count`` and ``first_of_key``.
 
     Null commissioners are equal here. Of a large table, pass only the facts that ``may_repeat``.
+    Rows that stand for several facts, ``counted_in`` a column, have no ids and so no first.
     """
-    return (
-        facts.groupBy(*FACT_KEY)
-        .agg(F.count("*").alias("duplicate_count"), F.min("fact_id").alias("first_of_key"))
-        .where(F.col("duplicate_count") > 1)
-    )
+    if counted_in:
+        aggregates = [F.sum(counted_in).alias("duplicate_count")]
+    else:
+        aggregates = [F.count("*").alias("duplicate_count"), F.min("fact_id").alias("first_of_key")]
+    return facts.groupBy(*FACT_KEY).agg(*aggregates).where(F.col("duplicate_count") > 1)
 
 
 def is_repeat(order: str) -> Column:

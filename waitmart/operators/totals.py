@@ -13,11 +13,11 @@ COUNTS = ("total_patients", "breaching_patients")
 MEASURES = (*COUNTS, "patients_52plus_weeks")
 
 
-def with_measures(facts: DataFrame, bands: DataFrame) -> DataFrame:
-    """The facts of known bands, each with what it adds to the three measures."""
+def with_measures(facts: DataFrame, bands: DataFrame, how: str = "inner") -> DataFrame:
+    """The facts of known bands (``left``: all), each with what it adds to the three measures."""
     patients = F.col("patient_count").cast("bigint")
     waits_long = F.col("band_lower") >= LONG_WAIT_WEEKS
-    return facts.join(bands, "band_id").withColumns({
+    return facts.join(bands, "band_id", how).withColumns({
         "total_patients": patients,
         "breaching_patients": F.when(F.col("breach_flag"), patients).otherwise(0),
         "patients_52plus_weeks": F.when(waits_long, patients).otherwise(0),

@@ -144,6 +144,10 @@ class Mart:
         totals = totals_by(self.waits, "period_date", "is_latest", "provider_code", specialty)
         return self._with_waits(stage(totals))
 
+    def with_totals(self, totals: DataFrame) -> "Mart":
+        """This mart, answering by month and provider from ``totals`` that are already at hand."""
+        return self._with_waits(totals.withColumn("is_latest", self.is_latest))
+
     @cached_property
     def _recorded_months(self) -> list[date] | None:
         """The months in view, where the loads' record gives them without a scan."""

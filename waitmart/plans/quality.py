@@ -1,6 +1,8 @@
 """Checks to run after a load, for faults that would quietly distort the reports."""
 
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,18 +11,31 @@ from waitmart.functions.periods import month_number
 from waitmart.functions.rates import rounded_breach_rate
 from waitmart.operators.joins import Lookup, flag_found, look_up
 from waitmart.operators.repeats import flag_possible_repeats, is_repeat, repeated_fact_keys
-from waitmart.operators.totals import row_counts
+from waitmart.operators.totals import MEASURES, row_counts, sums_of, with_measures
 from waitmart.plans.mart import Location, Mart, open_mart
 from waitmart.rules import PLAUSIBLE_RATE_PCT
 from waitmart.session import run_together, spread
 from waitmart.sources.schemas import FACT_KEY, LIST_KEY
-from waitmart.sources.scratch import staging
+from waitmart.sources.scratch import Stage, staging
 from waitmart.sources.store import TableStore, output_store
 
 # A month is suspect if its number of facts is further than this from that of the median month.
 VOLUME_TOLERANCE_PCT = 30
 # Sketches of 2**15 registers have a standard error of about 0.6%.
 _SKETCH_BITS = 15
+_PROVIDER_MONTH = ("period_date", "provider_code")
+
+
+class FactProfile(NamedTuple):
+    """What one pass over the facts tells the checks, and any report by provider and month.
+
+    ``counts`` has a few rows per month and provider, and ``totals`` are those of known bands.
+    ``suspects`` has the fact keys that may repeat, each with its number of ``fact_rows``.
+    """
+
+    counts: DataFrame
+    totals: DataFrame
+    suspects: DataFrame
 
 
 def check_month_volume(spark: SparkSession, warehouse: Location) -> DataFrame:
@@ -36,7 +51,8 @@ def check_month_coverage(spark: SparkSession, warehouse: Location) -> DataFrame:
 def check_orphan_keys(spark: SparkSession, warehouse: Location) -> DataFrame:
     """How many facts name a provider, a specialty or a band that its dimension lacks."""
     mart = open_mart(spark, warehouse)
-    return _orphans(_profile(mart), mart)
+    facts = flag_found(mart.facts, mart.specialties, "treatment_function_code", "known_specialty")
+    return _orphans(_profile(facts, mart.bands), mart)
 
 
 def check_orphan_commissioners(spark: SparkSession, warehouse: Location) -> DataFrame:
@@ -53,8 +69,15 @@ def check_orphan_commissioners(spark: SparkSession, warehouse: Location) -> Data
     return used.join(mart.commissioners, "commissioner_code", "left_anti")
 
 
-def check_duplicate_facts(spark: SparkSession, warehouse: Location) -> DataFrame:
-    """Fact keys stored more than once, including those a null commissioner hides from the load."""
+def check_duplicate_facts(
+    spark: SparkSession, warehouse: Location, profile: FactProfile | None = None
+) -> DataFrame:
+    """Fact keys stored more than once, including those a null commissioner hides from the load.
+
+    Given the warehouse's ``profile``, this does not read the facts again.
+    """
+    if profile:
+        return repeated_fact_keys(profile.suspects, counted_in="fact_rows")
     mart = open_mart(spark, warehouse)
     suspects = flag_possible_repeats(mart.facts, mart.fact_partitions).where("may_repeat")
     return repeated_fact_keys(suspects).drop("first_of_key")
@@ -122,28 +145,52 @@ def quality_check_run(
 
 
 def write_checks(
-    mart: Mart, store: TableStore, plausible: tuple[float, float] = PLAUSIBLE_RATE_PCT
+    mart: Mart, store: TableStore, plausible: tuple[float, float] = PLAUSIBLE_RATE_PCT,
+    profile: FactProfile | None = None,
 ) -> None:
-    """Write the tables of ``quality_check_run``. Four checks share one pass over the facts."""
+    """Write the tables of ``quality_check_run``, from the mart's ``profile`` if there is one."""
     spark = store.spark
+    with staging(spark) as stage:
+        profile = profile or profile_facts(mart, stage)
+        counts = profile.counts
+        provider_months = counts.groupBy(*_PROVIDER_MONTH).agg(*sums_of("fact_rows", "patients"))
+        store.replace(
+            month_volume=_volumes(provider_months),
+            month_coverage=_coverage(counts),
+            orphan_keys=_orphans(counts, mart),
+            rate_range=_rate_range(_banded_totals(counts), plausible),
+            duplicate_facts=check_duplicate_facts(spark, mart, profile),
+            providers_without_region=check_providers_without_region(spark, mart),
+        )
+    store.replace(check_results=_results(store))
 
-    def write_profile_checks() -> None:
-        with staging(spark) as stage:
-            profile = stage(_profile(mart))
-            store.replace(
-                month_volume=_volumes(profile),
-                month_coverage=_coverage(profile),
-                orphan_keys=_orphans(profile, mart),
-                rate_range=_rate_range(_banded_totals(profile), plausible),
-            )
-
-    write_listings = partial(
-        store.replace,
-        duplicate_facts=check_duplicate_facts(spark, mart),
-        providers_without_region=check_providers_without_region(spark, mart),
+
+def profile_facts(mart: Mart, stage: Stage) -> FactProfile:
+    """Count digests of the fact keys, then sum the facts by month and provider.
+
+    The few facts that may repeat are summed under their whole key, which compares them exactly.
+    """
+    code = "treatment_function_code"
+    facts = (
+        flag_possible_repeats(mart.facts, mart.fact_partitions)
+        .join(_number_copies(mart.specialties, code, "specialty_copy"), code, "left")
+        .withColumn("known_specialty", F.col("specialty_copy").isNotNull())
+    )
+    rest_of_key = (
+        F.when(F.col("may_repeat"), F.col(name)).alias(name)
+        for name in FACT_KEY if name not in _PROVIDER_MONTH
+    )
+    counts = stage(_profile(
+        facts, _number_copies(mart.bands, "band_id", "band_copy"),
+        ["specialty_copy", "band_copy", "may_repeat", *rest_of_key],
+    ))
+    # A code that is listed twice joins its facts twice, which must not make duplicates of them.
+    once = counts.where(F.zeroifnull("specialty_copy") <= 1)
+    return FactProfile(
+        counts,
+        totals=once.where(F.col("band_copy").isNotNull()).select(*_PROVIDER_MONTH, *MEASURES),
+        suspects=once.where(F.col("may_repeat") & (F.zeroifnull("band_copy") <= 1)),
     )
-    run_together(spark, [write_profile_checks, write_listings])
-    store.replace(check_results=_results(store))
 
 
 def fact_constraint_enforcement(
@@ -218,25 +265,34 @@ def _results(store: TableStore) -> DataFrame:
     return findings.withColumn("passed", F.col("findings") == 0)
 
 
-def _provider_months(facts: DataFrame, *aggregates: Column) -> DataFrame:
-    return facts.groupBy("period_date", "provider_code").agg(
+def _provider_months(
+    facts: DataFrame, *aggregates: Column, split_by: Sequence[str | Column] = ()
+) -> DataFrame:
+    return facts.groupBy(*_PROVIDER_MONTH, *split_by).agg(
         F.count("*").alias("fact_rows"), F.sum("patient_count").alias("patients"), *aggregates
     )
 
 
-def _profile(mart: Mart) -> DataFrame:
+def _profile(
+    facts: DataFrame, bands: DataFrame, split_by: Sequence[str | Column] = ()
+) -> DataFrame:
     """Per month and provider, all that the volume, coverage, orphan and rate checks need."""
-    facts = flag_found(mart.facts, mart.specialties, "treatment_function_code", "known_specialty")
     breaches, patients = F.col("breach_flag"), F.col("patient_count")
     return _provider_months(
-        facts.join(mart.bands, "band_id", "left"),
+        with_measures(facts, bands, "left"),
         F.count_if(~F.col("known_specialty")).alias("unknown_specialty_rows"),
         F.count_if(breaches.isNull()).alias("unknown_band_rows"),
         F.sum(F.when(breaches.isNotNull(), patients)).alias("banded_patients"),
-        F.sum(F.when(breaches, patients).otherwise(0)).alias("breaching_patients"),
+        *sums_of(*MEASURES),
+        split_by=split_by,
     )
 
 
+def _number_copies(codes: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the rows of each code from 1. A sound code list has only ones."""
+    return codes.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+
+
 def _volumes(provider_months: DataFrame) -> DataFrame:
     return provider_months.groupBy("period_date").agg(
         F.sum("fact_rows").alias("fact_rows"),

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from waitmart.plans.breakdowns import region_breach_trend
 from waitmart.plans.loading import load_new_months
 from waitmart.plans.mart import Mart
-from waitmart.plans.quality import write_checks
+from waitmart.plans.quality import profile_facts, write_checks
 from waitmart.plans.regions import reload_regions
 from waitmart.session import run_together
 from waitmart.settings import Settings
 from waitmart.sources.extracts import CsvExtracts
 from waitmart.sources.landing import read_lookup_file
+from waitmart.sources.scratch import staging
 from waitmart.sources.store import TableStore
 from waitmart.sources.warehouse import Warehouse
 
@@ -33,10 +34,13 @@ def refresh(spark: SparkSession, settings: Settings) -> DataFrame:
     reload_regions(warehouse, read_lookup_file(spark, settings.lookup_file, settings.dialect))
 
     mart, results = Mart(warehouse), TableStore(spark, settings.output)
-    run_together(spark, [
-        partial(write_checks, mart, results),
-        partial(results.replace, region_breach_trend=region_breach_trend(spark, mart)),
-    ])
+    with staging(spark) as stage:
+        profile = profile_facts(mart, stage)
+        trend = region_breach_trend(spark, mart.with_totals(profile.totals))
+        run_together(spark, [
+            partial(write_checks, mart, results, profile=profile),
+            partial(results.replace, region_breach_trend=trend),
+        ])
     results.publish()
     for check in results.read("check_results").where("NOT passed").collect():
         log.warning("check %s has %d findings", check.check_name, check.findings)
