@@ -105,6 +105,27 @@ def test_fingerprinting_keeps_every_row_and_runs_no_python(spark):
     assert Syncmers().fingerprints(rows.limit(0)).collect() == []
 
 
+def test_far_fewer_rows_are_grouped_than_there_are_anchors(spark, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    text = prose(1, 3000)
+    sets = Syncmers().hash_sets(numbered(spark, [text]))
+    sets.collect()
+
+    step = sets._jdf.queryExecution().executedPlan()
+    while "Aggregate" in step.toString() or not step.metrics().contains("numOutputRows"):
+        step = step.children().head()
+    assert 0 < step.metrics().apply("numOutputRows").value() < len(plain_anchors(text)) / 10
+
+
+def test_null_and_repeated_rows_keep_their_fingerprints_at_the_edges_of_strips(spark):
+    edges = (prose(1, 200)[:end + more] for end in (0, STRIP, 2 * STRIP) for more in (15, 16, 17))
+    texts = [None, "", "a" * 3 * STRIP, *edges]
+    documents = [(doc_id, text) for doc_id in (None, 1, 1) for text in texts]
+    found = Syncmers().fingerprints(table(spark, documents)).collect()
+    expected = [(doc_id, plain_fingerprint(text)) for doc_id, text in documents]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_quotations_are_located_wherever_they_stand(spark):
     quote, lead = prose(1, 60), prose(2, 50) + "\N{ROCKET}"
     documents = table(

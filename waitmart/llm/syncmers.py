Syncmer fingerprints: group anchors by strip so that tasks stop spilling

Symptom: The syncmer_fingerprints query spilled about five times its input to disk.
Evidence: On 0.10 GB, all 530 MB of spill were in the stage that collects each text's hashes. That aggregate falls back to sorting its input, which had a row for every anchor, each with all of the text's keys.
Fix: A strip of 128 positions is tested in one row and hands its anchors on together, so about twenty times fewer rows are sorted. The anchors and fingerprints are the same.
Effect: at 0.6 GB of input CPU 1579 -> 1530 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 12568 -> 9674 s, shuffle 6.90 -> 6.90 GB, spill 47.70 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 92 -> 57 s, peak JVM execution memory of a task 305 -> 272 MB; with hot keys, at 0.6 GB of input CPU 848 -> 917 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,7 +5,7 @@ the first or the last has the smallest hash. Whether a stretch is chosen depends
 it, so a passage has the same anchors wherever it is copied to. About 2 in ``k - s + 1`` stretches
 are chosen, and every passage of ``2k - s - 1`` code points holds one.
 
-Positions are tested as rows, not in lambdas, so that the work stays within generated code.
+Positions are tested as columns, not in lambdas, so that the work stays within generated code.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,9 @@ from waitmart.operators.joins import join_groups, look_up
 from waitmart.sources.scratch import checkpointed
 
 # A text is cut into overlapping strips, each of which hashes the substrings of so many positions.
-STRIP = 32
+# With over a hundred columns, Spark generates many small methods for a strip. With fewer it makes
+# a single one, too long for the JVM to compile.
+STRIP = 128
 _HASH_DIGITS = 16
 
 
@@ -44,20 +46,25 @@ class Syncmers:
 
         Ties count, so each stretch of a run of one letter is an anchor. Nothing is shuffled.
         """
-        stretches = self._stretches(documents, keys).where("is_anchor")
-        return stretches.select(*_restored(keys), "position", "hash")
+        stretches = self._stretches(documents, keys).select(
+            *_neutral(keys), "strip", F.posexplode_outer("hashes").alias("offset", "hash")
+        )
+        position = F.col("strip") * STRIP + F.col("offset")
+        return stretches.where(F.col("hash").isNotNull()).select(
+            *_restored(keys), position.alias("position"), "hash"
+        )
 
     def hash_sets(self, documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Each row's ``hashes``: the distinct hashes of all its anchors, in ascending order.
 
         A text without anchors has the hash of the whole text instead.
         """
-        is_first = F.col("position") == 0
-        stretches = self._stretches(documents, keys).where(F.col("is_anchor") | is_first)
-        distinct = stretches.groupBy(*_neutral(keys), "text_hash").agg(
-            F.collect_set(F.when(F.col("is_anchor"), F.col("hash"))).alias("hashes"),
-            F.count_if(is_first).alias("copies"),
-        )
+        # Collecting sorts all rows of a task with their keys, so a strip's anchors share one row.
+        strips = self._stretches(documents, keys).withColumn("hashes", F.array_distinct("hashes"))
+        distinct = strips.groupBy(*_neutral(keys), "text_hash").agg(
+            F.array_distinct(F.flatten(F.collect_set("hashes"))).alias("hashes"),
+            F.count_if(F.col("strip") == 0).alias("copies"),
+        ).withColumn("hashes", F.array_compact("hashes"))
         hashes = F.when(F.size("hashes") > 0, F.sort_array("hashes"))
         repeated = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         return repeated.select(
@@ -80,30 +87,34 @@ class Syncmers:
         ))
 
     def _stretches(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Rows for every ``position``, and a few beyond, with ``is_anchor`` and ``hash``."""
+        """One row per ``strip``, with the ``hashes`` of its stretches: null for all but anchors."""
 
         def cut(points: Column) -> Column:
             last = F.greatest(_length(points) - self.k, F.lit(0))
             starts = F.sequence(F.lit(0), last, F.lit(STRIP))
             return F.transform(starts, lambda start: _part(points, start, STRIP + self.k - 1))
 
-        span, points, offset = self.k - self.s, F.col("points"), F.col("offset")
+        # Spark evaluates a shared expression once per row, but copies a bare column at every use.
+        span, points = self.k - self.s, _part(F.col("points"), 0, STRIP + self.k - 1)
         strips = documents.select(
             *(F.col(key).alias(name) for key, name in zip(keys, _neutral(keys))),
             F.xxhash64(or_empty()).alias("text_hash"),
             or_empty().alias("text"),
         ).select("*", F.posexplode(let(code_points(F.col("text")), cut)).alias("strip", "points"))
-        hashes = (F.xxhash64(_part(points, start, self.s)) for start in range(STRIP + span))
-        hashed = strips.drop("text").withColumn("inner", F.array(*hashes))
-
-        inner = [F.get("inner", offset + step) for step in range(span + 1)]
-        fits = offset <= _length(points) - self.k
-        offsets = hashed.select("*", F.posexplode_outer("inner").alias("offset", "first"))
-        return offsets.withColumns({
-            "position": F.col("strip") * STRIP + offset,
-            "is_anchor": fits & (F.least(inner[0], inner[-1]) == F.least(*inner)),
-            "hash": F.xxhash64(_part(points, offset, self.k)),
+        inner = [f"inner_{start}" for start in range(STRIP + span)]
+        hashed = strips.withColumns({
+            name: F.xxhash64(_part(points, start, self.s)) for start, name in enumerate(inner)
         })
+        columns, length = [*map(F.col, inner)], _length(points)
+
+        def anchor(offset: int) -> Column:
+            within = columns[offset:offset + span + 1]
+            fits = length >= offset + self.k
+            is_closed = F.least(within[0], within[-1]) == F.least(*within)
+            return F.when(fits & is_closed, F.xxhash64(_part(points, offset, self.k)))
+
+        hashes = F.array(*map(anchor, range(STRIP)))
+        return hashed.select(*_neutral(keys), "text_hash", "strip", hashes.alias("hashes"))
 
 
 def fingerprint_of(hashes: Column | str) -> Column:
