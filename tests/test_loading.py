@@ -126,6 +126,36 @@ def test_the_log_counts_the_unreadable_cells_of_accepted_rows(spark, raw, wareho
     assert stored(spark, warehouse, "load_log", *counts) == [(1, 1, 3)]
 
 
+@pytest.mark.parametrize("tallied_months", [0, 12])
+def test_odd_rows_are_counted_under_their_own_file(
+    spark, raw, warehouse, monkeypatch, tallied_months
+):
+    monkeypatch.setattr("waitmart.sources.warehouse.TALLIED_MONTHS", tallied_months)
+    # Faulty rows, made up for this test.
+    write_file(raw / "a-full-extract.csv", csv_lines([
+        *[extract_row(MAY, "P1", {0: 2, 1: "x", 2: 3})] * 2,
+        *[extract_row(MAY, "P1", {0: 10}, commissioner_org_code=None)] * 2,
+        extract_row(MAY, None, {0: "x"}),
+        extract_row(MAY, "P1", {0: "x"}, treatment_function_code="C_999"),
+    ]))
+    write_file(raw / "b-full-extract.csv", csv_lines([extract_row(JUN, "P1", {})]))
+    loading.load_folder(spark, raw, warehouse)
+
+    counts = ("period_date", "rows_read", "total_rows", "rejected_rows", "fact_rows", "bad_cells")
+    loaded = Warehouse(spark, warehouse)
+    assert rows_of(loaded.read("load_log"), *counts) == [(MAY, 6, 1, 2, 4, 1), (JUN, 1, 0, 0, 0, 0)]
+    assert [loaded.recorded_months().get(month) for month in (MAY, JUN)] == [(4, 25), None]
+    assert [(loaded.notes["last_fact_id"],)] == rows_of(loaded.read("fact_waits"), "fact_id")[-1:]
+
+
+def test_a_file_of_nothing_but_total_rows_is_counted(spark, raw, tmp_path):
+    totals = [extract_row(MAY, "P1", {0: 1}, treatment_function_code="C_999")] * 2
+    write_file(raw / "may-full-extract.csv", csv_lines(totals, EXTRACT_HEADERS))
+    report = loading.load_folder(spark, raw, tmp_path / "new")
+    counts = rows_of(report, "rows_read", "total_rows", "rejected_rows", "fact_rows")
+    assert counts == [(2, 2, 0, 0)]
+
+
 def test_plain_facts_that_arrive_after_a_load_count_everywhere(spark, raw, warehouse):
     write_file(raw / "may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 5})]))
     loading.load_folder(spark, raw, warehouse)

@@ -82,6 +82,15 @@ def test_enforcing_the_constraints_reads_the_facts_three_times(spark, sample, pl
     assert len(re.findall("FileScan .*fact_waits.parquet", plans)) == 3
 
 
+def test_a_load_makes_no_pass_only_to_count(spark, tmp_path, plans_run_by):
+    write_file(tmp_path / "raw/may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 1})]))
+    folder = write_tables(tmp_path / "warehouse")
+    plans = "\n".join(plans_run_by(lambda: loading.load_folder(spark, tmp_path / "raw", folder)))
+    assert not re.search("FileScan .*/fact_waits/", plans)
+    # For repeats, new members, rejected rows and facts.
+    assert len(re.findall("FileScan .*reason#.*/staging-", plans)) == 4
+
+
 def test_a_refresh_checks_and_reports_in_two_passes_over_the_facts(spark, tmp_path, plans_run_by):
     write_file(tmp_path / "raw/may-full-extract.csv", csv_lines([extract_row(MAY, "P1", {0: 1})]))
     settings = Settings(

@@ -2,7 +2,7 @@
 
 All files are parsed and screened together, once, into a staged table from which each later step
 reads only its own columns. Band cells are shuffled only if very many keys repeat, and then only
-those of the rows concerned.
+those of the rows concerned. Rows are counted as they are written, not in passes of their own.
 """
 
 import logging
@@ -34,6 +34,7 @@ from waitmart.operators.extract_rows import (
     screen,
     unpivot,
 )
+from waitmart.operators.tallies import Tally
 from waitmart.session import run_together, small_frame
 from waitmart.sources.extracts import ExtractFile, Extracts
 from waitmart.sources.schemas import EXTRACT_HEADERS
@@ -69,10 +70,10 @@ def write_months(
         return {}
     screened = screen(extracts.rows(files), files)
     # Total rows are about half of a file, and only their number matters.
-    needed_cells = F.when(~is_dropped(), F.col("cells"))
+    read = Tally(screened, "file_order", range(len(files)), [F.lit(1), is_dropped()])
     with staging(warehouse.spark) as stage:
-        rows = stage(screened.withColumn("cells", needed_cells))
-        return _write_rows(warehouse, files, rows, extracts.bands(files), stage)
+        rows = stage(read.rows.where(~is_dropped()))
+        return _write_rows(warehouse, files, rows, read, extracts.bands(files), stage)
 
 
 def seed_bands(warehouse: Warehouse, bands: list[Band]) -> None:
@@ -101,7 +102,8 @@ def add_unseen_members(
 
 
 def _write_rows(
-    warehouse: Warehouse, files: list[ExtractFile], rows: DataFrame, bands: list[Band], stage: Stage
+    warehouse: Warehouse, files: list[ExtractFile], rows: DataFrame, read: Tally,
+    bands: list[Band], stage: Stage,
 ) -> dict[ExtractFile, FileCounts]:
     spark = warehouse.spark
     months = [file.month for file in files]
@@ -119,28 +121,28 @@ def _write_rows(
     judged = reject_repeats(rows, repeated)
     cells = unpivot(judged.where(reason.isNull()), bands, "period_date", *list_key())
     facts = cells.join(band_ids(warehouse.lookup("dim_weeks_bands")), "band_label")
-    per_file = judged.groupBy("file_name").agg(
-        F.count("*"), F.count_if(is_dropped()), F.count_if(is_rejected()),
-        F.sum(F.when(reason.isNull(), bad_cell_count(F.col("cells"))).otherwise(0)),
+    bad_cells = F.when(reason.isNull(), bad_cell_count(F.col("cells")))
+    faults = Tally(
+        judged.withColumn("bad_cells", bad_cells),
+        "file_order", range(len(files)), [is_rejected(), F.col("bad_cells")],
     )
-    tallies, *_ = run_together(spark, [
-        per_file.collect,
-        partial(_keep_rejected_rows, warehouse, judged.where(is_rejected()), bands, months),
+    run_together(spark, [
+        partial(_keep_rejected_rows, warehouse, faults.rows.where(is_rejected()), bands, months),
         partial(warehouse.store_facts, facts, months),
         partial(_keep_unmatched_cells, warehouse, cells, bands, months),
     ])
 
-    row_counts = {name: counts for name, *counts, _ in tallies}
-    sizes = warehouse.month_sizes()
-    added = {
-        file: FileCounts(
-            *row_counts[file.name],
+    row_counts, fault_counts, sizes = read.sums(), faults.sums(), warehouse.month_sizes()
+    added, unreadable = {}, {}
+    for order, file in enumerate(files):
+        rejected, unreadable[file.name] = fault_counts[order]
+        added[file] = FileCounts(
+            *row_counts[order],
+            rejected,
             sizes.get(file.month, MonthSize()).rows,
             *(brought[file.name] for brought in new_members),
         )
-        for file in files
-    }
-    _record_load(warehouse, added, bad_cells={name: bad for name, *_, bad in tallies})
+    _record_load(warehouse, added, bad_cells=unreadable)
     return added
 
 

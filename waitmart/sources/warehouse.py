@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitmart.operators.tallies import Tally
 from waitmart.sources.files import listing_digest
 from waitmart.sources.schemas import STAR_TABLES
 from waitmart.sources.scratch import fresh_location
@@ -15,6 +16,8 @@ from waitmart.sources.store import Part, Table, TableStore
 
 # A code list is broadcast only while its files stay below this size.
 BROADCAST_BYTES = 4 * 1024 * 1024
+# A tally tests each fact against every month, so a longer backlog is counted from its files.
+TALLIED_MONTHS = 12
 
 
 class MonthSize(NamedTuple):
@@ -95,12 +98,21 @@ class Warehouse(TableStore):
     def store_facts(self, facts: DataFrame, months: Collection[date]) -> None:
         """Make ``facts`` the only facts of the given months, with new ids and their load time."""
         new = set(months) - self.month_sizes().keys()
+        last_id = self.notes.get("last_fact_id", 0)
         stamped = facts.withColumns({
-            "fact_id": F.monotonically_increasing_id() + self.notes.get("last_fact_id", 0) + 1,
+            "fact_id": F.monotonically_increasing_id() + last_id + 1,
             "created_at": F.current_timestamp(),
         })
-        stored = self.replace_months("fact_waits", as_declared(stamped, "fact_waits"), months, new)
-        sizes = {month.isoformat(): MonthSize() for month in months} | self._count(stored)
+        declared = as_declared(stamped, "fact_waits")
+        if len(months) <= TALLIED_MONTHS:
+            size = [F.lit(1), F.col("patient_count")]
+            written = Tally(declared, "period_date", months, size, last_id=F.max("fact_id"))
+            self.replace_months("fact_waits", written.rows, months, new)
+            sizes = {month.isoformat(): MonthSize(*sums) for month, sums in written.sums().items()}
+            self.notes["last_fact_id"] = written.overall("last_id") or last_id
+        else:
+            stored = self.replace_months("fact_waits", declared, months, new)
+            sizes = {month.isoformat(): MonthSize() for month in months} | self._count(stored)
         self.notes.setdefault("month_sizes", {}).update(sizes)
 
     def _recorded_sizes(self, part: Part) -> dict[str, MonthSize] | None:
